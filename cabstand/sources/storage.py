@@ -1,0 +1,100 @@
+"""Folder operations through Hadoop's file systems, so that any location Spark can read works here too."""
+
+from dataclasses import dataclass
+from secrets import randbelow
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.types import StructType
+
+
+@dataclass(frozen=True)
+class Location:
+    """A file or folder on local disk, HDFS or an object store."""
+
+    spark: SparkSession
+    path: str
+
+    def __truediv__(self, name: str) -> "Location":
+        return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
+
+    def _resolve(self):
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()), path
+
+    def exists(self) -> bool:
+        files, path = self._resolve()
+        return files.exists(path)
+
+    def require(self, what: str) -> "Location":
+        """This location, or a ``FileNotFoundError`` that says ``what`` was expected there."""
+        if not self.exists():
+            raise FileNotFoundError(f"{what} not found: {self.path}")
+        return self
+
+    def is_complete(self) -> bool:
+        """Whether a Spark write to this folder has been committed in full."""
+        return (self / "_SUCCESS").exists()
+
+    def names(self) -> list[str]:
+        """Sorted names of the entries that Spark does not treat as hidden; none if the folder is absent."""
+        files, path = self._resolve()
+        if not files.exists(path):
+            return []
+        found = (status.getPath().getName() for status in files.listStatus(path))
+        return sorted(name for name in found if not name.startswith(("_", ".")))
+
+    def size_in_bytes(self) -> int:
+        files, path = self._resolve()
+        return files.getContentSummary(path).getLength()
+
+    def modified_millis(self) -> int:
+        files, path = self._resolve()
+        return files.getFileStatus(path).getModificationTime()
+
+    def set_modified_millis(self, millis: int) -> None:
+        files, path = self._resolve()
+        files.setTimes(path, millis, -1)
+
+    def make_folder(self) -> "Location":
+        files, path = self._resolve()
+        files.mkdirs(path)
+        return self
+
+    def touch(self) -> None:
+        files, path = self._resolve()
+        files.createNewFile(path)
+
+
+@dataclass(frozen=True)
+class OwnFolder(Location):
+    """A folder that this run made under a fresh name. No other kind of location can be removed."""
+
+    @classmethod
+    def make(cls, parent: Location, prefix: str) -> "OwnFolder":
+        folder = cls(parent.spark, (parent / f"{prefix}-{uuid4().hex}").path)
+        folder.make_folder()
+        return folder
+
+    def remove(self) -> None:
+        files, path = self._resolve()
+        files.delete(path, True)
+
+    def remove_at_exit(self) -> None:
+        files, path = self._resolve()
+        files.deleteOnExit(path)
+
+
+def appender(rows: DataFrame) -> DataFrameWriter:
+    """A writer that appends ``rows`` and nothing else.
+
+    A killed write leaves its finished tasks under ``_temporary/<attempt>``. Spark numbers every write as attempt 0,
+    so the next one would commit those leftovers along with its own files. A fresh attempt number prevents that.
+    """
+    return rows.write.mode("append").option("mapreduce.job.application.attempt.id", 1 + randbelow(2**31 - 1))
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty frame that the optimizer knows to be empty, so joins and unions with it cost nothing."""
+    columns = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema)
+    return spark.range(1).selectExpr(*columns).limit(0)
