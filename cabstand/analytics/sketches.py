@@ -75,23 +75,21 @@ def frequent_routes(facts: DataFrame, share: float = 0.002) -> DataFrame:
     """
     error = share / 4
     counters = ceil(_FREQUENT_ITEMS_ERROR / error)
-    route = F.concat_ws(" ", *ROUTE)
-    merged = (
+    lanes = (
         facts.where("dropoff_location_id IS NOT NULL")
-        .withColumn("lane", F.spark_partition_id() % _MERGE_LANES)
+        .select(F.concat_ws(" ", *ROUTE).alias("route"), (F.spark_partition_id() % _MERGE_LANES).alias("lane"))
         .groupBy("lane")
-        .agg(F.count("*").alias("trips"), F.call_function("approx_top_k_accumulate", route, F.lit(counters)).alias("sketch"))
-        .agg(
-            F.sum("trips").alias("total_trips"),
-            F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(counters)).alias("sketch"),
-        )
-        .where("total_trips > 0")
+        .agg(F.count("*").alias("trips"), F.expr(f"approx_top_k_accumulate(route, {counters}) AS sketch"))
+    )
+    # Grouping by a constant gives no row for no input, where combining zero sketches would fail.
+    merged = lanes.groupBy(F.lit(True)).agg(
+        F.sum("trips").alias("total_trips"), F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch")
     )
     most_that_qualify = ceil(1 / (share - 2 * error))
-    leaders = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(most_that_qualify))
     ends = F.split("item", " ").cast("array<bigint>")
     return (
-        merged.select("total_trips", F.inline(leaders))
+        merged.selectExpr("total_trips", f"inline(approx_top_k_estimate(sketch, {most_that_qualify}))")
         .where(F.col("count") >= F.col("total_trips") * (share - error))
-        .select(ends[0].alias(ROUTE[0]), ends[1].alias(ROUTE[1]), F.col("count").alias("estimated_trips"), "total_trips")
+        .select(ends[0], ends[1], "count", "total_trips")
+        .toDF(*ROUTE, "estimated_trips", "total_trips")
     )

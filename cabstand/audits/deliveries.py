@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabstand.functions.columns import any_of, evaluated_once, named, percent
+from cabstand.functions.columns import any_of, named, percent, with_computed_once
 from cabstand.functions.trips import trip_id
 from cabstand.operators import dedupe, messages
 from cabstand.settings import DedupeWindow
@@ -28,7 +28,7 @@ def integrity_faults(parsed: DataFrame) -> DataFrame:
     }
     return (
         messages.accepted(parsed)
-        .withColumn("expected_trip_id", evaluated_once(trip_id()))
+        .transform(with_computed_once, "expected_trip_id", trip_id())
         .where(any_of(flags.values()))
         .select("message_id", stated, "expected_trip_id", *named(flags))
         .distinct()
@@ -45,7 +45,7 @@ def delivery_outcomes(screened: DataFrame, window: DedupeWindow = DedupeWindow()
     deliveries = screened.select(
         F.to_date("publish_time").alias("publish_date"),
         "publish_time",
-        evaluated_once(outcome).alias("outcome"),
+        outcome.alias("outcome"),
         F.struct(*dedupe.window_key(window)).alias("trip"),
     ).withColumn("trip", F.when(F.col("outcome") == _TIMELY, F.col("trip")))
     groups = deliveries.groupingSets([["publish_date", "outcome"], ["trip"]], "publish_date", "outcome", "trip").agg(

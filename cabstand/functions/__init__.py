@@ -1 +1,5 @@
-"""Column expressions shared by the operators. All are built from Spark's own functions; none is a UDF."""
+"""Column expressions shared by the operators. All are built from Spark's own functions; none is a UDF.
+
+Building a large expression takes thousands of calls into the JVM. Columns are immutable, so the builders of the large
+ones, here and in the operators, are cached.
+"""

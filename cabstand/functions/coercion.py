@@ -45,3 +45,7 @@ def nan_to_null(number: Column | str) -> Column:
 def is_finite(number: Column | str) -> Column:
     """False for infinities and for NaN, which Spark orders above every number; null for null."""
     return F.abs(number) < float("inf")
+
+
+def finite_or_null(number: Column) -> Column:
+    return F.when(is_finite(number), number)

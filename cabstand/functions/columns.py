@@ -5,7 +5,7 @@ import operator
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -41,13 +41,14 @@ def percent(part: Column | str, whole: Column | str) -> Column:
     return F.try_divide(part, whole) * 100
 
 
-def evaluated_once(costly: Column) -> Column:
-    """``costly`` as a column that later filters read instead of recomputing.
+def with_computed_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
+    """Add ``costly`` as a column that later filters read instead of recomputing.
 
     Catalyst pushes a filter below a projection by pasting the projected expression into every predicate that uses it,
     which would parse one message dozens of times. It does not do so across a generator, even one of a single row.
+    The value is projected first because a generator may interpret its argument instead of compiling it.
     """
-    return F.explode(F.array(costly))
+    return rows.withColumn(name, costly).withColumn(name, F.explode(F.array(name)))
 
 
 def constant(value: object, data_type: str) -> Column:

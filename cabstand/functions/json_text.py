@@ -1,5 +1,7 @@
 """Strict JSON reading, and type tests for values read as variants."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,13 +18,14 @@ def _enclosed(text: Column) -> Column:
     return F.concat(F.lit('{"members":'), text, F.lit(',"ended":true}'))
 
 
-def read_object(text: Column, fields: str) -> Column:
-    """Read the ``fields`` (in DDL) of a JSON object in one pass, skipping all others.
+def read_object(text: Column, fields: Mapping[str, str]) -> Column:
+    """Read the ``fields`` of a JSON object, given by name and type, in one pass, skipping all others.
 
     The result is a struct for ``was_object``; its ``members`` holds the fields. A string field takes a value of any
     JSON type as text. A variant field keeps the type, and tells an explicit null from an absent key.
     """
-    return F.from_json(_enclosed(text), f"members struct<{fields}>, ended boolean, unread string", _STRICT)
+    members = ", ".join(f"{name}: {data_type}" for name, data_type in fields.items())
+    return F.from_json(_enclosed(text), f"members struct<{members}>, ended boolean, unread string", _STRICT)
 
 
 def was_object(read: Column) -> Column:

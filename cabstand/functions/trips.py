@@ -1,5 +1,7 @@
 """Values derived from the columns of a canonical trip."""
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from cabstand.functions.formatting import iso_time, money
 from cabstand.settings import Thresholds
 
 
+@cache
 def trip_id() -> Column:
     """The first 32 hex digits of the SHA-256 of vendor, both times, both zones and fare, joined by ``|``.
 

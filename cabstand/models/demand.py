@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabstand.functions.clock import Day, as_day
+from cabstand.functions.columns import constant
 from cabstand.models.evaluation import Evaluation
 from cabstand.workspace import materialize
 
@@ -13,6 +14,8 @@ HOURS_PER_WEEK = 168
 _RHYTHM_PRIOR_TRIPS = 5
 # At this many pickups an hour, a zone's own past weeks count as much as the pooled estimate.
 _SELF_RELIANT_TRIPS = 30
+# So many pickups can happen by chance in an hour that usually has none.
+_CHANCE_TRIPS = 3
 
 
 def forecast_week(facts: DataFrame, first_day: Day, history_weeks: int = 8) -> Evaluation:
@@ -25,58 +28,69 @@ def forecast_week(facts: DataFrame, first_day: Day, history_weeks: int = 8) -> E
     """
     start = F.lit(as_day(first_day))
     hours_ahead = F.datediff("pickup_date", start) * 24 + F.hour("pickup_datetime")
-    counts = materialize(
-        facts.groupBy(F.col("pickup_location_id").alias("zone_id"), hours_ahead.alias("ahead")).agg(
-            F.count("*").alias("trips")
-        )
-    )
-    ahead, trips, slot = F.col("ahead"), F.col("trips"), F.col("slot")
-    counts = counts.withColumn("slot", F.pmod(ahead, F.lit(HOURS_PER_WEEK)))
-    in_history = ahead.between(-history_weeks * HOURS_PER_WEEK, -1)
-
-    observed = counts.groupBy("zone_id", "slot").agg(
-        F.sum(F.when(ahead == slot, trips)).alias("actual_trips"),
-        F.sum(F.when(ahead == slot - HOURS_PER_WEEK, trips)).alias("trips_week_before"),
-        F.sum(F.when(in_history, trips)).alias("past_trips"),
-        F.sort_array(F.collect_list(F.when(in_history, trips)), asc=False).alias("past_weeks"),
-    )
+    counts = materialize(facts.groupBy(F.col("pickup_location_id").alias("zone_id"), hours_ahead.alias("ahead")).count())
+    in_history = F.col("ahead").between(-history_weeks * HOURS_PER_WEEK, -1)
+    # One value for each day of the history that has facts, so no more than seven per week.
+    loaded_days = [day for (day,) in counts.where(in_history).select(F.floor(F.col("ahead") / 24)).distinct().collect()]
+    loaded_weeks = constant([sum(day % 7 == weekday for day in loaded_days) for weekday in range(7)], "array<int>")
+
     week = (
-        counts.where(ahead < 0)
-        .select("zone_id")
-        .distinct()
-        .withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(HOURS_PER_WEEK - 1))))
-        .join(observed, ["zone_id", "slot"], "left")
-        .fillna(0)
-        .withColumn("hour_start", F.timestamp_add("HOUR", slot, start.cast("timestamp")))
+        _hours_of_the_week(counts, in_history)
+        .withColumn("hour_start", F.timestamp_add("HOUR", "slot", start.cast("timestamp")))
+        .withColumn("weeks", loaded_weeks[(F.col("slot") / 24).cast("int")])
+        .withColumn("past_trips", _past_trips_without_spike())
+        .withColumn("city_trips", F.sum("past_trips").over(Window.partitionBy("slot")))
+        .withColumn("pooled", _pooled_estimate(len(loaded_days)))
     )
-
-    # One row for each day of the history, so no more than seven per week.
-    trips_by_day = dict(counts.where(in_history).groupBy(F.floor(ahead / 24)).agg(F.sum(trips)).collect())
-    loaded_weeks = F.lit([sum(day % 7 == weekday for day in trips_by_day) for weekday in range(7)])
-    week = week.withColumn("weeks", loaded_weeks[(slot / 24).cast("int")])
-    week = week.withColumn("pooled", _pooled_estimate(sum(trips_by_day.values()), len(trips_by_day)))
-
     pooled = F.col("pooled")
     self_reliance = F.when(F.col("weeks") > 0, pooled / (pooled + _SELF_RELIANT_TRIPS)).otherwise(0)
     predicted = self_reliance * _median_of_past_weeks() + (1 - self_reliance) * pooled
-    predictions = week.select(
-        "zone_id", "hour_start", "actual_trips", "trips_week_before", predicted.alias("predicted_trips")
-    )
     return Evaluation.measure(
-        predictions, "root mean squared error", model=_error_of("predicted_trips"), baseline=_error_of("trips_week_before")
+        week.select("zone_id", "hour_start", "actual_trips", "trips_week_before", predicted.alias("predicted_trips")),
+        "root mean squared error",
+        model=_error_of("predicted_trips"),
+        baseline=_error_of("trips_week_before"),
     )
 
 
-def _pooled_estimate(city_trips: int, loaded_days: int) -> Column:
-    """The city's pickups in this hour of the week, times the zone's share, bent toward the zone's own daily rhythm."""
+def _hours_of_the_week(counts: DataFrame, in_history: Column) -> DataFrame:
+    """A row for each known zone and ``slot`` of the week, with what was and what will be counted in that slot."""
+    ahead, trips, slot = F.col("ahead"), F.col("count"), F.col("slot")
+    observed = (
+        counts.withColumn("slot", F.pmod(ahead, F.lit(HOURS_PER_WEEK)))
+        .groupBy("zone_id", "slot")
+        .agg(
+            F.sum(F.when(ahead == slot, trips)).alias("actual_trips"),
+            F.sum(F.when(ahead == slot - HOURS_PER_WEEK, trips)).alias("trips_week_before"),
+            F.sum(F.when(in_history, trips)).alias("past_trips"),
+            F.sort_array(F.collect_list(F.when(in_history, trips)), asc=False).alias("past_weeks"),
+        )
+    )
+    zones = counts.where(ahead < 0).select("zone_id").distinct()
+    slots = zones.withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(HOURS_PER_WEEK - 1))))
+    return slots.join(observed, ["zone_id", "slot"], "left").fillna(0)
+
+
+def _past_trips_without_spike() -> Column:
+    """A slot's past trips, with its highest week cut down if that dwarfs the second highest."""
+    highest, second = (F.zeroifnull(F.get("past_weeks", place)) for place in (0, 1))
+    excess = F.greatest(highest - (2 * second + _CHANCE_TRIPS), F.lit(0))
+    return F.col("past_trips") - F.when(F.col("weeks") > 1, excess).otherwise(0)
+
+
+def _pooled_estimate(loaded_days: int) -> Column:
+    """The city's pickups in this slot, times the zone's share of them.
+
+    The share is the zone's own at this hour of a working day or weekend, drawn toward its share of the whole week.
+    """
 
-    def past_trips(*among: Column | str) -> Column:
-        return F.sum("past_trips").over(Window.partitionBy(*among))
+    def total(trips: Column | str, *among: Column | str) -> Column:
+        return F.sum(trips).over(Window.partitionBy(*among))
 
     hour, weekend = F.hour("hour_start"), F.weekday("hour_start") >= 5
-    city_rate = F.coalesce(F.try_divide(past_trips(hour, "slot"), "weeks"), past_trips(hour) / max(loaded_days, 1))
-    share = past_trips("zone_id") / max(city_trips, 1)
-    seen, expected = past_trips(hour, weekend, "zone_id"), share * past_trips(hour, weekend)
+    city_rate = F.coalesce(F.try_divide("city_trips", "weeks"), total("past_trips", hour) / max(loaded_days, 1))
+    share = F.zeroifnull(F.try_divide(total("past_trips", "zone_id"), total("city_trips", "zone_id")))
+    seen, expected = total("past_trips", hour, weekend, "zone_id"), share * total("past_trips", hour, weekend)
     return city_rate * share * (seen + _RHYTHM_PRIOR_TRIPS) / (expected + _RHYTHM_PRIOR_TRIPS)
 
 

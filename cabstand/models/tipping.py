@@ -18,6 +18,8 @@ CARD = 1
 # The weight of the prior that a category makes no difference, counted in trips.
 _PRIOR_TRIPS = 5
 _CODES_PER_TRAIT = 512
+# Further passes only polish the weights of rare zones, and leave the order of the scores as it is.
+_SOLVER_PASSES = 15
 
 
 def score_generous_tips(facts: DataFrame, zones: DataFrame, first_held_out: Day, min_rate: float = 0.2) -> Evaluation:
@@ -78,7 +80,7 @@ def _fit_log_odds(training: DataFrame, traits: list[str]) -> Column:
     encoder = OneHotEncoder(inputCols=traits, outputCols=indicators, dropLast=False).fit(cells)
     examples = VectorAssembler(inputCols=indicators, outputCol="features").transform(encoder.transform(cells))
     model = LogisticRegression(
-        weightCol="count", regParam=_PRIOR_TRIPS / measured["trips"], standardization=False, tol=1e-4
+        weightCol="count", regParam=_PRIOR_TRIPS / measured["trips"], standardization=False, maxIter=_SOLVER_PASSES
     ).fit(examples)
 
     weights = iter(model.coefficients.toArray().tolist())

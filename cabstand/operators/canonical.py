@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from datetime import datetime
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,6 +41,7 @@ def schema_breaches(values: Mapping[str, Column]) -> dict[str, Column]:
     return breaches
 
 
+@cache
 def fits_schema() -> Column:
     """Whether a row of ``conform`` can become a canonical trip."""
     return F.col("conforms") & ~any_of(_raw_breaches().values())

@@ -1,8 +1,10 @@
 """Bring raw rows of any layout to the one raw trip schema."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, IntegralType, NumericType, TimestampNTZType
+from pyspark.sql.types import DataType, DateType, IntegralType, NumericType, StructType, TimestampNTZType
 
 from cabstand.functions import coercion
 from cabstand.functions.columns import any_of
@@ -15,19 +17,7 @@ def conform(rows: DataFrame) -> DataFrame:
     Column names match in any case. Missing columns and NaN become null, and unknown columns are dropped. No ranges
     are checked here. Rows that do not conform stay, so that they can be counted; later steps skip them.
     """
-    delivered = {field.name.lower(): field for field in rows.schema}
-    values, losses = [], [F.lit(False)]
-    for field in RAW_TRIP:
-        if field.name in delivered:
-            source = delivered[field.name]
-            value, lost = _coerce(F.col(source.name), source.dataType, field.dataType)
-        else:
-            value, lost = F.lit(None).cast(field.dataType), None
-        values.append(value.alias(field.name))
-        if lost is not None:
-            losses.append(lost)
-    provenance = [name for name in PROVENANCE.names if name in delivered]
-    return rows.select(*provenance, *values, (~any_of(losses)).alias("conforms"))
+    return rows.select(*_raw_columns(rows.schema))
 
 
 def conforming(raw: DataFrame) -> DataFrame:
@@ -44,6 +34,23 @@ def first_rows(raw: DataFrame, limit: int | None) -> DataFrame:
     return raw.where("conforms").orderBy("source_seq").limit(limit)
 
 
+@cache
+def _raw_columns(layout: StructType) -> tuple[Column | str, ...]:
+    delivered = {field.name.lower(): field for field in layout}
+    values, losses = [], [F.lit(False)]
+    for field in RAW_TRIP:
+        if field.name in delivered:
+            source = delivered[field.name]
+            value, lost = _coerce(F.col(source.name), source.dataType, field.dataType)
+        else:
+            value, lost = F.lit(None).cast(field.dataType), None
+        values.append(value.alias(field.name))
+        if lost is not None:
+            losses.append(lost)
+    provenance = [name for name in PROVENANCE.names if name in delivered]
+    return *provenance, *values, (~any_of(losses)).alias("conforms")
+
+
 def _coerce(source: Column, have: DataType, want: DataType) -> tuple[Column, Column | None]:
     """``source`` in the wanted type, and the condition under which that loses its value (None if it never does)."""
     if have == STRING and want != STRING:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cabstand.functions import json_text
 from cabstand.functions.clock import run_clock
-from cabstand.functions.columns import evaluated_once
+from cabstand.functions.columns import with_computed_once
 from cabstand.functions.formatting import iso_time
 from cabstand.operators import messages, rules
 from cabstand.operators.messages import JSON_DECODE_ERROR, PARSE_ERROR, VALIDATION_FAILED
@@ -72,7 +72,8 @@ def summarize(backlog: DataFrame) -> DataFrame:
     """Letters per publish date, class of failure and broken rule. A letter counts once under each of its rules."""
     listed = F.try_variant_get("letter.members.errors", "$", "array<variant>")
     names = F.array_compact(F.transform(listed, lambda item: F.substring_index(json_text.string_value(item), ":", 1)))
-    reasons = _opened(backlog).select(*PUBLISH_ORDER, "error", F.explode_outer(names).alias("reason"))
+    reason = F.explode_outer(F.when(F.col("error") == VALIDATION_FAILED, names))
+    reasons = _opened(backlog).select(*PUBLISH_ORDER, "error", reason.alias("reason"))
     return (
         reasons.fillna({"reason": "none"})
         .distinct()
@@ -101,7 +102,8 @@ def retry(backlog: DataFrame, as_of: datetime | None = None, limits: Thresholds
         F.struct("source_file", "error", "payload").alias("original"),
         F.coalesce(candidate, F.lit("")).alias("payload"),
     )
-    judged = rules.with_errors(messages.parse(candidates), F.lit(run_clock(as_of)), limits)
+    parsed = messages.parse(candidates).withColumn("checked_at", F.lit(run_clock(as_of)))
+    judged = rules.with_errors(parsed, "checked_at", limits)
     return judged.select(
         *PUBLISH_ORDER,
         "original.*",
@@ -135,8 +137,9 @@ def _validation_letter() -> Column:
 
 def _opened(backlog: DataFrame) -> DataFrame:
     """Add the members of each payload as ``letter``, and its class as ``error``."""
-    read = json_text.read_object(F.col("payload"), "error: string, errors: variant, event: variant, raw: variant")
+    members = {"error": "string", "errors": "variant", "event": "variant", "raw": "variant"}
+    read = json_text.read_object(F.col("payload"), members)
     stated = F.col("letter.members.error")
     recognized = json_text.was_object(F.col("letter")) & stated.isin(JSON_DECODE_ERROR, PARSE_ERROR, VALIDATION_FAILED)
-    opened = backlog.withColumn("letter", evaluated_once(read))
+    opened = with_computed_once(backlog, "letter", read)
     return opened.withColumn("error", F.when(recognized, stated).otherwise(UNDELIVERED))

@@ -1,13 +1,15 @@
 """The JSON form of a trip: writing it, and reading it back from untrusted bytes."""
 
 from datetime import datetime
+from functools import cache
+from math import nan
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabstand.functions import coercion, json_text
 from cabstand.functions.clock import run_clock
-from cabstand.functions.columns import evaluated_once, named
+from cabstand.functions.columns import named, with_computed_once
 from cabstand.functions.formatting import iso_time
 from cabstand.operators import rules
 from cabstand.operators.canonical import schema_breaches
@@ -20,12 +22,14 @@ VALIDATION_FAILED = "validation_failed"
 
 _NOT_JSON = "payload is not valid JSON"
 # A sender's pickup_date is never read; it is always recomputed from the pickup time.
-_READ_FIELDS = tuple(name for name in TRIP_JSON_FIELDS if name != "pickup_date")
-# For these the JSON type matters: an id must be a string, and an ingestion time may be absent but not null.
-_TYPED_FIELDS = ("trip_id", "ingestion_timestamp")
+_TIMES = [name for name in TRIP_JSON_FIELDS if TRIP[name].dataType == TIMESTAMP]
+_NUMBERS = [name for name in TRIP_JSON_FIELDS if TRIP[name].dataType in (BIGINT, DOUBLE)]
+_PLAIN_TYPES = {"trip_id": "variant", **dict.fromkeys(_TIMES, "string"), **dict.fromkeys(_NUMBERS, "double")}
+_LENIENT_TYPES = _PLAIN_TYPES | dict.fromkeys(_NUMBERS, "string") | {"ingestion_timestamp": "variant"}
 
 
-def json_fields() -> list[Column]:
+@cache
+def json_fields() -> tuple[Column, ...]:
     """The columns of a trip as its JSON form holds them: ISO times in UTC, and null for what JSON cannot spell."""
 
     def spelled(name: str) -> Column:
@@ -33,10 +37,10 @@ def json_fields() -> list[Column]:
         if data_type == TIMESTAMP:
             return iso_time(value)
         if data_type == DOUBLE:
-            return F.when(coercion.is_finite(value), value)
+            return coercion.finite_or_null(value)
         return value.cast("string") if data_type == DATE else value
 
-    return [spelled(name).alias(name) for name in TRIP_JSON_FIELDS]
+    return tuple(spelled(name).alias(name) for name in TRIP_JSON_FIELDS)
 
 
 def trip_json() -> Column:
@@ -62,21 +66,13 @@ def parse(messages: DataFrame, as_of: datetime | None = None) -> DataFrame:
     describes it, and the trip columns mean nothing. ``checked_at`` is ``as_of`` if given and else the publish time,
     which makes a stream's results independent of when it runs. It stands in for an absent ingestion time.
     """
-    text = F.col("payload").cast("string")
-    wanted = ", ".join(f"{name}: {'variant' if name in _TYPED_FIELDS else 'string'}" for name in _READ_FIELDS)
-    given = {name: F.col(f"json.members.{name}") for name in _READ_FIELDS}
-    problem = (
-        F.when(~F.is_valid_utf8(text), "payload is not valid UTF-8")
-        .when(json_text.was_object(F.col("json")), _first_field_problem(given))
-        .when(json_text.is_json(text), "payload is not a JSON object")
-        .otherwise(_NOT_JSON)
-    )
     error = F.when(F.col("problem") == _NOT_JSON, JSON_DECODE_ERROR).when(F.isnotnull("problem"), PARSE_ERROR)
     return (
         messages.withColumn("checked_at", F.col("publish_time") if as_of is None else F.lit(run_clock(as_of)))
-        .withColumn("json", evaluated_once(json_text.read_object(text, wanted)))
-        .withColumn("trip", evaluated_once(F.struct(*(_typed(name, given[name]).alias(name) for name in given))))
-        .withColumn("problem", evaluated_once(problem))
+        .withColumn("plain", json_text.read_object(_payload_text(), _PLAIN_TYPES))
+        .withColumn("given", _given())
+        .transform(with_computed_once, "trip", _typed_trip())
+        .transform(with_computed_once, "problem", _problem())
         .withColumns({"pickup_date": F.to_date("trip.pickup_datetime"), "error": error})
         .select(*messages.columns, "checked_at", "trip.*", "pickup_date", "error", "problem")
     )
@@ -84,9 +80,8 @@ def parse(messages: DataFrame, as_of: datetime | None = None) -> DataFrame:
 
 def screen(messages: DataFrame, as_of: datetime | None = None, limits: Thresholds = Thresholds()) -> DataFrame:
     """``parse``, then the business rules: a parsed trip that breaks one gets the error ``validation_failed``."""
-    judged = rules.with_errors(parse(messages, as_of), F.col("checked_at"), limits)
-    error = F.coalesce("error", F.when(~F.col("is_valid"), VALIDATION_FAILED))
-    return judged.withColumn("error", evaluated_once(error))
+    judged = rules.with_errors(parse(messages, as_of), "checked_at", limits)
+    return with_computed_once(judged, "error", F.coalesce("error", F.when(~F.col("is_valid"), VALIDATION_FAILED)))
 
 
 def accepted(messages: DataFrame) -> DataFrame:
@@ -98,24 +93,67 @@ def rejected(messages: DataFrame) -> DataFrame:
     return messages.where("error IS NOT NULL")
 
 
-def _typed(name: str, given: Column) -> Column:
-    """A JSON member in the type of its trip field; null if it is absent, null or unreadable."""
-    data_type = TRIP[name].dataType
-    if name == "trip_id":
-        return json_text.string_value(given)
-    if name == "ingestion_timestamp":
-        return F.when(given.isNull(), F.col("checked_at")).otherwise(coercion.parse_time(given.cast("string")))
-    if data_type == TIMESTAMP:
-        return coercion.parse_time(given)
-    number = coercion.parse_number(given)
-    return coercion.exact_integer(number) if data_type == BIGINT else F.when(coercion.is_finite(number), number)
+def _payload_text() -> Column:
+    return F.col("payload").cast("string")
+
+
+@cache
+def _given() -> Column:
+    """A payload's fields in ``_PLAIN_TYPES``; null if it is not a JSON object.
+
+    Nearly all messages hold plain JSON numbers and an ingestion time, and for them the ``plain`` reading is enough.
+    The rest get a second, slower one. There a number may be spelled as a string, with NaN marking one that is
+    unreadable, and an ingestion time that is an explicit null becomes the text ``null`` instead of counting as absent.
+    """
+    is_plain = json_text.was_object(F.col("plain")) & F.isnotnull("plain.members.ingestion_timestamp")
+    second_reading = F.transform(F.array(json_text.read_object(_payload_text(), _LENIENT_TYPES)), _in_plain_types)[0]
+    return F.when(is_plain, F.col("plain.members")).otherwise(second_reading)
+
+
+def _in_plain_types(read: Column) -> Column:
+    members = read["members"]
+    given = {name: members[name] for name in ("trip_id", *_TIMES, *_NUMBERS)}
+    numbers = F.transform(
+        F.array(*(given[name] for name in _NUMBERS)),
+        lambda text: F.when(text.isNotNull(), F.coalesce(coercion.parse_number(text), F.lit(nan))),
+    )
+    given |= {name: numbers[place] for place, name in enumerate(_NUMBERS)}
+    ingested = given["ingestion_timestamp"]
+    given["ingestion_timestamp"] = F.when(F.is_variant_null(ingested), "null").otherwise(ingested.cast("string"))
+    return F.when(json_text.was_object(read), F.struct(*named(given)))
+
+
+@cache
+def _typed_trip() -> Column:
+    """``given`` in the types of a trip, with null for whatever is absent, null or unreadable."""
+    typed = {"trip_id": json_text.string_value(F.col("given.trip_id"))}
+    for name in _TIMES:
+        typed[name] = coercion.parse_time(F.col(f"given.{name}"))
+    for name in _NUMBERS:
+        convert = coercion.exact_integer if TRIP[name].dataType == BIGINT else coercion.finite_or_null
+        typed[name] = convert(F.col(f"given.{name}"))
+    typed["ingestion_timestamp"] = F.nvl2("given.ingestion_timestamp", typed["ingestion_timestamp"], "checked_at")
+    return F.struct(*named(typed))
+
+
+@cache
+def _problem() -> Column:
+    return (
+        F.when(~F.is_valid_utf8(_payload_text()), "payload is not valid UTF-8")
+        .when(F.isnotnull("given"), _first_field_problem())
+        .when(json_text.is_json(_payload_text()), "payload is not a JSON object")
+        .otherwise(_NOT_JSON)
+    )
 
 
-def _first_field_problem(given: dict[str, Column]) -> Column:
-    typed = {name: F.col(f"trip.{name}") for name in given}
+def _first_field_problem() -> Column:
+    typed = {name: F.col(f"trip.{name}") for name in ("trip_id", *_TIMES, *_NUMBERS)}
     unreadable = (
-        F.when(typed[name].isNull() & value.isNotNull(), f"{name} is not a valid {TRIP[name].dataType.simpleString()}")
-        for name, value in given.items()
+        F.when(
+            F.expr(f"trip.{name} IS NULL AND given.{name} IS NOT NULL"),
+            f"{name} is not a valid {TRIP[name].dataType.simpleString()}",
+        )
+        for name in typed
     )
     breaches = (F.when(breach, f"{name} is missing or out of range") for name, breach in schema_breaches(typed).items())
     return F.coalesce(*unreadable, *breaches)

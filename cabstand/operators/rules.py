@@ -1,7 +1,9 @@
 """The business rules for a trip. An error rejects it; a warning only marks it. Nulls fire nothing."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import datetime
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,8 +29,8 @@ class Rule:
         return F.when(self.fires, text)
 
 
-def error_rules(now: Column, limits: Thresholds = Thresholds()) -> list[Rule]:
-    """The rules that reject a trip, in the order in which they are reported."""
+def error_rules(now: Column | str, limits: Thresholds = Thresholds()) -> list[Rule]:
+    """The rules that reject a trip at the time ``now``, in the order in which they are reported."""
 
     def unknown_zone(name: str) -> Rule:
         zone = F.col(name)
@@ -67,26 +69,25 @@ def warning_rules(limits: Thresholds = Thresholds()) -> list[Rule]:
     ]
 
 
-def any_fires(rules: list[Rule]) -> Column:
+def any_fires(rules: Iterable[Rule]) -> Column:
     return any_of(rule.fires for rule in rules)
 
 
-def messages_of(rules: list[Rule]) -> Column:
+def messages_of(rules: Iterable[Rule]) -> Column:
     return present(rule.message() for rule in rules)
 
 
-def with_errors(trips: DataFrame, now: Column, limits: Thresholds = Thresholds()) -> DataFrame:
-    """Add ``is_valid`` and ``validation_errors``, judging each trip at the time ``now``.
+def with_errors(trips: DataFrame, now: str, limits: Thresholds = Thresholds()) -> DataFrame:
+    """Add ``is_valid`` and ``validation_errors``, judging each trip at the time in its column ``now``.
 
     The flag does not depend on the messages, so a job that only keeps valid trips never builds them.
     """
-    rules = error_rules(now, limits)
-    return trips.withColumns({"is_valid": ~any_fires(rules), "validation_errors": messages_of(rules)})
+    return trips.withColumns(_error_columns(now, limits))
 
 
 def validate(trips: DataFrame, as_of: datetime | None = None, limits: Thresholds = Thresholds()) -> DataFrame:
     """Add ``is_valid``, ``validation_errors`` and ``validation_warnings``. Every rule is applied to every trip."""
-    judged = with_errors(trips, F.lit(run_clock(as_of)), limits)
+    judged = with_errors(trips.withColumn("_now", F.lit(run_clock(as_of))), "_now", limits).drop("_now")
     return judged.withColumn("validation_warnings", messages_of(warning_rules(limits)))
 
 
@@ -96,3 +97,9 @@ def valid(validated: DataFrame) -> DataFrame:
 
 def invalid(validated: DataFrame) -> DataFrame:
     return validated.where("NOT is_valid")
+
+
+@cache
+def _error_columns(now: str, limits: Thresholds) -> dict[str, Column]:
+    rules = error_rules(now, limits)
+    return {"is_valid": ~any_fires(rules), "validation_errors": messages_of(rules)}

@@ -15,6 +15,7 @@ from cabstand.session import cached, run_together
 from cabstand.settings import DedupeWindow, Thresholds
 from cabstand.sources.folders import DeadLetterFolder, MessageFolder, TripArchive, part_for
 from cabstand.sources.raw_files import read_raw_trips
+from cabstand.sources.storage import spread
 from cabstand.sources.tables import DayTable
 
 
@@ -31,25 +32,28 @@ class RawLoad:
     """What a load makes of conformed raw rows. Validation comes first, so a bad copy never displaces a good one."""
 
     def __init__(self, raw: DataFrame, as_of: datetime | None = None, limits: Thresholds = Thresholds()):
-        now = run_clock(as_of)
-        self._judged = rules.with_errors(canonical.to_trips(raw, now), F.lit(now), limits)
+        self._raw, self._now, self._limits = raw, run_clock(as_of), limits
 
     def trips(self) -> DataFrame:
         """The first valid copy of each trip, with its provenance."""
-        return dedupe.first_read(rules.valid(self._judged.where("fits_schema")))
+        return dedupe.first_read(rules.valid(self._judged(spread(self._raw, by="source_seq")).where("fits_schema")))
 
     def dead_letters(self) -> DataFrame:
-        return dead_letters.for_raw_trips(self._judged.where("fits_schema"))
+        return dead_letters.for_raw_trips(self._judged(self._raw).where("fits_schema"))
 
     def counts(self, *by: str) -> DataFrame:
         """The figures of ``LoadCounts``, overall or per group."""
         fits = F.col("fits_schema")
-        return self._judged.groupBy(*by).agg(
+        rows = self._judged(self._raw)
+        return rows.groupBy(*by).agg(
             F.count("*").alias("loaded"),
             F.count_if(~fits).alias("skipped"),
             F.count_if(fits & ~F.col("is_valid")).alias("invalid"),
         )
 
+    def _judged(self, raw: DataFrame) -> DataFrame:
+        return rules.with_errors(canonical.to_trips(raw, self._now), "ingestion_timestamp", self._limits)
+
 
 def load_raw_trips(
     spark: SparkSession,

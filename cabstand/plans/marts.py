@@ -85,7 +85,6 @@ def refresh_stale(spark: SparkSession, warehouse: Warehouse, *, as_of: datetime
     )
 
     def refresh(mart: Mart) -> set[str]:
-        mart.table.recover()
         builds = mart.table.read_all().groupBy("stat_date").agg(F.max("updated_at").alias("last_built"))
         behind = arrivals.join(builds, "stat_date", "left").where("last_built IS NULL OR last_ingested > last_built")
         days = mart.table.days_of(behind)

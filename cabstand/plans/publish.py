@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cabstand.operators import canonical, conform, messages
 from cabstand.sources.folders import MessageFolder, part_for
 from cabstand.sources.raw_files import read_raw_trips
+from cabstand.sources.storage import spread
 
 
 @dataclass(frozen=True)
@@ -36,7 +37,8 @@ def publish_trips(
     Business rules and duplicate removal are left to the ingest job. A first run is one pass without a shuffle; a
     further run over the same sources writes only the messages that are missing.
     """
-    trips = canonical.to_trips(conform.first_rows(read_raw_trips(spark, sources), limit), as_of)
+    raw = spread(conform.first_rows(read_raw_trips(spark, sources), limit), by="source_seq")
+    trips = canonical.to_trips(raw, as_of)
     if dry_run:
         return PublishCounts(**trips.agg(*_counts()).first().asDict())
     counts = Observation()

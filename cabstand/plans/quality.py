@@ -17,10 +17,23 @@ from cabstand.workspace import materialize
 
 @dataclass(frozen=True)
 class QualityResult:
-    """The figures and status of each date, and the text report of each date that has facts."""
+    """The figures and status of each checked date."""
 
     checks: DataFrame
-    reports: DataFrame
+    limits: Thresholds
+
+    @property
+    def reports(self) -> DataFrame:
+        """The text report of each date that has facts."""
+        return quality.text_reports(self.checks, self.limits)
+
+    def materialized(self) -> "QualityResult":
+        """The same result, computed once so that it can be used several times without another scan."""
+        return QualityResult(materialize(self.checks), self.limits)
+
+    def raise_on_failure(self) -> None:
+        """Raise a ``QualityError`` that names the failed checks, if there are any."""
+        quality.raise_on_failure(quality.gate_results(self.checks, self.limits))
 
 
 def check_warehouse(
@@ -48,11 +61,11 @@ def check_warehouse(
         read(warehouse.zone_mart, ZONE_MART),
         read(warehouse.hourly_mart, HOURLY_MART),
     )
-    checks = quality.with_status(quality.with_expected_dates(figures, start, end), limits)
+    result = QualityResult(quality.with_status(quality.with_expected_dates(figures, start, end), limits), limits)
     if fail_on_error:
-        checks = materialize(checks)
-        quality.raise_on_failure(quality.gate_results(checks, limits))
-    return QualityResult(checks, quality.text_reports(checks, limits))
+        result = result.materialized()
+        result.raise_on_failure()
+    return result
 
 
 def check_raw_files(

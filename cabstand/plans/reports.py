@@ -32,5 +32,5 @@ def hourly_report(spark: SparkSession, hourly_mart: str, day: Day, zone_id: int
 
 def _require_zone(zone_id: int) -> None:
     low, high = ZONE_RANGE
-    if not low <= zone_id <= high:
+    if zone_id not in range(low, high + 1):
         raise ValueError(f"there is no zone {zone_id}; zone ids run from {low} to {high}")

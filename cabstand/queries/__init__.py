@@ -5,3 +5,34 @@ scratch tables in the shared folder and returns what the job stored there.
 
 Beside each module, a ``*_sql`` module states the same results independently in DuckDB's SQL, for the tests.
 """
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+AREAS = ("raw_trips", "messages", "loads", "marts", "reports", "quality", "streams", "audits", "analytics", "models")
+
+
+def in_area(area: str) -> dict[str, Query]:
+    """The queries of one of the ``AREAS``, by name."""
+    module = import_module(f"{__name__}.{area}")
+    return {
+        name: function
+        for name, function in vars(module).items()
+        if inspect.isfunction(function)
+        and function.__module__ == module.__name__
+        and not name.startswith("_")
+        and "data_dir" in inspect.signature(function).parameters
+    }
+
+
+def find(name: str) -> Query:
+    """The query called ``name``."""
+    known = {known_name: query for area in AREAS for known_name, query in in_area(area).items()}
+    if name not in known:
+        raise ValueError(f"there is no query {name}; choose from {', '.join(sorted(known))}")
+    return known[name]

@@ -9,6 +9,7 @@ from cabstand import schemas
 from cabstand.plans.warehouse import Warehouse
 from cabstand.schemas import TableLayout
 from cabstand.session import configure
+from cabstand.sources.folders import MessageFolder
 from cabstand.sources.raw_files import read_raw_trips
 from cabstand.sources.tables import DayTable
 from cabstand.sources.zones import as_dimension
@@ -45,7 +46,7 @@ class Dataset:
         return read_raw_trips(self.spark, self.path(name))
 
     def messages(self) -> DataFrame:
-        return self.table("trip_messages", schemas.MESSAGE)
+        return MessageFolder(self.spark, self.path("trip_messages")).read()
 
     def facts(self) -> DataFrame:
         return self.table("trip_facts", schemas.TRIP)

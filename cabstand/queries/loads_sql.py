@@ -1,7 +1,14 @@
 """The results of ``loads`` in DuckDB's SQL."""
 
 from cabstand.queries.messages_sql import IS_FIRST_COPY, PARSED_DELIVERIES, SCREENED_DELIVERIES
-from cabstand.queries.raw_trips_sql import FACT_COLUMNS, FILTER_VALID_TRIPS, LOAD_TIME, errors_at, utc
+from cabstand.queries.raw_trips_sql import (
+    CANONICALIZE_TRIPS,
+    FACT_COLUMNS,
+    FILTER_VALID_TRIPS,
+    LOAD_TIME,
+    errors_at,
+    utc,
+)
 
 FACT_ROWS = f"""
 SELECT * REPLACE ({utc("pickup_datetime")} AS pickup_datetime, {utc("dropoff_datetime")} AS dropoff_datetime,
@@ -37,12 +44,20 @@ SELECT {FACT_COLUMNS}, message_id, publish_time FROM ({SCREENED_DELIVERIES})
 WHERE error IS NULL
 QUALIFY {IS_FIRST_COPY} AND bool_and(is_late) OVER (PARTITION BY pickup_date, trip_id)"""
 
+_AMOUNTS = ("trip_distance", "fare_amount", "tip_amount", "total_amount")
+_THROUGH_MESSAGES = f"""
+FROM (
+    SELECT * REPLACE ({", ".join(f"if(isfinite({name}), {name}, NULL) AS {name}" for name in _AMOUNTS)})
+    FROM ({CANONICALIZE_TRIPS})
+)
+WHERE {errors_at(LOAD_TIME)} = []
+QUALIFY row_number() OVER (PARTITION BY trip_id ORDER BY source_seq) = 1"""
+
 RAW_TO_TOP_ZONES = f"""
 SELECT pickup_date AS stat_date,
     (row_number() OVER (PARTITION BY pickup_date ORDER BY count(*) DESC, pickup_location_id))::INT AS zone_rank,
-    pickup_location_id AS zone_id, count(*) AS trip_count,
-    sum(total_amount) FILTER (isfinite(total_amount)) AS total_revenue
-FROM ({BATCH_INGEST})
+    pickup_location_id AS zone_id, count(*) AS trip_count, sum(total_amount) AS total_revenue
+FROM ({_THROUGH_MESSAGES})
 GROUP BY pickup_date, pickup_location_id
 QUALIFY zone_rank <= 10"""
 

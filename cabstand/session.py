@@ -11,6 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
+# These take effect only when the application starts, so ``configure`` cannot add them to a running session.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording the call site of every column operation makes building a plan several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One ingest batch generates more classes than the default of 100, which would recompile them all every batch.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
+
 # Applied only where the session has no value of its own.
 PREFERRED_SETTINGS = {
     # Unlike the legacy INT96 encoding, this one has statistics, so time filters can skip data.
@@ -18,6 +27,8 @@ PREFERRED_SETTINGS = {
     # A mart is a few kilobytes per day. Its cost is in opening files, which one coalesced task would do in turn.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # The JVM never compiles a method longer than this, and the wide projections of ingest can exceed it.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Listing a month or two of day folders directly is quicker than launching a job for it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "64",
 }
@@ -40,7 +51,7 @@ def on_one_machine(spark: SparkSession) -> bool:
 
 def get_session(app_name: str = "cabstand") -> SparkSession:
     """The running session or a new one, configured. Master and resources are left to ``spark-submit``."""
-    return configure(SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false").getOrCreate())
+    return configure(SparkSession.builder.appName(app_name).config(map=STARTUP_SETTINGS).getOrCreate())
 
 
 def unset_among(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:

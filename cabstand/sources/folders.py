@@ -15,7 +15,7 @@ from cabstand.functions.formatting import iso_time
 from cabstand.operators.messages import json_fields
 from cabstand.schemas import DEAD_LETTER, LOAD_LOG, MESSAGE, TRIP
 from cabstand.session import configure
-from cabstand.sources.storage import Location, appender, no_rows
+from cabstand.sources.storage import Location, appender, no_rows, spread
 
 
 class Folder:
@@ -71,6 +71,9 @@ class MessageFolder(Folder):
 
     schema = MESSAGE
 
+    def read(self) -> DataFrame:
+        return spread(super().read(), by="message_id")
+
 
 class JsonLinesFolder(Folder):
     """UTF-8 JSON lines with explicit nulls. A damaged line fails the read instead of turning into nulls."""

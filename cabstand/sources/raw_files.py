@@ -62,7 +62,8 @@ def with_provenance(rows: DataFrame, numbers: DataFrame) -> DataFrame:
     """Give ``source_seq`` and ``source_file`` to those rows of ``with_file_position`` that bring none of their own."""
     derived = {
         "source_seq": F.shiftleft("_file_number", _ROW_BITS) + F.col("_at.row_index"),
-        "source_file": F.col("_at.file_name"),
+        # Spark gives the name as part of a URI, in which a plus sign stands for itself and not for a space.
+        "source_file": F.expr("url_decode(replace(_at.file_name, '+', '%2B'))"),
     }
     completed = {name: F.coalesce(name, value) if name in rows.columns else value for name, value in derived.items()}
     numbered = rows.join(numbers, F.col("_at.file_path") == F.col("_file_path"), "left")

@@ -2,11 +2,15 @@
 
 from dataclasses import dataclass
 from secrets import randbelow
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+_SMALLEST_SPLIT_BYTES = 4 * 2**20
+_BYTES_WORTH_A_TASK = 2**18
+
 
 @dataclass(frozen=True)
 class Location:
@@ -98,3 +102,17 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame that the optimizer knows to be empty, so joins and unions with it cost nothing."""
     columns = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema)
     return spark.range(1).selectExpr(*columns).limit(0)
+
+
+def spread(rows: DataFrame, by: str) -> DataFrame:
+    """Deal a small source out to all cores ahead of costly per-row work. Any other source is returned as it is.
+
+    Spark cuts no split below 4 MB, which is some 40,000 messages or 200,000 raw trips for a single core.
+    """
+    spark = rows.sparkSession
+    cores, files = spark.sparkContext.defaultParallelism, rows.inputFiles()
+    if not 0 < len(files) < cores:
+        return rows
+    size = sum(Location(spark, unquote(file)).size_in_bytes() for file in files)
+    tasks = min(cores, size // _BYTES_WORTH_A_TASK)
+    return rows.repartition(tasks, by) if tasks > max(len(files), size // _SMALLEST_SPLIT_BYTES) else rows

@@ -1,7 +1,6 @@
 """Parquet tables with one folder per day: the fact table, the marts, and the tables that streams keep current."""
 
-from collections.abc import Iterable, Sequence
-from time import time_ns
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,17 +46,16 @@ class DayTable:
     def read(self, start: Day, end: Day) -> DataFrame:
         """The rows from ``start`` to ``end``, both included and both required. No other day's folder is opened."""
         first, last = as_day(start), as_day(end)
-        wanted = (day for day in self.stored_days() if first.isoformat() <= day <= last.isoformat())
-        return self._scan(wanted).where(F.col(self.layout.day).between(first, last))
+        rows = self._scan(lambda day: first.isoformat() <= day <= last.isoformat())
+        return rows.where(F.col(self.layout.day).between(first, last))
 
-    def read_days(self, days: Iterable[str]) -> DataFrame:
+    def read_days(self, days: Collection[str]) -> DataFrame:
         """The rows of the given days, each written as ``YYYY-MM-DD``."""
-        wanted = set(days)
-        return self._scan(wanted.intersection(self.stored_days())).where(F.col(self.layout.day).isin(*sorted(wanted)))
+        return self._scan(lambda day: day in days).where(F.col(self.layout.day).isin(*sorted(days)))
 
     def read_all(self) -> DataFrame:
         """Every row. This scans the whole history, so it has a name of its own and is never a default."""
-        return self._scan(self.stored_days())
+        return self._scan(lambda day: True)
 
     def stored_days(self) -> list[str]:
         """The days that have a folder, in ascending order."""
@@ -92,43 +90,49 @@ class DayTable:
         """Replace stored rows that match ``rows`` by key and insert the others. No key is ever deleted.
 
         Only the days in ``rows`` are rewritten. Replacing a day's folder is not atomic, so the merged days are first
-        saved beside the table. If the job stops halfway, ``recover`` finishes from that copy.
+        saved beside the table. If the job stops halfway, reads use that copy and the next write finishes from it.
         """
-        self.recover()
         with cached(self._admitted(rows)) as fresh:
             rewritten = self.days_of(fresh).intersection(self.stored_days())
             if not rewritten:
                 self._append(fresh)
                 return
-            kept = self._scan(rewritten).join(fresh, list(self.layout.key), "left_anti")
-            staged = OwnFolder.make(self.location / _STAGING, str(time_ns()))
+            kept = self._read_folders(rewritten).join(fresh, list(self.layout.key), "left_anti")
+            staged = OwnFolder.make(self.location / _STAGING, "merge")
             appender(fresh.unionByName(kept)).parquet(staged.path)
         self._replace_days_from(staged)
         staged.remove()
 
-    def recover(self) -> None:
-        """Finish a merge that an earlier run saved but did not get to apply in full."""
-        for name in (self.location / _STAGING).names():
-            staged = self.location / _STAGING / name
-            if staged.is_complete() and not (staged / _APPLIED).exists():
-                self._replace_days_from(staged)
-
-    def _scan(self, days: Iterable[str]) -> DataFrame:
-        schema = self.layout.schema
-        folders = [self._day_folder(day).path for day in sorted(days)]
-        if folders:
-            return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders).select(*schema.names)
+    def _scan(self, is_wanted: Callable[[str], bool]) -> DataFrame:
+        days = set(filter(is_wanted, self.stored_days()))
+        staged = self._unfinished_merge()
+        if staged is None:
+            return self._read_folders(days)
+        merged = self._read_files(staged)
+        return self._read_folders(days - self.days_of(merged)).unionByName(merged)
+
+    def _read_folders(self, days: Collection[str]) -> DataFrame:
+        if days:
+            return self._read_files(*map(self._day_folder, sorted(days)), basePath=self.path)
         if self._has_foreign_entries():
-            return self.spark.read.schema(schema).parquet(self.path).select(*schema.names)
-        return no_rows(self.spark, schema)
+            return self._read_files(self.location)
+        return no_rows(self.spark, self.layout.schema)
+
+    def _read_files(self, *sources: Location, **options: str) -> DataFrame:
+        reader = self.spark.read.schema(self.layout.schema).options(**options)
+        return reader.parquet(*(source.path for source in sources)).select(*self.layout.schema.names)
+
+    def _unfinished_merge(self) -> Location | None:
+        """A merge that was saved in full but not applied. Every write finishes it first, so there is at most one."""
+        saved = (self.location / _STAGING / name for name in (self.location / _STAGING).names())
+        return next((staged for staged in saved if staged.is_complete() and not (staged / _APPLIED).exists()), None)
 
     def _append(self, rows: DataFrame) -> None:
         appender(self._laid_out(rows)).partitionBy(self.layout.day).parquet(self.path)
 
     def _replace_days_from(self, staged: Location) -> None:
-        merged = self._laid_out(self.spark.read.schema(self.layout.schema).parquet(staged.path))
-        writer = merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(self.layout.day).parquet(self.path)
+        writer = self._laid_out(self._read_files(staged)).write.partitionBy(self.layout.day)
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
         (staged / _APPLIED).touch()
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
@@ -137,9 +141,11 @@ class DayTable:
         return rows.hint("rebalance", day).sortWithinPartitions(day, *self.layout.cluster_by)
 
     def _admitted(self, rows: DataFrame) -> DataFrame:
-        """``rows`` in the table's column order, made to fail on a null in a required column."""
+        """Get the table ready for ``rows``, and give them in its column order, failing on a null where one is barred."""
         schema = self.layout.schema
         require_columns(rows.schema, schema, f"rows for {self.path}")
+        if staged := self._unfinished_merge():
+            self._replace_days_from(staged)
         self._check_stored_files()
         guards = {
             field.name: F.coalesce(field.name, F.raise_error(f"required column {field.name} is null"))

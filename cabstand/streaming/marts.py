@@ -75,7 +75,6 @@ def start_busy_zones(
 
     def update(batch: Batch) -> None:
         # Counts only rise, so a zone that is neither on the board nor changed in this batch cannot get onto it.
-        board.recover()
         with cached(batch.rows) as changed:
             standing = board.read_days(board.days_of(changed)).select(*changed.columns)
             contenders = changed.union(standing).groupBy(*period, "zone_id").agg(F.max("trip_count").alias("trip_count"))

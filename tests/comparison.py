@@ -24,6 +24,12 @@ def rows_of(frame: DataFrame) -> list[dict]:
     return [_plain(row) for row in frame.toArrow().to_pylist()]
 
 
+def values(frame: DataFrame, *names: str) -> list:
+    """The given columns in the frame's own order: tuples for several names, and bare values for one."""
+    rows = [tuple(row.values()) for row in rows_of(frame.select(*names))]
+    return rows if len(names) > 1 else [value for (value,) in rows]
+
+
 def sql_rows(data_dir: str | Path, sql: str) -> list[dict]:
     return [_plain(row) for row in duck(data_dir).sql(sql).to_arrow_table().to_pylist()]
 
