@@ -21,6 +21,9 @@ def borough_rollup(facts: DataFrame, zones: DataFrame) -> DataFrame:
     """Trips, revenue and mean fare at four levels: date and named zone, date and borough, date, and everything."""
     names = zones.select("zone_id", "borough", "zone_name")
     daily = _daily_sums(facts).join(names, "zone_id", "left").fillna({"borough": UNKNOWN_BOROUGH})
+    # Grouping sets give no row for no input. One empty day makes sure that there is always a grand total.
+    empty_day = facts.sparkSession.range(1).select(F.lit(0).alias("trip_count"))
+    daily = daily.unionByName(empty_day, allowMissingColumns=True)
     finest = ["stat_date", "borough", "zone_id", "zone_name"]
     level = (
         F.when(F.grouping("stat_date") == 1, "all")
@@ -34,7 +37,8 @@ def borough_rollup(facts: DataFrame, zones: DataFrame) -> DataFrame:
         F.sum("total_revenue").alias("total_revenue"),
         F.try_divide(F.sum("total_fare"), F.sum("fares")).alias("avg_fare"),
     )
-    return rolled_up.select("level", *finest, "trip_count", "total_revenue", "avg_fare")
+    real = rolled_up.where("trip_count > 0 OR level = 'all'")
+    return real.select("level", *finest, "trip_count", "total_revenue", "avg_fare")
 
 
 def period_stats(facts: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from cabstand.workspace import lookup_side, materialize
 _CELL = ["signature", "cell_x", "cell_y"]
 # Half of the eight neighbours of a grid cell; each of the others sees this cell in one of these directions.
 _DIRECTIONS = ((0, 1), (1, -1), (1, 0), (1, 1))
-_TOLERANCES_PER_SLOT = 12
+_TOLERANCES_PER_SLOT = 6
 
 
 def conflicting_copies(facts: DataFrame) -> DataFrame:
@@ -71,11 +71,14 @@ def near_duplicate_groups(facts: DataFrame, tolerance_seconds: int = 5) -> DataF
 def _with_company(points: DataFrame, tolerance: int) -> DataFrame:
     """Leave out the points, nearly all, that are alone with their signature in their stretch of time.
 
-    A point near the end of its time slot is entered in the next one too, so two linked points always share a slot.
+    Each of its two times falls in a slot, and in the next one too if it is near the end. So two linked points always
+    share a pair of slots.
     """
-    slot, x = tolerance * _TOLERANCES_PER_SLOT, F.col("x")
-    slots = F.sequence(floor_to(x, slot), x + tolerance, F.lit(slot))
-    entries = points.withColumn("slot", F.explode(slots)).withColumn("slot", F.xxhash64("signature", "slot"))
+    width, entries = tolerance * _TOLERANCES_PER_SLOT, points
+    for axis in ("x", "y"):
+        slots = F.sequence(floor_to(F.col(axis), width), F.col(axis) + tolerance, F.lit(width))
+        entries = entries.withColumn(f"slot_{axis}", F.explode(slots))
+    entries = entries.select(*points.columns, F.xxhash64("signature", "slot_x", "slot_y").alias("slot"))
     shared = entries.groupBy("slot").count().where("count > 1").select("slot")
     return entries.join(lookup_side(shared), "slot", "left_semi").drop("slot")
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cabstand.functions.coercion import is_finite
 from cabstand.operators.skew import order_statistics, quantile_position, with_position
 from cabstand.schemas import ROUTE
-from cabstand.workspace import lookup_side, materialize
+from cabstand.workspace import lookup_side
 
 # The raw amounts that make up total_amount.
 FARE_COMPONENTS = (
@@ -28,7 +28,7 @@ def unbalanced_totals(raw: DataFrame, tolerance: float = 0.01) -> DataFrame:
     """Raw trips whose total differs from the sum of its components by more than ``tolerance``, at four decimals."""
     components = F.expr(" + ".join(f"zeroifnull({name})" for name in FARE_COMPONENTS))
     gap = F.col("total_amount") - components
-    # The plain comparison spares nearly all rows the slow decimal arithmetic of F.round.
+    # The plain comparison spares nearly all rows the slow decimal arithmetic below.
     suspects = raw.where(is_finite(gap) & (F.abs(gap) > tolerance - 1e-4))
     return suspects.select(
         "source_seq",
@@ -74,7 +74,7 @@ def match_refunds(raw: DataFrame) -> DataFrame:
     )
     # Few trips are ever refunded. A hash is enough to set the others aside, as a collision only lets extra rows in.
     refunded = lookup_side(entries.where("is_refund").select(F.xxhash64("trip").alias("refunded")).distinct())
-    involved = materialize(entries.join(refunded, F.xxhash64("trip") == F.col("refunded"), "left_semi"))
+    involved = entries.join(refunded, F.xxhash64("trip") == F.col("refunded"), "left_semi")
 
     def side(name: str, is_refund: bool) -> list[Column]:
         own = F.col("is_refund") == is_refund

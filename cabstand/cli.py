@@ -97,7 +97,8 @@ def load_zones(spark: SparkSession, args: Namespace) -> None:
 @command("raw", "messages", "limit", "dry-run", "as-of")
 def publish_trips(spark: SparkSession, args: Namespace) -> None:
     """Turn raw trips into messages."""
-    print(publish.publish_trips(spark, args.raw, args.messages, limit=args.limit, dry_run=args.dry_run, as_of=args.as_of))
+    choices = {"limit": args.limit, "dry_run": args.dry_run, "as_of": args.as_of}
+    print(publish.publish_trips(spark, args.raw, args.messages, **choices))
 
 
 @command("raw", "warehouse", "dead-letters", "as-of")

@@ -27,8 +27,8 @@ def forecast_week(facts: DataFrame, first_day: Day, history_weeks: int = 8) -> E
     the week before.
     """
     start = F.lit(as_day(first_day))
-    hours_ahead = F.datediff("pickup_date", start) * 24 + F.hour("pickup_datetime")
-    counts = materialize(facts.groupBy(F.col("pickup_location_id").alias("zone_id"), hours_ahead.alias("ahead")).count())
+    hours_ahead = (F.datediff("pickup_date", start) * 24 + F.hour("pickup_datetime")).alias("ahead")
+    counts = materialize(facts.groupBy(F.col("pickup_location_id").alias("zone_id"), hours_ahead).count())
     in_history = F.col("ahead").between(-history_weeks * HOURS_PER_WEEK, -1)
     # One value for each day of the history that has facts, so no more than seven per week.
     loaded_days = [day for (day,) in counts.where(in_history).select(F.floor(F.col("ahead") / 24)).distinct().collect()]

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from cabstand.functions.clock import Day, as_day
 from cabstand.workspace import materialize_measured
 
+NOTHING_TO_LEARN = "there are no trips to learn from, so all predictions are the same"
+
 
 @dataclass(frozen=True)
 class Evaluation:

@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from warnings import warn
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabstand.models.evaluation import median
+from cabstand.models.evaluation import NOTHING_TO_LEARN, median
 from cabstand.session import cached
 
 # Just enough regularization for a feature that is constant or repeats another.
@@ -40,7 +41,8 @@ def fit_robustly(rows: DataFrame, features: Sequence[Column], target: Column, re
     with cached(rows.select(F.array(*features).cast("array<double>").alias("inputs"), target.alias("label"))) as data:
         (target_median,) = data.agg(median(F.col("label"))).first()
         if target_median is None:
-            raise ValueError("there are no trips to learn from")
+            warn(NOTHING_TO_LEARN, stacklevel=2)
+            return LinearFit(0.0, (0.0,) * len(features), 0.0)
 
         def solve(weight: Column) -> LinearFit:
             model = solver.fit(data.withColumns({"features": array_to_vector(F.col("inputs")), "weight": weight}))

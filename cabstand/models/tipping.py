@@ -1,6 +1,7 @@
 """Which card trips earn a generous tip. Cash tips are not recorded, so only card trips can tell."""
 
 from itertools import islice
+from warnings import warn
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cabstand.functions.clock import Day
 from cabstand.functions.columns import constant, named
-from cabstand.models.evaluation import Evaluation, split_at
+from cabstand.models.evaluation import NOTHING_TO_LEARN, Evaluation, split_at
 from cabstand.workspace import materialize_measured
 
 CARD = 1
@@ -31,7 +32,8 @@ def score_generous_tips(facts: DataFrame, zones: DataFrame, first_held_out: Day,
     card_trips = facts.where((F.col("payment_type") == CARD) & (F.col("fare_amount") > 0) & F.isnotnull("tip_amount"))
     generous = F.round(F.col("tip_amount") / F.col("fare_amount"), 6) >= min_rate
     traits = _traits()
-    described = _with_areas(card_trips, zones).select("trip_id", "pickup_date", generous.alias("generous"), *named(traits))
+    located = _with_areas(card_trips, zones)
+    described = located.select("trip_id", "pickup_date", generous.alias("generous"), *named(traits))
     training, later = split_at(described, first_held_out)
 
     score = 1 / (1 + F.exp(-_fit_log_odds(training, list(traits))))
@@ -74,7 +76,8 @@ def _fit_log_odds(training: DataFrame, traits: list[str]) -> Column:
     counts = training.groupBy(*traits, F.col("generous").cast("double").alias("label")).count()
     cells, measured = materialize_measured(counts, trips=F.sum("count"))
     if not measured["trips"]:
-        raise ValueError("there are no trips to learn from")
+        warn(NOTHING_TO_LEARN, stacklevel=2)
+        return F.lit(0.0)
 
     indicators = [f"is_{name}" for name in traits]
     encoder = OneHotEncoder(inputCols=traits, outputCols=indicators, dropLast=False).fit(cells)

@@ -91,7 +91,9 @@ def _minutes() -> Column:
 def _flat_fares(training: DataFrame) -> DataFrame:
     tallies = training.groupBy(*ROUTE, "fare_amount").count()
     routes = tallies.groupBy(*ROUTE).agg(
-        F.max_by("fare_amount", "count").alias("flat_fare"), F.max("count").alias("alike"), F.sum("count").alias("trips")
+        F.max_by("fare_amount", "count").alias("flat_fare"),
+        F.max("count").alias("alike"),
+        F.sum("count").alias("trips"),
     )
     is_flat = (F.col("alike") >= _FLAT_FARE_TRIPS) & (F.col("alike") >= F.col("trips") * _FLAT_FARE_SHARE)
     return routes.where(is_flat).select(*ROUTE, "flat_fare")

@@ -45,8 +45,8 @@ def cluster_by_rhythm(facts: DataFrame, clusters: int = 4, attempts: int = 12, s
 
 
 def _profiles(facts: DataFrame) -> DataFrame:
-    tallies = facts.groupBy(F.col("pickup_location_id").alias("zone_id"), F.hour("pickup_datetime").alias("hour")).count()
-    by_hour = tallies.groupBy("zone_id").agg(
+    tallies = facts.groupBy("pickup_location_id", F.hour("pickup_datetime").alias("hour")).count()
+    by_hour = tallies.groupBy(F.col("pickup_location_id").alias("zone_id")).agg(
         F.sum("count").alias("trip_count"), F.map_from_entries(F.collect_list(F.struct("hour", "count"))).alias("hours")
     )
     pickups = F.expr(f"transform(sequence(0, {HOURS - 1}), hour -> zeroifnull(hours[hour]))")

@@ -1,4 +1,4 @@
-"""Data-quality figures per date, the gates that judge them, and the text report for operators."""
+"""Data-quality figures per date, the gates that they must pass, and the text report for operators."""
 
 from string import Formatter
 from typing import NamedTuple

@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabstand.functions.columns import any_of
+from cabstand.workspace import materialize_measured
 
 SALTS = 1024
-SEQUENCE_BLOCK_BITS = 17
 # Values in one band differ by about a thousandth of their size, and all doubles together span 1.5 million bands.
 BANDS_PER_LOG_UNIT = 1024
 
@@ -27,9 +27,11 @@ def with_group_minimum(rows: DataFrame, key: Sequence[str], value: str, name: st
 def with_position(rows: DataFrame, key: Sequence[str], sequence: str, name: str) -> DataFrame:
     """Number the rows of each group from 1 by ``sequence``, an integer that is unique within the group.
 
-    Being unique, it puts at most 2**17 rows in a block. Keys must not be null; pack nullable ones into a struct.
+    The sequence is cut into blocks a few times as wide as the square root of the row count, which keeps both a block
+    and a group's list of blocks short. Keys must not be null; pack nullable ones into a struct.
     """
-    blocked = rows.withColumn("_block", F.shiftright(sequence, SEQUENCE_BLOCK_BITS))
+    stored, measured = materialize_measured(rows, count=F.count("*"))
+    blocked = stored.withColumn("_block", F.shiftright(sequence, measured["count"].bit_length() // 2 + 3))
     blocks = blocked.groupBy(*key, "_block").agg(F.count("*").alias("_rows"))
     offsets = blocks.select(*key, "_block", _total_before("_rows", key, "_block").alias("_before"))
     within_block = F.row_number().over(Window.partitionBy(*key, "_block").orderBy(sequence))

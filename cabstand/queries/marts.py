@@ -77,7 +77,8 @@ def refresh_stale_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     rebuilt = refresh_stale(spark, warehouse, as_of=BUILD_TIME)
     stale_days = constant({mart: sorted(days) for mart, days in rebuilt.items()}, "map<string, array<string>>")
     was_stale = F.array_contains(stale_days[F.col("mart")], F.col("stat_date").cast("string")).alias("was_stale")
-    return _stored_state(spark, warehouse).select("mart", "stat_date", was_stale, "mart_rows", "merged_rows", "trip_count")
+    state = _stored_state(spark, warehouse)
+    return state.select("mart", "stat_date", was_stale, "mart_rows", "merged_rows", "trip_count")
 
 
 def _with_working_marts(data: Dataset) -> Warehouse:
@@ -91,7 +92,8 @@ def _stored_state(spark: SparkSession, warehouse: Warehouse, *also_by: str) -> D
 
     def rows_of(mart: Mart) -> DataFrame:
         rows = mart.table.read_all().withColumnRenamed("pickup_location_id", "zone_id")
-        return rows.select(F.lit(mart.name).alias("mart"), "stat_date", "zone_id", "trip_count", "avg_fare", "updated_at")
+        shared = rows.select("stat_date", "zone_id", "trip_count", "avg_fare", "updated_at")
+        return shared.withColumn("mart", F.lit(mart.name))
 
     return (
         reduce(DataFrame.union, map(rows_of, both_marts(spark, warehouse)))

@@ -2,7 +2,7 @@
 
 import re
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import reduce
 from urllib.parse import unquote
 
@@ -10,7 +10,6 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from cabstand.operators.conform import conform
 from cabstand.schemas import PROVENANCE
@@ -31,17 +30,12 @@ def read_raw_trips(spark: SparkSession, sources: str | Sequence[str]) -> DataFra
     configure(spark)
     paths = [sources] if isinstance(sources, str) else list(sources)
     for path in paths:
-        Location(spark, path).require("source")
-    files = sorted(_reader(spark).schema(PROVENANCE).parquet(*paths).inputFiles())
-    if not files:
-        raise FileNotFoundError(f"no trip files in: {', '.join(paths)}")
+        if not Location(spark, path).require("source").names():
+            raise FileNotFoundError(f"source has no trip files: {path}")
 
-    by_layout = defaultdict(list)
-    for layout, members in _layouts(spark, paths, files):
-        by_layout[layout].extend(members)
-    scans = [with_file_position(_reader(spark).schema(layout).parquet(*at)) for layout, at in by_layout.items()]
+    scans = [with_file_position(scan) for scan in _scan_per_layout(spark, paths)]
     if not all(set(PROVENANCE.names) <= set(scan.columns) for scan in scans):
-        numbers = file_numbers(spark, files)
+        numbers = file_numbers(spark, [file for scan in scans for file in scan.inputFiles()])
         scans = [with_provenance(scan, numbers) for scan in scans]
     return reduce(DataFrame.unionByName, map(conform, scans))
 
@@ -74,18 +68,31 @@ def _reader(spark: SparkSession) -> DataFrameReader:
     return spark.read.option("recursiveFileLookup", "true")
 
 
-def _layouts(spark: SparkSession, paths: list[str], files: list[str]) -> Iterator[tuple[StructType, list[str]]]:
-    """Split ``files`` into runs that one schema can read; ``paths`` is a shorter way to name all of them.
+def _scan_per_layout(spark: SparkSession, paths: list[str]) -> list[DataFrame]:
+    """One scan for each group of files that a single schema can read.
 
-    Spark compares the footers on the executors. Layouts change seldom, so halving finds each change in a few steps.
+    Layouts change seldom, so halving the sorted list of files finds each change in a few steps.
     """
+    if (whole := _merged_scan(spark, paths)) is not None:
+        return [whole]
+    by_layout = defaultdict(list)
+    mixed = [sorted(map(unquote, _reader(spark).schema(PROVENANCE).parquet(*paths).inputFiles()))]
+    while mixed:
+        files = mixed.pop()
+        middle = len(files) // 2
+        for half in (files[:middle], files[middle:]):
+            if (scan := _merged_scan(spark, half)) is None:
+                mixed.append(half)
+            else:
+                by_layout[scan.schema].extend(half)
+    return [_reader(spark).schema(layout).parquet(*files) for layout, files in by_layout.items()]
+
+
+def _merged_scan(spark: SparkSession, paths: list[str]) -> DataFrame | None:
+    """All of ``paths`` under one schema, or None if their types conflict. The executors compare the footers."""
     try:
-        layout = _reader(spark).option("mergeSchema", "true").parquet(*paths).schema
+        return _reader(spark).option("mergeSchema", "true").parquet(*paths)
     except (Py4JJavaError, PySparkException) as failure:
-        if len(files) == 1 or "CANNOT_MERGE" not in str(failure):
+        if "CANNOT_MERGE" not in str(failure):
             raise
-        middle = len(files) // 2
-        for half in (files[:middle], files[middle:]):
-            yield from _layouts(spark, [unquote(file) for file in half], half)
-    else:
-        yield layout, paths
+        return None

@@ -141,7 +141,7 @@ class DayTable:
         return rows.hint("rebalance", day).sortWithinPartitions(day, *self.layout.cluster_by)
 
     def _admitted(self, rows: DataFrame) -> DataFrame:
-        """Get the table ready for ``rows``, and give them in its column order, failing on a null where one is barred."""
+        """Get the table ready for a write, and give ``rows`` in its column order, guarded against barred nulls."""
         schema = self.layout.schema
         require_columns(rows.schema, schema, f"rows for {self.path}")
         if staged := self._unfinished_merge():

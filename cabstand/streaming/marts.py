@@ -77,8 +77,8 @@ def start_busy_zones(
         # Counts only rise, so a zone that is neither on the board nor changed in this batch cannot get onto it.
         with cached(batch.rows) as changed:
             standing = board.read_days(board.days_of(changed)).select(*changed.columns)
-            contenders = changed.union(standing).groupBy(*period, "zone_id").agg(F.max("trip_count").alias("trip_count"))
-            leaders = contenders.withColumn("zone_rank", zone_rank(period)).where(F.col("zone_rank") <= TOP_ZONES)
+            latest = changed.union(standing).groupBy(*period, "zone_id").agg(F.max("trip_count").alias("trip_count"))
+            leaders = latest.withColumn("zone_rank", zone_rank(period)).where(F.col("zone_rank") <= TOP_ZONES)
             board.merge(leaders.join(zones.select("zone_id", "zone_name", "borough"), "zone_id", "left"))
 
     return runner.start_batchwise(_sliding_counts(trips, window), update, options, settings=AGGREGATE_AFTER_DEDUPE)

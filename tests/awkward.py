@@ -5,7 +5,6 @@ The additions, among them deliberately corrupted payloads, are made up for the t
 
 import json
 import random
-from datetime import timedelta
 from itertools import count
 from math import inf, nan
 from pathlib import Path

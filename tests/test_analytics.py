@@ -131,7 +131,8 @@ def test_frequent_routes_of_the_fact_table(spark, awkward_dir):
 
 def test_frequent_routes_stand_out_from_far_more_routes_than_the_sketch_holds(spark):
     start = "CASE WHEN id % 3 = 0 THEN -1 WHEN id % 1500 IN (1, 2, 4) THEN -2 WHEN id % 1500 = 5 THEN -3 ELSE id END"
-    facts = spark.range(0, 150_000, numPartitions=6).selectExpr(f"{start} AS pickup_location_id", "7L dropoff_location_id")
+    ids = spark.range(0, 150_000, numPartitions=6)
+    facts = ids.selectExpr(f"{start} AS pickup_location_id", "7L AS dropoff_location_id")
     assert_frequent(sketches.frequent_routes(facts), Counter(values(facts, *facts.columns)))
 
 

@@ -31,11 +31,13 @@ def test_near_duplicates_equal_a_comparison_of_all_pairs(spark):
         drift = max(abs(one[time] - other[time]) for time in ("pickup_datetime", "dropoff_datetime"))
         return drift <= timedelta(seconds=5) and all(one[name] == other[name] for name in ("vendor_id", "fare_amount"))
 
-    groups = components((one["trip_id"], other["trip_id"]) for one, other in combinations(rows, 2) if linked(one, other))
+    links = [(one["trip_id"], other["trip_id"]) for one, other in combinations(rows, 2) if linked(one, other)]
+    groups = components(links)
     sizes = Counter(groups.values())
     found = duplicates.near_duplicate_groups(fact_frame(spark, *rows))
     assert len(sizes) > 30
-    assert sorted(values(found, *found.columns)) == sorted((trip, group, sizes[group]) for trip, group in groups.items())
+    expected = [(trip, group, sizes[group]) for trip, group in groups.items()]
+    assert sorted(values(found, *found.columns)) == sorted(expected)
 
 
 def test_a_table_without_near_duplicates_has_no_groups(spark):
@@ -72,11 +74,16 @@ def test_a_gap_of_one_cent_is_tolerated(spark):
 def test_fences_apply_even_without_any_spread(spark):
     fares = [62.0] * 12 + [62.0005, 62.01, 5.0, None]
     outliers = money.fare_outliers(fact_frame(spark, *(fact_row(fare_amount=fare) for fare in fares)))
-    assert sorted(values(outliers, "fare_amount", "direction", "route_trips")) == [(5.0, "low", 15), (62.01, "high", 15)]
+    found = values(outliers, "fare_amount", "direction", "route_trips")
+    assert sorted(found) == [(5.0, "low", 15), (62.01, "high", 15)]
 
 
 def test_the_profile_tells_large_integers_apart_but_not_the_two_zeros(spark):
-    columns = {"source_file": ["f"] * 5, "code": [2**60, 2**60 + 1, None, -1, -1], "amount": [0.0, -0.0, nan, -inf, None]}
+    columns = {
+        "source_file": ["f"] * 5,
+        "code": [2**60, 2**60 + 1, None, -1, -1],
+        "amount": [0.0, -0.0, nan, -inf, None],
+    }
     profile = raw_files.column_profile(spark.createDataFrame(pa.table(columns))).orderBy("column_name")
     shown = ("null_count", "non_finite_count", "negative_count", "zero_count", "distinct_count")
     assert values(profile, *shown) == [(1, 2, 0, 2, 1), (1, 0, 2, 0, 3)]

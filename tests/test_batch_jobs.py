@@ -73,7 +73,8 @@ def test_a_backlog_has_no_lateness_and_may_grow_between_runs(spark, facts, at):
     def drain(clock):
         ingest_backlog(spark, at("messages"), facts.path, at("letters"), at("archive"), as_of=clock)
 
-    land(at("messages"), [message(2, payload(tip_amount=9.0), jan(30)), message(1, payload(), jan(30)), message(3, b"")])
+    land(at("messages"), [message(2, payload(tip_amount=9.0), jan(30)), message(1, payload(), jan(30))])
+    land(at("messages"), [message(3, b"")])
     drain(NOW)
     land(at("messages"), [message(4, payload("b"), jan(31)), message(5, b"[]")])
     drain(LATER)
@@ -107,8 +108,8 @@ def test_only_trips_without_a_timely_valid_copy_are_recovered(spark, facts, at):
 
 def test_letters_written_by_ingest_can_be_replayed_once_their_time_has_come(spark, facts, at):
     early = payload("early", jan(20))
-    source = land(at("messages"), [message(1, early), message(2, early), message(3, b"{"), message(4, payload(seconds=-1))])
-    ingest_backlog(spark, source, facts.path, at("letters"), as_of=jan(16))
+    deliveries = [message(1, early), message(2, early), message(3, b"{"), message(4, payload(seconds=-1))]
+    ingest_backlog(spark, land(at("messages"), deliveries), facts.path, at("letters"), as_of=jan(16))
     assert facts.read_all().isEmpty()
 
     for first_letter in ("recovered", "duplicate"):

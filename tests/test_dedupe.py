@@ -10,7 +10,8 @@ from tests.comparison import rows_of, values
 def test_the_earliest_ingested_copy_is_kept_whole(spark):
     first = fact_row(tip_amount=None, fare_amount=50.0, ingestion_timestamp=jan(15, 11))
     facts = fact_frame(spark, fact_row(), first, fact_row())
-    assert rows_of(dedupe.first_ingested(facts)) == [{"window_start": jan(15), "window_end": jan(16), **first, "copies": 3}]
+    expected = {"window_start": jan(15), "window_end": jan(16), **first, "copies": 3}
+    assert rows_of(dedupe.first_ingested(facts)) == [expected]
 
 
 def test_ties_go_by_the_columns_with_nulls_last(spark):

@@ -53,7 +53,9 @@ def test_zone_names_survive_the_csv_and_a_load_replaces_the_table(spark, at):
     ]
 
 
-@pytest.mark.parametrize(("rows", "fault"), [(",a,b,c\n", "without a zone id"), ("2,a,b,c\n2,d,e,f\n", "more than once")])
+@pytest.mark.parametrize(
+    ("rows", "fault"), [(",a,b,c\n", "without a zone id"), ("2,a,b,c\n2,d,e,f\n", "more than once")]
+)
 def test_a_faulty_zone_list_leaves_the_table_as_it_was(spark, at, rows, fault):
     Path(at("good.csv")).write_text(HEADER + "1,a,b,c\n")
     Path(at("bad.csv")).write_text(HEADER + rows)

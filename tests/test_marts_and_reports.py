@@ -81,7 +81,8 @@ def test_only_stale_days_are_refreshed(spark, at):
     assert refresh_stale(spark, warehouse, as_of=NOW)["zone"] == set()
 
     arrival = NOW + timedelta(seconds=1)
-    DayTable(spark, warehouse.facts, FACTS).append(fact_frame(spark, fact_row("f", jan(16), ingestion_timestamp=arrival)))
+    straggler = fact_row("f", jan(16), ingestion_timestamp=arrival)
+    DayTable(spark, warehouse.facts, FACTS).append(fact_frame(spark, straggler))
     assert refresh_stale(spark, warehouse, as_of=arrival) == {"zone": {"2024-01-16"}, "hourly": {"2024-01-16"}}
     assert values(zone_report(spark, warehouse.zone_mart, "2024-01-16", 7), "trip_count") == [2]
 

@@ -1,5 +1,3 @@
-from datetime import date
-
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -88,15 +86,19 @@ def test_held_out_answers_do_not_reach_the_predictions_even_of_unseen_zones(spar
     facts = data.facts().unionByName(fact_frame(spark, STRANGER))
     changed = with_held_out_changed(facts, **{name: F.expr(value) for name, value in changes.items()})
     context = (data.zones(), FIRST_HELD_OUT) if model is tipping.score_generous_tips else (FIRST_HELD_OUT,)
-    before, after = (dict(values(model(rows, *context).predictions, "trip_id", prediction)) for rows in (facts, changed))
+    before = dict(values(model(facts, *context).predictions, "trip_id", prediction))
+    after = dict(values(model(changed, *context).predictions, "trip_id", prediction))
     shared = before.keys() & after.keys()
     assert len(shared) > 500 and before["stranger"] > 0
     assert {trip: after[trip] for trip in shared} == pytest.approx({trip: before[trip] for trip in shared}, rel=1e-4)
 
 
-def test_a_model_needs_something_to_learn_from(data):
-    with pytest.raises(ValueError, match="no trips to learn from"):
-        trip_estimates.estimate_fares(data.facts(), date(1990, 1, 1))
+def test_a_model_with_nothing_to_learn_from_warns_and_predicts_a_constant(spark, data):
+    facts = fact_frame(spark, STRANGER)
+    with pytest.warns(UserWarning, match="no trips to learn from"):
+        assert values(trip_estimates.estimate_fares(facts, FIRST_HELD_OUT).predictions, "predicted_fare") == [0]
+    with pytest.warns(UserWarning, match="no trips to learn from"):
+        assert values(tipping.score_generous_tips(facts, data.zones(), FIRST_HELD_OUT).predictions, "score") == [0.5]
 
 
 def test_the_forecast_covers_the_week_and_beats_the_week_before(spark, awkward_dir):
@@ -117,12 +119,12 @@ def test_the_forecast_covers_the_week_and_beats_the_week_before(spark, awkward_d
 
 
 def test_the_forecast_ignores_the_forecast_week(data):
-    facts = data.facts()
-    with_week, without = (
-        demand.forecast_week(rows, FIRST_HELD_OUT) for rows in (facts, facts.where(F.col("pickup_date") < FIRST_HELD_OUT))
-    )
-    forecasts = (values(one.predictions.orderBy("zone_id", "hour_start"), "predicted_trips") for one in (with_week, without))
-    assert next(forecasts) == pytest.approx(next(forecasts))
+    def predicted(evaluation) -> list[float]:
+        return values(evaluation.predictions.orderBy("zone_id", "hour_start"), "predicted_trips")
+
+    with_week = demand.forecast_week(data.facts(), FIRST_HELD_OUT)
+    without = demand.forecast_week(data.facts().where(F.col("pickup_date") < FIRST_HELD_OUT), FIRST_HELD_OUT)
+    assert predicted(with_week) == pytest.approx(predicted(without))
     assert with_week.model < with_week.baseline
 
 
@@ -151,8 +153,8 @@ def test_clusters_are_settled_and_tighter_than_one(spark, awkward_dir):
 
 
 def test_there_are_no_more_clusters_than_different_profiles(spark):
-    hours_by_zone = {5: [22], 6: [8, 9, 9], 7: [8, 8, 9, 9, 9, 9]}
-    rows = [fact_row("a", jan(1, hour), pickup_location_id=zone) for zone, hours in hours_by_zone.items() for hour in hours]
+    hours = {5: [22], 6: [8, 9, 9], 7: [8, 8, 9, 9, 9, 9]}
+    rows = [fact_row("a", jan(1, hour), pickup_location_id=zone) for zone in hours for hour in hours[zone]]
     found = zone_clusters.cluster_by_rhythm(fact_frame(spark, *rows)).orderBy("zone_id")
     assert values(found, "cluster_id", "distance") == [(0, 0.0), (1, 0.0), (1, 0.0)]
     assert zone_clusters.cluster_by_rhythm(fact_frame(spark)).isEmpty()

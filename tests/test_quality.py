@@ -58,7 +58,8 @@ def test_reports_equal_the_template_filled_in_by_python(spark, awkward_dir):
 
 
 def test_raw_files_are_gated_before_any_row_is_skipped(spark, at):
-    source = land(at("raw"), [raw_row(1, pulocationid=None), raw_row(2), raw_row(3, tpep_pickup_datetime=None)], RAW_FILE)
+    rows = [raw_row(1, pulocationid=None), raw_row(2), raw_row(3, tpep_pickup_datetime=None)]
+    source = land(at("raw"), rows, RAW_FILE)
     results = check_raw_files(spark, source, "2024-01-15", "2024-01-15")
     assert values(results.where("status != 'PASSED'"), "check_name", "value") == [("pickup_null_pct", 50.0)]
     with pytest.raises(quality.QualityError, match="pickup_null_pct"):

@@ -31,8 +31,11 @@ def hot_key(chance: random.Random) -> int:
 
 def test_order_statistics_are_exact(spark):
     chance = random.Random(1)
-    draws = (lambda: chance.gauss(0, 50), lambda: 9.5 + chance.random() / 1000, lambda: 0.0, lambda: None, lambda: -1e300)
-    pairs = [(hot_key(chance), chance.choice(draws)()) for _ in range(3000)]
+
+    def draw() -> float | None:
+        return chance.choice((chance.gauss(0, 50), 9.5 + chance.random() / 1000, 0.0, None, -1e300))
+
+    pairs = [(hot_key(chance), draw()) for _ in range(3000)]
     shares = {"low": 0.25, "middle": 0.5, "high": 0.75, "top": 1.0}
     positions = {name: skew.quantile_position(share) for name, share in shares.items()}
 

@@ -47,7 +47,8 @@ def sent(message_id: int, trip_id: str, pickup, published=None, **changes) -> di
 
 def land_ingest_story(source: str) -> list[tuple[str, float]]:
     """Land five files of messages, and return the trip ids and tips that ingest has to store."""
-    land(source, [sent(9, "a", jan(15, 1), tip_amount=9.0), sent(8, "a", jan(15, 1)), sent(7, "b", jan(15, 2), seconds=-1)])
+    tied = [sent(9, "a", jan(15, 1), tip_amount=9.0), sent(8, "a", jan(15, 1))]
+    land(source, [*tied, sent(7, "b", jan(15, 2), seconds=-1)])
     land(source, [sent(1, "a", jan(15, 1), jan(15, 3), tip_amount=1.0), sent(10, "b", jan(15, 2), jan(15, 4))] * 2)
     # A pickup a full hour ahead of the bus must not close the 15th before its time.
     land(source, [sent(11, "ahead", jan(16, 6, 58), jan(16, 5, 58)), *[message(12, b"{", jan(16, 5, 58))] * 2])

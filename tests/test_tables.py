@@ -45,7 +45,7 @@ def test_a_missing_table_is_an_error(spark, at):
 
 
 def test_rows_come_back_unchanged_even_from_odd_dates(spark, facts):
-    rows = [fact_row(), fact_row(), fact_row("old", datetime(1500, 3, 1), seconds=None), fact_row("", jan(2, 0, 0, 1e-6))]
+    rows = [fact_row()] * 2 + [fact_row("old", datetime(1500, 3, 1), seconds=None), fact_row("", jan(2, 0, 0, 1e-6))]
     assert rows_of(facts.read_all()) == []
     facts.append(fact_frame(spark, *rows))
     assert_same_rows(rows_of(facts.read_all()), rows)
@@ -128,7 +128,7 @@ def test_a_stop_in_the_middle_of_a_merge_loses_no_old_row(spark, mart, monkeypat
 
 def test_a_large_day_is_split_over_several_sorted_files(spark, facts):
     trips = fact_frame(spark, fact_row()).select("*", F.explode(F.sequence(F.lit(1), F.lit(40_000)))).repartition(8)
-    trips = trips.withColumns({"trip_id": F.md5(F.col("col").cast("string")), "pickup_location_id": F.xxhash64("col") % 9})
+    trips = trips.withColumns({"trip_id": F.md5(F.hex("col")), "pickup_location_id": F.xxhash64("col") % 9})
     with scoped_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "256k"}):
         facts.append(trips.drop("col"))
     ((rows, disorder, files),) = values(layout_report(facts), "row_count", "rows_out_of_order", "file_count")
