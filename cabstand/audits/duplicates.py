@@ -19,7 +19,8 @@ _TOLERANCES_PER_SLOT = 6
 def conflicting_copies(facts: DataFrame) -> DataFrame:
     """Each trip id with several rows, and the columns in which they disagree: what keeping one copy would discard."""
     compared = [name for name in TRIP.names if name not in ("trip_id", "ingestion_timestamp")]
-    versions = facts.groupBy("trip_id", *compared).agg(
+    repeated = _without_loners(facts, "trip_id")
+    versions = repeated.groupBy("trip_id", *compared).agg(
         F.count("*").alias("copies"),
         F.min("ingestion_timestamp").alias("first_ingested"),
         F.max("ingestion_timestamp").alias("last_ingested"),
@@ -78,9 +79,14 @@ def _with_company(points: DataFrame, tolerance: int) -> DataFrame:
     for axis in ("x", "y"):
         slots = F.sequence(floor_to(F.col(axis), width), F.col(axis) + tolerance, F.lit(width))
         entries = entries.withColumn(f"slot_{axis}", F.explode(slots))
-    entries = entries.select(*points.columns, F.xxhash64("signature", "slot_x", "slot_y").alias("slot"))
-    shared = entries.groupBy("slot").count().where("count > 1").select("slot")
-    return entries.join(lookup_side(shared), "slot", "left_semi").drop("slot")
+    return _without_loners(entries, "signature", "slot_x", "slot_y").select(*points.columns)
+
+
+def _without_loners(rows: DataFrame, *key: str) -> DataFrame:
+    """Set aside rows whose ``key`` no other row has, by counting hashes. A collision only keeps a row too many."""
+    fingerprint = F.xxhash64(*key)
+    shared = rows.groupBy(fingerprint.alias("shared")).count().where("count > 1").select("shared")
+    return rows.join(lookup_side(shared), fingerprint == F.col("shared"), "left_semi")
 
 
 def _links_between_cells(placed: DataFrame, tolerance: int) -> DataFrame:

@@ -8,12 +8,13 @@ from cabstand.operators.marts import zone_stats
 from cabstand.schemas import FACTS, ZONE_MART
 
 
-def load_completeness(source_trips: DataFrame, facts: DataFrame) -> DataFrame:
-    """Per pickup date, how many of the deduplicated ``source_trips`` are stored, and what the missing ones are worth.
+def load_completeness(valid_copies: DataFrame, facts: DataFrame) -> DataFrame:
+    """Per pickup date, how many of the trips in the raw files are stored, and what the missing ones are worth.
 
-    Both sides go through one aggregate rather than a full join, which also folds the fact table's repeats.
+    Both sides go through one aggregate rather than a full join. It folds the repeats of either side, and values a
+    delivered trip by the copy that a load would keep.
     """
-    delivered = source_trips.select(*FACTS.key, "total_amount", F.lit(True).alias("delivered"))
+    delivered = valid_copies.select(*FACTS.key, "source_seq", "total_amount", F.lit(True).alias("delivered"))
     stored = facts.select(*FACTS.key, F.lit(False).alias("delivered"))
     trips = (
         delivered.unionByName(stored, allowMissingColumns=True)
@@ -21,7 +22,7 @@ def load_completeness(source_trips: DataFrame, facts: DataFrame) -> DataFrame:
         .agg(
             F.bool_or("delivered").alias("in_source"),
             F.bool_or(~F.col("delivered")).alias("in_facts"),
-            F.max("total_amount").alias("total_amount"),
+            F.min_by("total_amount", "source_seq").alias("total_amount"),
         )
     )
     in_source, in_facts = F.col("in_source"), F.col("in_facts")

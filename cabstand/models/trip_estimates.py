@@ -5,7 +5,7 @@ from math import log, tau
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabstand.functions.clock import Day
+from cabstand.functions.clock import SECONDS_PER_DAY, Day
 from cabstand.functions.trips import duration_seconds, has_plausible_duration
 from cabstand.models.evaluation import Evaluation, median, split_at
 from cabstand.models.regression import fit_robustly
@@ -101,7 +101,7 @@ def _flat_fares(training: DataFrame) -> DataFrame:
 
 def _pace_features() -> list[Column]:
     log_miles = F.log("trip_distance")
-    day_angle = F.unix_seconds("pickup_datetime") % 86_400 * (tau / 86_400)
+    day_angle = F.unix_seconds("pickup_datetime") % SECONDS_PER_DAY * (tau / SECONDS_PER_DAY)
     waves = [wave(day_angle * count) for count in range(1, _DAILY_WAVES + 1) for wave in (F.sin, F.cos)]
     return [log_miles, log_miles * log_miles, (F.weekday("pickup_datetime") >= 5).cast("double"), *waves]
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabstand.functions.clock import plus_seconds, window_end, window_start
-from cabstand.schemas import PROVENANCE, PUBLISH_ORDER, TRIP
+from cabstand.schemas import FACTS, PROVENANCE, PUBLISH_ORDER, TRIP
 from cabstand.settings import DedupeWindow
 
 
@@ -20,8 +20,11 @@ def first_copies(rows: DataFrame, key: Sequence[Column | str], order: Sequence[s
 
 
 def first_read(trips: DataFrame) -> DataFrame:
-    """The copy of each raw trip that was read first. Its id fixes its pickup time, so no window is needed."""
-    return first_copies(trips.select(*PROVENANCE.names, *TRIP.names), ["trip_id"], ["source_seq"])
+    """The copy of each raw trip that was read first. Its id fixes its pickup time, so no window is needed.
+
+    Grouping by the fact table's whole key lets a comparison with stored trips reuse this shuffle.
+    """
+    return first_copies(trips.select(*PROVENANCE.names, *TRIP.names), FACTS.key, ["source_seq"])
 
 
 def window_key(window: DedupeWindow) -> list[Column]:

@@ -34,9 +34,17 @@ class RawLoad:
     def __init__(self, raw: DataFrame, as_of: datetime | None = None, limits: Thresholds = Thresholds()):
         self._raw, self._now, self._limits = raw, run_clock(as_of), limits
 
+    def valid_copies(self) -> DataFrame:
+        """Every row that is a valid trip, repeats included."""
+        return rules.valid(self._judged(spread(self._raw, by="source_seq")).where("fits_schema"))
+
     def trips(self) -> DataFrame:
         """The first valid copy of each trip, with its provenance."""
-        return dedupe.first_read(rules.valid(self._judged(spread(self._raw, by="source_seq")).where("fits_schema")))
+        return dedupe.first_read(self.valid_copies())
+
+    def append_to(self, facts: DayTable) -> None:
+        """Store those of the ``trips`` that ``facts`` does not hold yet."""
+        facts.append_new(canonical.fact_columns(self.trips()), origin=self.valid_copies())
 
     def dead_letters(self) -> DataFrame:
         return dead_letters.for_raw_trips(self._judged(self._raw).where("fits_schema"))
@@ -74,7 +82,7 @@ def load_raw_trips(
     load = RawLoad(read_raw_trips(spark, sources), as_of, limits)
     *_, counts = run_together(
         spark,
-        partial(facts.append_new, canonical.fact_columns(load.trips())),
+        partial(load.append_to, facts),
         lambda: letters.append_new(load.dead_letters(), part_for(sources), ["source_file", "message_id"]),
         lambda: load.counts().first(),
     )
@@ -99,10 +107,10 @@ def ingest_backlog(
 
     # Parsing is the costly step, so it runs once. Its result is cached without the payloads of the good messages.
     with cached(dead_letters.trips_and_letters(screened)) as sorted_out:
-        trips = canonical.fact_columns(dedupe.first_published(messages.accepted(sorted_out), window))
-        letters = messages.rejected(sorted_out)
+        copies, letters = messages.accepted(sorted_out), messages.rejected(sorted_out)
+        trips = canonical.fact_columns(dedupe.first_published(copies, window))
         writes = [
-            partial(facts.append_new, trips, dedupe.window_key(window)),
+            partial(facts.append_new, trips, dedupe.window_key(window), origin=copies),
             partial(DeadLetterFolder(spark, dead_letter_folder).append_new, letters, part, PUBLISH_ORDER),
         ]
         if archive_folder is not None:

@@ -62,7 +62,7 @@ def lateness_loss_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_fact_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per date, the trips of the raw files against those stored."""
     data = Dataset(spark, data_dir)
-    return reconciliation.load_completeness(RawLoad(data.raw_trips(), LOAD_TIME).trips(), data.facts())
+    return reconciliation.load_completeness(RawLoad(data.raw_trips(), LOAD_TIME).valid_copies(), data.facts())
 
 
 def mart_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:

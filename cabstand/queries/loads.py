@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabstand.audits.layout import layout_report
-from cabstand.operators import canonical, dedupe
+from cabstand.operators import dedupe
 from cabstand.plans.chain import run_chain
 from cabstand.plans.ingest import RawLoad, ingest_backlog, load_raw_trips
 from cabstand.plans.recovery import recover_late
@@ -43,7 +43,7 @@ def append_clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the raw trips to a copy of the fact table, and count each date's rows before and after."""
     data = Dataset(spark, data_dir)
     facts = data.working_copy("trip_facts")
-    facts.append_new(canonical.fact_columns(RawLoad(data.raw_trips(), LOAD_TIME).trips()))
+    RawLoad(data.raw_trips(), LOAD_TIME).append_to(facts)
 
     before = data.facts().groupBy("pickup_date").agg(F.count("*").alias("rows_before"))
     after = facts.read_all().groupBy("pickup_date").agg(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cabstand.plans.marts import Mart
 from cabstand.queries.dataset import LOAD_TIME, Dataset, scratch_table
 from cabstand.queries.messages import letter_values
-from cabstand.schemas import FACTS, HOURLY_MART, MESSAGE, PUBLISH_ORDER, TRIP, ZONE_MART
+from cabstand.schemas import FACTS, HOURLY_MART, MESSAGE, PUBLISH_ORDER, RAW_FILE, TRIP, ZONE_MART
 from cabstand.sources.folders import DeadLetterFolder, LoadLog, TripArchive
 from cabstand.streaming import dedupe, ingest, marts, monitors, raw_files, runner
 from cabstand.streaming.replay import replay
@@ -96,7 +96,7 @@ def stream_dedupe_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_raw_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The load log after the raw trips have landed, file by file, in a watched folder."""
-    source, options = replay(spark, Dataset(spark, data_dir).path("raw_trips"), raw_files.RAW_FILE, ["source_seq"])
+    source, options = replay(spark, Dataset(spark, data_dir).path("raw_trips"), RAW_FILE, ["source_seq"])
     facts, letters = scratch_table(spark, FACTS), scratch_folder(spark, "dead-letters")
     load_log = LoadLog(spark, scratch_folder(spark, "load-log").path)
     raw_files.start_file_ingest(

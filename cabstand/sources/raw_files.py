@@ -19,6 +19,7 @@ from cabstand.workspace import lookup_side
 
 # A derived source_seq is the file's number followed by this many bits for the row within the file.
 _ROW_BITS = 36
+_LACKS_PROVENANCE = "source_seq IS NULL OR source_file IS NULL"
 
 
 def read_raw_trips(spark: SparkSession, sources: str | Sequence[str]) -> DataFrame:
@@ -34,15 +35,23 @@ def read_raw_trips(spark: SparkSession, sources: str | Sequence[str]) -> DataFra
             raise FileNotFoundError(f"source has no trip files: {path}")
 
     scans = [with_file_position(scan) for scan in _scan_per_layout(spark, paths)]
-    if not all(set(PROVENANCE.names) <= set(scan.columns) for scan in scans):
+    # Parquet counts the nulls of each column, so the second test reads footers only.
+    if not all(brings_provenance(scan) and scan.where(_LACKS_PROVENANCE).isEmpty() for scan in scans):
         numbers = file_numbers(spark, [file for scan in scans for file in scan.inputFiles()])
         scans = [with_provenance(scan, numbers) for scan in scans]
     return reduce(DataFrame.unionByName, map(conform, scans))
 
 
+def brings_provenance(rows: DataFrame) -> bool:
+    return set(PROVENANCE.names) <= set(rows.columns)
+
+
 def with_file_position(scan: DataFrame) -> DataFrame:
-    """Add the path and name of each row's file, and the row's place in it."""
-    return scan.select("*", F.struct("_metadata.file_path", "_metadata.file_name", "_metadata.row_index").alias("_at"))
+    """For each row without provenance of its own, add the path and name of its file and its place in it."""
+    position = F.struct("_metadata.file_path", "_metadata.file_name", "_metadata.row_index")
+    if brings_provenance(scan):
+        position = F.when(F.expr(_LACKS_PROVENANCE), position)
+    return scan.select("*", position.alias("_at"))
 
 
 def file_numbers(spark: SparkSession, files: Sequence[str]) -> DataFrame:

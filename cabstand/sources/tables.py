@@ -4,7 +4,7 @@ from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from cabstand.functions.clock import Day, as_day
 from cabstand.functions.columns import named
@@ -69,21 +69,28 @@ class DayTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` as they are. A null in a required column fails the write, and then nothing is stored."""
-        self._append(self._admitted(rows))
+        self._prepare_for(rows)
+        self._append(self._guarded(rows))
 
-    def append_new(self, rows: DataFrame, key: Sequence[Column] | None = None) -> None:
+    def append_new(self, rows: DataFrame, key: Sequence[Column] | None = None, origin: DataFrame | None = None) -> None:
         """Add the ``unseen`` rows. After a partial write, this adds only what is missing."""
-        if not self.stored_days():
-            self.append(rows)
-            return
-        with cached(self._admitted(rows)) as candidates:
-            self._append(self.unseen(candidates, key))
+        self._prepare_for(rows)
+        self._append(self._guarded(self.unseen(rows, key, origin)))
 
-    def unseen(self, rows: DataFrame, key: Sequence[Column] | None = None) -> DataFrame:
-        """Those ``rows`` whose ``key``, by default the table's, is not stored. Only the days concerned are read."""
+    def unseen(
+        self, rows: DataFrame, key: Sequence[Column] | None = None, origin: DataFrame | None = None
+    ) -> DataFrame:
+        """Those ``rows`` whose ``key``, by default the table's, is not stored. Only the days concerned are read.
+
+        Finding those days takes a pass over ``rows``. If they were picked from an ``origin`` that is cheaper to scan,
+        the days are taken from there.
+        """
+        if not self.stored_days():
+            return rows
+        stored = self.read_days(self.days_of(rows if origin is None else origin))
         parts = {f"_key{place}": part for place, part in enumerate(key or map(F.col, self.layout.key))}
         # Taking each key once folds a heavily repeated one before the shuffle.
-        stored_keys = self.read_days(self.days_of(rows)).select(*named(parts)).distinct()
+        stored_keys = stored.select(*named(parts)).distinct()
         return rows.withColumns(parts).join(stored_keys, list(parts), "left_anti").select(*rows.columns)
 
     def merge(self, rows: DataFrame) -> None:
@@ -92,7 +99,8 @@ class DayTable:
         Only the days in ``rows`` are rewritten. Replacing a day's folder is not atomic, so the merged days are first
         saved beside the table. If the job stops halfway, reads use that copy and the next write finishes from it.
         """
-        with cached(self._admitted(rows)) as fresh:
+        self._prepare_for(rows)
+        with cached(self._guarded(rows)) as fresh:
             rewritten = self.days_of(fresh).intersection(self.stored_days())
             if not rewritten:
                 self._append(fresh)
@@ -140,19 +148,20 @@ class DayTable:
         day = self.layout.day
         return rows.hint("rebalance", day).sortWithinPartitions(day, *self.layout.cluster_by)
 
-    def _admitted(self, rows: DataFrame) -> DataFrame:
-        """Get the table ready for a write, and give ``rows`` in its column order, guarded against barred nulls."""
-        schema = self.layout.schema
-        require_columns(rows.schema, schema, f"rows for {self.path}")
+    def _guarded(self, rows: DataFrame) -> DataFrame:
+        """``rows`` in the table's column order, made to fail on a null in a required column."""
+
+        def guarded(field: StructField) -> str:
+            refusal = f"raise_error('required column {field.name} is null')"
+            return field.name if field.nullable else f"coalesce({field.name}, {refusal}) AS {field.name}"
+
+        return rows.selectExpr(*map(guarded, self.layout.schema))
+
+    def _prepare_for(self, rows: DataFrame) -> None:
+        require_columns(rows.schema, self.layout.schema, f"rows for {self.path}")
         if staged := self._unfinished_merge():
             self._replace_days_from(staged)
         self._check_stored_files()
-        guards = {
-            field.name: F.coalesce(field.name, F.raise_error(f"required column {field.name} is null"))
-            for field in schema
-            if not field.nullable
-        }
-        return rows.withColumns(guards).select(*schema.names)
 
     def _check_stored_files(self) -> None:
         if self._files_checked:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cabstand.functions.clock import window_start
+from cabstand.functions.clock import SECONDS_PER_DAY, window_start
 from cabstand.operators.reports import TOP_ZONES, zone_rank
 from cabstand.plans.marts import Mart
 from cabstand.schemas import BIGINT, DATE, INT, STRING, TIMESTAMP, TableLayout, optional, record, required
@@ -45,14 +45,16 @@ def start_mart(
     source: str,
     mart: Mart,
     options: StreamOptions,
-    window: DedupeWindow = DedupeWindow(),
+    *,
+    lateness_seconds: int = DedupeWindow.lateness_seconds,
     limits: Thresholds = Thresholds(),
 ) -> StreamingQuery:
     """Keep ``mart`` current with the same aggregate that the morning build uses.
 
     The stream's figures replace stored ones, so start it with the messages of a day's beginning.
     """
-    trips = new_trips(runner.read_messages(spark, source, options), _daily(window), limits)
+    days = DedupeWindow(SECONDS_PER_DAY, lateness_seconds)
+    trips = new_trips(runner.read_messages(spark, source, options), days, limits)
     changed = mart.aggregate(trips, also_by=["window"]).drop("window")
     return runner.start_batchwise(
         changed, lambda batch: mart.upsert(batch.rows), options, settings=AGGREGATE_AFTER_DEDUPE
@@ -65,12 +67,14 @@ def start_busy_zones(
     zones: DataFrame,
     board_table: str,
     options: StreamOptions,
-    window: DedupeWindow = DedupeWindow(),
+    *,
+    lateness_seconds: int = DedupeWindow.lateness_seconds,
     limits: Thresholds = Thresholds(),
 ) -> StreamingQuery:
     """Keep the ten busiest pickup zones of every 60 minutes that start on a quarter hour, named from ``zones``."""
     board = DayTable.create(spark, board_table, BUSY_ZONE_BOARD)
-    trips = new_trips(runner.read_messages(spark, source, options), _daily(window), limits)
+    days = DedupeWindow(SECONDS_PER_DAY, lateness_seconds)
+    trips = new_trips(runner.read_messages(spark, source, options), days, limits)
     period = ["window_date", "window_start", "window_end"]
 
     def update(batch: Batch) -> None:
@@ -81,28 +85,22 @@ def start_busy_zones(
             leaders = latest.withColumn("zone_rank", zone_rank(period)).where(F.col("zone_rank") <= TOP_ZONES)
             board.merge(leaders.join(zones.select("zone_id", "zone_name", "borough"), "zone_id", "left"))
 
-    return runner.start_batchwise(_sliding_counts(trips, window), update, options, settings=AGGREGATE_AFTER_DEDUPE)
+    return runner.start_batchwise(_sliding_counts(trips), update, options, settings=AGGREGATE_AFTER_DEDUPE)
 
 
-def _sliding_counts(trips: DataFrame, window: DedupeWindow) -> DataFrame:
+def _sliding_counts(trips: DataFrame) -> DataFrame:
     """Trips per sliding hour and zone.
 
     An hour that crosses midnight gets trips from two days. Its count is therefore kept under the two-day span that
     starts on its first day, and is dropped only when the second day has closed as well.
     """
-    two_days = F.window("window", f"{2 * window.seconds} seconds", f"{window.seconds} seconds")
+    two_days = F.window("window", "2 days", "1 day")
     hour = F.window("pickup_datetime", f"{BOARD_WINDOW_SECONDS} seconds", f"{BOARD_STEP_SECONDS} seconds")
     return (
         trips.select(two_days.alias("span"), "pickup_datetime", F.col("pickup_location_id").alias("zone_id"))
         .select("span", hour.alias("hour"), "zone_id")
-        .where(F.col("span.start") == window_start("hour.start", window.seconds))
+        .where(F.col("span.start") == window_start("hour.start", SECONDS_PER_DAY))
         .groupBy("span", F.col("hour.start").alias("window_start"), F.col("hour.end").alias("window_end"), "zone_id")
         .agg(F.count("*").alias("trip_count"))
         .select(F.to_date("window_start").alias("window_date"), "window_start", "window_end", "zone_id", "trip_count")
     )
-
-
-def _daily(window: DedupeWindow) -> DedupeWindow:
-    if window.seconds != DedupeWindow.seconds:
-        raise ValueError("live figures are kept per day, so their windows must be one day long")
-    return window

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from cabstand.operators.canonical import fact_columns
 from cabstand.operators.conform import conform
 from cabstand.plans.ingest import RawLoad
-from cabstand.schemas import FACTS, PROVENANCE, RAW_TRIP, record
+from cabstand.schemas import FACTS, RAW_FILE
 from cabstand.session import cached, run_together
 from cabstand.settings import Thresholds
 from cabstand.sources import raw_files
@@ -20,8 +20,6 @@ from cabstand.sources.tables import DayTable
 from cabstand.streaming import runner
 from cabstand.streaming.runner import Batch, StreamOptions
 
-RAW_FILE = record(*PROVENANCE, *RAW_TRIP)
-
 
 def start_file_ingest(
     spark: SparkSession,
@@ -42,11 +40,10 @@ def start_file_ingest(
     """
     facts = DayTable(spark, fact_table, FACTS)
     letters, log = DeadLetterFolder(spark, dead_letter_folder), LoadLog(spark, load_log_folder)
-    arriving = raw_files.with_file_position(runner.read_files(spark, source, layout, options))
 
     def store(batch: Batch) -> None:
         load = RawLoad(conform(_with_provenance(batch.rows)), as_of or _batch_time(batch.rows), limits)
-        with cached(load.trips()) as candidates, cached(facts.unseen(candidates)) as new:
+        with cached(facts.unseen(load.trips(), origin=load.valid_copies())) as new:
             # The log goes first. Once the trips are stored, a replay would count them all as duplicates.
             log.write_batch(_log_entries(load.counts("source_file"), new), batch.name)
             run_together(
@@ -55,17 +52,15 @@ def start_file_ingest(
                 lambda: letters.write_batch(load.dead_letters(), batch.name),
             )
 
+    arriving = raw_files.with_file_position(runner.read_files(spark, source, layout, options))
     timed = arriving.withColumn("_batch_millis", F.unix_millis(F.current_timestamp()))
     return runner.start_batchwise(timed, store, options, output_mode="append")
 
 
 def _with_provenance(rows: DataFrame) -> DataFrame:
     """Complete the provenance of a batch. The intake limit bounds the list of its files."""
-    unmarked = rows
-    if set(PROVENANCE.names) <= set(rows.columns):
-        unmarked = rows.where("source_seq IS NULL OR source_file IS NULL")
-    files = [path for (path,) in unmarked.select("_at.file_path").distinct().collect()]
-    if not files and unmarked is not rows:
+    files = [path for (path,) in rows.select("_at.file_path").dropna().distinct().collect()]
+    if not files and raw_files.brings_provenance(rows):
         return rows
     return raw_files.with_provenance(rows, raw_files.file_numbers(rows.sparkSession, files))
 

@@ -53,7 +53,8 @@ class Batch:
 def read_files(spark: SparkSession, source: str, schema: StructType, options: StreamOptions) -> DataFrame:
     """The rows of the Parquet files that land in ``source``, oldest file first."""
     Location(configure(spark), source).require("source")
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+    # By default Spark passes over a file that is dated a week before the newest one, as a moved file can well be.
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup="true", maxFileAge="36500d")
     intake = {"maxFilesPerTrigger": options.max_files_per_batch, "maxBytesPerTrigger": options.max_bytes_per_batch}
     return reader.options(**{name: limit for name, limit in intake.items() if limit is not None}).parquet(source)
 

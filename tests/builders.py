@@ -12,8 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cabstand.operators.conform import conform
-from cabstand.schemas import MESSAGE, TRIP
-from cabstand.streaming.raw_files import RAW_FILE
+from cabstand.schemas import MESSAGE, RAW_FILE, TRIP
 
 NOW = datetime(2024, 2, 1)
 PICKUP = datetime(2024, 1, 15, 10, 30)

@@ -9,11 +9,10 @@ from cabstand.plans.ingest import LoadCounts, ingest_backlog, load_raw_trips
 from cabstand.plans.marts import Mart
 from cabstand.plans.publish import PublishCounts, publish_trips
 from cabstand.plans.recovery import recover_late, replay_letters
-from cabstand.schemas import FACTS
+from cabstand.schemas import FACTS, RAW_FILE
 from cabstand.settings import DedupeWindow
 from cabstand.sources.folders import DeadLetterFolder, MessageFolder, TripArchive
 from cabstand.sources.tables import DayTable
-from cabstand.streaming.raw_files import RAW_FILE
 from tests.builders import NOW, jan, land, message, payload, raw_row
 from tests.comparison import values
 

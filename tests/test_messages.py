@@ -1,6 +1,7 @@
 """The payloads here, including the deliberately corrupted ones, are made up for the tests."""
 
 import json
+import random
 from collections import Counter
 from math import inf
 
@@ -97,6 +98,30 @@ def test_json_that_is_not_a_trip_is_a_parse_error(spark):
         assert error == "parse_error" and culprit in problem, content
 
 
+def test_randomly_damaged_payloads_are_classed_as_by_a_strict_json_reader(spark):
+    chance = random.Random(5)
+
+    def damaged() -> bytes:
+        content = bytearray(payload(extra={"list": [1, "two", None]}))
+        for _ in range(chance.randint(1, 2)):
+            place = chance.randrange(len(content))
+            content[place : place + chance.randint(0, 2)] = chance.choices(b'{}[]",:\\ \n\x00\xe90-+.eu/', k=1)
+        return bytes(content)
+
+    def is_bad_json(content: bytes) -> bool:
+        try:
+            json.loads(content.decode())
+        except ValueError as failure:
+            return isinstance(failure, json.JSONDecodeError)
+        return False
+
+    payloads = [damaged() for _ in range(5000)]
+    errors = values(messages.screen(delivered(spark, *payloads)), "error")
+    assert set(errors) == {None, "json_decode_error", "parse_error", "validation_failed"}
+    for content, error in zip(payloads, errors, strict=True):
+        assert (error == "json_decode_error") == is_bad_json(content), content
+
+
 def test_a_broken_rule_gives_a_letter_with_the_whole_trip(spark):
     refund = payload(pickup=PICKUP.replace(microsecond=5), fare_amount=-10.0, vendor_id=None)
     (letter,) = values(dead_letters.for_messages(messages.screen(delivered(spark, payload(), refund))), "payload")

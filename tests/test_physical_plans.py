@@ -5,8 +5,10 @@ import re
 import pytest
 
 from cabstand import queries
+from cabstand.plans.ingest import RawLoad
 from cabstand.plans.reports import zone_report
 from cabstand.queries.dataset import Dataset
+from cabstand.session import scoped_settings
 
 
 @pytest.fixture
@@ -49,6 +51,13 @@ def test_copies_are_thinned_out_before_the_shuffle(spark, awkward_dir, plan_of):
     assert re.search(r"Exchange[^\n]*\n[^\n]*WindowGroupLimit[^\n]*Partial", plan)
 
 
+def test_the_comparison_with_stored_trips_reuses_the_shuffle_of_duplicate_removal(spark, awkward_dir, plan_of):
+    data = Dataset(spark, awkward_dir)
+    with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(data.working_copy("trip_facts").unseen(RawLoad(data.raw_trips()).trips()))
+    assert (plan.count("FileScan"), plan.count("Exchange")) == (2, 2)
+
+
 def test_only_the_needed_columns_are_read(spark, awkward_dir, plan_of):
     plan = plan_of(queries.find("top_zones")(spark, awkward_dir))
     assert "ReadSchema: struct<pickup_date:date,pickup_location_id:bigint,total_amount:double>" in plan

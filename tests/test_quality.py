@@ -4,9 +4,8 @@ from cabstand.operators import quality
 from cabstand.plans.quality import check_raw_files, check_warehouse
 from cabstand.plans.warehouse import Warehouse
 from cabstand.queries.quality import data_quality_checks, quality_report
-from cabstand.schemas import FACTS
+from cabstand.schemas import FACTS, RAW_FILE
 from cabstand.sources.tables import DayTable
-from cabstand.streaming.raw_files import RAW_FILE
 from tests.builders import fact_frame, fact_row, jan, land, raw_row
 from tests.comparison import rows_of, values
 

@@ -7,9 +7,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from cabstand.operators.conform import conform, first_rows
-from cabstand.schemas import RAW_TRIP
+from cabstand.schemas import RAW_FILE, RAW_TRIP
 from cabstand.sources.raw_files import read_raw_trips
-from tests.builders import PICKUP, raw_frame
+from tests.builders import PICKUP, land, raw_frame, raw_row
 from tests.comparison import values
 
 FAILS = "fails"
@@ -78,6 +78,13 @@ def test_one_folder_may_mix_layouts_and_lack_provenance(spark, tmp_path):
     assert len(set(values(raw, "source_seq"))) == 6
 
 
+def test_files_with_and_without_provenance_may_share_a_folder(spark, at):
+    land(at("raw"), [raw_row(7)], RAW_FILE)
+    land(at("raw"), [raw_row(7)], RAW_TRIP)
+    raw = read_raw_trips(spark, at("raw")).orderBy("source_seq")
+    assert values(raw, "source_file") == ["first.parquet", "001.parquet"]
+
+
 def test_a_missing_or_empty_source_is_an_error(spark, at, medium_dir):
     with pytest.raises(FileNotFoundError):
         read_raw_trips(spark, [f"{medium_dir}/raw_trips.parquet", at("absent")])

@@ -1,5 +1,6 @@
 """Each test lands its files by hand, so that it decides where the batch boundaries fall."""
 
+import os
 from dataclasses import replace
 from functools import partial
 
@@ -91,6 +92,18 @@ def test_ingest_needs_its_table_and_its_source(spark, at, options):
         ingest.start_dead_letters(spark, at("absent"), at("letters"), options)
 
 
+def test_a_file_is_read_however_old_its_date(spark, at, options):
+    def land_an_old_file(number: int) -> None:
+        if number == 0:
+            land(at("bus"), [message(2, b"")])
+            os.utime(at("bus/001.parquet"), (1_000_000_000,) * 2)
+
+    source = land(at("bus"), [message(1, b"")])
+    for run in (replace(options, after_batch=land_an_old_file), options):
+        ingest.start_dead_letters(spark, source, at("letters"), run).awaitTermination()
+    assert sorted(values(DeadLetterFolder(spark, at("letters")).read(), "message_id")) == [1, 2]
+
+
 def test_two_streams_can_share_a_dead_letter_folder(spark, at):
     for name in ("one", "other"):
         options = StreamOptions(at(f"{name}-checkpoint"), drain=True)
