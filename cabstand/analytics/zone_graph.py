@@ -4,7 +4,7 @@ Trips are reduced to one row per route first. Both algorithms then repeat a join
 converged, saving their progress in the shared folder.
 """
 
-from math import ceil, log
+from math import inf
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,35 +19,39 @@ _STEPS_PER_SAVE = 8
 _LEG_BITS = 20
 
 
-def flow_rank(facts: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
+def flow_rank(facts: DataFrame, damping: float = 0.85, tolerance: float = 1e-11) -> DataFrame:
     """PageRank over trips: the long-run share of its steps that a cab following observed trips spends in each zone.
 
     With chance ``1 - damping``, or from a zone without departures, the cab jumps to any zone. Jumps pass through one
     extra node, the null zone, which spares every step a global sum and leaves the zones' relative shares unchanged.
+    The walk ends when the errors of all shares together are provably below ``tolerance``.
     """
-    routes = materialize(facts.where("dropoff_location_id IS NOT NULL").groupBy(*ROUTE).count()).toDF(
-        "origin", "target", "trips"
-    )
+    if not 0 < damping < 1 or tolerance <= 0:
+        raise ValueError("the damping must lie between 0 and 1, and the tolerance must be positive")
+    trips = facts.select(*ROUTE).dropna().toDF("origin", "target")
+    routes = materialize(trips.groupBy("origin", "target").agg(F.count("*").alias("trips")))
     ends = routes.selectExpr("stack(2, origin, trips, 0L, target, 0L, trips) AS (zone_id, departures, arrivals)")
     zones, measured = materialize_measured(
         ends.groupBy("zone_id").agg(F.sum("departures").alias("departures"), F.sum("arrivals").alias("arrivals")),
         count=F.count("*"),
-        trips=F.sum("arrivals"),
     )
     if measured["count"] == 0:
         return zones.withColumn("score", F.lit(0.0))
 
     moves = lookup_side(_moves(routes, zones, measured["count"], damping))
-    shares = zones.select("zone_id", (F.col("arrivals") / measured["trips"]).alias("share"))
-    # Each step shrinks the error by the damping factor at least, which bounds the steps that can be needed.
-    for _ in range(ceil(log(tolerance / 2, damping) / _STEPS_PER_SAVE)):
+    # The cab starts at the null zone; this is where it is after one step.
+    shares = moves.where("origin IS NULL").selectExpr(
+        "target AS zone_id", "chance AS share", "chance - if(target IS NULL, 1, 0) AS change"
+    )
+    error = inf
+    while error >= tolerance:
         shares, progress = materialize_measured(
             _walk(shares, moves),
-            moved=F.sum(F.abs(F.col("share") - F.zeroifnull("before"))),
+            change=F.sum(F.abs("change")),
             in_zones=F.sum(F.when(F.isnotnull("zone_id"), F.col("share"))),
         )
-        if progress["moved"] < tolerance:
-            break
+        # Each step's change is at most the damping factor times the one before, so the rest is a geometric series.
+        error = progress["change"] * damping / (1 - damping)
     return zones.join(shares.select("zone_id", (F.col("share") / progress["in_zones"]).alias("score")), "zone_id")
 
 
@@ -107,13 +111,9 @@ def _moves(routes: DataFrame, zones: DataFrame, zone_count: int, damping: float)
 
 
 def _walk(shares: DataFrame, moves: DataFrame) -> DataFrame:
-    """Each zone's ``share`` some steps later, next to what it was ``before``."""
-    later = shares
+    """Each zone's ``share`` some steps later, and its ``change`` in the last one, which spreads just as shares do."""
+    at_origin, target = F.expr("zone_id <=> origin"), F.col("target").alias("zone_id")
+    carried = [F.sum(F.col(name) * F.col("chance")).alias(name) for name in ("share", "change")]
     for _ in range(_STEPS_PER_SAVE):
-        later = (
-            later.join(moves, F.expr("zone_id <=> origin"))
-            .groupBy(F.col("target").alias("zone_id"))
-            .agg(F.expr("sum(share * chance) AS share"))
-        )
-    before = shares.select("zone_id", "share").toDF("same_zone", "before")
-    return later.join(before, F.expr("zone_id <=> same_zone"), "left").drop("same_zone")
+        shares = shares.join(moves, at_origin).groupBy(target).agg(*carried)
+    return shares

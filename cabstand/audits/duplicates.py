@@ -90,7 +90,7 @@ def _without_loners(rows: DataFrame, *key: str) -> DataFrame:
 
 
 def _links_between_cells(placed: DataFrame, tolerance: int) -> DataFrame:
-    """Link two neighbouring cells if any point of the far one is within reach of a point of the near one.
+    """Link the lowest ids of two neighbouring cells if a point of the far one is within reach of one of the near.
 
     Across a vertical border, a near point is close enough in x if it lies at least as deep in its cell as the far
     point does in its own. Sweeping by that depth, a running maximum gives the near point that gets closest in y. With
@@ -99,14 +99,21 @@ def _links_between_cells(placed: DataFrame, tolerance: int) -> DataFrame:
     slices = placed.groupBy(*_CELL, (F.col("x") - F.col("cell_x")).alias("depth")).agg(
         F.min("y").alias("low"), F.max("y").alias("high"), F.min("trip_id").alias("trip_id")
     )
-    roles = ", ".join(f"{dx}L, {dy}L, {far}" for dx, dy in _DIRECTIONS for far in (0, 1))
-    borders = slices.selectExpr("*", f"stack({2 * len(_DIRECTIONS)}, {roles}) AS (dx, dy, far)").selectExpr(
+    sides = ", ".join(f"{dx}L, {dy}L, {far}" for dx, dy in _DIRECTIONS for far in (0, 1))
+    borders = slices.selectExpr("*", f"stack({2 * len(_DIRECTIONS)}, {sides}) AS (dx, dy, far)").selectExpr(
         f"struct(signature, cell_x - far * dx * {tolerance}, cell_y - far * dy * {tolerance}, dx, dy) AS border",
         "dx * depth AS depth",
-        "trip_id",
-        f"if(far = 0, struct(greatest(dy * low, dy * high) + {tolerance} AS reach, trip_id), NULL) AS near",
-        "if(far = 1, least(dy * low, dy * high), NULL) AS distance",
+        "if(far = 0, trip_id, NULL) AS near_id",
+        "if(far = 1, trip_id, NULL) AS far_id",
+        # Both count along y in the direction of the far cell.
+        f"if(far = 0, greatest(dy * low, dy * high) + {tolerance}, NULL) AS reach",
+        "if(far = 1, least(dy * low, dy * high), NULL) AS position",
     )
     sweep = Window.partitionBy("border").orderBy(F.desc("depth"))
-    swept = borders.withColumn("best", F.max("near").over(sweep))
-    return swept.where("distance <= best.reach").select("trip_id", F.col("best.trip_id").alias("partner"))
+    return (
+        borders.withColumn("reached", F.col("position") <= F.max("reach").over(sweep))
+        .groupBy("border")
+        .agg(F.min("near_id").alias("trip_id"), F.min("far_id").alias("partner"), F.bool_or("reached").alias("linked"))
+        .where("linked")
+        .select("trip_id", "partner")
+    )

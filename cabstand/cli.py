@@ -22,6 +22,7 @@ from cabstand.plans.warehouse import Warehouse
 from cabstand.session import get_session
 from cabstand.settings import DedupeWindow
 from cabstand.sources import zones
+from cabstand.streaming.dedupe import rows_dropped_as_late, start_dedupe
 from cabstand.streaming.ingest import start_dead_letters, start_ingest
 from cabstand.streaming.marts import start_busy_zones, start_mart
 from cabstand.streaming.monitors import start_reject_alerts, start_vendor_silences
@@ -124,6 +125,14 @@ def watch_files(spark: SparkSession, args: Namespace) -> None:
     start_file_ingest(spark, *locations, _stream_options(args), as_of=args.as_of).awaitTermination()
 
 
+@command("source", "table", *WINDOW, *STREAM)
+def watch_duplicates(spark: SparkSession, args: Namespace) -> None:
+    """Copy the fact rows that land in a folder, without their repeats."""
+    stream = start_dedupe(spark, args.source, args.table, _stream_options(args), _window(args))
+    stream.awaitTermination()
+    print(f"{rows_dropped_as_late(stream)} rows dropped as late")
+
+
 @command("messages", "dead-letters", *STREAM)
 def watch_dead_letters(spark: SparkSession, args: Namespace) -> None:
     """Store a dead letter for every message that fails, without storing trips."""

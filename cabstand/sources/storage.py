@@ -90,12 +90,16 @@ class OwnFolder(Location):
 
 
 def appender(rows: DataFrame) -> DataFrameWriter:
-    """A writer that appends ``rows`` and nothing else.
+    """A writer that appends ``rows`` and nothing else, and leaves the marker that ``is_complete`` looks for.
 
     A killed write leaves its finished tasks under ``_temporary/<attempt>``. Spark numbers every write as attempt 0,
     so the next one would commit those leftovers along with its own files. A fresh attempt number prevents that.
     """
-    return rows.write.mode("append").option("mapreduce.job.application.attempt.id", 1 + randbelow(2**31 - 1))
+    return (
+        rows.write.mode("append")
+        .option("mapreduce.job.application.attempt.id", 1 + randbelow(2**31 - 1))
+        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+    )
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -3,10 +3,11 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cabstand.operators import canonical, dead_letters, messages
-from cabstand.operators.dedupe import window_key
+from cabstand.operators.dedupe import is_late, window_key
 from cabstand.schemas import FACTS
 from cabstand.session import cached, run_together
 from cabstand.settings import DedupeWindow, Thresholds
@@ -14,7 +15,7 @@ from cabstand.sources.folders import DeadLetterFolder, TripArchive
 from cabstand.sources.tables import DayTable
 from cabstand.streaming import runner
 from cabstand.streaming.dedupe import first_published
-from cabstand.streaming.runner import Batch, StreamOptions
+from cabstand.streaming.runner import Batch, MessageSource, StreamOptions
 
 
 def new_trips(stream: DataFrame, window: DedupeWindow = DedupeWindow(), limits: Thresholds = Thresholds()) -> DataFrame:
@@ -24,7 +25,7 @@ def new_trips(stream: DataFrame, window: DedupeWindow = DedupeWindow(), limits:
 
 def start_ingest(
     spark: SparkSession,
-    source: str,
+    source: MessageSource,
     fact_table: str,
     dead_letter_folder: str,
     archive_folder: str | None = None,
@@ -36,13 +37,17 @@ def start_ingest(
     """Parse, validate and deduplicate the messages that land in ``source`` into an existing fact table.
 
     One query feeds all outputs, so they share a checkpoint and never drift apart by more than the batch in flight.
+    Each batch's progress carries the observed metric ``deliveries``, with the number of valid and of late ones.
     """
     facts = DayTable(spark, fact_table, FACTS)
     letters = DeadLetterFolder(spark, dead_letter_folder)
     archive = None if archive_folder is None else TripArchive(spark, archive_folder)
 
     screened = messages.screen(runner.read_messages(spark, source, options), limits=limits)
-    first_copies = canonical.fact_columns(first_published(messages.accepted(screened), window, limits))
+    valid = messages.accepted(screened).observe(
+        "deliveries", F.count("*").alias("valid"), F.count_if(is_late(window)).alias("late")
+    )
+    first_copies = canonical.fact_columns(first_published(valid, window, limits))
     outputs = first_copies.unionByName(dead_letters.for_messages(screened), allowMissingColumns=True)
 
     def store(batch: Batch) -> None:
@@ -62,7 +67,7 @@ def start_ingest(
 
 def start_dead_letters(
     spark: SparkSession,
-    source: str,
+    source: MessageSource,
     dead_letter_folder: str,
     options: StreamOptions,
     limits: Thresholds = Thresholds(),

@@ -18,7 +18,7 @@ from cabstand.sources.tables import DayTable
 from cabstand.streaming import runner
 from cabstand.streaming.dedupe import AGGREGATE_AFTER_DEDUPE
 from cabstand.streaming.ingest import new_trips
-from cabstand.streaming.runner import Batch, StreamOptions
+from cabstand.streaming.runner import Batch, MessageSource, StreamOptions
 
 BOARD_WINDOW_SECONDS = 3600
 BOARD_STEP_SECONDS = 900
@@ -42,7 +42,7 @@ BUSY_ZONE_BOARD = TableLayout(
 
 def start_mart(
     spark: SparkSession,
-    source: str,
+    source: MessageSource,
     mart: Mart,
     options: StreamOptions,
     *,
@@ -63,7 +63,7 @@ def start_mart(
 
 def start_busy_zones(
     spark: SparkSession,
-    source: str,
+    source: MessageSource,
     zones: DataFrame,
     board_table: str,
     options: StreamOptions,

@@ -12,7 +12,7 @@ from cabstand.session import cached
 from cabstand.settings import DedupeWindow, Thresholds
 from cabstand.sources.tables import DayTable
 from cabstand.streaming import runner
-from cabstand.streaming.runner import Batch, StreamOptions
+from cabstand.streaming.runner import Batch, MessageSource, StreamOptions
 
 REJECT_RATES = TableLayout(
     record(
@@ -48,7 +48,7 @@ _MERGE_SESSIONS_EARLY = {"spark.sql.streaming.sessionWindow.merge.sessions.in.lo
 
 def start_reject_alerts(
     spark: SparkSession,
-    source: str,
+    source: MessageSource,
     table: str,
     options: StreamOptions,
     *,
@@ -82,7 +82,7 @@ def start_reject_alerts(
 
 
 def start_vendor_silences(
-    spark: SparkSession, source: str, table: str, options: StreamOptions, *, longer_than_seconds: int = 3600
+    spark: SparkSession, source: MessageSource, table: str, options: StreamOptions, *, longer_than_seconds: int = 3600
 ) -> StreamingQuery:
     """Store each stretch in which a vendor sent nothing readable, as soon as its next message ends it.
 

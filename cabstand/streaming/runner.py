@@ -11,6 +11,9 @@ from cabstand.schemas import MESSAGE
 from cabstand.session import configure, scoped_settings, unset_among
 from cabstand.sources.storage import Location
 
+# A folder in which Parquet files of messages land, or any stream with their columns, such as one mapped from a broker.
+MessageSource = str | DataFrame
+
 # Applied only where the session has no value of its own.
 PREFERRED_STREAM_SETTINGS = {
     # More than a day of trips does not fit on the heap, and a full snapshot of it is too much to upload per batch.
@@ -59,8 +62,10 @@ def read_files(spark: SparkSession, source: str, schema: StructType, options: St
     return reader.options(**{name: limit for name, limit in intake.items() if limit is not None}).parquet(source)
 
 
-def read_messages(spark: SparkSession, source: str, options: StreamOptions) -> DataFrame:
-    """The messages that land in ``source``. Files must land in the order in which their messages were published."""
+def read_messages(spark: SparkSession, source: MessageSource, options: StreamOptions) -> DataFrame:
+    """The messages of ``source``, which has to deliver them in the order in which they were published."""
+    if isinstance(source, DataFrame):
+        return source.select(*MESSAGE.names)
     return read_files(spark, source, MESSAGE, options)
 
 

@@ -64,8 +64,9 @@ def test_ingest_gives_one_result_whatever_the_batches_and_stops(spark, at, optio
     facts = DayTable.create(spark, at("facts"), FACTS)
     start = partial(ingest.start_ingest, spark, at("bus"), facts.path, at("letters"), at("archive"))
 
-    run_with_a_stop(start, replace(options, max_files_per_batch=files_per_batch), stop_in_batch)
+    query = run_with_a_stop(start, replace(options, max_files_per_batch=files_per_batch), stop_in_batch)
 
+    assert query.lastProgress.observedMetrics["deliveries"].late == 1
     assert sorted(values(facts.read_all(), "trip_id", "tip_amount")) == expected
     assert sorted(values(TripArchive(spark, at("archive")).read(), "trip_id", "tip_amount")) == expected
     assert sorted(values(DeadLetterFolder(spark, at("letters")).read(), "message_id")) == [7, 12, 12]
@@ -104,10 +105,11 @@ def test_a_file_is_read_however_old_its_date(spark, at, options):
     assert sorted(values(DeadLetterFolder(spark, at("letters")).read(), "message_id")) == [1, 2]
 
 
-def test_two_streams_can_share_a_dead_letter_folder(spark, at):
-    for name in ("one", "other"):
+def test_a_folder_and_a_stream_of_ones_own_can_share_a_dead_letter_folder(spark, at):
+    folder = land(at("bus"), [message(1, b"")])
+    for name, source in (("folder", folder), ("own", spark.readStream.schema(MESSAGE).parquet(folder))):
         options = StreamOptions(at(f"{name}-checkpoint"), drain=True)
-        ingest.start_dead_letters(spark, land(at(name), [message(1, b"")]), at("letters"), options).awaitTermination()
+        ingest.start_dead_letters(spark, source, at("letters"), options).awaitTermination()
     assert DeadLetterFolder(spark, at("letters")).read().count() == 2
 
 
