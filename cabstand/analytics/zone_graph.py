@@ -61,7 +61,7 @@ def travel_times(facts: DataFrame) -> DataFrame:
     A leg costs the median whole seconds of its route's plausible trips. Ties go to the chain with fewer legs. Each
     pass extends only the chains that improved in the one before, until none does.
     """
-    trips = facts.where((F.col(ROUTE[0]) != F.col(ROUTE[1])) & has_plausible_duration())
+    trips = facts.where("pickup_location_id != dropoff_location_id").where(has_plausible_duration())
     medians = order_statistics(trips, ROUTE, duration_in_whole(unit_seconds=1), {"seconds": quantile_position(0.5)})
     legs = lookup_side(medians.select(*ROUTE, "seconds").toDF("leg_start", "leg_end", "leg_seconds"))
     leg_price = F.shiftleft("leg_seconds", _LEG_BITS) + 1
@@ -69,7 +69,8 @@ def travel_times(facts: DataFrame) -> DataFrame:
     chains = legs.select("leg_start", "leg_end", leg_price, "leg_seconds", F.lit(True)).toDF(
         "from_zone", "to_zone", "price", "direct_seconds", "improved"
     )
-    while True:
+    is_improving = True
+    while is_improving:
         extended = (
             chains.where("improved")
             .join(legs, F.col("to_zone") == F.col("leg_start"))
@@ -87,8 +88,7 @@ def travel_times(facts: DataFrame) -> DataFrame:
             )
         )
         chains, measured = materialize_measured(relaxed, improved=F.count_if("improved"))
-        if measured["improved"] == 0:
-            break
+        is_improving = measured["improved"] > 0
     return chains.select(
         "from_zone",
         "to_zone",

@@ -19,6 +19,7 @@ from cabstand.functions.json_text import KEEP_NULLS
 from cabstand.operators.quality import QualityError
 from cabstand.plans import chain, ingest, marts, publish, quality, recovery, reports
 from cabstand.plans.warehouse import Warehouse
+from cabstand.schemas import RAW_FILE
 from cabstand.session import get_session
 from cabstand.settings import DedupeWindow
 from cabstand.sources import zones
@@ -41,6 +42,7 @@ OPTIONS = {
     "quarantine": {"required": True, "help": "folder for the letters that still fail"},
     "load-log": {"required": True, "help": "folder for the counts per file"},
     "zones": {"required": True, "help": "the zone dimension table"},
+    "layout-of": {"help": "a raw file whose column types all landing files share (default: the raw trip schema)"},
     "archive": {"help": "folder for a JSON-lines copy of the stored trips"},
     "date": {"required": True, "type": date.fromisoformat, "help": "YYYY-MM-DD"},
     "start": {"required": True, "type": date.fromisoformat, "help": "first date, as YYYY-MM-DD"},
@@ -118,11 +120,12 @@ def ingest_messages(spark: SparkSession, args: Namespace) -> None:
         start_ingest(spark, *locations, options=_stream_options(args), window=_window(args)).awaitTermination()
 
 
-@command("source", "warehouse", "dead-letters", "load-log", "as-of", *STREAM)
+@command("source", "warehouse", "dead-letters", "load-log", "layout-of", "as-of", *STREAM)
 def watch_files(spark: SparkSession, args: Namespace) -> None:
     """Load raw trip files as they land in a folder."""
     locations = (args.source, _warehouse(args).facts, args.dead_letters, args.load_log)
-    start_file_ingest(spark, *locations, _stream_options(args), as_of=args.as_of).awaitTermination()
+    layout = RAW_FILE if args.layout_of is None else spark.read.parquet(args.layout_of).schema
+    start_file_ingest(spark, *locations, _stream_options(args), layout=layout, as_of=args.as_of).awaitTermination()
 
 
 @command("source", "table", *WINDOW, *STREAM)

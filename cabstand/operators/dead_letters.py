@@ -73,7 +73,7 @@ def summarize(backlog: DataFrame) -> DataFrame:
     listed = F.try_variant_get("letter.members.errors", "$", "array<variant>")
     names = F.array_compact(F.transform(listed, lambda item: F.substring_index(json_text.string_value(item), ":", 1)))
     reason = F.explode_outer(F.when(F.col("error") == VALIDATION_FAILED, names))
-    reasons = _opened(backlog).select(*PUBLISH_ORDER, "error", reason.alias("reason"))
+    reasons = _opened(backlog, "errors").select(*PUBLISH_ORDER, "error", reason.alias("reason"))
     return (
         reasons.fillna({"reason": "none"})
         .distinct()
@@ -97,7 +97,7 @@ def retry(backlog: DataFrame, as_of: datetime | None = None, limits: Thresholds
         .when(error == UNDELIVERED, F.col("payload"))
         .otherwise(json_text.string_value(F.col("letter.members.raw")))
     )
-    candidates = _opened(backlog.distinct()).select(
+    candidates = _opened(backlog.distinct(), "event", "raw").select(
         *PUBLISH_ORDER,
         F.struct("source_file", "error", "payload").alias("original"),
         F.coalesce(candidate, F.lit("")).alias("payload"),
@@ -135,10 +135,9 @@ def _validation_letter() -> Column:
     return F.to_json(letter, json_text.KEEP_NULLS)
 
 
-def _opened(backlog: DataFrame) -> DataFrame:
-    """Add the members of each payload as ``letter``, and its class as ``error``."""
-    members = {"error": "string", "errors": "variant", "event": "variant", "raw": "variant"}
-    read = json_text.read_object(F.col("payload"), members)
+def _opened(backlog: DataFrame, *members: str) -> DataFrame:
+    """Add the wanted ``members`` of each payload as ``letter``, and its class as ``error``."""
+    read = json_text.read_object(F.col("payload"), {"error": "string", **dict.fromkeys(members, "variant")})
     stated = F.col("letter.members.error")
     recognized = json_text.was_object(F.col("letter")) & stated.isin(JSON_DECODE_ERROR, PARSE_ERROR, VALIDATION_FAILED)
     opened = with_computed_once(backlog, "letter", read)

@@ -12,8 +12,8 @@ from cabstand.plans.marts import Mart
 from cabstand.plans.publish import publish_trips
 from cabstand.plans.warehouse import Warehouse
 from cabstand.schemas import FACTS
-from cabstand.sources.storage import Location
 from cabstand.sources.tables import DayTable
+from cabstand.storage import Location
 
 
 def run_chain(

@@ -15,8 +15,8 @@ from cabstand.session import cached, run_together
 from cabstand.settings import DedupeWindow, Thresholds
 from cabstand.sources.folders import DeadLetterFolder, MessageFolder, TripArchive, part_for
 from cabstand.sources.raw_files import read_raw_trips
-from cabstand.sources.storage import spread
 from cabstand.sources.tables import DayTable
+from cabstand.storage import spread
 
 
 @dataclass(frozen=True)
@@ -106,7 +106,7 @@ def ingest_backlog(
     part = part_for(source)
 
     # Parsing is the costly step, so it runs once. Its result is cached without the payloads of the good messages.
-    with cached(dead_letters.trips_and_letters(screened)) as sorted_out:
+    with cached(dead_letters.trips_and_letters(screened), fill=True) as sorted_out:
         copies, letters = messages.accepted(sorted_out), messages.rejected(sorted_out)
         trips = canonical.fact_columns(dedupe.first_published(copies, window))
         writes = [

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cabstand.operators import canonical, conform, messages
 from cabstand.sources.folders import MessageFolder, part_for
 from cabstand.sources.raw_files import read_raw_trips
-from cabstand.sources.storage import spread
+from cabstand.storage import spread
 
 
 @dataclass(frozen=True)

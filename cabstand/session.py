@@ -76,13 +76,15 @@ def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterato
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``rows`` for the length of a block. Lineage is kept, so a lost executor only costs recomputation."""
-    if rows.is_cached:
-        yield rows
-        return
+def cached(rows: DataFrame, fill: bool = False) -> Iterator[DataFrame]:
+    """Cache ``rows`` for the length of a block. Lineage is kept, so a lost executor only costs recomputation.
+
+    Jobs that start together would each compute the rows for themselves; ``fill`` computes them once beforehand.
+    """
     rows.persist()
     try:
+        if fill:
+            rows.count()
         yield rows
     finally:
         rows.unpersist()

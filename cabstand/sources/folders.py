@@ -15,7 +15,7 @@ from cabstand.functions.formatting import iso_time
 from cabstand.operators.messages import json_fields
 from cabstand.schemas import DEAD_LETTER, LOAD_LOG, MESSAGE, TRIP
 from cabstand.session import configure
-from cabstand.sources.storage import Location, appender, no_rows, spread
+from cabstand.storage import Location, appender, no_rows, spread
 
 
 class Folder:

@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from cabstand.operators.conform import conform
 from cabstand.schemas import PROVENANCE
 from cabstand.session import configure
-from cabstand.sources.storage import Location
-from cabstand.workspace import lookup_side
+from cabstand.storage import Location
 
 # A derived source_seq is the file's number followed by this many bits for the row within the file.
 _ROW_BITS = 36
+_MAX_BROADCAST_FILES = 500_000
 _LACKS_PROVENANCE = "source_seq IS NULL OR source_file IS NULL"
 
 
@@ -58,7 +58,8 @@ def file_numbers(spark: SparkSession, files: Sequence[str]) -> DataFrame:
     """Number ``files`` in the order of their paths."""
     # A listing spells a local file as file:///x, while the rows in it say file:/x.
     paths = sorted(re.sub(r"^(\w+):///", r"\1:/", file) for file in files)
-    return lookup_side(spark.createDataFrame(list(enumerate(paths)), "_file_number bigint, _file_path string"))
+    numbers = spark.createDataFrame(list(enumerate(paths)), "_file_number bigint, _file_path string")
+    return F.broadcast(numbers) if len(paths) <= _MAX_BROADCAST_FILES else numbers
 
 
 def with_provenance(rows: DataFrame, numbers: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from cabstand.functions.clock import Day, as_day
 from cabstand.functions.columns import named
 from cabstand.schemas import TableLayout
 from cabstand.session import cached, configure
-from cabstand.sources.storage import Location, OwnFolder, appender, no_rows
+from cabstand.storage import Location, OwnFolder, appender, no_rows
 
 _STAGING = "_merges"
 _APPLIED = "_APPLIED"

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabstand.schemas import ZONE, ZONE_LIST
-from cabstand.sources.storage import Location
 from cabstand.sources.tables import require_columns
+from cabstand.storage import Location
 
 # RFC 4180: a quote inside a quoted value is doubled, values may span lines, and spaces belong to the value.
 CSV_DIALECT = {

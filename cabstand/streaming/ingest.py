@@ -51,9 +51,7 @@ def start_ingest(
     outputs = first_copies.unionByName(dead_letters.for_messages(screened), allowMissingColumns=True)
 
     def store(batch: Batch) -> None:
-        with cached(batch.rows) as rows:
-            # Filling the cache first makes the state advance exactly once, and not once per output.
-            rows.count()
+        with cached(batch.rows, fill=True) as rows:
             trips = canonical.fact_columns(messages.accepted(rows))
             # The state vouches for a fresh batch. Only a replayed one has to be compared with the table.
             append = partial(facts.append_new, key=window_key(window)) if batch.may_be_replay else facts.append

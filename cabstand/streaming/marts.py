@@ -19,6 +19,7 @@ from cabstand.streaming import runner
 from cabstand.streaming.dedupe import AGGREGATE_AFTER_DEDUPE
 from cabstand.streaming.ingest import new_trips
 from cabstand.streaming.runner import Batch, MessageSource, StreamOptions
+from cabstand.workspace import materialize
 
 BOARD_WINDOW_SECONDS = 3600
 BOARD_STEP_SECONDS = 900
@@ -51,7 +52,7 @@ def start_mart(
 ) -> StreamingQuery:
     """Keep ``mart`` current with the same aggregate that the morning build uses.
 
-    The stream's figures replace stored ones, so start it with the messages of a day's beginning.
+    The stream's figures replace stored ones, so its source must reach back to the start of the day.
     """
     days = DedupeWindow(SECONDS_PER_DAY, lateness_seconds)
     trips = new_trips(runner.read_messages(spark, source, options), days, limits)
@@ -75,6 +76,8 @@ def start_busy_zones(
     board = DayTable.create(spark, board_table, BUSY_ZONE_BOARD)
     days = DedupeWindow(SECONDS_PER_DAY, lateness_seconds)
     trips = new_trips(runner.read_messages(spark, source, options), days, limits)
+    # A copy of its own lets the stream run on when the zone table is replaced.
+    names = materialize(zones.select("zone_id", "zone_name", "borough"))
     period = ["window_date", "window_start", "window_end"]
 
     def update(batch: Batch) -> None:
@@ -83,7 +86,7 @@ def start_busy_zones(
             standing = board.read_days(board.days_of(changed)).select(*changed.columns)
             latest = changed.union(standing).groupBy(*period, "zone_id").agg(F.max("trip_count").alias("trip_count"))
             leaders = latest.withColumn("zone_rank", zone_rank(period)).where(F.col("zone_rank") <= TOP_ZONES)
-            board.merge(leaders.join(zones.select("zone_id", "zone_name", "borough"), "zone_id", "left"))
+            board.merge(leaders.join(names, "zone_id", "left"))
 
     return runner.start_batchwise(_sliding_counts(trips), update, options, settings=AGGREGATE_AFTER_DEDUPE)
 

@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from cabstand.session import configure
-from cabstand.sources.storage import Location
+from cabstand.storage import Location
 from cabstand.streaming.runner import StreamOptions
 from cabstand.workspace import scratch_folder
 

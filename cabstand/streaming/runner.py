@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -9,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from cabstand.schemas import MESSAGE
 from cabstand.session import configure, scoped_settings, unset_among
-from cabstand.sources.storage import Location
+from cabstand.storage import Location
 
 # A folder in which Parquet files of messages land, or any stream with their columns, such as one mapped from a broker.
 MessageSource = str | DataFrame
@@ -25,6 +26,9 @@ PREFERRED_STREAM_SETTINGS = {
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
+# Keeps a query that another thread starts from picking up this one's settings.
+_STARTING = Lock()
+
 
 @dataclass(frozen=True)
 class StreamOptions:
@@ -74,7 +78,7 @@ def start(
 ) -> StreamingQuery:
     """Start ``writer``. A query copies the session when it starts, so ``settings`` apply to this query alone."""
     trigger = {"availableNow": True} if options.drain else {"processingTime": f"{options.trigger_seconds} seconds"}
-    with scoped_settings(spark, {**unset_among(spark, PREFERRED_STREAM_SETTINGS), **(settings or {})}):
+    with _STARTING, scoped_settings(spark, {**unset_among(spark, PREFERRED_STREAM_SETTINGS), **(settings or {})}):
         return writer.option("checkpointLocation", options.checkpoint).trigger(**trigger).start()
 
 

@@ -3,7 +3,8 @@ import json
 import pytest
 
 from cabstand.cli import main
-from cabstand.schemas import RAW_TRIP
+from cabstand.plans.warehouse import Warehouse
+from cabstand.schemas import RAW_FILE, RAW_TRIP
 from tests.builders import land, raw_row
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -38,3 +39,40 @@ def test_a_ready_made_query_can_be_run_by_name(spark, at, medium_dir):
     assert main(["query", "--name", "partition_readiness", "--data", medium_dir, "--output", at("result")]) == 0
     assert spark.read.parquet(at("result")).count() == 31
     assert main(["query", "--name", "unheard_of", "--data", medium_dir]) == 1
+
+
+@pytest.mark.parametrize(
+    ("command", "printed"),
+    [
+        ("load-zones --source {}/zones.csv --table {}/zones", "1 zones loaded"),
+        ("load-trips --raw {}/raw --warehouse {} --dead-letters {}/letters", "loaded=1"),
+        ("run-chain --raw {}/raw --warehouse {}", '"zone_rank":1,"zone_id":132'),
+        ("check-raw --raw {}/raw --start 2024-01-15 --end 2024-01-15 --fail", '"status":"PASSED"'),
+        ("ingest-messages --mode batch --messages {}/bus --warehouse {} --dead-letters {}/letters", ""),
+        ("recover-late --messages {}/bus --warehouse {}", "0 late trips"),
+        ("replay-letters --dead-letters {}/bus --warehouse {} --quarantine {}/quarantine", ""),
+        ("readiness --warehouse {} --start 2024-01-15 --end 2024-01-15", '"is_ready":false'),
+        ("backfill-marts --warehouse {} --start 2024-01-01 --end 2024-01-31", ""),
+        ("refresh-marts --warehouse {}", "zone mart: up to date"),
+        ("watch-files --source {}/bus --warehouse {} --dead-letters {}/letters --load-log {}/log", ""),
+        ("watch-duplicates --source {}/bus --table {}/distinct", "0 rows dropped as late"),
+        ("watch-dead-letters --messages {}/bus --dead-letters {}/letters --max-bytes-per-batch 1000", ""),
+        ("watch-zone-mart --messages {}/bus --warehouse {}", ""),
+        ("watch-hourly-mart --messages {}/bus --warehouse {}", ""),
+        ("watch-busy-zones --messages {}/bus --zones {}/zones --table {}/board", ""),
+        ("watch-rejects --messages {}/bus --table {}/rates", ""),
+        ("watch-vendors --messages {}/bus --table {}/silences", ""),
+    ],
+    ids=lambda value: value.split(" --")[0],
+)
+def test_each_command_runs_on_a_new_installation(spark, tmp_path, capsys, command, printed):
+    Warehouse.under(str(tmp_path)).create(spark)
+    for empty in ("bus", "zones"):
+        (tmp_path / empty).mkdir()
+    (tmp_path / "zones.csv").write_text("id,borough,zone,service\n1,a,b,c\n")
+    land(str(tmp_path / "raw"), [raw_row()], RAW_FILE)
+    if command.startswith("watch"):
+        command += " --checkpoint {}/checkpoint --drain"
+
+    assert main([word.format(tmp_path) for word in command.split()]) == 0
+    assert printed in capsys.readouterr().out

@@ -6,6 +6,7 @@ from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.types import StructType
 
 from cabstand.plans.marts import Mart
 from cabstand.queries import loads_sql
@@ -183,6 +184,16 @@ def test_landing_files_are_loaded_once_and_logged_the_same_after_a_replay(spark,
     assert values(DeadLetterFolder(spark, at("letters")).read(), "source_file") == ["001.parquet"]
 
 
+def test_landing_files_may_have_a_text_layout(spark, at, options):
+    layout = StructType.fromDDL("PULocationID string, tpep_pickup_datetime string")
+    rows = [{"PULocationID": zone, "tpep_pickup_datetime": "2024-01-15 10:30:00"} for zone in (" 007", "seven")]
+    facts = DayTable.create(spark, at("facts"), FACTS)
+    locations = (land(at("inbox"), rows, layout), facts.path, at("letters"), at("log"))
+    start_file_ingest(spark, *locations, options, layout=layout).awaitTermination()
+    assert values(facts.read_all(), "pickup_location_id") == [7]
+    assert values(LoadLog(spark, at("log")).per_file(), "loaded", "skipped") == [(2, 1)]
+
+
 def test_pickup_times_close_windows_and_state_survives_a_restart(spark, at, options):
     def run(*files):
         for rows in files:
