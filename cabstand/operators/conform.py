@@ -26,12 +26,24 @@ def conforming(raw: DataFrame) -> DataFrame:
 
 
 def first_rows(raw: DataFrame, limit: int | None) -> DataFrame:
-    """The first ``limit`` conforming rows in reading order, for a trial load. ``None`` means all and zero none."""
+    """The first ``limit`` conforming rows in reading order, for a trial load. ``None`` means all and zero none.
+
+    A plain top-k would read everything, and send ``limit`` rows from each split to one task. So the start of the
+    sequence is first narrowed down to a stretch that holds enough rows, and Parquet's statistics skip the rest.
+    """
     if limit is None:
         return raw
     if limit < 0:
         raise ValueError(f"the row limit must not be negative, but is {limit}")
-    return raw.where("conforms").orderBy("source_seq").limit(limit)
+    lowest, highest = raw.agg(F.min("source_seq"), F.max("source_seq")).first()
+    candidates, length = raw.where("conforms"), 2 * limit
+    while lowest is not None and lowest + length <= highest:
+        stretch = candidates.where(F.col("source_seq") < lowest + length)
+        if stretch.count() >= limit:
+            candidates = stretch
+            break
+        length *= 64
+    return candidates.orderBy("source_seq").limit(limit)
 
 
 @cache

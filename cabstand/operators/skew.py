@@ -49,13 +49,10 @@ def order_statistics(
     left out, and keys must not be null.
     """
     number, size = F.col("_value"), F.col("value_count")
-    tallies = (
-        rows.select(*key, value.alias("_value"))
-        .dropna()
-        .groupBy(*key, "_value")
-        .agg(F.count("*").alias("_rows"))
-        .withColumn("_band", F.floor(F.signum(number) * F.log1p(F.abs(number)) * BANDS_PER_LOG_UNIT))
-    )
+    # Were the band nullable, the join would push a null test into one use of the tallies, which would then run twice.
+    band = F.zeroifnull(F.floor(F.signum(number) * F.log1p(F.abs(number)) * BANDS_PER_LOG_UNIT))
+    values = rows.select(*key, value.alias("_value")).dropna()
+    tallies = values.groupBy(*key, "_value").agg(F.count("*").alias("_rows")).withColumn("_band", band)
     bands = tallies.groupBy(*key, "_band").agg(F.sum("_rows").alias("_rows"))
     bands = bands.withColumns(
         {"_before": _total_before("_rows", key, "_band"), "value_count": F.sum("_rows").over(Window.partitionBy(*key))}

@@ -36,7 +36,7 @@ class RawLoad:
 
     def valid_copies(self) -> DataFrame:
         """Every row that is a valid trip, repeats included."""
-        return rules.valid(self._judged(spread(self._raw, by="source_seq")).where("fits_schema"))
+        return rules.valid(self._judged(spread(self._raw)).where("fits_schema"))
 
     def trips(self) -> DataFrame:
         """The first valid copy of each trip, with its provenance."""

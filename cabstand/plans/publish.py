@@ -34,10 +34,10 @@ def publish_trips(
 ) -> PublishCounts:
     """Write one message for each raw row that fits the canonical schema. A dry run only counts.
 
-    Business rules and duplicate removal are left to the ingest job. A first run is one pass without a shuffle; a
-    further run over the same sources writes only the messages that are missing.
+    Business rules and duplicate removal are left to the ingest job. A first run is a single pass; a further run over
+    the same sources writes only the messages that are missing.
     """
-    raw = spread(conform.first_rows(read_raw_trips(spark, sources), limit), by="source_seq")
+    raw = spread(conform.first_rows(read_raw_trips(spark, sources), limit))
     trips = canonical.to_trips(raw, as_of)
     if dry_run:
         return PublishCounts(**trips.agg(*_counts()).first().asDict())

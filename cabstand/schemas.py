@@ -157,7 +157,8 @@ REPORT_REQUEST = record(
     optional("zone_id", BIGINT),
 )
 
-FACTS = TableLayout(TRIP, day="pickup_date", cluster_by=ROUTE, key=("pickup_date", "trip_id"))
+# The id leads the key because Spark sorts fastest when the first column already tells rows apart.
+FACTS = TableLayout(TRIP, day="pickup_date", cluster_by=ROUTE, key=("trip_id", "pickup_date"))
 
 ZONE_MART = TableLayout(
     record(

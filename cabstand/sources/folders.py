@@ -72,7 +72,7 @@ class MessageFolder(Folder):
     schema = MESSAGE
 
     def read(self) -> DataFrame:
-        return spread(super().read(), by="message_id")
+        return spread(super().read())
 
 
 class JsonLinesFolder(Folder):

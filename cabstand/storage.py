@@ -108,7 +108,7 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).selectExpr(*columns).limit(0)
 
 
-def spread(rows: DataFrame, by: str) -> DataFrame:
+def spread(rows: DataFrame) -> DataFrame:
     """Deal a small source out to all cores ahead of costly per-row work. Any other source is returned as it is.
 
     Spark cuts no split below 4 MB, which is some 40,000 messages or 200,000 raw trips for a single core.
@@ -119,4 +119,4 @@ def spread(rows: DataFrame, by: str) -> DataFrame:
         return rows
     size = sum(Location(spark, unquote(file)).size_in_bytes() for file in files)
     tasks = min(cores, size // _BYTES_WORTH_A_TASK)
-    return rows.repartition(tasks, by) if tasks > max(len(files), size // _SMALLEST_SPLIT_BYTES) else rows
+    return rows.repartition(tasks) if tasks > max(len(files), size // _SMALLEST_SPLIT_BYTES) else rows

@@ -5,9 +5,11 @@ import re
 import pytest
 
 from cabstand import queries
+from cabstand.operators.skew import order_statistics, quantile_position
 from cabstand.plans.ingest import RawLoad
 from cabstand.plans.reports import zone_report
 from cabstand.queries.dataset import Dataset
+from cabstand.schemas import ROUTE
 from cabstand.session import scoped_settings
 
 
@@ -58,6 +60,14 @@ def test_the_comparison_with_stored_trips_reuses_the_shuffle_of_duplicate_remova
     assert (plan.count("FileScan"), plan.count("Exchange")) == (2, 2)
 
 
+def test_exact_quantiles_scan_their_input_once(spark, awkward_dir, plan_of):
+    facts = Dataset(spark, awkward_dir).facts()
+    medians = order_statistics(facts, ROUTE, facts.fare_amount, {"median": quantile_position(0.5)})
+    medians.collect()
+    as_run = plan_of(medians).split("Initial Plan")[0]
+    assert (as_run.count("FileScan"), as_run.count("ReusedExchange")) == (1, 1)
+
+
 def test_only_the_needed_columns_are_read(spark, awkward_dir, plan_of):
     plan = plan_of(queries.find("top_zones")(spark, awkward_dir))
     assert "ReadSchema: struct<pickup_date:date,pickup_location_id:bigint,total_amount:double>" in plan

@@ -93,7 +93,13 @@ def test_a_missing_or_empty_source_is_an_error(spark, at, medium_dir):
         read_raw_trips(spark, at("empty"))
 
 
-@pytest.mark.parametrize(("limit", "expected"), [(None, [1, 5, 9]), (0, []), (2, [1, 5]), (7, [1, 5, 9])])
+@pytest.mark.parametrize(("limit", "expected"), [(None, [1, 5, 9]), (0, []), (1, [1]), (2, [1, 5]), (7, [1, 5, 9])])
 def test_limit_goes_by_reading_order(spark, limit, expected):
     raw = raw_frame(spark, {"source_seq": 9}, {"source_seq": 1, "pulocationid": None}, {"source_seq": 5})
     assert sorted(values(first_rows(raw, limit), "source_seq")) == expected
+
+
+def test_limit_copes_with_wide_gaps_in_the_sequence(spark):
+    places = [-(2**63), -5, 2**40, 2**63 - 1]
+    raw = raw_frame(spark, *({"source_seq": place} for place in places))
+    assert values(first_rows(raw, 3), "source_seq") == places[:3]
