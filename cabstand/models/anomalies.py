@@ -7,6 +7,7 @@ from cabstand.functions.columns import constant, named
 from cabstand.functions.trips import duration_seconds
 from cabstand.operators import rules
 from cabstand.schemas import ROUTE
+from cabstand.session import cached
 from cabstand.settings import Thresholds
 from cabstand.workspace import lookup_side
 
@@ -35,16 +36,18 @@ def anomaly_scores(facts: DataFrame, limits: Thresholds = Thresholds()) -> DataF
         "tip_for_fare": F.asinh(tip / (F.abs(fare) + 1)),
         "surcharges": F.asinh(F.col("total_amount") - fare - tip),
     }
+    aspects = [*by_length, _DETOUR]
     band = F.least(F.floor(F.log1p(F.zeroifnull(miles)) * 3), F.lit(_LENGTH_BANDS - 1)).cast("int")
     trips = facts.withColumns({**by_length, _DETOUR: F.log1p(miles), "band": band})
 
-    routes = trips.dropna(subset=[*ROUTE, _DETOUR]).groupBy(*ROUTE).agg(_normal_range(_DETOUR).alias("route_range"))
-    compared = trips.join(lookup_side(routes.dropna()), list(ROUTE), "left")
-    compared = compared.withColumn("ranges", _ranges_by_band(trips, list(by_length))[F.col("band")])
+    # What is normal is learned from each trip once, so that a flood of copies cannot make itself the norm.
+    with cached(trips.select("trip_id", *ROUTE, "band", *aspects).distinct()) as peers:
+        routes = peers.groupBy(*ROUTE).agg(_normal_range(_DETOUR).alias("route_range"))
+        compared = trips.join(lookup_side(routes.dropna()), list(ROUTE), "left")
+        compared = compared.withColumn("ranges", _ranges_by_band(peers, list(by_length))[F.col("band")])
     deviations = {name: _deviation(name, F.col("ranges")[name]) for name in by_length}
     compared = compared.withColumns({**deviations, _DETOUR: _deviation(_DETOUR, F.col("route_range"))})
 
-    aspects = [*by_length, _DETOUR]
     score = F.sqrt(sum(F.col(name) * F.col(name) for name in aspects))
     largest = F.greatest(*(F.struct(F.col(name).alias("size"), F.lit(name).alias("name")) for name in aspects))
     every_rule = [*rules.error_rules(F.col("ingestion_timestamp"), limits), *rules.warning_rules(limits)]

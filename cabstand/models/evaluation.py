@@ -32,9 +32,12 @@ class Evaluation:
 
 
 def split_at(trips: DataFrame, first_held_out: Day) -> tuple[DataFrame, DataFrame]:
-    """The trips before ``first_held_out``, to learn from, and the rest. Copies of a trip fall on the same side."""
+    """The trips before ``first_held_out``, to learn from, and the rest.
+
+    Repeated rows are learned from once. Otherwise one odd trip that was stored a million times would set the model.
+    """
     is_earlier = F.col("pickup_date") < as_day(first_held_out)
-    return trips.where(is_earlier), trips.where(~is_earlier)
+    return trips.where(is_earlier).distinct(), trips.where(~is_earlier)
 
 
 def median(value: Column) -> Column:

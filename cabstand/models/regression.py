@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabstand.models.evaluation import NOTHING_TO_LEARN, median
-from cabstand.session import cached
 
 # Just enough regularization for a feature that is constant or repeats another.
 _RIDGE = 1e-6
@@ -33,26 +32,26 @@ class LinearFit:
 def fit_robustly(rows: DataFrame, features: Sequence[Column], target: Column, refits: int = 2) -> LinearFit:
     """Iteratively reweighted least squares, with Cauchy weights scaled by the median absolute residual.
 
-    Trip data has tenfold amounts and meters left running for hours. Each refit gives such rows less say.
+    Trip data has tenfold amounts and meters left running for hours. Each refit gives such rows less say. This takes
+    several passes over ``rows``, so cache them.
     """
+    data = rows.select(F.array(*features).cast("array<double>").alias("inputs"), target.alias("label"))
+    (target_median,) = data.agg(median(F.col("label"))).first()
+    if target_median is None:
+        warn(NOTHING_TO_LEARN, stacklevel=2)
+        return LinearFit(0.0, (0.0,) * len(features), 0.0)
+
+    def solve(weight: Column) -> LinearFit:
+        weighted = data.withColumns({"features": array_to_vector(F.col("inputs")), "weight": weight})
+        model = LinearRegression(solver="normal", regParam=_RIDGE, weightCol="weight").fit(weighted)
+        return LinearFit(model.intercept, tuple(model.coefficients.toArray().tolist()), target_median)
+
     inputs = [F.col("inputs")[place] for place in range(len(features))]
-    solver = LinearRegression(solver="normal", regParam=_RIDGE, weightCol="weight")
-
-    with cached(rows.select(F.array(*features).cast("array<double>").alias("inputs"), target.alias("label"))) as data:
-        (target_median,) = data.agg(median(F.col("label"))).first()
-        if target_median is None:
-            warn(NOTHING_TO_LEARN, stacklevel=2)
-            return LinearFit(0.0, (0.0,) * len(features), 0.0)
-
-        def solve(weight: Column) -> LinearFit:
-            model = solver.fit(data.withColumns({"features": array_to_vector(F.col("inputs")), "weight": weight}))
-            return LinearFit(model.intercept, tuple(model.coefficients.toArray().tolist()), target_median)
-
-        fit = solve(F.lit(1.0))
-        for _ in range(refits):
-            miss = F.abs(F.col("label") - fit.predict(inputs))
-            (typical_miss,) = data.agg(median(miss)).first()
-            if typical_miss == 0:
-                break
-            fit = solve(1 / (1 + F.pow(miss / (2 * typical_miss), 2)))
+    fit = solve(F.lit(1.0))
+    for _ in range(refits):
+        miss = F.abs(F.col("label") - fit.predict(inputs))
+        (typical_miss,) = data.agg(median(miss)).first()
+        if typical_miss == 0:
+            break
+        fit = solve(1 / (1 + F.pow(miss / (2 * typical_miss), 2)))
     return fit

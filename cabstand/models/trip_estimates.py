@@ -9,7 +9,8 @@ from cabstand.functions.clock import SECONDS_PER_DAY, Day
 from cabstand.functions.trips import duration_seconds, has_plausible_duration
 from cabstand.models.evaluation import Evaluation, median, split_at
 from cabstand.models.regression import fit_robustly
-from cabstand.schemas import ROUTE
+from cabstand.schemas import FACTS, ROUTE
+from cabstand.session import cached
 from cabstand.settings import Thresholds
 from cabstand.workspace import lookup_side
 
@@ -35,12 +36,13 @@ def estimate_fares(facts: DataFrame, first_held_out: Day, limits: Thresholds = T
     """
     earlier, later = split_at(_plausible(facts, limits), first_held_out)
     known_fare = F.when(F.col("fare_amount").between(0, limits.max_fare), F.col("fare_amount"))
-    training = earlier.where(known_fare.isNotNull())
-
     meter = [F.col("trip_distance"), _minutes()]
-    tariff = fit_robustly(training, meter, known_fare)
+    with cached(earlier.where(known_fare.isNotNull())) as training:
+        tariff = fit_robustly(training, meter, known_fare)
+        flat_fares = lookup_side(_flat_fares(training))
+
     predicted = F.coalesce("flat_fare", F.greatest(tariff.predict(meter), F.lit(0.0)))
-    predictions = later.join(lookup_side(_flat_fares(training)), list(ROUTE), "left").select(
+    predictions = later.join(flat_fares, list(ROUTE), "left").select(
         "trip_id", "pickup_date", "fare_amount", predicted.alias("predicted_fare")
     )
     return Evaluation.measure(
@@ -57,17 +59,19 @@ def estimate_durations(facts: DataFrame, first_held_out: Day, limits: Thresholds
     Traffic multiplies travel time, so the model works on logarithms: distance, time of day and weekend give the
     city's pace, and each route adds its own deviation from that. The baseline always predicts the median duration.
     """
-    training, later = split_at(_plausible(facts, limits), first_held_out)
+    earlier, later = split_at(_plausible(facts, limits).drop("fare_amount"), first_held_out)
     features, log_minutes = _pace_features(), F.log(_minutes())
-    pace = fit_robustly(training, features, log_minutes, refits=1)
-    expected = pace.predict(features)
+    with cached(earlier) as training:
+        pace = fit_robustly(training, features, log_minutes, refits=1)
+        expected = pace.predict(features)
+        residual = _clamp(log_minutes - expected, -_MAX_LOG_RESIDUAL, _MAX_LOG_RESIDUAL)
+        deviation = F.sum(residual) / (F.count("*") + _ROUTE_PRIOR_TRIPS)
+        routes = lookup_side(training.groupBy(*ROUTE).agg(deviation.alias("deviation")))
 
-    residual = _clamp(log_minutes - expected, -_MAX_LOG_RESIDUAL, _MAX_LOG_RESIDUAL)
-    routes = training.groupBy(*ROUTE).agg((F.sum(residual) / (F.count("*") + _ROUTE_PRIOR_TRIPS)).alias("deviation"))
     predicted = _clamp(
         F.exp(expected + F.zeroifnull("deviation")), limits.min_duration_seconds / 60, limits.max_duration_hours * 60
     )
-    predictions = later.join(lookup_side(routes), list(ROUTE), "left").select(
+    predictions = later.join(routes, list(ROUTE), "left").select(
         "trip_id", "pickup_datetime", _minutes().alias("actual_minutes"), predicted.alias("predicted_minutes")
     )
     actual = F.col("actual_minutes")
@@ -81,7 +85,8 @@ def estimate_durations(facts: DataFrame, first_held_out: Day, limits: Thresholds
 
 def _plausible(facts: DataFrame, limits: Thresholds) -> DataFrame:
     distance = F.col("trip_distance")
-    return facts.where((distance > 0) & (distance <= limits.max_distance) & has_plausible_duration(limits))
+    trips = facts.where((distance > 0) & (distance <= limits.max_distance) & has_plausible_duration(limits))
+    return trips.select(*FACTS.key, "pickup_datetime", "dropoff_datetime", *ROUTE, distance, "fare_amount")
 
 
 def _minutes() -> Column:

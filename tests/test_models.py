@@ -180,3 +180,19 @@ def test_planted_oddities_pass_every_rule_but_score_in_the_top_percent(spark, da
         assert by_id[aspect]["anomaly_score"] > top_percent
     assert by_id["usual"]["anomaly_score"] < 3
     assert (by_id["blank"]["anomaly_score"], by_id["blank"]["oddest_aspect"]) == (0, None)
+
+
+def test_a_flood_of_copies_of_one_odd_trip_teaches_no_more_than_one_copy(spark, data):
+    odd = fact_frame(spark, fact_row("odd", seconds=20_000, fare_amount=900.0, pickup_location_id=246, vendor_id=2))
+    flood = odd.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(4500)))).drop("copy")
+    once, flooded = data.facts().unionByName(odd), data.facts().unionByName(flood)
+
+    def results(facts) -> list[float]:
+        return [
+            trip_estimates.estimate_fares(facts, FIRST_HELD_OUT).model,
+            trip_estimates.estimate_durations(facts, FIRST_HELD_OUT).model,
+            tipping.score_generous_tips(facts, data.zones(), FIRST_HELD_OUT).model,
+            anomalies.anomaly_scores(facts).where("trip_id = 'odd'").first().anomaly_score,
+        ]
+
+    assert results(flooded) == pytest.approx(results(once), rel=0.02)
