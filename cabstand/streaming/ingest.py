@@ -37,6 +37,7 @@ def start_ingest(
     """Parse, validate and deduplicate the messages that land in ``source`` into an existing fact table.
 
     One query feeds all outputs, so they share a checkpoint and never drift apart by more than the batch in flight.
+    Copies are recognized from the stream's own state, so a trip that another job has stored may be stored again.
     Each batch's progress carries the observed metric ``deliveries``, with the number of valid and of late ones.
     """
     facts = DayTable(spark, fact_table, FACTS)

@@ -14,6 +14,7 @@ from cabstand.queries.streams import stream_dedupe_trips
 from cabstand.schemas import FACTS, HOURLY_MART, MESSAGE, PUBLISH_ORDER, RAW_TRIP, TRIP, ZONE, ZONE_MART
 from cabstand.sources.folders import DeadLetterFolder, LoadLog, TripArchive
 from cabstand.sources.tables import DayTable
+from cabstand.storage import Location
 from cabstand.streaming import dedupe, ingest, marts, monitors, runner
 from cabstand.streaming.raw_files import start_file_ingest
 from cabstand.streaming.replay import replay
@@ -236,3 +237,9 @@ def test_a_replay_delivers_every_row_in_order(spark, awkward_dir):
     ).awaitTermination()
     assert len(batches) == 4
     assert sum(batches, []) == sorted(values(spark.read.parquet(table), *PUBLISH_ORDER))
+
+
+def test_a_store_that_ignores_file_times_gets_the_replay_as_one_batch(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(Location, "set_modified_millis", lambda self, millis: None)
+    _, options = replay(spark, f"{awkward_dir}/trip_messages.parquet", MESSAGE, PUBLISH_ORDER)
+    assert options.max_files_per_batch is None

@@ -4,6 +4,7 @@ import pytest
 
 from cabstand import configure
 from cabstand.session import run_together, scoped_settings
+from cabstand.storage import spread
 from cabstand.workspace import lookup_side, materialize, shared_folder
 
 
@@ -27,6 +28,12 @@ def test_a_side_is_broadcast_only_up_to_the_limit(spark, capsys, limit, is_broad
     assert ("BroadcastHashJoin" in capsys.readouterr().out) == is_broadcast
 
 
+def test_only_a_source_of_a_few_sizeable_files_is_spread_over_the_cores(spark, data_root):
+    tiny, small = (spark.read.parquet(f"{data_root}/{scale}/trip_messages.parquet") for scale in ("sf0.001", "sf0.1"))
+    assert spread(tiny) is tiny
+    assert spread(small).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+
+
 def test_configuring_enforces_utc_but_respects_other_choices(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
