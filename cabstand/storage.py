@@ -1,5 +1,6 @@
 """Folder operations through Hadoop's file systems, so that any location Spark can read works here too."""
 
+from contextlib import closing
 from dataclasses import dataclass
 from secrets import randbelow
 from urllib.parse import unquote
@@ -69,6 +70,12 @@ class Location:
         files, path = self._resolve()
         files.createNewFile(path)
 
+    def write_bytes(self, content: bytes) -> None:
+        """Create a small file. It is an error if there is one already."""
+        files, path = self._resolve()
+        with closing(files.create(path, False)) as stream:
+            stream.write(content)
+
 
 @dataclass(frozen=True)
 class OwnFolder(Location):
