@@ -14,6 +14,7 @@ from random import Random
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabstand.functions.columns import constant
 from cabstand.llm.documents import doc_id, whole_text
 from cabstand.llm.license_templates import STANDARD_TEMPLATES, Template
 
@@ -90,8 +91,9 @@ def _template_tables(
     """The minimum of each template in each band, and what verifying a template needs, linked by ``number``."""
     if sum(len(template.text) for template in templates) > MAX_TEMPLATE_CHARACTERS:
         raise ValueError(f"scan for at most {MAX_TEMPLATE_CHARACTERS} characters of templates at a time")
-    rows = [(number, *template) for number, template in enumerate(templates)]
-    listed = spark.createDataFrame(rows, "number int, license string, template string, text string")
+    rows = [{"number": number, **template._asdict()} for number, template in enumerate(templates)]
+    table = constant(rows, "array<struct<number: int, license: string, name: string, text: string>>")
+    listed = spark.range(1, numPartitions=1).select(F.inline(table)).withColumnRenamed("name", "template")
     shingled = _shingled(listed, settings).where("size(shingles) > 0")
     index = shingled.withColumn("seed", F.explode(_seeds(settings))).select(
         "number", F.array_min(F.transform("shingles", _permuted)).alias("minimum")
