@@ -39,7 +39,7 @@ def find_exact_duplicates(documents: DataFrame, size: FilterSize = FilterSize())
     below all others. Every repeat of a row is reported and counted, and repeats of the kept row are all ``kept``.
     """
     hashed, measured = materialize_measured(documents.select(doc_id(), _text_sha256()), count=F.count("*"))
-    unique, suspects = _RepeatFilter.of(hashed, measured["count"], size).split(hashed)
+    unique, suspects = RepeatFilter.of(hashed, measured["count"], size).split(hashed)
     # Stored first, so that the join has two plain sides and adaptive execution can split a huge group of copies.
     groups = materialize(
         suspects.groupBy("text_sha256").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
@@ -56,17 +56,19 @@ def drop_exact_duplicates(documents: DataFrame, size: FilterSize = FilterSize())
     Null and empty texts form one group, a null id ranks below all others, and of a repeated row one copy stays.
     """
     rows = boxed(documents, doc_id(), _text_sha256())
-    unique, suspects = _RepeatFilter.of(rows, documents.count(), size).split(rows)
+    unique, suspects = RepeatFilter.of(rows, documents.count(), size).split(rows)
     return unique.unionByName(one_per_group(suspects, ["text_sha256"], F.desc("doc_id"))).select("row.*")
 
 
 @dataclass(frozen=True)
-class _RepeatFilter:
+class RepeatFilter:
+    """The filter for rows with a ``text_sha256``: its nonempty blocks, and the block that a row's hash falls in."""
+
     bitmaps: DataFrame
     block: Column
 
     @classmethod
-    def of(cls, hashed: DataFrame, row_count: int, size: FilterSize) -> "_RepeatFilter":
+    def of(cls, hashed: DataFrame, row_count: int, size: FilterSize) -> "RepeatFilter":
         counted_blocks = max(1, ceil(row_count * size.positions_per_row / BLOCK_BITS))
         stored_blocks = max(1, size.max_bytes * 8 // BLOCK_BITS)
         block = _hash_digits(0, 12) % counted_blocks

@@ -80,7 +80,7 @@ def tiles(queries: DataFrame, candidates: DataFrame, k: int, sizes: JoinSizes) -
     candidates, queries = _usable(candidates), _usable(queries).distinct()
     pivot_count = min(sizes.max_pivots, isqrt(candidates.count()) + 1)
     sampled = candidates.orderBy(F.xxhash64("vec_id")).limit(pivot_count).toArrow()["vector"]
-    pivots = spark.sparkContext.broadcast(_matrix(sampled).astype(float) if len(sampled) else np.zeros((1, 1)))
+    pivots = spark.sparkContext.broadcast(_in_a_chain(_matrix(sampled)) if len(sampled) else np.zeros((1, 1)))
     locate = array_function(spark, lambda lists: _locate(lists, pivots.value), "cell int, distance double, norm double")
 
     def located(rows: DataFrame) -> DataFrame:
@@ -161,6 +161,16 @@ def _usable(rows: DataFrame) -> DataFrame:
     return typed.where(F.col("vec_id").isNotNull() & (squared_norm < 2.0**62))
 
 
+def _in_a_chain(vectors: np.ndarray) -> np.ndarray:
+    """Order the pivots by always going on to the nearest one left, so that cells which share a group lie close."""
+    pivots = vectors.astype(float)
+    gaps, order = (pivots**2).sum(axis=1) - 2 * _inner(pivots, pivots), [0]
+    while len(order) < len(pivots):
+        gaps[:, order[-1]] = np.inf
+        order.append(gaps[order[-1]].argmin())
+    return pivots[order]
+
+
 def _grouped(queries: DataFrame, group_size: int) -> DataFrame:
     """Lay the cells end to end and cut them into groups, so that small cells share a group and large ones span many."""
     cells = queries.groupBy("cell").count().withColumn("end", F.sum("count").over(Window.orderBy("cell")))
