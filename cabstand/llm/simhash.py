@@ -6,7 +6,8 @@ bits verifies it (Manku et al., "Detecting Near-Duplicates for Web Crawling", 20
 keep chance meetings rare. The result is the same for every ``s``.
 
 Equal fingerprints are folded into one before the join, and a crowded bucket is cut into tiles for many tasks. A task
-returns a spanning forest of the links that it verified, never the pairs themselves.
+returns a spanning forest of the links that it verified, never the pairs themselves. These forests overlap, since a close
+pair shares many blocks, so they are merged in bounded groups before the connected components are iterated.
 """
 
 from collections.abc import Iterator
@@ -31,6 +32,7 @@ SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
 SEED = 42
 TILE_ROWS = 1024
+LINKS_PER_MERGE = 500_000
 # Shuffling one more copy of a fingerprint costs about as much as this many comparisons.
 _COMPARISONS_PER_COPY = 128
 
@@ -103,6 +105,18 @@ def spanning_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, ti
     )
 
 
+def merged_forests(links: DataFrame, links_per_merge: int = LINKS_PER_MERGE) -> DataFrame:
+    """Fewer and shorter links with the same components. They are grouped by their leaves, so a hub is spread out."""
+
+    def merge(group: pa.Table) -> pa.Table:
+        nodes, ends = np.unique([group["one"].to_numpy(), group["other"].to_numpy()], return_inverse=True)
+        return pa.table(_links_to_roots(nodes, _unite(np.arange(len(nodes)), *ends.reshape(2, -1))))
+
+    stored, measured = materialize_measured(links, count=F.count("*"))
+    group = F.pmod(F.xxhash64("one"), F.lit(measured["count"] // links_per_merge + 1))
+    return stored.withColumn("group", group).groupBy("group").applyInArrow(merge, links.schema)
+
+
 def block_masks(fingerprint_count: int, max_distance: int) -> list[int]:
     """Signed bit masks, one for each choice of shared blocks, with as many shared blocks as make the join cheapest."""
 
@@ -118,7 +132,8 @@ def block_masks(fingerprint_count: int, max_distance: int) -> list[int]:
 
 def _with_component(rows: DataFrame, max_distance: int) -> DataFrame:
     """Add ``component``, the least fingerprint that each row's ``fingerprint`` can reach."""
-    linked = materialize(connected_components(spanning_links(rows, max_distance)).toDF("fingerprint", "component"))
+    links = merged_forests(spanning_links(rows, max_distance))
+    linked = materialize(connected_components(links).toDF("fingerprint", "component"))
     return rows.join(linked, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
 
 
@@ -160,6 +175,10 @@ def _spanning_forest(tiles: np.ndarray, values: np.ndarray, max_distance: int) -
         rows = rows[rows_after[rows] >= gap]
         close = rows[np.bitwise_count(bits[rows] ^ bits[rows + gap]) <= max_distance]
         root = _unite(root, node_of_row[close], node_of_row[close + gap])
+    return _links_to_roots(nodes, root)
+
+
+def _links_to_roots(nodes: np.ndarray, root: np.ndarray) -> pa.RecordBatch:
     linked = root != np.arange(len(nodes))
     return pa.record_batch({"one": nodes[linked], "other": nodes[root[linked]]})
 

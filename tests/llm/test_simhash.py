@@ -7,7 +7,8 @@ from hypothesis import given
 from hypothesis import strategies as some
 from xxhash import xxh64_intdigest
 
-from cabstand.llm.simhash import block_masks, drop_near_duplicates, find_near_duplicates, spanning_links
+from cabstand.llm.simhash import block_masks, drop_near_duplicates, find_near_duplicates, merged_forests, spanning_links
+from cabstand.operators.components import connected_components
 from cabstand.session import scoped_settings
 from tests.llm.corpora import ODD_TEXTS, bag, frame, prose, with_clashing_columns
 
@@ -61,8 +62,9 @@ def test_crowded_buckets_lose_no_link(spark, distance, tile_rows):
         values |= {signed(centre ^ sum(1 << bit for bit in bits)) for bits in flips}
     rows = spark.createDataFrame([(value,) for value in values], "fingerprint long")
     with scoped_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "97"}):
-        links = spanning_links(rows, distance, tile_rows).collect()
-    assert components(values, links) == components(values, close_pairs(values, distance))
+        links = merged_forests(spanning_links(rows, distance, tile_rows), links_per_merge=100)
+    found = {value: value for value in values} | dict(connected_components(links).collect())
+    assert found == components(values, close_pairs(values, distance))
 
 
 @given(some.sampled_from([0, 10**7, 10**10]), some.sets(some.integers(0, 63), max_size=4))
