@@ -1,6 +1,7 @@
 """Strict JSON reading, and type tests for values read as variants."""
 
 from collections.abc import Mapping
+from secrets import token_hex
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,34 +9,39 @@ from pyspark.sql import functions as F
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "unread"}
 KEEP_NULLS = {"ignoreNullFields": "false"}
 
+# Spark's JSON readers stop after the first value and ignore what follows. So a text is read as the first element of an
+# array, whose second element marks the end. Both names are secret, which keeps a text from forging either.
+_ARRAY, _END = f"a{token_hex(12)}", f"e{token_hex(12)}"
 
-def _enclosed(text: Column) -> Column:
-    """``text`` as the first member of an object.
 
-    Spark's JSON readers stop after the first value and ignore what follows. Enclosed like this, the ``ended`` member
-    is reached only if ``text`` is exactly one value.
-    """
-    return F.concat(F.lit('{"members":'), text, F.lit(',"ended":true}'))
+def _enclosed(text: Column) -> Column:
+    """JSON in which the end marker is the second element if, and only if, ``text`` is exactly one value."""
+    return F.concat(F.lit(f'{{"{_ARRAY}":['), text, F.lit(f',{{"{_END}":true}}]}}'))
 
 
 def read_object(text: Column, fields: Mapping[str, str]) -> Column:
     """Read the ``fields`` of a JSON object, given by name and type, in one pass, skipping all others.
 
-    The result is a struct for ``was_object``; its ``members`` holds the fields. A string field takes a value of any
-    JSON type as text. A variant field keeps the type, and tells an explicit null from an absent key.
+    The result is for ``was_object`` and ``members``. A string field takes a value of any JSON type as text. A variant
+    field keeps the type, and tells an explicit null from an absent key.
     """
-    members = ", ".join(f"{name}: {data_type}" for name, data_type in fields.items())
-    return F.from_json(_enclosed(text), f"members struct<{members}>, ended boolean, unread string", _STRICT)
+    wanted = ", ".join(f"{name}: {data_type}" for name, data_type in fields.items())
+    return F.from_json(_enclosed(text), f"{_ARRAY} array<struct<{wanted}, {_END}: boolean>>, unread string", _STRICT)
+
+
+def members(read: Column) -> Column:
+    """The fields that ``read_object`` found, as a struct."""
+    return F.get(read[_ARRAY], 0)
 
 
 def was_object(read: Column) -> Column:
     """Whether the text given to ``read_object`` was a single well-formed JSON object. Never null."""
-    return read["unread"].isNull() & read["ended"].isNotNull() & read["members"].isNotNull()
+    return read["unread"].isNull() & F.get(read[_ARRAY], 1)[_END].isNotNull() & members(read).isNotNull()
 
 
 def is_json(text: Column) -> Column:
     """Whether ``text`` is a single well-formed JSON value of any type."""
-    return F.try_variant_get(F.try_parse_json(_enclosed(text)), "$.ended", "boolean").isNotNull()
+    return F.try_variant_get(F.try_parse_json(_enclosed(text)), f"$.{_ARRAY}[1].{_END}", "boolean").isNotNull()
 
 
 def string_value(value: Column) -> Column:

@@ -70,7 +70,7 @@ def for_raw_trips(validated: DataFrame) -> DataFrame:
 
 def summarize(backlog: DataFrame) -> DataFrame:
     """Letters per publish date, class of failure and broken rule. A letter counts once under each of its rules."""
-    listed = F.try_variant_get("letter.members.errors", "$", "array<variant>")
+    listed = F.try_variant_get(_member("errors"), "$", "array<variant>")
     names = F.array_compact(F.transform(listed, lambda item: F.substring_index(json_text.string_value(item), ":", 1)))
     reason = F.explode_outer(F.when(F.col("error") == VALIDATION_FAILED, names))
     reasons = _opened(backlog, "errors").select(*PUBLISH_ORDER, "error", reason.alias("reason"))
@@ -93,9 +93,9 @@ def retry(backlog: DataFrame, as_of: datetime | None = None, limits: Thresholds
     """
     error = F.col("error")
     candidate = (
-        F.when(error == VALIDATION_FAILED, F.to_json(F.col("letter.members.event")))
+        F.when(error == VALIDATION_FAILED, F.to_json(_member("event")))
         .when(error == UNDELIVERED, F.col("payload"))
-        .otherwise(json_text.string_value(F.col("letter.members.raw")))
+        .otherwise(json_text.string_value(_member("raw")))
     )
     candidates = _opened(backlog.distinct(), "event", "raw").select(
         *PUBLISH_ORDER,
@@ -135,10 +135,14 @@ def _validation_letter() -> Column:
     return F.to_json(letter, json_text.KEEP_NULLS)
 
 
+def _member(name: str) -> Column:
+    return json_text.members(F.col("letter"))[name]
+
+
 def _opened(backlog: DataFrame, *members: str) -> DataFrame:
     """Add the wanted ``members`` of each payload as ``letter``, and its class as ``error``."""
     read = json_text.read_object(F.col("payload"), {"error": "string", **dict.fromkeys(members, "variant")})
-    stated = F.col("letter.members.error")
+    stated = _member("error")
     recognized = json_text.was_object(F.col("letter")) & stated.isin(JSON_DECODE_ERROR, PARSE_ERROR, VALIDATION_FAILED)
     opened = with_computed_once(backlog, "letter", read)
     return opened.withColumn("error", F.when(recognized, stated).otherwise(UNDELIVERED))

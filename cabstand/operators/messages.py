@@ -105,13 +105,14 @@ def _given() -> Column:
     The rest get a second, slower one. There a number may be spelled as a string, with NaN marking one that is
     unreadable, and an ingestion time that is an explicit null becomes the text ``null`` instead of counting as absent.
     """
-    is_plain = json_text.was_object(F.col("plain")) & F.isnotnull("plain.members.ingestion_timestamp")
+    plain = {name: json_text.members(F.col("plain"))[name] for name in _PLAIN_TYPES}
+    is_plain = json_text.was_object(F.col("plain")) & plain["ingestion_timestamp"].isNotNull()
     second_reading = F.transform(F.array(json_text.read_object(_payload_text(), _LENIENT_TYPES)), _in_plain_types)[0]
-    return F.when(is_plain, F.col("plain.members")).otherwise(second_reading)
+    return F.when(is_plain, F.struct(*named(plain))).otherwise(second_reading)
 
 
 def _in_plain_types(read: Column) -> Column:
-    members = read["members"]
+    members = json_text.members(read)
     given = {name: members[name] for name in ("trip_id", *_TIMES, *_NUMBERS)}
     numbers = F.transform(
         F.array(*(given[name] for name in _NUMBERS)),

@@ -60,6 +60,9 @@ def test_text_that_is_not_json_is_a_decode_error(spark):
     sound = payload()
     broken = [b"", b"  ", b"not json", b"12 monkeys", sound.replace(b'"', b"'"), sound + b" x", sound + sound]
     broken += [sound + b"}", sound[:-1] + b",}", b"\xef\xbb\xbf" + sound, b'{"a":01}', b'{"a":"\n"}', b"[" * 5000]
+    # Made-up attempts to break out of whatever the reader wraps a payload in.
+    broken += [b'null,"members":' + sound, sound + b',"ended":true} junk', sound + b',"x":1', sound + b"," + sound]
+    broken += [sound + b',{"ended":true}]} junk', sound + b'],"x":[1', sound + b',{"x":[1', b'1],"x":[' + sound]
     broken += [sound[:length] for length in range(1, len(sound))]
     assert set(values(messages.parse(delivered(spark, *broken)), "error")) == {"json_decode_error"}
 
