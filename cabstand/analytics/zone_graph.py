@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cabstand.functions.trips import duration_in_whole, has_plausible_duration
 from cabstand.operators.skew import order_statistics, quantile_position
 from cabstand.schemas import ROUTE
-from cabstand.workspace import lookup_side, materialize, materialize_measured
+from cabstand.workspace import ScratchTable, lookup_side, materialize, materialize_measured
 
 _STEPS_PER_SAVE = 8
 # A chain's price is its seconds followed by this many bits for its legs, so that one minimum orders by both.
@@ -43,9 +43,9 @@ def flow_rank(facts: DataFrame, damping: float = 0.85, tolerance: float = 1e-11)
     shares = moves.where("origin IS NULL").selectExpr(
         "target AS zone_id", "chance AS share", "chance - if(target IS NULL, 1, 0) AS change"
     )
-    error = inf
+    error, saved = inf, ScratchTable()
     while error >= tolerance:
-        shares, progress = materialize_measured(
+        shares, progress = saved.store_measured(
             _walk(shares, moves),
             change=F.sum(F.abs("change")),
             in_zones=F.sum(F.when(F.isnotnull("zone_id"), F.col("share"))),
@@ -69,7 +69,7 @@ def travel_times(facts: DataFrame) -> DataFrame:
     chains = legs.select("leg_start", "leg_end", leg_price, "leg_seconds", F.lit(True)).toDF(
         "from_zone", "to_zone", "price", "direct_seconds", "improved"
     )
-    is_improving = True
+    is_improving, saved = True, ScratchTable()
     while is_improving:
         extended = (
             chains.where("improved")
@@ -87,7 +87,7 @@ def travel_times(facts: DataFrame) -> DataFrame:
                 (~best.eqNullSafe(F.min("price"))).alias("improved"),
             )
         )
-        chains, measured = materialize_measured(relaxed, improved=F.count_if("improved"))
+        chains, measured = saved.store_measured(relaxed, improved=F.count_if("improved"))
         is_improving = measured["improved"] > 0
     return chains.select(
         "from_zone",

@@ -8,16 +8,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabstand.operators.skew import with_group_minimum
-from cabstand.workspace import materialize
+from cabstand.workspace import ScratchTable
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """For each ``node`` linked to another one by the two columns of ``links``, the least node of its ``component``."""
     one, other = links.columns
     pairs = links.where(F.col(one) != F.col(other))
-    edges = materialize(pairs.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low")).distinct())
+    ordered = pairs.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
+    progress = ScratchTable()
+    edges = progress.store(ordered.distinct())
     while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = progress.store(_small_star(_large_star(edges)))
     centres = edges.select(F.col("low").alias("high"), "low").distinct()
     return edges.union(centres).toDF("node", "component")
 

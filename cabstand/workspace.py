@@ -36,16 +36,44 @@ def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, as a written table. This cuts their lineage and gives Spark their true size."""
-    target = scratch_folder(rows.sparkSession, "rows")
-    rows.write.mode("append").parquet(target.path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(target.path)
+    return ScratchTable().store(rows)
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
     """``materialize``, along with aggregates of the rows that are taken while they are written."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, *(value.alias(name) for name, value in measures.items())))
-    return stored, observation.get
+    return ScratchTable().store_measured(rows, **measures)
+
+
+class ScratchTable:
+    """Materializes one result after another, and removes each as soon as the next is stored, as a loop wants it.
+
+    As a context manager, it removes the last one too at the end of the block.
+    """
+
+    def __init__(self):
+        self._folder: OwnFolder | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        target = scratch_folder(rows.sparkSession, "rows")
+        rows.write.mode("append").parquet(target.path)
+        self._supersede(target)
+        return rows.sparkSession.read.schema(rows.schema).parquet(target.path)
+
+    def store_measured(self, rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+        observation = Observation()
+        stored = self.store(rows.observe(observation, *(value.alias(name) for name, value in measures.items())))
+        return stored, observation.get
+
+    def __enter__(self) -> "ScratchTable":
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        self._supersede(None)
+
+    def _supersede(self, successor: OwnFolder | None) -> None:
+        if self._folder is not None:
+            self._folder.remove()
+        self._folder = successor
 
 
 def lookup_side(rows: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:

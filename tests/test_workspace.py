@@ -1,3 +1,4 @@
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -5,7 +6,7 @@ import pytest
 from cabstand import configure
 from cabstand.session import run_together, scoped_settings
 from cabstand.storage import spread
-from cabstand.workspace import lookup_side, materialize, shared_folder
+from cabstand.workspace import ScratchTable, lookup_side, materialize, shared_folder
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
@@ -13,6 +14,15 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_a_loop_keeps_only_its_latest_result(spark):
+    with ScratchTable() as scratch:
+        first = scratch.store(spark.range(10))
+        second = scratch.store(first.where("id > 4"))
+        files = [Path(rows.inputFiles()[0].removeprefix("file:")) for rows in (first, second)]
+        assert [file.exists() for file in files] == [False, True] and second.count() == 5
+    assert not files[1].exists()
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
