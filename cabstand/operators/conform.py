@@ -10,6 +10,8 @@ from cabstand.functions import coercion
 from cabstand.functions.columns import any_of
 from cabstand.schemas import BIGINT, DOUBLE, PROVENANCE, RAW_TRIP, STRING, TIMESTAMP
 
+_HISTOGRAM_BITS = 14
+
 
 def conform(rows: DataFrame) -> DataFrame:
     """Every row in the raw trip schema, with ``conforms`` saying whether all its values could be coerced.
@@ -28,22 +30,36 @@ def conforming(raw: DataFrame) -> DataFrame:
 def first_rows(raw: DataFrame, limit: int | None) -> DataFrame:
     """The first ``limit`` conforming rows in reading order, for a trial load. ``None`` means all and zero none.
 
-    A plain top-k would read everything, and send ``limit`` rows from each split to one task. So the start of the
-    sequence is first narrowed down to a stretch that holds enough rows, and Parquet's statistics skip the rest.
+    A top-k would send all those rows through one task. Instead the last one's ``source_seq`` is found by counting, and
+    the result is a filter on it, by which Parquet's statistics skip the rest. Rows that share that number all stay.
     """
     if limit is None:
         return raw
     if limit < 0:
         raise ValueError(f"the row limit must not be negative, but is {limit}")
-    lowest, highest = raw.agg(F.min("source_seq"), F.max("source_seq")).first()
-    candidates, length = raw.where("conforms"), 2 * limit
-    while lowest is not None and lowest + length <= highest:
-        stretch = candidates.where(F.col("source_seq") < lowest + length)
-        if stretch.count() >= limit:
-            candidates = stretch
-            break
+    candidates, place = raw.where("conforms"), F.col("source_seq")
+    lowest, highest = raw.agg(F.min(place), F.max(place)).first()
+    if limit == 0 or lowest is None:
+        return candidates.limit(0)
+    length = 2 * limit
+    while lowest + length < highest and candidates.where(place <= lowest + length).count() < limit:
         length *= 64
-    return candidates.orderBy("source_seq").limit(limit)
+    return candidates.where(place <= _nth_place(candidates, limit, lowest, min(lowest + length, highest)))
+
+
+def _nth_place(rows: DataFrame, n: int, low: int, high: int) -> int:
+    """The ``n``-th ``source_seq`` from ``low`` on, or ``high`` if that is less, by ever finer histograms."""
+    while low < high:
+        shift = max((high - low).bit_length() - _HISTOGRAM_BITS, 0)
+        stretch = rows.where(F.col("source_seq").between(low, high))
+        for bar, count in sorted(stretch.groupBy(F.shiftright("source_seq", shift)).count().collect()):
+            if n <= count:
+                low, high = max(low, bar << shift), min(high, (bar + 1 << shift) - 1)
+                break
+            n -= count
+        else:
+            return high
+    return high
 
 
 @cache

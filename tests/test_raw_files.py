@@ -99,6 +99,15 @@ def test_limit_goes_by_reading_order(spark, limit, expected):
     assert sorted(values(first_rows(raw, limit), "source_seq")) == expected
 
 
+@pytest.mark.parametrize("limit", [1, 40_000, 99_999])
+def test_a_large_limit_is_a_filter_that_no_single_task_gathers(spark, capsys, limit):
+    rows = spark.range(100_000).selectExpr("id * id AS source_seq", "true AS conforms")
+    first = first_rows(rows, limit)
+    first.explain()
+    assert "Exchange" not in (plan := capsys.readouterr().out) and "TakeOrdered" not in plan
+    assert first.selectExpr("count(*)", "max(source_seq)").first() == (limit, (limit - 1) ** 2)
+
+
 def test_limit_copes_with_wide_gaps_in_the_sequence(spark):
     places = [-(2**63), -5, 2**40, 2**63 - 1]
     raw = raw_frame(spark, *({"source_seq": place} for place in places))
