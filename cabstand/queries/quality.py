@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabstand.operators.quality import ANOMALIES, NULL_RATES, ROW_COUNTS
+from cabstand.operators.quality import ANOMALIES, NULL_RATES, ROW_COUNTS, trip_figures, with_expected_dates
 from cabstand.plans.quality import QualityResult, check_raw_files, check_warehouse
 from cabstand.queries.dataset import MONTH, Dataset
 
@@ -31,13 +31,13 @@ def quality_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_null_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each date's percentage of facts without pickup zone, fare, total or distance."""
     rows = F.col("clean_trips_count").alias("total_rows")
-    return data_quality_checks(spark, data_dir).select("check_date", rows, *NULL_RATES)
+    return _fact_figures(spark, data_dir).select("check_date", rows, *NULL_RATES)
 
 
 def quality_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each date's negative and extreme fares and distances, and their means."""
     rows = F.col("clean_trips_count").alias("total_rows")
-    return data_quality_checks(spark, data_dir).select("check_date", rows, *ANOMALIES)
+    return _fact_figures(spark, data_dir).select("check_date", rows, *ANOMALIES)
 
 
 def quality_gates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,5 +45,9 @@ def quality_gates(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_raw_files(spark, Dataset(spark, data_dir).path("raw_trips"), *DELIVERY_PERIOD)
 
 
+def _fact_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    return with_expected_dates(trip_figures(Dataset(spark, data_dir).facts()), *MONTH)
+
+
 def _checked(spark: SparkSession, data_dir: str) -> QualityResult:
     return check_warehouse(spark, *MONTH, Dataset(spark, data_dir).warehouse(), also_other_dates=True)

@@ -31,14 +31,18 @@ FROM figures"""
 QUALITY_ROW_COUNTS = f"""
 SELECT check_date, clean_trips_count, zone_stats_count, hourly_patterns_count FROM ({DATA_QUALITY_CHECKS})"""
 
+_FACT_FIGURES = f"""
+FROM ({DATA_QUALITY_CHECKS})
+WHERE check_date BETWEEN '2024-01-01' AND '2024-01-31' OR clean_trips_count > 0"""
+
 QUALITY_NULL_RATES = f"""
 SELECT check_date, clean_trips_count AS total_rows, pickup_null_pct, fare_null_pct, total_null_pct, distance_null_pct
-FROM ({DATA_QUALITY_CHECKS})"""
+FROM ({_FACT_FIGURES})"""
 
 QUALITY_ANOMALIES = f"""
 SELECT check_date, clean_trips_count AS total_rows, negative_fares, negative_distances, extreme_distances,
     extreme_fares, avg_fare, avg_distance
-FROM ({DATA_QUALITY_CHECKS})"""
+FROM ({_FACT_FIGURES})"""
 
 QUALITY_GATES = f"""
 WITH days AS (
