@@ -1,6 +1,7 @@
 """The command line: one subcommand per job, for a scheduler or an operator to call.
 
-The exit status is 0 on success and 1 if the data is not ready, not found or not good enough.
+The exit status is 0 on success and 1 if the data is not ready, not found or not good enough, or if another job
+keeps a table for too long.
 """
 
 import argparse
@@ -10,21 +11,22 @@ import sys
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabstand import queries
 from cabstand.functions.json_text import KEEP_NULLS
+from cabstand.leases import WriteConflict
 from cabstand.operators.quality import QualityError
 from cabstand.plans import chain, ingest, marts, publish, quality, recovery, reports
 from cabstand.plans.warehouse import Warehouse
-from cabstand.schemas import RAW_FILE
 from cabstand.session import get_session
 from cabstand.settings import DedupeWindow
 from cabstand.sources import zones
 from cabstand.streaming.dedupe import rows_dropped_as_late, start_dedupe
-from cabstand.streaming.ingest import start_dead_letters, start_ingest
+from cabstand.streaming.ingest import ingest_counts, start_dead_letters, start_ingest
 from cabstand.streaming.marts import start_busy_zones, start_mart
 from cabstand.streaming.monitors import start_reject_alerts, start_vendor_silences
 from cabstand.streaming.raw_files import start_file_ingest
@@ -42,7 +44,6 @@ OPTIONS = {
     "quarantine": {"required": True, "help": "folder for the letters that still fail"},
     "load-log": {"required": True, "help": "folder for the counts per file"},
     "zones": {"required": True, "help": "the zone dimension table"},
-    "layout-of": {"help": "a raw file whose column types all landing files share (default: the raw trip schema)"},
     "archive": {"help": "folder for a JSON-lines copy of the stored trips"},
     "date": {"required": True, "type": date.fromisoformat, "help": "YYYY-MM-DD"},
     "start": {"required": True, "type": date.fromisoformat, "help": "first date, as YYYY-MM-DD"},
@@ -118,14 +119,16 @@ def ingest_messages(spark: SparkSession, args: Namespace) -> None:
         ingest.ingest_backlog(spark, *locations, window=_window(args), as_of=args.as_of)
     else:
         start_ingest(spark, *locations, options=_stream_options(args), window=_window(args)).awaitTermination()
+        print(counts := ingest_counts(spark, _stream_options(args)))
+        if counts.late:
+            print("late trips are not stored; recover-late or --mode batch stores them")
 
 
-@command("source", "warehouse", "dead-letters", "load-log", "layout-of", "as-of", *STREAM)
+@command("source", "warehouse", "dead-letters", "load-log", "as-of", *STREAM)
 def watch_files(spark: SparkSession, args: Namespace) -> None:
-    """Load raw trip files as they land in a folder."""
+    """Load raw trip files of any layout as they land in a folder."""
     locations = (args.source, _warehouse(args).facts, args.dead_letters, args.load_log)
-    layout = RAW_FILE if args.layout_of is None else spark.read.parquet(args.layout_of).schema
-    start_file_ingest(spark, *locations, _stream_options(args), layout=layout, as_of=args.as_of).awaitTermination()
+    start_file_ingest(spark, *locations, _stream_options(args), as_of=args.as_of).awaitTermination()
 
 
 @command("source", "table", *WINDOW, *STREAM)
@@ -133,7 +136,7 @@ def watch_duplicates(spark: SparkSession, args: Namespace) -> None:
     """Copy the fact rows that land in a folder, without their repeats."""
     stream = start_dedupe(spark, args.source, args.table, _stream_options(args), _window(args))
     stream.awaitTermination()
-    print(f"{rows_dropped_as_late(stream)} rows dropped as late")
+    print(f"{rows_dropped_as_late(spark, stream, _stream_options(args))} rows dropped as late")
 
 
 @command("messages", "dead-letters", *STREAM)
@@ -177,16 +180,18 @@ def watch_vendors(spark: SparkSession, args: Namespace) -> None:
 
 @command("messages", "warehouse", *WINDOW)
 def recover_late(spark: SparkSession, args: Namespace) -> None:
-    """Store the trips that the stream dropped as late."""
-    lost = recovery.recover_late(spark, args.messages, _warehouse(args).facts, window=_window(args))
+    """Store the trips that the stream dropped as late, and rebuild their days in both marts."""
+    facts, rebuild = _warehouse(args).facts, partial(_rebuild_marts, spark, args)
+    lost = recovery.recover_late(spark, args.messages, facts, window=_window(args), after_append=rebuild)
     print(f"{lost.count()} late trips are now in the fact table")
 
 
 @command("dead-letters", "warehouse", "quarantine", "as-of")
 def replay_letters(spark: SparkSession, args: Namespace) -> None:
-    """Retry old dead letters, and store the trips that now pass."""
-    facts = _warehouse(args).facts
-    outcomes = recovery.replay_letters(spark, args.dead_letters, facts, args.quarantine, as_of=args.as_of)
+    """Retry old dead letters, store the trips that now pass, and rebuild their days in both marts."""
+    locations = (args.dead_letters, _warehouse(args).facts, args.quarantine)
+    rebuild = partial(_rebuild_marts, spark, args)
+    outcomes = recovery.replay_letters(spark, *locations, as_of=args.as_of, after_append=rebuild)
     _print_rows(outcomes.groupBy("outcome").count().orderBy("outcome"))
 
 
@@ -270,7 +275,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("cabstand").setLevel(logging.INFO)
     try:
         args.handler(get_session(), args)
-    except (FileNotFoundError, NoData, QualityError, ValueError) as refusal:
+    except (FileNotFoundError, NoData, QualityError, ValueError, WriteConflict) as refusal:
         print(f"cabstand: {refusal}", file=sys.stderr)
         return 1
     return 0
@@ -292,6 +297,11 @@ def _warehouse(args: Namespace) -> Warehouse:
     return Warehouse.under(args.warehouse)
 
 
+def _rebuild_marts(spark: SparkSession, args: Namespace, days: set[str]) -> None:
+    marts.rebuild_days(spark, _warehouse(args), days)
+    print(f"mart days rebuilt: {', '.join(sorted(days)) or 'none'}")
+
+
 def _window(args: Namespace) -> DedupeWindow:
     return DedupeWindow(args.window_seconds, args.lateness_seconds)
 

@@ -28,6 +28,11 @@ def as_day(day: Day) -> date:
     return day
 
 
+def distinct_days(day: Column) -> Column:
+    """The aggregate of all days as ``YYYY-MM-DD``. The calendar bounds their number, whatever the volume."""
+    return F.collect_set(day).cast("array<string>")
+
+
 def days_between(spark: SparkSession, start: Day, end: Day, name: str) -> DataFrame:
     """One row for every date from ``start`` to ``end``, both included; none if ``start`` is later."""
     first, last = as_day(start), as_day(end)

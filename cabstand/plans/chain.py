@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,7 @@ from cabstand.plans.marts import Mart
 from cabstand.plans.publish import publish_trips
 from cabstand.plans.warehouse import Warehouse
 from cabstand.schemas import FACTS
+from cabstand.sources.folders import part_for
 from cabstand.sources.tables import DayTable
 from cabstand.storage import Location
 
@@ -21,7 +23,8 @@ def run_chain(
 ) -> DataFrame:
     """Take raw files through every stage, storing each under ``root``, and return each date's ten busiest zones.
 
-    Every stage adds only what its output lacks, so the way to resume a stopped chain is to call it again.
+    Every stage adds only what its output lacks, so the way to resume a stopped chain is to call it again. The mart
+    is rebuilt only for the days that ``sources`` touch.
     """
     now = run_clock(as_of)
     folder = Location(spark, root)
@@ -29,7 +32,8 @@ def run_chain(
 
     publish_trips(spark, sources, message_folder, as_of=now)
     warehouse = Warehouse.under(root).create(spark)
-    ingest_backlog(spark, message_folder, warehouse.facts, dead_letter_folder, as_of=now)
+    published = (folder / "messages" / part_for(sources)).path
+    days = ingest_backlog(spark, published, warehouse.facts, dead_letter_folder, as_of=now)
     mart = Mart.zone(spark, warehouse.zone_mart)
-    mart.rebuild(DayTable(spark, warehouse.facts, FACTS).read_all(), now)
+    mart.rebuild_from(partial(DayTable(spark, warehouse.facts, FACTS).read_days, days), now)
     return top_zones(mart.table.read_all())

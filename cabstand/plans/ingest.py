@@ -1,22 +1,24 @@
 """Bounded loads into the fact table, from raw files or from a backlog of messages. Nothing counts as late."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from cabstand.functions.clock import run_clock
+from cabstand.functions.clock import distinct_days, run_clock
+from cabstand.functions.trips import trip_id
 from cabstand.operators import canonical, dead_letters, dedupe, messages, rules
 from cabstand.schemas import FACTS, PUBLISH_ORDER
-from cabstand.session import cached, run_together
+from cabstand.session import run_together
 from cabstand.settings import DedupeWindow, Thresholds
 from cabstand.sources.folders import DeadLetterFolder, MessageFolder, TripArchive, part_for
 from cabstand.sources.raw_files import read_raw_trips
-from cabstand.sources.tables import DayTable
+from cabstand.sources.tables import AfterAppend, DayTable
 from cabstand.storage import spread
+from cabstand.workspace import ScratchTable
 
 
 @dataclass(frozen=True)
@@ -42,22 +44,28 @@ class RawLoad:
         """The first valid copy of each trip, with its provenance."""
         return dedupe.first_read(self.valid_copies())
 
-    def append_to(self, facts: DayTable) -> None:
-        """Store those of the ``trips`` that ``facts`` does not hold yet."""
-        facts.append_new(canonical.fact_columns(self.trips()), origin=self.valid_copies())
+    def append_to(self, facts: DayTable, days: Collection[str] | None = None) -> None:
+        """Store those of the ``trips`` that ``facts`` does not hold yet. Knowing their ``days`` saves a scan."""
+        days = facts.days_of(self.valid_copies()) if days is None else days
+        facts.append_new(canonical.fact_columns(self.trips()), days=days)
 
     def dead_letters(self) -> DataFrame:
         return dead_letters.for_raw_trips(self._judged(self._raw).where("fits_schema"))
 
-    def counts(self, *by: str) -> DataFrame:
-        """The figures of ``LoadCounts``, overall or per group."""
-        fits = F.col("fits_schema")
-        rows = self._judged(self._raw)
-        return rows.groupBy(*by).agg(
-            F.count("*").alias("loaded"),
-            F.count_if(~fits).alias("skipped"),
-            F.count_if(fits & ~F.col("is_valid")).alias("invalid"),
-        )
+    def screen(self, scratch: ScratchTable) -> tuple[DataFrame, LoadCounts, set[str]]:
+        """From one scan: the dead letters, stored in ``scratch``; the counts; and the days of the valid trips."""
+        figures = Observation()
+        days = distinct_days(F.when(F.expr("fits_schema AND is_valid"), F.col("pickup_date")))
+        # Only the few invalid rows need an id, so it is derived after the count.
+        counted = self._judged(spread(self._raw)).drop("trip_id").observe(figures, *_counts(), days.alias("days"))
+        identified = counted.where("fits_schema").withColumn("trip_id", trip_id())
+        letters = scratch.store(dead_letters.for_raw_trips(identified))
+        *counts, days = figures.get.values()
+        return letters, LoadCounts(*counts), set(days)
+
+    def counts_per_file(self) -> DataFrame:
+        """The figures of ``LoadCounts`` for each ``source_file``."""
+        return self._judged(self._raw).groupBy("source_file").agg(*_counts())
 
     def _judged(self, raw: DataFrame) -> DataFrame:
         return rules.with_errors(canonical.to_trips(raw, self._now), "ingestion_timestamp", self._limits)
@@ -71,22 +79,25 @@ def load_raw_trips(
     *,
     as_of: datetime | None = None,
     limits: Thresholds = Thresholds(),
+    after_append: AfterAppend | None = None,
 ) -> LoadCounts:
     """Load raw history straight into an existing fact table, without the detour through messages.
 
-    Each output scans the source for itself. That is cheaper than caching it: the counts need no trip ids, and the
-    dead letters hash only the few invalid rows.
+    The source is scanned twice, which is cheaper than keeping it: once for the letters and counts, once for the trips.
     """
     facts = DayTable(spark, fact_table, FACTS)
-    letters = DeadLetterFolder(spark, dead_letter_folder)
-    load = RawLoad(read_raw_trips(spark, sources), as_of, limits)
-    *_, counts = run_together(
-        spark,
-        partial(load.append_to, facts),
-        lambda: letters.append_new(load.dead_letters(), part_for(sources), ["source_file", "message_id"]),
-        lambda: load.counts().first(),
-    )
-    return LoadCounts(**counts.asDict())
+    letters, part = DeadLetterFolder(spark, dead_letter_folder), part_for(sources)
+    load = RawLoad(read_raw_trips(spark, sources, letters.file_register(part)), as_of, limits)
+    with ScratchTable() as scratch:
+        rejected, counts, days = load.screen(scratch)
+        run_together(
+            spark,
+            partial(load.append_to, facts, days),
+            partial(letters.append_new, rejected, part, ["source_file", "message_id"]),
+        )
+    if after_append is not None:
+        after_append(days)
+    return counts
 
 
 def ingest_backlog(
@@ -99,21 +110,34 @@ def ingest_backlog(
     window: DedupeWindow = DedupeWindow(),
     limits: Thresholds = Thresholds(),
     as_of: datetime | None = None,
-) -> None:
-    """The batch mode of the ingest stream: drain all messages in ``source`` into an existing fact table, then end."""
+) -> set[str]:
+    """The batch mode of the ingest stream: drain all messages in ``source`` into an existing fact table, then end.
+
+    Returns the pickup days of the backlog's trips.
+    """
     facts = DayTable(spark, fact_table, FACTS)
     screened = messages.screen(MessageFolder(spark, source).read(), run_clock(as_of), limits)
-    part = part_for(source)
-
-    # Parsing is the costly step, so it runs once. Its result is cached without the payloads of the good messages.
-    with cached(dead_letters.trips_and_letters(screened), fill=True) as sorted_out:
-        copies, letters = messages.accepted(sorted_out), messages.rejected(sorted_out)
-        trips = canonical.fact_columns(dedupe.first_published(copies, window))
-        writes = [
-            partial(facts.append_new, trips, dedupe.window_key(window), origin=copies),
-            partial(DeadLetterFolder(spark, dead_letter_folder).append_new, letters, part, PUBLISH_ORDER),
-        ]
+    letters, part = DeadLetterFolder(spark, dead_letter_folder), part_for(source)
+
+    # Parsing is the costly step, so it runs once. Its result is stored without the payloads of the good messages.
+    with ScratchTable() as parsed, ScratchTable() as deduplicated:
+        sorted_out, measured = parsed.store_measured(
+            dead_letters.trips_and_letters(screened), days=distinct_days(F.when(F.isnull("error"), F.col("pickup_date")))
+        )
+        days = set(measured["days"])
+        trips = canonical.fact_columns(dedupe.first_published(messages.accepted(sorted_out), window))
+        writes = [partial(letters.append_new, messages.rejected(sorted_out), part, PUBLISH_ORDER)]
         if archive_folder is not None:
-            archive = TripArchive(spark, archive_folder)
+            trips, archive = deduplicated.store(trips), TripArchive(spark, archive_folder)
             writes.append(partial(archive.append_new, trips, part, ["trip_id", "pickup_datetime"]))
-        run_together(spark, *writes)
+        run_together(spark, partial(facts.append_new, trips, dedupe.window_key(window), days), *writes)
+    return days
+
+
+def _counts() -> list[Column]:
+    fits = F.col("fits_schema")
+    return [
+        F.count("*").alias("loaded"),
+        F.count_if(~fits).alias("skipped"),
+        F.count_if(fits & ~F.col("is_valid")).alias("invalid"),
+    ]

@@ -3,7 +3,7 @@
 Every job merges by key, so running it again, after a stop or otherwise, gives the same marts.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -39,6 +39,11 @@ class Mart:
         """Aggregate ``trips``, which must hold whole days, and ``upsert`` the result."""
         self.upsert(self.aggregate(trips), as_of)
 
+    def rebuild_from(self, read_trips: Callable[[], DataFrame], as_of: datetime | None = None) -> None:
+        """``rebuild`` from trips that are read once it is this job's turn, so the last of several has the newest facts."""
+        with self.table.writing():
+            self.rebuild(read_trips(), as_of)
+
     def upsert(self, rows: DataFrame, as_of: datetime | None = None) -> None:
         """Replace matching rows and insert new ones, stamped with ``as_of``. Keys absent from ``rows`` stay."""
         self.table.merge(rows.withColumn("updated_at", F.lit(run_clock(as_of))))
@@ -62,16 +67,23 @@ def readiness(spark: SparkSession, fact_table: str, start: Day, end: Day) -> Dat
 
 def build_day(spark: SparkSession, run_date: Day, warehouse: Warehouse, *, as_of: datetime | None = None) -> bool:
     """Build both marts for ``run_date``. Returns False, having changed nothing, if its facts have not arrived."""
-    trips = DayTable(spark, warehouse.facts, FACTS).read(run_date, run_date)
-    if trips.isEmpty():
+    if DayTable(spark, warehouse.facts, FACTS).read(run_date, run_date).isEmpty():
         return False
-    _rebuild_both(spark, warehouse, trips, as_of)
+    backfill(spark, run_date, run_date, warehouse, as_of=as_of)
     return True
 
 
 def backfill(spark: SparkSession, start: Day, end: Day, warehouse: Warehouse, *, as_of: datetime | None = None) -> None:
     """Rebuild both marts from ``start`` to ``end``, with one scan and one merge per mart however long the range is."""
-    _rebuild_both(spark, warehouse, DayTable(spark, warehouse.facts, FACTS).read(start, end), as_of)
+    _rebuild_both(spark, warehouse, partial(DayTable(spark, warehouse.facts, FACTS).read, start, end), as_of)
+
+
+def rebuild_days(
+    spark: SparkSession, warehouse: Warehouse, days: Collection[str], *, as_of: datetime | None = None
+) -> None:
+    """Rebuild both marts for the given days, each written as ``YYYY-MM-DD``."""
+    if days:
+        _rebuild_both(spark, warehouse, partial(DayTable(spark, warehouse.facts, FACTS).read_days, days), as_of)
 
 
 def refresh_stale(spark: SparkSession, warehouse: Warehouse, *, as_of: datetime | None = None) -> dict[str, set[str]]:
@@ -88,7 +100,7 @@ def refresh_stale(spark: SparkSession, warehouse: Warehouse, *, as_of: datetime
         builds = mart.table.read_all().groupBy("stat_date").agg(F.max("updated_at").alias("last_built"))
         behind = arrivals.join(builds, "stat_date", "left").where("last_built IS NULL OR last_ingested > last_built")
         days = mart.table.days_of(behind)
-        mart.rebuild(facts.read_days(days), now)
+        mart.rebuild_from(partial(facts.read_days, days), now)
         return days
 
     marts = both_marts(spark, warehouse)
@@ -97,6 +109,8 @@ def refresh_stale(spark: SparkSession, warehouse: Warehouse, *, as_of: datetime
     return {mart.name: days for mart, days in zip(marts, rebuilt, strict=True)}
 
 
-def _rebuild_both(spark: SparkSession, warehouse: Warehouse, trips: DataFrame, as_of: datetime | None) -> None:
+def _rebuild_both(
+    spark: SparkSession, warehouse: Warehouse, read_trips: Callable[[], DataFrame], as_of: datetime | None
+) -> None:
     now = run_clock(as_of)
-    run_together(spark, *(partial(mart.rebuild, trips, now) for mart in both_marts(spark, warehouse)))
+    run_together(spark, *(partial(mart.rebuild_from, read_trips, now) for mart in both_marts(spark, warehouse)))

@@ -35,15 +35,16 @@ def publish_trips(
     """Write one message for each raw row that fits the canonical schema. A dry run only counts.
 
     Business rules and duplicate removal are left to the ingest job. A first run is a single pass; a further run over
-    the same sources writes only the messages that are missing.
+    the same sources writes only the messages that are missing, also if files have arrived since.
     """
-    raw = spread(conform.first_rows(read_raw_trips(spark, sources), limit))
-    trips = canonical.to_trips(raw, as_of)
+    folder, part = MessageFolder(spark, destination), part_for(sources)
+    raw = read_raw_trips(spark, sources, None if dry_run else folder.file_register(part))
+    trips = canonical.to_trips(spread(conform.first_rows(raw, limit)), as_of)
     if dry_run:
         return PublishCounts(**trips.agg(*_counts()).first().asDict())
     counts = Observation()
     outgoing = messages.to_messages(trips.observe(counts, *_counts()).where("fits_schema"))
-    MessageFolder(spark, destination).append_new(outgoing, part_for(sources), ["message_id", "attr_trip_id"])
+    folder.append_new(outgoing, part, ["message_id", "attr_trip_id"])
     return PublishCounts(**counts.get)
 
 

@@ -1,17 +1,20 @@
-"""Bring trips that the ingest stream turned away into the fact table after all."""
+"""Bring trips that the ingest stream turned away into the fact table after all.
+
+These trips keep their old ingestion times, so a refresh of stale marts cannot notice them. Rebuild their days through
+``after_append``, as the command line does.
+"""
 
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabstand.operators import canonical, dead_letters, dedupe, messages
 from cabstand.schemas import FACTS, PUBLISH_ORDER
-from cabstand.session import cached, run_together
+from cabstand.session import cached
 from cabstand.settings import DedupeWindow, Thresholds
 from cabstand.sources.folders import DeadLetterFolder, MessageFolder, part_for, read_backlog
-from cabstand.sources.tables import DayTable
+from cabstand.sources.tables import AfterAppend, DayTable
 from cabstand.workspace import materialize
 
 
@@ -22,6 +25,7 @@ def recover_late(
     *,
     window: DedupeWindow = DedupeWindow(),
     limits: Thresholds = Thresholds(),
+    after_append: AfterAppend | None = None,
 ) -> DataFrame:
     """Append the trips whose valid messages all came after their window had closed, and return them.
 
@@ -30,7 +34,10 @@ def recover_late(
     facts = DayTable(spark, fact_table, FACTS)
     valid = messages.accepted(messages.screen(MessageFolder(spark, source).read(), limits=limits))
     lost = materialize(dedupe.first_published(valid, window).where(dedupe.is_late(window)))
-    facts.append_new(canonical.fact_columns(lost), dedupe.window_key(window))
+    days = facts.days_of(lost)
+    facts.append_new(canonical.fact_columns(lost), dedupe.window_key(window), days)
+    if after_append is not None:
+        after_append(days)
     return lost
 
 
@@ -42,23 +49,23 @@ def replay_letters(
     *,
     as_of: datetime | None = None,
     limits: Thresholds = Thresholds(),
+    after_append: AfterAppend | None = None,
 ) -> DataFrame:
     """Retry old dead letters: append the trips that now pass, and quarantine the letters that still fail.
 
     Returns the outcome of each letter. In a second run nothing is added, and the recovered letters are duplicates.
     """
     facts = DayTable(spark, fact_table, FACTS)
+    outcome = F.col("outcome")
     with cached(dead_letters.retry(read_backlog(spark, backlog), as_of, limits)) as retried:
-        stored = facts.read_days(facts.days_of(retried.where("outcome IS NULL")))
-        # Written out before the append, which would otherwise turn each recovered letter into a duplicate.
-        settled = materialize(dead_letters.settle(retried, stored))
+        days = facts.days_of(retried.where(outcome.isNull()))
+        with facts.writing():
+            # Written out before the append, which would otherwise turn each recovered letter into a duplicate.
+            settled = materialize(dead_letters.settle(retried, facts.read_days(days)))
+            facts.append(canonical.fact_columns(settled.where(outcome == dead_letters.RECOVERED)))
 
-    outcome = F.col("outcome")
-    recovered = settled.where(outcome == dead_letters.RECOVERED)
     failing = settled.where(outcome.isin(dead_letters.UNPARSABLE, dead_letters.INVALID))
-    run_together(
-        spark,
-        partial(facts.append, canonical.fact_columns(recovered)),
-        partial(DeadLetterFolder(spark, quarantine_folder).append_new, failing, part_for(backlog), PUBLISH_ORDER),
-    )
+    DeadLetterFolder(spark, quarantine_folder).append_new(failing, part_for(backlog), PUBLISH_ORDER)
+    if after_append is not None:
+        after_append(days)
     return settled.select("message_id", "outcome", "trip_id", "pickup_date")

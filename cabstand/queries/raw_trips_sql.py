@@ -70,7 +70,9 @@ TRIP_JSON = f"""json_object(
     'total_amount', if(isfinite(total_amount), total_amount, NULL), 'payment_type', payment_type,
     'ingestion_timestamp', {iso("ingestion_timestamp")}, 'pickup_date', pickup_date::VARCHAR)"""
 
-_MAPPED = f"""
+
+def mapped(raw: str) -> str:
+    return f"""
 SELECT *, {TRIP_ID} AS trip_id
 FROM (
     SELECT source_seq, source_file, vendorid AS vendor_id, payment_type,
@@ -90,9 +92,12 @@ FROM (
             if(r.tip_amount < 0, 'tip_amount', NULL),
             if(payment_type NOT BETWEEN 0 AND 6, 'payment_type', NULL)
         ], lambda field: field IS NOT NULL) AS violations
-    FROM raw_trips r
+    FROM {raw} r
 )"""
 
+
+_MAPPED = mapped("raw_trips")
+
 VALIDATED_RAW_ROWS = f"""
 SELECT *, {errors_at(LOAD_TIME)} AS validation_errors, {_WARNINGS} AS validation_warnings FROM ({_MAPPED})"""
 
@@ -118,7 +123,7 @@ _TEXT_READINGS = {
     **{name: time_from(name) for name in _TEXT_TIMES},
     **{name: number_from(name) for name in _TEXT_DOUBLES},
 }
-_CONFORMED_TEXT = f"""
+CONFORMED_TEXT_ROWS = f"""
 SELECT * REPLACE ({", ".join(f"{no_nan(name)} AS {name}" for name in _TEXT_DOUBLES)}),
     NULL::DOUBLE AS congestion_surcharge, NULL::DOUBLE AS airport_fee
 FROM (
@@ -127,7 +132,7 @@ FROM (
     FROM raw_trips_text
 )"""
 
-CONFORM_RAW_TRIPS = f"SELECT * EXCLUDE (source_file, conforms) FROM ({_CONFORMED_TEXT}) WHERE conforms"
+CONFORM_RAW_TRIPS = f"SELECT * EXCLUDE (source_file, conforms) FROM ({CONFORMED_TEXT_ROWS}) WHERE conforms"
 
 SCAN_RAW_TRIPS = f"""
 SELECT layout, source_file, count(*) AS rows_read, count(*) FILTER (conforms) AS rows_conformed,
@@ -138,7 +143,7 @@ SELECT layout, source_file, count(*) AS rows_read, count(*) FILTER (conforms) AS
 FROM (
     SELECT *, 'typed' AS layout, true AS conforms FROM raw_trips
     UNION ALL BY NAME
-    SELECT *, 'text' AS layout FROM ({_CONFORMED_TEXT})
+    SELECT *, 'text' AS layout FROM ({CONFORMED_TEXT_ROWS})
 )
 GROUP BY ALL"""
 

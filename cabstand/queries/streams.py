@@ -8,13 +8,17 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabstand.plans.marts import Mart
-from cabstand.queries.dataset import LOAD_TIME, Dataset, scratch_table
+from cabstand.plans.ingest import load_raw_trips
+from cabstand.plans.marts import Mart, both_marts, rebuild_days
+from cabstand.plans.recovery import replay_letters
+from cabstand.plans.warehouse import Warehouse
+from cabstand.queries.dataset import BUILD_TIME, LOAD_TIME, Dataset, scratch_table
 from cabstand.queries.messages import letter_values
 from cabstand.schemas import FACTS, HOURLY_MART, MESSAGE, PUBLISH_ORDER, RAW_FILE, TRIP, ZONE_MART
+from cabstand.session import run_together
 from cabstand.sources.folders import DeadLetterFolder, LoadLog, TripArchive
 from cabstand.streaming import dedupe, ingest, marts, monitors, raw_files, runner
-from cabstand.streaming.replay import replay
+from cabstand.streaming.replay import batch_count, replay
 from cabstand.streaming.runner import StreamOptions
 from cabstand.workspace import scratch_folder
 
@@ -42,26 +46,31 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     facts = scratch_table(spark, FACTS)
     letters, archive = scratch_folder(spark, "dead-letters"), scratch_folder(spark, "archive")
     ingest.start_ingest(spark, source, facts.path, letters.path, archive.path, options=options).awaitTermination()
+    log.info("%s", ingest.ingest_counts(spark, options))
     return facts.read_all()
 
 
 def stream_ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A recovery drill: stop ingest in its second batch, resume it, start it once more, and count all three outputs."""
+    """A recovery drill: stop ingest halfway, resume it, start it once more, and count all three outputs."""
     source, options = _replayed_messages(spark, data_dir, min_batches=3)
     facts = scratch_table(spark, FACTS)
     letters = DeadLetterFolder(spark, scratch_folder(spark, "dead-letters").path)
     archive = TripArchive(spark, scratch_folder(spark, "archive").path)
     start = partial(ingest.start_ingest, spark, source, facts.path, letters.path, archive.path)
+    halfway = (batch_count(spark, source, options) - 1) // 2
 
-    def stop_in_second_batch(number: int) -> None:
-        if number == 1:
+    def stop_halfway(number: int) -> None:
+        if number == halfway:
             raise PlannedStop
 
     try:
-        start(options=replace(options, after_batch=stop_in_second_batch)).awaitTermination()
+        start(options=replace(options, after_batch=stop_halfway)).awaitTermination()
     except StreamingQueryException as stop:
         if PlannedStop.__name__ not in str(stop):
             raise
+        log.info("stopped after writing batch %d", halfway)
+    else:
+        raise RuntimeError(f"the stream ended before batch {halfway}, so the drill has shown nothing")
     start(options=options).awaitTermination()
     start(options=options).awaitTermination()
 
@@ -89,7 +98,7 @@ def stream_dedupe_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     target = scratch_folder(spark, "distinct-trips").path
     query = dedupe.start_dedupe(spark, source, target, options)
     query.awaitTermination()
-    log.info("rows dropped as late: %d", dedupe.rows_dropped_as_late(query))
+    log.info("rows dropped as late: %d", dedupe.rows_dropped_as_late(spark, query, options))
     shown = ("trip_id", "pickup_datetime", "pickup_location_id", "total_amount", "ingestion_timestamp")
     return spark.read.schema(dedupe.WINDOWED_TRIP).parquet(target).select("window_start", "window_end", *shown)
 
@@ -105,6 +114,55 @@ def stream_raw_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_log.per_file()
 
 
+def ingest_mixed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An empty fact table after files of the typed layout and of the older text layout have landed in one folder."""
+    data, folder = Dataset(spark, data_dir), scratch_folder(spark, "landing")
+    inbox, letters, load_log, checkpoint = ((folder / name).path for name in ("inbox", "letters", "log", "checkpoint"))
+    for name in ("raw_trips", "raw_trips_text"):
+        spark.read.parquet(data.path(name)).write.mode("append").parquet(inbox)
+    facts, options = scratch_table(spark, FACTS), StreamOptions(checkpoint, drain=True)
+    stream = raw_files.start_file_ingest(spark, inbox, facts.path, letters, load_log, options, as_of=LOAD_TIME)
+    stream.awaitTermination()
+    return facts.read_all()
+
+
+def concurrent_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each date's facts and mart totals after the stream, a history load and a replay of letters have run at once.
+
+    All three write to one copy of the fact table, and each rebuilds the days that it touches in the same two marts.
+    """
+    data, folder = Dataset(spark, data_dir), scratch_folder(spark, "loads")
+    letters, quarantine = (folder / "letters").path, (folder / "quarantine").path
+    facts = data.working_copy("trip_facts")
+    warehouse = replace(Warehouse.under(folder.path), facts=facts.path).create(spark)
+    source, options = _replayed_messages(spark, data_dir)
+    rebuild = {"after_append": partial(rebuild_days, spark, warehouse, as_of=BUILD_TIME)}
+    raw, backlog = data.path("raw_trips"), data.path("dead_letter_backlog")
+    run_together(
+        spark,
+        ingest.start_ingest(spark, source, facts.path, letters, options=options, **rebuild).awaitTermination,
+        partial(load_raw_trips, spark, raw, facts.path, letters, as_of=LOAD_TIME, **rebuild),
+        partial(replay_letters, spark, backlog, facts.path, quarantine, as_of=LOAD_TIME, **rebuild),
+    )
+
+    day = F.col("stat_date").alias("pickup_date")
+    zone_days, hourly_days = (mart.table.read_all().groupBy(day) for mart in both_marts(spark, warehouse))
+    figures = (
+        facts.read_all().groupBy("pickup_date").agg(F.count("*").alias("fact_rows")),
+        data.facts().groupBy("pickup_date").agg(F.count("*").alias("rows_before")),
+        zone_days.agg(F.sum("trip_count").alias("zone_trips"), F.sum("total_revenue").alias("mart_revenue")),
+        hourly_days.agg(F.sum("trip_count").alias("hourly_trips")),
+    )
+    return reduce(lambda left, right: left.join(right, "pickup_date", "left"), figures).selectExpr(
+        "pickup_date",
+        "fact_rows",
+        "fact_rows - zeroifnull(rows_before) AS rows_added",
+        "zeroifnull(zone_trips) AS zone_mart_trips",
+        "zeroifnull(hourly_trips) AS hourly_mart_trips",
+        "mart_revenue",
+    )
+
+
 def stream_zone_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """An empty zone mart after it has been kept current from all messages."""
     return _kept_current(spark, data_dir, Mart.zone(spark, scratch_table(spark, ZONE_MART).path))

@@ -1,8 +1,17 @@
 """The final results of ``streams`` in DuckDB's SQL, which knows nothing of batches."""
 
+from cabstand.queries.loads_sql import BATCH_INGEST
 from cabstand.queries.marts_sql import hourly_patterns_of, zone_stats_of
-from cabstand.queries.messages_sql import IS_FIRST_COPY, PARSED_DELIVERIES, SCREENED_DELIVERIES
-from cabstand.queries.raw_trips_sql import FACT_COLUMNS, VALIDATED_RAW_ROWS, utc
+from cabstand.queries.messages_sql import IS_FIRST_COPY, PARSED_DELIVERIES, REPLAY_DEAD_LETTERS, SCREENED_DELIVERIES
+from cabstand.queries.raw_trips_sql import (
+    CONFORMED_TEXT_ROWS,
+    FACT_COLUMNS,
+    LOAD_TIME,
+    VALIDATED_RAW_ROWS,
+    errors_at,
+    mapped,
+    utc,
+)
 
 READ_TRIP_STREAM = f"""
 SELECT message_id, {utc("publish_time")} AS publish_time, octet_length(payload)::INT AS payload_bytes,
@@ -31,6 +40,26 @@ FROM (
 )
 GROUP BY source_file"""
 
+# Which copy of a trip is stored is open in the next two jobs, so these state only what does not depend on that.
+VALID_COPIES_IN_MIXED_FILES = f"""
+SELECT {FACT_COLUMNS}
+FROM ({mapped(f"(FROM raw_trips UNION ALL BY NAME FROM ({CONFORMED_TEXT_ROWS}) WHERE conforms)")})
+WHERE violations = [] AND {errors_at(LOAD_TIME)} = []"""
+
+COUNTS_AFTER_CONCURRENT_LOADS = f"""
+WITH brought AS (
+    SELECT pickup_date, trip_id FROM ({STREAM_INGEST})
+    UNION SELECT pickup_date, trip_id FROM ({BATCH_INGEST})
+    UNION SELECT pickup_date, trip_id FROM ({REPLAY_DEAD_LETTERS}) WHERE outcome IN ('recovered', 'duplicate')
+)
+SELECT pickup_date, count(*) AS fact_rows, count(*) FILTER (added) AS rows_added,
+    if(pickup_date IN (SELECT pickup_date FROM brought), count(*), 0) AS zone_mart_trips
+FROM (
+    SELECT pickup_date, false AS added FROM trip_facts
+    UNION ALL SELECT pickup_date, true FROM brought ANTI JOIN trip_facts USING (pickup_date, trip_id)
+)
+GROUP BY pickup_date"""
+
 STREAM_ZONE_STATS = zone_stats_of(STREAM_INGEST)
 
 STREAM_HOURLY_PATTERNS = hourly_patterns_of(STREAM_INGEST)

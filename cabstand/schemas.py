@@ -34,12 +34,16 @@ def record(*fields: StructField) -> StructType:
 
 @dataclass(frozen=True)
 class TableLayout:
-    """A table stored with one folder per ``day``, sorted by ``cluster_by`` and matched on ``key``."""
+    """A table stored with one folder per ``day``, sorted by ``cluster_by`` and matched on ``key``.
+
+    A table whose days grow with the data names a column to ``spread_by``, which parts rows with equal cluster keys.
+    """
 
     schema: StructType
     day: str
     cluster_by: tuple[str, ...]
     key: tuple[str, ...]
+    spread_by: str | None = None
 
 
 # Where a raw row came from: its place in reading order, and the file that delivered it.
@@ -158,7 +162,7 @@ REPORT_REQUEST = record(
 )
 
 # The id leads the key because Spark sorts fastest when the first column already tells rows apart.
-FACTS = TableLayout(TRIP, day="pickup_date", cluster_by=ROUTE, key=("trip_id", "pickup_date"))
+FACTS = TableLayout(TRIP, day="pickup_date", cluster_by=ROUTE, key=("trip_id", "pickup_date"), spread_by="trip_id")
 
 ZONE_MART = TableLayout(
     record(

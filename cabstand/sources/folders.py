@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cabstand.functions.formatting import iso_time
+from cabstand.leases import Lease
 from cabstand.operators.messages import json_fields
 from cabstand.schemas import DEAD_LETTER, LOAD_LOG, MESSAGE, TRIP
 from cabstand.session import configure
@@ -49,9 +50,14 @@ class Folder:
         """Store the rows whose ``key`` the subfolder does not hold yet. The rerun may have a later clock."""
         target = self.location / part
         rows = rows.select(*self.schema.names)
-        if target.names():
-            rows = rows.join(self._read(target).select(*key).distinct(), list(key), "left_anti")
-        self._append(rows, target)
+        with Lease(target).held():
+            if target.names():
+                rows = rows.join(self._read(target).select(*key).distinct(), list(key), "left_anti")
+            self._append(rows, target)
+
+    def file_register(self, part: str) -> Location:
+        """Where the raw files behind a subfolder keep their numbers from one run to the next."""
+        return self.location / part / "_files"
 
     def _as_stored(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self.schema.names)

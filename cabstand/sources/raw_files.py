@@ -4,6 +4,7 @@ import re
 from collections import defaultdict
 from collections.abc import Sequence
 from functools import reduce
+from itertools import count
 from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
@@ -11,22 +12,25 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
+from cabstand.leases import Lease
 from cabstand.operators.conform import conform
 from cabstand.schemas import PROVENANCE
 from cabstand.session import configure
-from cabstand.storage import Location
+from cabstand.storage import Location, appender
 
 # A derived source_seq is the file's number followed by this many bits for the row within the file.
 _ROW_BITS = 36
 _MAX_BROADCAST_FILES = 500_000
+_FILE_NUMBERS = "_file_path string, _file_number bigint"
 _LACKS_PROVENANCE = "source_seq IS NULL OR source_file IS NULL"
 
 
-def read_raw_trips(spark: SparkSession, sources: str | Sequence[str]) -> DataFrame:
+def read_raw_trips(spark: SparkSession, sources: str | Sequence[str], register: Location | None = None) -> DataFrame:
     """Read Parquet files or folders into the raw trip schema, with provenance and the ``conforms`` flag.
 
     Files may lack columns, have extra ones, or disagree on types, even within one folder. Files that bring no
-    ``source_seq`` are read in the order of their paths. A missing or empty source is an error.
+    ``source_seq`` are read in the order of their paths. With a ``register``, a file keeps the place that it got when it
+    was first read, and files that have arrived since come after it. A missing or empty source is an error.
     """
     configure(spark)
     paths = [sources] if isinstance(sources, str) else list(sources)
@@ -34,36 +38,46 @@ def read_raw_trips(spark: SparkSession, sources: str | Sequence[str]) -> DataFra
         if not Location(spark, path).require("source").names():
             raise FileNotFoundError(f"source has no trip files: {path}")
 
-    scans = [with_file_position(scan) for scan in _scan_per_layout(spark, paths)]
+    scans = [_with_file_position(scan) for scan in _scan_per_layout(spark, paths)]
     # Parquet counts the nulls of each column, so the second test reads footers only.
-    if not all(brings_provenance(scan) and scan.where(_LACKS_PROVENANCE).isEmpty() for scan in scans):
-        numbers = file_numbers(spark, [file for scan in scans for file in scan.inputFiles()])
-        scans = [with_provenance(scan, numbers) for scan in scans]
+    if not all(_brings_provenance(scan) and scan.where(_LACKS_PROVENANCE).isEmpty() for scan in scans):
+        numbers = _file_numbers(spark, [file for scan in scans for file in scan.inputFiles()], register)
+        scans = [_with_provenance(scan, numbers) for scan in scans]
     return reduce(DataFrame.unionByName, map(conform, scans))
 
 
-def brings_provenance(rows: DataFrame) -> bool:
+def _brings_provenance(rows: DataFrame) -> bool:
     return set(PROVENANCE.names) <= set(rows.columns)
 
 
-def with_file_position(scan: DataFrame) -> DataFrame:
+def _with_file_position(scan: DataFrame) -> DataFrame:
     """For each row without provenance of its own, add the path and name of its file and its place in it."""
     position = F.struct("_metadata.file_path", "_metadata.file_name", "_metadata.row_index")
-    if brings_provenance(scan):
+    if _brings_provenance(scan):
         position = F.when(F.expr(_LACKS_PROVENANCE), position)
     return scan.select("*", position.alias("_at"))
 
 
-def file_numbers(spark: SparkSession, files: Sequence[str]) -> DataFrame:
-    """Number ``files`` in the order of their paths."""
+def _file_numbers(spark: SparkSession, files: Sequence[str], register: Location | None) -> DataFrame:
+    """Number ``files`` in the order of their paths, except where the ``register`` has numbered them before."""
     # A listing spells a local file as file:///x, while the rows in it say file:/x.
-    paths = sorted(re.sub(r"^(\w+):///", r"\1:/", file) for file in files)
-    numbers = spark.createDataFrame(list(enumerate(paths)), "_file_number bigint, _file_path string")
-    return F.broadcast(numbers) if len(paths) <= _MAX_BROADCAST_FILES else numbers
+    paths = sorted({re.sub(r"^(\w+):///", r"\1:/", file) for file in files})
+    numbered = list(zip(paths, count())) if register is None else _registered(paths, register)
+    numbers = spark.createDataFrame(numbered, _FILE_NUMBERS)
+    return F.broadcast(numbers) if len(numbered) <= _MAX_BROADCAST_FILES else numbers
 
 
-def with_provenance(rows: DataFrame, numbers: DataFrame) -> DataFrame:
-    """Give ``source_seq`` and ``source_file`` to those rows of ``with_file_position`` that bring none of their own."""
+def _registered(paths: list[str], register: Location) -> list[tuple[str, int]]:
+    spark = register.spark
+    with Lease(register).held():
+        known = dict(spark.read.schema(_FILE_NUMBERS).parquet(register.path).collect()) if register.names() else {}
+        if added := list(zip((path for path in paths if path not in known), count(len(known)))):
+            appender(spark.createDataFrame(added, _FILE_NUMBERS).repartition(1)).parquet(register.path)
+    return [*known.items(), *added]
+
+
+def _with_provenance(rows: DataFrame, numbers: DataFrame) -> DataFrame:
+    """Give ``source_seq`` and ``source_file`` to those rows of ``_with_file_position`` that bring none of their own."""
     derived = {
         "source_seq": F.shiftleft("_file_number", _ROW_BITS) + F.col("_at.row_index"),
         # Spark gives the name as part of a URI, in which a plus sign stands for itself and not for a space.
@@ -78,6 +92,11 @@ def _reader(spark: SparkSession) -> DataFrameReader:
     return spark.read.option("recursiveFileLookup", "true")
 
 
+def _literal(paths: list[str]) -> list[str]:
+    """Spark reads a path as a glob pattern, and a sender may use such characters in a file's name."""
+    return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
+
+
 def _scan_per_layout(spark: SparkSession, paths: list[str]) -> list[DataFrame]:
     """One scan for each group of files that a single schema can read.
 
@@ -86,7 +105,7 @@ def _scan_per_layout(spark: SparkSession, paths: list[str]) -> list[DataFrame]:
     if (whole := _merged_scan(spark, paths)) is not None:
         return [whole]
     by_layout = defaultdict(list)
-    mixed = [sorted(map(unquote, _reader(spark).schema(PROVENANCE).parquet(*paths).inputFiles()))]
+    mixed = [sorted(map(unquote, _reader(spark).schema(PROVENANCE).parquet(*_literal(paths)).inputFiles()))]
     while mixed:
         files = mixed.pop()
         middle = len(files) // 2
@@ -95,13 +114,13 @@ def _scan_per_layout(spark: SparkSession, paths: list[str]) -> list[DataFrame]:
                 mixed.append(half)
             else:
                 by_layout[scan.schema].extend(half)
-    return [_reader(spark).schema(layout).parquet(*files) for layout, files in by_layout.items()]
+    return [_reader(spark).schema(layout).parquet(*_literal(files)) for layout, files in by_layout.items()]
 
 
 def _merged_scan(spark: SparkSession, paths: list[str]) -> DataFrame | None:
     """All of ``paths`` under one schema, or None if their types conflict. The executors compare the footers."""
     try:
-        return _reader(spark).option("mergeSchema", "true").parquet(*paths)
+        return _reader(spark).option("mergeSchema", "true").parquet(*_literal(paths))
     except (Py4JJavaError, PySparkException) as failure:
         if "CANNOT_MERGE" not in str(failure):
             raise

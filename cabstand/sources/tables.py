@@ -1,6 +1,7 @@
 """Parquet tables with one folder per day: the fact table, the marts, and the tables that streams keep current."""
 
 from collections.abc import Callable, Collection, Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,10 +9,15 @@ from pyspark.sql.types import StructField, StructType
 
 from cabstand.functions.clock import Day, as_day
 from cabstand.functions.columns import named
+from cabstand.leases import Lease
 from cabstand.schemas import TableLayout
 from cabstand.session import cached, configure
-from cabstand.storage import Location, OwnFolder, appender, no_rows
+from cabstand.storage import SUCCESS_MARKER_OPTION, Location, OwnFolder, appender, no_rows
 
+# What a load calls with the days of its rows once they are stored, new or not, such as a rebuild of those mart days.
+AfterAppend = Callable[[set[str]], None]
+
+_APPENDS = "_appends"
 _STAGING = "_merges"
 _APPLIED = "_APPLIED"
 
@@ -21,7 +27,7 @@ class SchemaMismatch(ValueError):
 
 
 class DayTable:
-    """A day-partitioned table at ``path``. It may have any number of readers, but only one writer at a time.
+    """A day-partitioned table at ``path``. It may have any number of readers, and its writers take turns.
 
     Plain Parquet files without day folders can be read through this class as well, but not written.
     """
@@ -31,6 +37,7 @@ class DayTable:
         self.spark = configure(spark)
         self.layout = layout
         self.location = Location(spark, path).require("table")
+        self._lease = Lease(self.location)
         self._files_checked = False
 
     @classmethod
@@ -67,27 +74,34 @@ class DayTable:
         days = rows.select(self.layout.day).dropna().distinct()
         return {day for (day,) in days.select(F.col(self.layout.day).cast("string")).collect()}
 
+    def writing(self) -> AbstractContextManager[None]:
+        """Keep all other writers, other threads included, out for a block that reads first and writes after."""
+        return self._lease.held()
+
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` as they are. A null in a required column fails the write, and then nothing is stored."""
-        self._prepare_for(rows)
-        self._append(self._guarded(rows))
+        with self.writing():
+            self._prepare_for(rows)
+            self._append(self._guarded(rows))
 
-    def append_new(self, rows: DataFrame, key: Sequence[Column] | None = None, origin: DataFrame | None = None) -> None:
+    def append_new(
+        self, rows: DataFrame, key: Sequence[Column] | None = None, days: Collection[str] | None = None
+    ) -> None:
         """Add the ``unseen`` rows. After a partial write, this adds only what is missing."""
-        self._prepare_for(rows)
-        self._append(self._guarded(self.unseen(rows, key, origin)))
+        with self.writing():
+            self._prepare_for(rows)
+            self._append(self._guarded(self.unseen(rows, key, days)))
 
     def unseen(
-        self, rows: DataFrame, key: Sequence[Column] | None = None, origin: DataFrame | None = None
+        self, rows: DataFrame, key: Sequence[Column] | None = None, days: Collection[str] | None = None
     ) -> DataFrame:
         """Those ``rows`` whose ``key``, by default the table's, is not stored. Only the days concerned are read.
 
-        Finding those days takes a pass over ``rows``. If they were picked from an ``origin`` that is cheaper to scan,
-        the days are taken from there.
+        Finding those days takes a pass over ``rows``, unless they are given.
         """
         if not self.stored_days():
             return rows
-        stored = self.read_days(self.days_of(rows if origin is None else origin))
+        stored = self.read_days(self.days_of(rows) if days is None else days)
         parts = {f"_key{place}": part for place, part in enumerate(key or map(F.col, self.layout.key))}
         # Taking each key once folds a heavily repeated one before the shuffle.
         stored_keys = stored.select(*named(parts)).distinct()
@@ -99,17 +113,21 @@ class DayTable:
         Only the days in ``rows`` are rewritten. Replacing a day's folder is not atomic, so the merged days are first
         saved beside the table. If the job stops halfway, reads use that copy and the next write finishes from it.
         """
-        self._prepare_for(rows)
-        with cached(self._guarded(rows)) as fresh:
-            rewritten = self.days_of(fresh).intersection(self.stored_days())
-            if not rewritten:
-                self._append(fresh)
-                return
-            kept = self._read_folders(rewritten).join(fresh, list(self.layout.key), "left_anti")
-            staged = OwnFolder.make(self.location / _STAGING, "merge")
-            appender(fresh.unionByName(kept)).parquet(staged.path)
-        self._replace_days_from(staged)
-        staged.remove()
+        with self.writing():
+            self._prepare_for(rows)
+            with cached(self._guarded(rows)) as fresh:
+                rewritten = self.days_of(fresh).intersection(self.stored_days())
+                if not rewritten:
+                    self._append(fresh)
+                    return
+                kept = self._read_folders(rewritten).join(fresh, list(self.layout.key), "left_anti")
+                staged = OwnFolder.make(self.location / _STAGING, "merge")
+                appender(fresh.unionByName(kept)).option(SUCCESS_MARKER_OPTION, False).parquet(staged.path)
+            # Only now does the copy count, so that one made under a lapsed lease is never applied.
+            self._lease.confirm()
+            staged.mark_complete()
+            self._replace_days_from(staged)
+            staged.remove()
 
     def _scan(self, is_wanted: Callable[[str], bool]) -> DataFrame:
         days = set(filter(is_wanted, self.stored_days()))
@@ -136,7 +154,12 @@ class DayTable:
         return next((staged for staged in saved if staged.is_complete() and not (staged / _APPLIED).exists()), None)
 
     def _append(self, rows: DataFrame) -> None:
-        appender(self._laid_out(rows)).partitionBy(self.layout.day).parquet(self.path)
+        """Spark's commit clears a work folder that all writes to a path share, so each append gets its own path."""
+        with OwnFolder.make(self.location / _APPENDS, "append") as staged:
+            self._laid_out(rows).write.mode("append").partitionBy(self.layout.day).parquet(staged.path)
+            self._lease.confirm()
+            for day_folder in staged.names():
+                staged.hand_over(day_folder, self.location / day_folder)
 
     def _replace_days_from(self, staged: Location) -> None:
         writer = self._laid_out(self._read_files(staged)).write.partitionBy(self.layout.day)
@@ -144,9 +167,10 @@ class DayTable:
         (staged / _APPLIED).touch()
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
-        """Rebalancing gives a small day one file, and splits a large day over as many tasks as its size calls for."""
-        day = self.layout.day
-        return rows.hint("rebalance", day).sortWithinPartitions(day, *self.layout.cluster_by)
+        """A large day is cut into ranges of its cluster keys, so that its files overlap only at their edges."""
+        order, spread_by = (self.layout.day, *self.layout.cluster_by), self.layout.spread_by
+        dealt = rows.repartitionByRange(*order, spread_by) if spread_by else rows.hint("rebalance", self.layout.day)
+        return dealt.sortWithinPartitions(*order)
 
     def _guarded(self, rows: DataFrame) -> DataFrame:
         """``rows`` in the table's column order, made to fail on a null in a required column."""

@@ -6,9 +6,12 @@ from secrets import randbelow
 from urllib.parse import unquote
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+SUCCESS_MARKER_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
 _BYTES_WORTH_A_TASK = 2**18
 
@@ -23,8 +26,11 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    def _hadoop_path(self):
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+
     def _resolve(self):
-        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        path = self._hadoop_path()
         return path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()), path
 
     def exists(self) -> bool:
@@ -41,6 +47,9 @@ class Location:
         """Whether a Spark write to this folder has been committed in full."""
         return (self / "_SUCCESS").exists()
 
+    def mark_complete(self) -> None:
+        (self / "_SUCCESS").touch()
+
     def names(self) -> list[str]:
         """Sorted names of the entries that Spark does not treat as hidden; none if the folder is absent."""
         files, path = self._resolve()
@@ -53,9 +62,15 @@ class Location:
         files, path = self._resolve()
         return files.getContentSummary(path).getLength()
 
-    def modified_millis(self) -> int:
+    def modified_millis(self) -> int | None:
+        """None if there is no such file, as when its owner has removed it just now."""
         files, path = self._resolve()
-        return files.getFileStatus(path).getModificationTime()
+        try:
+            return files.getFileStatus(path).getModificationTime()
+        except Py4JJavaError as failure:
+            if "FileNotFoundException" not in failure.java_exception.toString():
+                raise
+            return None
 
     def set_modified_millis(self, millis: int) -> None:
         files, path = self._resolve()
@@ -70,16 +85,19 @@ class Location:
         files, path = self._resolve()
         files.createNewFile(path)
 
-    def write_bytes(self, content: bytes) -> None:
-        """Create a small file. It is an error if there is one already."""
+    def write_bytes(self, content: bytes, replace: bool = False) -> None:
+        """Create a small file. Unless asked to ``replace`` it, it is an error if there is one already."""
         files, path = self._resolve()
-        with closing(files.create(path, False)) as stream:
+        with closing(files.create(path, replace)) as stream:
             stream.write(content)
 
 
 @dataclass(frozen=True)
 class OwnFolder(Location):
-    """A folder that this run made under a fresh name. No other kind of location can be removed."""
+    """A folder that this run made under a fresh name. No other kind of location can be removed or moved.
+
+    As a context manager, it is removed at the end of the block.
+    """
 
     @classmethod
     def make(cls, parent: Location, prefix: str) -> "OwnFolder":
@@ -87,6 +105,21 @@ class OwnFolder(Location):
         folder.make_folder()
         return folder
 
+    def __enter__(self) -> "OwnFolder":
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        self.remove()
+
+    def hand_over(self, name: str, target: Location) -> None:
+        """Move the files of the subfolder ``name`` into the folder ``target``, on the same file system."""
+        files, source = (self / name)._resolve()
+        destination = target._hadoop_path()
+        files.mkdirs(destination)
+        for status in files.listStatus(source):
+            if not files.rename(file := status.getPath(), destination.suffix(f"/{file.getName()}")):
+                raise OSError(f"could not move {file.toString()} to {target.path}")
+
     def remove(self) -> None:
         files, path = self._resolve()
         files.delete(path, True)
@@ -105,7 +138,7 @@ def appender(rows: DataFrame) -> DataFrameWriter:
     return (
         rows.write.mode("append")
         .option("mapreduce.job.application.attempt.id", 1 + randbelow(2**31 - 1))
-        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        .option(SUCCESS_MARKER_OPTION, True)
     )
 
 

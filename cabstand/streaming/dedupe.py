@@ -8,6 +8,7 @@ from cabstand.operators.dedupe import is_late
 from cabstand.schemas import PUBLISH_ORDER, TIMESTAMP, TRIP, record, required
 from cabstand.settings import DedupeWindow, Thresholds
 from cabstand.streaming import runner
+from cabstand.streaming.batch_log import BatchLog
 from cabstand.streaming.runner import StreamOptions
 
 # Spark refuses an aggregate after an update-mode aggregate, because the first may emit a key again and be counted
@@ -72,9 +73,10 @@ def start_dedupe(
 ) -> StreamingQuery:
     """Copy the fact rows that land in ``source`` to a Parquet folder, without their repeats."""
     trips = distinct_trips(runner.read_files(spark, source, TRIP, options), window)
-    return runner.start(spark, trips.writeStream.format("parquet").option("path", destination), options)
+    writer = trips.writeStream.format("parquet").option("path", destination)
+    return runner.start(spark, BatchLog(spark, options.checkpoint).recording_drops(writer), options)
 
 
-def rows_dropped_as_late(query: StreamingQuery) -> int:
-    """Rows that came after their window had closed, over the batches for which ``query`` still keeps progress."""
-    return sum(state.numRowsDroppedByWatermark for batch in query.recentProgress for state in batch.stateOperators)
+def rows_dropped_as_late(spark: SparkSession, query: StreamingQuery, options: StreamOptions) -> int:
+    """The rows that came after their window had closed, over every run from the checkpoint of ``query``."""
+    return BatchLog(spark, options.checkpoint).dropped_as_late(query)

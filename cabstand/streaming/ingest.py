@@ -1,26 +1,33 @@
 """The ingest stream: messages in; facts, dead letters and an optional archive out."""
 
+from dataclasses import asdict, dataclass, fields
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cabstand.functions.clock import distinct_days
 from cabstand.operators import canonical, dead_letters, messages
-from cabstand.operators.dedupe import is_late, window_key
+from cabstand.operators.dedupe import first_published, is_late, window_key
 from cabstand.schemas import FACTS
 from cabstand.session import cached, run_together
 from cabstand.settings import DedupeWindow, Thresholds
 from cabstand.sources.folders import DeadLetterFolder, TripArchive
-from cabstand.sources.tables import DayTable
+from cabstand.sources.tables import AfterAppend, DayTable
 from cabstand.streaming import runner
-from cabstand.streaming.dedupe import first_published
+from cabstand.streaming.batch_log import BatchLog
 from cabstand.streaming.runner import Batch, MessageSource, StreamOptions
 
 
-def new_trips(stream: DataFrame, window: DedupeWindow = DedupeWindow(), limits: Thresholds = Thresholds()) -> DataFrame:
-    """The trips that ingest would store from a stream of messages: parsed, valid, timely, and each only once."""
-    return first_published(messages.accepted(messages.screen(stream, limits=limits)), window, limits)
+@dataclass(frozen=True)
+class IngestCounts:
+    """What became of the deliveries. Each is counted exactly once."""
+
+    stored: int
+    duplicates: int
+    late: int
+    rejected: int
 
 
 def start_ingest(
@@ -33,35 +40,58 @@ def start_ingest(
     options: StreamOptions,
     window: DedupeWindow = DedupeWindow(),
     limits: Thresholds = Thresholds(),
+    after_append: AfterAppend | None = None,
 ) -> StreamingQuery:
     """Parse, validate and deduplicate the messages that land in ``source`` into an existing fact table.
 
+    Lateness is decided row by row from the publish time, and each batch is compared with the ids that the table holds
+    for the days of its timely trips. So the table is the stream's only memory, and a closed day is never read again.
+    Neither batch boundaries, nor other writers, nor a file that lands out of order can double or lose a trip.
+
     One query feeds all outputs, so they share a checkpoint and never drift apart by more than the batch in flight.
-    Copies are recognized from the stream's own state, so a trip that another job has stored may be stored again.
-    Each batch's progress carries the observed metric ``deliveries``, with the number of valid and of late ones.
+    Each batch's progress carries the observed metric ``deliveries``, and ``ingest_counts`` gives the totals.
     """
     facts = DayTable(spark, fact_table, FACTS)
-    letters = DeadLetterFolder(spark, dead_letter_folder)
+    letters, log = DeadLetterFolder(spark, dead_letter_folder), BatchLog(spark, options.checkpoint)
     archive = None if archive_folder is None else TripArchive(spark, archive_folder)
+    is_valid = F.isnull("error")
+    is_timely = is_valid & ~is_late(window)
+    tallies = [
+        F.count_if(is_valid).alias("valid"),
+        F.count_if(is_valid & ~is_timely).alias("late"),
+        F.count_if(~is_valid).alias("rejected"),
+    ]
 
-    screened = messages.screen(runner.read_messages(spark, source, options), limits=limits)
-    valid = messages.accepted(screened).observe(
-        "deliveries", F.count("*").alias("valid"), F.count_if(is_late(window)).alias("late")
-    )
-    first_copies = canonical.fact_columns(first_published(valid, window, limits))
-    outputs = first_copies.unionByName(dead_letters.for_messages(screened), allowMissingColumns=True)
+    def store_trips(batch: Batch, timely: DataFrame, seen: Row) -> None:
+        trips = canonical.fact_columns(first_published(timely, window))
+        with facts.writing(), cached(facts.unseen(trips, window_key(window), seen.days)) as new:
+            # The table comes last. Once it holds the trips, a replay could no longer tell that they were new.
+            stored = new.count()
+            counts = IngestCounts(stored, seen.valid - seen.late - stored, seen.late, seen.rejected)
+            log.record(batch.number, asdict(counts))
+            if archive is not None:
+                archive.write_batch(new, batch.name)
+            facts.append(new)
 
     def store(batch: Batch) -> None:
-        with cached(batch.rows, fill=True) as rows:
-            trips = canonical.fact_columns(messages.accepted(rows))
-            # The state vouches for a fresh batch. Only a replayed one has to be compared with the table.
-            append = partial(facts.append_new, key=window_key(window)) if batch.may_be_replay else facts.append
-            writes = [partial(append, trips), partial(letters.write_batch, messages.rejected(rows), batch.name)]
-            if archive is not None:
-                writes.append(partial(archive.write_batch, trips, batch.name))
-            run_together(spark, *writes)
+        with cached(batch.rows) as rows:
+            seen = rows.agg(*tallies, distinct_days(F.when(is_timely, F.col("pickup_date"))).alias("days")).first()
+            run_together(
+                spark,
+                partial(store_trips, batch, rows.where(is_timely), seen),
+                partial(letters.write_batch, messages.rejected(rows), batch.name),
+            )
+        if after_append is not None:
+            after_append(set(seen.days))
+
+    screened = messages.screen(runner.read_messages(spark, source, options), limits=limits)
+    sorted_out = dead_letters.trips_and_letters(screened).observe("deliveries", *tallies)
+    return runner.start_batchwise(sorted_out, store, options)
+
 
-    return runner.start_batchwise(outputs, store, options)
+def ingest_counts(spark: SparkSession, options: StreamOptions) -> IngestCounts:
+    """The totals of ``start_ingest`` over every run from the same checkpoint."""
+    return IngestCounts(**BatchLog(spark, options.checkpoint).totals(*(field.name for field in fields(IngestCounts))))
 
 
 def start_dead_letters(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cabstand.functions.clock import SECONDS_PER_DAY, window_start
+from cabstand.operators import messages
 from cabstand.operators.reports import TOP_ZONES, zone_rank
 from cabstand.plans.marts import Mart
 from cabstand.schemas import BIGINT, DATE, INT, STRING, TIMESTAMP, TableLayout, optional, record, required
@@ -16,8 +17,7 @@ from cabstand.session import cached
 from cabstand.settings import DedupeWindow, Thresholds
 from cabstand.sources.tables import DayTable
 from cabstand.streaming import runner
-from cabstand.streaming.dedupe import AGGREGATE_AFTER_DEDUPE
-from cabstand.streaming.ingest import new_trips
+from cabstand.streaming.dedupe import AGGREGATE_AFTER_DEDUPE, first_published
 from cabstand.streaming.runner import Batch, MessageSource, StreamOptions
 from cabstand.workspace import materialize
 
@@ -55,7 +55,7 @@ def start_mart(
     The stream's figures replace stored ones, so its source must reach back to the start of the day.
     """
     days = DedupeWindow(SECONDS_PER_DAY, lateness_seconds)
-    trips = new_trips(runner.read_messages(spark, source, options), days, limits)
+    trips = _new_trips(runner.read_messages(spark, source, options), days, limits)
     changed = mart.aggregate(trips, also_by=["window"]).drop("window")
     return runner.start_batchwise(
         changed, lambda batch: mart.upsert(batch.rows), options, settings=AGGREGATE_AFTER_DEDUPE
@@ -75,7 +75,7 @@ def start_busy_zones(
     """Keep the ten busiest pickup zones of every 60 minutes that start on a quarter hour, named from ``zones``."""
     board = DayTable.create(spark, board_table, BUSY_ZONE_BOARD)
     days = DedupeWindow(SECONDS_PER_DAY, lateness_seconds)
-    trips = new_trips(runner.read_messages(spark, source, options), days, limits)
+    trips = _new_trips(runner.read_messages(spark, source, options), days, limits)
     # A copy of its own lets the stream run on when the zone table is replaced.
     names = materialize(zones.select("zone_id", "zone_name", "borough"))
     period = ["window_date", "window_start", "window_end"]
@@ -91,6 +91,11 @@ def start_busy_zones(
     return runner.start_batchwise(_sliding_counts(trips), update, options, settings=AGGREGATE_AFTER_DEDUPE)
 
 
+def _new_trips(stream: DataFrame, window: DedupeWindow, limits: Thresholds) -> DataFrame:
+    """The trips that ingest would store from a stream of messages: parsed, valid, timely, and each only once."""
+    return first_published(messages.accepted(messages.screen(stream, limits=limits)), window, limits)
+
+
 def _sliding_counts(trips: DataFrame) -> DataFrame:
     """Trips per sliding hour and zone.
 

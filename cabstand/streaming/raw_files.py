@@ -1,25 +1,27 @@
 """Load raw trip files into the fact table as they land."""
 
+from dataclasses import replace
 from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from cabstand.operators.canonical import fact_columns
-from cabstand.operators.conform import conform
 from cabstand.plans.ingest import RawLoad
-from cabstand.schemas import FACTS, RAW_FILE
+from cabstand.schemas import FACTS
 from cabstand.session import cached, run_together
 from cabstand.settings import Thresholds
-from cabstand.sources import raw_files
 from cabstand.sources.folders import DeadLetterFolder, LoadLog
+from cabstand.sources.raw_files import read_raw_trips
 from cabstand.sources.tables import DayTable
 from cabstand.streaming import runner
 from cabstand.streaming.runner import Batch, StreamOptions
 
+# The intake limit where none is given. It bounds the list of paths that a batch holds in Python.
+FILES_PER_BATCH = 10_000
+
 
 def start_file_ingest(
     spark: SparkSession,
@@ -29,46 +31,39 @@ def start_file_ingest(
     load_log_folder: str,
     options: StreamOptions,
     *,
-    layout: StructType = RAW_FILE,
     as_of: datetime | None = None,
     limits: Thresholds = Thresholds(),
 ) -> StreamingQuery:
-    """Watch ``source`` for files of the given ``layout``, load them like a batch load, and log the counts per file.
+    """Watch ``source`` for files of any layout, load them like a batch load, and log the counts per file.
 
-    A file may hold trips of any age, so no window could bound a stream's state. The fact table serves as the memory
-    instead: each batch is compared with the trip ids stored for the days that it touches.
+    The stream only finds the files. Each batch reads them as a batch load would, so they may differ in their columns
+    and types. A file may hold trips of any age, so no window could bound a stream's state. The fact table serves as the
+    memory instead: each batch is compared with the trip ids stored for the days that it touches.
     """
     facts = DayTable(spark, fact_table, FACTS)
     letters, log = DeadLetterFolder(spark, dead_letter_folder), LoadLog(spark, load_log_folder)
+    if options.max_files_per_batch is None and options.max_bytes_per_batch is None:
+        options = replace(options, max_files_per_batch=FILES_PER_BATCH)
 
-    def store(batch: Batch) -> None:
-        load = RawLoad(conform(_with_provenance(batch.rows)), as_of or _batch_time(batch.rows), limits)
-        with cached(facts.unseen(load.trips(), origin=load.valid_copies())) as new:
+    def store_trips(load: RawLoad, batch: Batch) -> None:
+        days = facts.days_of(load.valid_copies())
+        with facts.writing(), cached(facts.unseen(load.trips(), days=days)) as new:
             # The log goes first. Once the trips are stored, a replay would count them all as duplicates.
-            log.write_batch(_log_entries(load.counts("source_file"), new), batch.name)
-            run_together(
-                spark,
-                partial(facts.append, fact_columns(new)),
-                lambda: letters.write_batch(load.dead_letters(), batch.name),
-            )
-
-    arriving = raw_files.with_file_position(runner.read_files(spark, source, layout, options))
-    timed = arriving.withColumn("_batch_millis", F.unix_millis(F.current_timestamp()))
-    return runner.start_batchwise(timed, store, options, output_mode="append")
-
-
-def _with_provenance(rows: DataFrame) -> DataFrame:
-    """Complete the provenance of a batch. The intake limit bounds the list of its files."""
-    files = [path for (path,) in rows.select("_at.file_path").dropna().distinct().collect()]
-    if not files and raw_files.brings_provenance(rows):
-        return rows
-    return raw_files.with_provenance(rows, raw_files.file_numbers(rows.sparkSession, files))
+            log.write_batch(_log_entries(load.counts_per_file(), new), batch.name)
+            facts.append(fact_columns(new))
 
+    def store(batch: Batch) -> None:
+        if not (landed := batch.rows.collect()):
+            return
+        # A replay gets the time at which the batch was first planned, and so the same verdicts and letters.
+        clock = as_of or datetime.fromtimestamp(landed[0].batch_millis / 1000, UTC)
+        load = RawLoad(read_raw_trips(spark, [file.path for file in landed]), clock, limits)
+        run_together(
+            spark, partial(store_trips, load, batch), lambda: letters.write_batch(load.dead_letters(), batch.name)
+        )
 
-def _batch_time(rows: DataFrame) -> datetime | None:
-    """When the batch was first planned. A replay gets the same time, and so the same verdicts and letters."""
-    first = rows.select("_batch_millis").first()
-    return first and datetime.fromtimestamp(first[0] / 1000, UTC)
+    arriving = runner.read_paths(spark, source, options).withColumn("batch_millis", F.unix_millis(F.current_timestamp()))
+    return runner.start_batchwise(arriving, store, options, output_mode="append")
 
 
 def _log_entries(counts: DataFrame, new: DataFrame) -> DataFrame:

@@ -1,18 +1,21 @@
 """Feed stored history to a streaming job, in order and in bounded batches."""
 
 from collections.abc import Sequence
+from functools import partial
 from math import ceil
-from time import time
+from time import sleep, time
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
-from cabstand.session import configure
-from cabstand.storage import Location
+from cabstand.session import configure, run_together
+from cabstand.storage import Location, OwnFolder
 from cabstand.streaming.runner import StreamOptions
 from cabstand.workspace import scratch_folder
 
 _FILE_BYTES = 256 * 2**20
+# Object stores date their files to the second.
+_TICK_SECONDS = 1.1
 
 
 def replay(
@@ -25,25 +28,42 @@ def replay(
     """
     stored = Location(configure(spark), table).require("table")
     folder = scratch_folder(spark, "replay")
-    source = folder / "source"
+    source = OwnFolder.make(folder, "source")
     files_per_batch = spark.sparkContext.defaultParallelism
     file_count = max(min_batches * files_per_batch, ceil(stored.size_in_bytes() / _FILE_BYTES))
 
     # The row index lets a flood of rows that tie in the order spread over several files.
     rows = spark.read.schema(schema).parquet(table).select("*", "_metadata.row_index")
-    rows.repartitionByRange(file_count, *order, "row_index").drop("row_index").write.parquet(source.path)
+    rows.repartitionByRange(file_count, *order, "row_index").drop("row_index").write.mode("append").parquet(source.path)
 
-    intake = files_per_batch if _date_in_order(source) else None
-    return source.path, StreamOptions((folder / "checkpoint").path, max_files_per_batch=intake, drain=True)
+    files = [source / name for name in sorted(source.names(), key=lambda name: int(name.split("-")[1]))]
+    if not _date_in_order(files):
+        with source:
+            source = _copy_in_order(files, files_per_batch, OwnFolder.make(folder, "source"))
+    return source.path, StreamOptions((folder / "checkpoint").path, max_files_per_batch=files_per_batch, drain=True)
 
 
-def _date_in_order(source: Location) -> bool:
-    """Make modification times ascend with the part numbers, since those times are what a file stream goes by.
+def batch_count(spark: SparkSession, source: str, options: StreamOptions) -> int:
+    """The number of batches in which a stream takes in a ``replay``."""
+    return ceil(len(Location(spark, source).names()) / options.max_files_per_batch)
 
-    Returns False on stores that keep their own times. There the files have to be read as one batch.
-    """
-    files = [source / name for name in sorted(source.names(), key=lambda name: int(name.split("-")[1]))]
+
+def _date_in_order(files: list[Location]) -> bool:
+    """Make modification times ascend, since a file stream goes by them. False on stores that keep their own times."""
     first_millis = (int(time()) - len(files) - 1) * 1000
     for place, file in enumerate(files):
         file.set_modified_millis(first_millis + place * 1000)
     return not files or files[0].modified_millis() == first_millis
+
+
+def _copy_in_order(files: list[Location], files_per_batch: int, target: OwnFolder) -> OwnFolder:
+    """Have the store itself date the batches in order, by writing each one only after its clock has moved on."""
+
+    def copy(place: int) -> None:
+        target.spark.read.parquet(files[place].path).coalesce(1).write.parquet((target / f"{place:08d}").path)
+
+    for first in range(0, len(files), files_per_batch):
+        sleep(_TICK_SECONDS if first else 0)
+        batch = range(first, min(first + files_per_batch, len(files)))
+        run_together(target.spark, *(partial(copy, place) for place in batch))
+    return target

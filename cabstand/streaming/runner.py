@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from cabstand.schemas import MESSAGE
@@ -53,17 +53,28 @@ class Batch:
     """One micro-batch. ``name`` stays the same when it is replayed, and no other batch of any job shares it."""
 
     rows: DataFrame
+    number: int
     name: str
     may_be_replay: bool
 
 
 def read_files(spark: SparkSession, source: str, schema: StructType, options: StreamOptions) -> DataFrame:
     """The rows of the Parquet files that land in ``source``, oldest file first."""
+    return _watcher(spark, source, options).schema(schema).parquet(source)
+
+
+def read_paths(spark: SparkSession, source: str, options: StreamOptions) -> DataFrame:
+    """The ``path`` of each file that lands in ``source``, oldest first. No file is opened."""
+    listing = "path string, modificationTime timestamp, length long, content binary"
+    return _watcher(spark, source, options).schema(listing).format("binaryFile").load(source).select("path")
+
+
+def _watcher(spark: SparkSession, source: str, options: StreamOptions) -> DataStreamReader:
     Location(configure(spark), source).require("source")
     # By default Spark passes over a file that is dated a week before the newest one, as a moved file can well be.
-    reader = spark.readStream.schema(schema).options(recursiveFileLookup="true", maxFileAge="36500d")
+    reader = spark.readStream.options(recursiveFileLookup="true", maxFileAge="36500d")
     intake = {"maxFilesPerTrigger": options.max_files_per_batch, "maxBytesPerTrigger": options.max_bytes_per_batch}
-    return reader.options(**{name: limit for name, limit in intake.items() if limit is not None}).parquet(source)
+    return reader.options(**{name: limit for name, limit in intake.items() if limit is not None})
 
 
 def read_messages(spark: SparkSession, source: MessageSource, options: StreamOptions) -> DataFrame:
@@ -100,7 +111,7 @@ def start_batchwise(
         # Spark turns adaptive execution off for a stateful plan. That plan is fixed by now, and the writes need it
         # to split large days and hot keys.
         with scoped_settings(session, {"spark.sql.adaptive.enabled": "true"}):
-            store(Batch(batch_rows, f"batch-{number:010d}-{query_id}", may_be_replay=is_first))
+            store(Batch(batch_rows, number, f"batch-{number:010d}-{query_id}", may_be_replay=is_first))
         is_first = False
         if options.after_batch is not None:
             options.after_batch(number)

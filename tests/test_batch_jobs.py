@@ -9,7 +9,7 @@ from cabstand.plans.ingest import LoadCounts, ingest_backlog, load_raw_trips
 from cabstand.plans.marts import Mart
 from cabstand.plans.publish import PublishCounts, publish_trips
 from cabstand.plans.recovery import recover_late, replay_letters
-from cabstand.schemas import FACTS, RAW_FILE
+from cabstand.schemas import FACTS, RAW_FILE, RAW_TRIP
 from cabstand.settings import DedupeWindow
 from cabstand.sources.folders import DeadLetterFolder, MessageFolder, TripArchive
 from cabstand.sources.tables import DayTable
@@ -60,6 +60,21 @@ def test_a_load_keeps_the_first_valid_copy_and_a_rerun_adds_nothing(spark, raw,
         assert json.loads(letter)["errors"] == ["Negative total_amount: -1.0"]
 
 
+def test_a_rerun_after_a_file_with_an_earlier_name_adds_only_that_file(spark, facts, at):
+    def run() -> tuple[int, int]:
+        publish_trips(spark, at("raw"), at("messages"), as_of=NOW)
+        load_raw_trips(spark, at("raw"), facts.path, at("letters"), as_of=NOW)
+        published = MessageFolder(spark, at("messages")).read()
+        assert published.count() == published.select("message_id").distinct().count()
+        return published.count(), DeadLetterFolder(spark, at("letters")).read().count()
+
+    land(at("raw"), [raw_row(), raw_row(fare_amount=-1.0)], RAW_TRIP)
+    assert run() == (2, 1)
+    land(at("raw"), [raw_row(fare_amount=3.0)], RAW_TRIP)
+    Path(at("raw/001.parquet")).rename(at("raw/0.parquet"))
+    assert run() == run() == (3, 1)
+
+
 def test_a_load_needs_its_source_and_its_table(spark, raw, facts, at):
     for job in (load_raw_trips, ingest_backlog):
         with pytest.raises(FileNotFoundError, match="table"):
@@ -130,3 +145,11 @@ def test_a_stopped_chain_is_finished_by_running_it_again(spark, raw, at, monkeyp
     assert sorted(values(top, "zone_rank", "zone_id", "trip_count")) == [(1, 40, 1), (2, 132, 1)]
     assert MessageFolder(spark, at("chain/messages")).read().count() == 4
     assert DeadLetterFolder(spark, at("chain/dead_letters")).read().count() == 1
+
+
+def test_the_chain_leaves_other_days_of_the_mart_alone(spark, raw, at):
+    next_day = raw_row(tpep_pickup_datetime=jan(16), tpep_dropoff_datetime=jan(16, 1))
+    run_chain(spark, raw, at("chain"), as_of=NOW)
+    assert run_chain(spark, land(at("more"), [next_day], RAW_FILE), at("chain"), as_of=LATER).count() == 3
+    built = Mart.zone(spark, at("chain/zone_stats")).table.read_all()
+    assert set(values(built, "stat_date", "updated_at")) == {(jan(15).date(), NOW), (jan(16).date(), LATER)}

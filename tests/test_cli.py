@@ -3,9 +3,11 @@ import json
 import pytest
 
 from cabstand.cli import main
+from cabstand.plans.marts import both_marts
 from cabstand.plans.warehouse import Warehouse
 from cabstand.schemas import RAW_FILE, RAW_TRIP
-from tests.builders import land, raw_row
+from tests.builders import jan, land, message, payload, raw_row
+from tests.comparison import values
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -35,6 +37,17 @@ def test_a_day_from_raw_files_to_reports(at, capsys):
     assert "Status: PASSED" in printed and "row_count on 1 date(s), first 2024-01-16" in printed
 
 
+def test_late_trips_are_reported_and_reach_both_marts_once_recovered(spark, at, capsys):
+    warehouse = Warehouse.under(at("warehouse")).create(spark)
+    land(at("bus"), [message(1, payload("timely")), message(2, payload("late"), jan(20)), message(3, b"")])
+    where = ["--warehouse", at("warehouse"), "--messages", at("bus")]
+    main(["ingest-messages", *where, "--dead-letters", at("letters"), "--checkpoint", at("checkpoint"), "--drain"])
+    assert "stored=1, duplicates=0, late=1, rejected=1" in capsys.readouterr().out
+    main(["refresh-marts", *where[:2]])
+    main(["recover-late", *where])
+    assert [values(mart.table.read_all(), "trip_count") for mart in both_marts(spark, warehouse)] == [[2], [2]]
+
+
 def test_a_ready_made_query_can_be_run_by_name(spark, at, medium_dir):
     assert main(["query", "--name", "partition_readiness", "--data", medium_dir, "--output", at("result")]) == 0
     assert spark.read.parquet(at("result")).count() == 31

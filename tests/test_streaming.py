@@ -1,5 +1,6 @@
 """Each test lands its files by hand, so that it decides where the batch boundaries fall."""
 
+import logging
 import os
 from dataclasses import replace
 from functools import partial
@@ -8,10 +9,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.types import StructType
 
+from cabstand.plans.ingest import load_raw_trips
 from cabstand.plans.marts import Mart
-from cabstand.queries import loads_sql
-from cabstand.queries.streams import stream_dedupe_trips
+from cabstand.queries import loads_sql, streams, streams_sql
 from cabstand.schemas import FACTS, HOURLY_MART, MESSAGE, PUBLISH_ORDER, RAW_TRIP, TRIP, ZONE, ZONE_MART
+from cabstand.session import scoped_settings
 from cabstand.sources.folders import DeadLetterFolder, LoadLog, TripArchive
 from cabstand.sources.tables import DayTable
 from cabstand.storage import Location
@@ -19,8 +21,8 @@ from cabstand.streaming import dedupe, ingest, marts, monitors, runner
 from cabstand.streaming.raw_files import start_file_ingest
 from cabstand.streaming.replay import replay
 from cabstand.streaming.runner import StreamOptions
-from tests.builders import fact_row, frame, jan, land, message, payload, raw_row
-from tests.comparison import rows_of, sql_rows, values
+from tests.builders import NOW, fact_frame, fact_row, frame, jan, land, message, payload, raw_row
+from tests.comparison import assert_matches_sql, assert_same_rows, rows_of, sql_rows, values
 
 
 @pytest.fixture
@@ -72,6 +74,29 @@ def test_ingest_gives_one_result_whatever_the_batches_and_stops(spark, at, optio
     assert sorted(values(facts.read_all(), "trip_id", "tip_amount")) == expected
     assert sorted(values(TripArchive(spark, at("archive")).read(), "trip_id", "tip_amount")) == expected
     assert sorted(values(DeadLetterFolder(spark, at("letters")).read(), "message_id")) == [7, 12, 12]
+    assert ingest.ingest_counts(spark, options) == ingest.IngestCounts(stored=5, duplicates=4, late=1, rejected=3)
+
+
+@pytest.mark.parametrize("files_per_batch", [1, 2])
+def test_a_trip_that_the_table_holds_is_never_stored_again(spark, at, options, files_per_batch):
+    facts = DayTable.create(spark, at("facts"), FACTS)
+    facts.append(fact_frame(spark, fact_row("held", jan(15))))
+    land(at("bus"), [sent(1, "new", jan(15))])
+    land(at("bus"), [sent(2, "held", jan(15)), message(3, b"")])
+    batched = replace(options, max_files_per_batch=files_per_batch)
+    query = ingest.start_ingest(spark, at("bus"), facts.path, at("letters"), at("archive"), options=batched)
+    query.awaitTermination()
+    assert sorted(values(facts.read_all(), "trip_id")) == ["held", "new"]
+    assert values(TripArchive(spark, at("archive")).read(), "trip_id") == ["new"]
+    assert sum(batch.numInputRows for batch in query.recentProgress) == 3
+
+
+def test_a_file_that_lands_out_of_order_loses_no_timely_trip(spark, at, options):
+    for day in (20, 21, 15):
+        land(at("bus"), [sent(day, str(day), jan(day))])
+    facts = DayTable.create(spark, at("facts"), FACTS)
+    ingest.start_ingest(spark, at("bus"), facts.path, at("letters"), options=options).awaitTermination()
+    assert sorted(values(facts.read_all(), "trip_id")) == ["15", "20", "21"]
 
 
 def test_a_stop_between_two_outputs_is_made_good(spark, at, options, monkeypatch):
@@ -185,21 +210,45 @@ def test_landing_files_are_loaded_once_and_logged_the_same_after_a_replay(spark,
     assert values(DeadLetterFolder(spark, at("letters")).read(), "source_file") == ["001.parquet"]
 
 
-def test_landing_files_may_have_a_text_layout(spark, at, options):
-    layout = StructType.fromDDL("PULocationID string, tpep_pickup_datetime string")
-    rows = [{"PULocationID": zone, "tpep_pickup_datetime": "2024-01-15 10:30:00"} for zone in (" 007", "seven")]
-    facts = DayTable.create(spark, at("facts"), FACTS)
-    locations = (land(at("inbox"), rows, layout), facts.path, at("letters"), at("log"))
-    start_file_ingest(spark, *locations, options, layout=layout).awaitTermination()
-    assert values(facts.read_all(), "pickup_location_id") == [7]
-    assert values(LoadLog(spark, at("log")).per_file(), "loaded", "skipped") == [(2, 1)]
+def test_landing_files_of_any_layout_and_name_load_as_in_a_batch(spark, at, options):
+    for kind, zones in (("string", [" 007", "seven"]), ("double", [7.0, 8.0]), ("int", [9])):
+        layout = StructType.fromDDL(f"PULocationID {kind}, tpep_pickup_datetime string")
+        rows = [{"PULocationID": zone, "tpep_pickup_datetime": "2024-01-15 10:30:00"} for zone in zones]
+        land(at("inbox"), rows, layout)
+    streamed, loaded = (DayTable.create(spark, at(name), FACTS) for name in ("streamed", "loaded"))
+    together = replace(options, max_files_per_batch=None)
+    start = partial(start_file_ingest, spark, at("inbox"), streamed.path, at("letters"), at("log"), together, as_of=NOW)
+    start().awaitTermination()
+    land(at("inbox"), [raw_row(), raw_row(fare_amount=-1.0)], RAW_TRIP)
+    os.rename(at("inbox/003.parquet"), at("inbox/0 [late] {100%}.parquet"))
+    start().awaitTermination()
+
+    load_raw_trips(spark, at("inbox"), loaded.path, at("other letters"), as_of=NOW)
+    assert sorted(values(streamed.read_all(), "pickup_location_id")) == [7, 8, 9, 132]
+    assert_same_rows(rows_of(streamed.read_all()), rows_of(loaded.read_all()))
+    assert sorted(values(LoadLog(spark, at("log")).per_file(), "loaded", "skipped")) == [(1, 0), (2, 0), (2, 0), (2, 1)]
+    assert values(DeadLetterFolder(spark, at("letters")).read(), "source_file") == ["0 [late] {100%}.parquet"]
+
+
+def test_mixed_files_give_one_valid_copy_of_every_trip(spark, awkward_dir):
+    found = rows_of(streams.ingest_mixed_files(spark, awkward_dir))
+    copies = sql_rows(awkward_dir, streams_sql.VALID_COPIES_IN_MIXED_FILES)
+    assert sorted(row["trip_id"] for row in found) == sorted({row["trip_id"] for row in copies})
+    assert {tuple(row.values()) for row in found} <= {tuple(row.values()) for row in copies}
+
+
+def test_loads_that_run_at_once_lose_and_double_nothing(spark, awkward_dir):
+    found = streams.concurrent_loads(spark, awkward_dir)
+    assert_matches_sql(found.select(*found.columns[:4]), awkward_dir, streams_sql.COUNTS_AFTER_CONCURRENT_LOADS)
+    assert found.where("hourly_mart_trips > zone_mart_trips").isEmpty()
 
 
 def test_pickup_times_close_windows_and_state_survives_a_restart(spark, at, options):
     def run(*files):
         for rows in files:
             land(at("trips"), [fact_row(trip_id, pickup) for trip_id, pickup in rows], TRIP)
-        query = dedupe.start_dedupe(spark, at("trips"), at("distinct"), options)
+        with scoped_settings(spark, {"spark.sql.streaming.numRecentProgressUpdates": "2"}):
+            query = dedupe.start_dedupe(spark, at("trips"), at("distinct"), options)
         query.awaitTermination()
         return query
 
@@ -210,12 +259,15 @@ def test_pickup_times_close_windows_and_state_survives_a_restart(spark, at, opti
         [("closed", jan(15, 23)), ("closed", jan(15, 23)), ("a", jan(15, 1))],
     )
     assert sorted(values(spark.read.parquet(at("distinct")), "trip_id")) == ["a", "b", "c", "still open"]
-    assert dedupe.rows_dropped_as_late(query) == 3
+    assert dedupe.rows_dropped_as_late(spark, query, options) == 3
     assert query.lastProgress.stateOperators[0].numRowsTotal == 2
 
+    restarted = run([("x", jan(14))], [("y", jan(14))], [("z", jan(14))])
+    assert dedupe.rows_dropped_as_late(spark, restarted, options) == 6
+
 
 def test_the_deduplicated_replay_holds_every_timely_trip_once(spark, awkward_dir):
-    found = rows_of(stream_dedupe_trips(spark, awkward_dir))
+    found = rows_of(streams.stream_dedupe_trips(spark, awkward_dir))
     sql = f"""SELECT {", ".join(found[0])},
         max(pickup_datetime) OVER (ORDER BY ingestion_timestamp) < window_end + INTERVAL 6 HOUR AS timely
         FROM ({loads_sql.ASSIGN_TRIP_WINDOWS})"""
@@ -227,7 +279,10 @@ def test_the_deduplicated_replay_holds_every_timely_trip_once(spark, awkward_dir
     assert {tuple(row.values()) for row in found} <= {tuple(row.values()) for row in copies}
 
 
-def test_a_replay_delivers_every_row_in_order(spark, awkward_dir):
+@pytest.mark.parametrize("store_keeps_its_own_times", [False, True])
+def test_a_replay_delivers_every_row_in_order(spark, awkward_dir, monkeypatch, store_keeps_its_own_times):
+    if store_keeps_its_own_times:
+        monkeypatch.setattr(Location, "set_modified_millis", lambda self, millis: None)
     table = f"{awkward_dir}/trip_messages.parquet"
     source, options = replay(spark, table, MESSAGE, PUBLISH_ORDER, min_batches=4)
     batches = []
@@ -239,7 +294,9 @@ def test_a_replay_delivers_every_row_in_order(spark, awkward_dir):
     assert sum(batches, []) == sorted(values(spark.read.parquet(table), *PUBLISH_ORDER))
 
 
-def test_a_store_that_ignores_file_times_gets_the_replay_as_one_batch(spark, awkward_dir, monkeypatch):
+def test_the_restart_drill_really_stops_even_where_file_times_are_ignored(spark, awkward_dir, monkeypatch, caplog):
     monkeypatch.setattr(Location, "set_modified_millis", lambda self, millis: None)
-    _, options = replay(spark, f"{awkward_dir}/trip_messages.parquet", MESSAGE, PUBLISH_ORDER)
-    assert options.max_files_per_batch is None
+    with caplog.at_level(logging.INFO, "cabstand"):
+        counts = streams.stream_ingest_restart(spark, awkward_dir)
+    assert "stopped after writing batch 1" in caplog.text
+    assert_matches_sql(counts, awkward_dir, streams_sql.STREAM_INGEST_RESTART)

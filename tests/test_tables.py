@@ -1,5 +1,6 @@
 import shutil
 from datetime import date, datetime
+from operator import itemgetter
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -126,17 +127,19 @@ def test_a_stop_in_the_middle_of_a_merge_loses_no_old_row(spark, mart, monkeypat
     assert spark.read.parquet(mart.path).count() == 3
 
 
-def test_a_large_day_is_split_over_several_sorted_files(spark, facts):
+def test_a_large_day_is_split_over_sorted_files_that_overlap_only_at_their_edges(spark, facts):
     trips = fact_frame(spark, fact_row()).select("*", F.explode(F.sequence(F.lit(1), F.lit(40_000)))).repartition(8)
-    trips = trips.withColumns({"trip_id": F.md5(F.hex("col")), "pickup_location_id": F.xxhash64("col") % 9})
+    half_in_zone_0 = F.xxhash64("col") % 9 * (F.col("col") % 2)
+    trips = trips.withColumns({"trip_id": F.md5(F.hex("col")), "pickup_location_id": half_in_zone_0})
     with scoped_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "256k"}):
         facts.append(trips.drop("col"))
     ((rows, disorder, files),) = values(layout_report(facts), "row_count", "rows_out_of_order", "file_count")
     assert (rows, disorder) == (40_000, 0)
     assert files == len(list(Path(facts.path).glob("*/*.parquet"))) > 1
-    for file in Path(facts.path).glob("*/*.parquet"):
-        zones = pq.ParquetFile(file).read()["pickup_location_id"].to_pylist()
-        assert zones == sorted(zones)
+    stored = (pq.ParquetFile(file).read() for file in Path(facts.path).glob("*/*.parquet"))
+    zones_per_file = sorted((rows["pickup_location_id"].to_pylist() for rows in stored), key=itemgetter(0, -1))
+    assert sum(zones_per_file, []) == sorted(sum(zones_per_file, []))
+    assert sum(0 in zones for zones in zones_per_file) > 1
 
 
 def test_the_layout_report_notices_disorder(spark, facts):
