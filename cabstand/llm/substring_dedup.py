@@ -6,8 +6,8 @@ contains an indexed block, and the same words in any other occurrence of that wi
 1. **Probe.** The blocks, and the block-sized rolling windows at every position, are dealt into buckets by hash. A
    block is hit when it matches a rolling window other than itself. Only four bytes per word travel.
 2. **Extend.** Each hit, at both of its ends, is widened to the left and right in every way that makes a full window.
-   These extensions are compared by 128-bit fingerprint with the earliest of their kind, never pair by pair, so a
-   passage that a million documents share costs a million steps. Chance hits of the short hashes fall away here.
+   These extensions are compared by bucket and 96-bit fingerprint with the earliest of their kind, never pair by pair,
+   so a passage that a million documents share costs a million steps. Chance hits fall away here.
 3. **Cut.** Overlapping repeated windows join into maximal repeats, whose words are removed.
 
 The texts are shuffled once, into shards of a few megabytes that all three steps read. A shard settles its own repeats
@@ -43,11 +43,11 @@ from cabstand.llm.workers import ship_library
 from cabstand.workspace import materialize
 
 SHARD_BYTES = 4 * 2**20
-SHARDS_PER_BUCKET = 3
+SHARDS_PER_BUCKET = 2
 _LAST_ID = 2**63 - 1
 _REPORT = "text string, n_words long, n_removed long, removed_spans array<struct<start: long, length: long>>"
 _EXTENSIONS = """
-    bucket long, shard long, high array<long>, low array<long>, doc_id array<long>, position array<int>,
+    bucket long, shard long, high array<long>, low array<int>, doc_id array<long>, position array<int>,
     settled array<int>
 """
 
@@ -127,12 +127,9 @@ class _Search:
     def probes(self, shard: pa.Table) -> pa.Table:
         shard, words = _read(shard)
         positions, keys = self._rolling_keys(words)
-        blocks = np.sort(keys[words.before[positions] % self.block == 0])
-        blocks = blocks[first_of_runs(blocks)]
-        # Two equal probes already show that their block has a match besides itself.
-        probes = np.sort(keys)
-        probes = np.concatenate([probes[:2], probes[2:][probes[2:] != probes[:-2]]])
-        buckets = np.unique(probes >> 32)
+        is_block = words.before[positions] % self.block == 0
+        blocks, probes = _at_most_twice(keys[is_block]), _at_most_twice(keys[~is_block])
+        buckets = np.flatnonzero(np.bincount(keys >> 32))
         lists = {"blocks": _per_key(buckets, blocks >> 32, blocks.astype(np.int32))}
         lists["probes"] = _per_key(buckets, probes >> 32, probes.astype(np.int32))
         return pa.table({"bucket": buckets, "shard": pa.repeat(shard["shard"][0], len(buckets)), **lists})
@@ -146,17 +143,17 @@ class _Search:
         reached = _covered(len(words), np.maximum(hits - self.block + 1, 0), hits + 1)
         starts = np.flatnonzero(reached & (words.remaining >= self.window))
         high, low = (_fingerprints(words.hashes(seed), starts, self.window).view(np.int64) for seed in (1, 2))
-        order = np.lexsort((low, high, high % self.buckets))
-        high, low, starts = high[order], low[order], starts[order]
-        first = first_of_runs(high, low)
-        ids = shard["doc_id"].to_numpy()[words.text_numbers[starts[first]]]
-        bucket = high % self.buckets
-        buckets = np.unique(bucket)
-        columns = {"high": high[first], "low": low[first], "doc_id": ids, "position": starts[first].astype(np.int32)}
-        lists = {name: _per_key(buckets, bucket[first], values) for name, values in columns.items()}
+        first = _is_earliest(high, low, starts)
+        bucket = (low >> 32) % self.buckets
+        buckets = np.flatnonzero(np.bincount(bucket))
+        # Within a bucket the windows stay in reading order, in which their ids and positions compress well.
+        sent = np.flatnonzero(first)[np.argsort(bucket[first], kind="stable")]
+        ids = shard["doc_id"].to_numpy()[words.text_numbers[starts]]
+        columns = {"high": high, "low": low.astype(np.int32), "doc_id": ids, "position": starts.astype(np.int32)}
+        lists = {name: _per_key(buckets, bucket[sent], values[sent]) for name, values in columns.items()}
         # The shard's own repeats are settled. They ride along in equal parts, whatever their fingerprints are.
-        parts = np.linspace(0, len(starts) - len(ids), len(buckets) + 1).astype(np.int64)
-        lists["settled"] = to_lists(np.sort(starts[~first]).astype(np.int32), parts)
+        parts = np.linspace(0, len(starts) - len(sent), len(buckets) + 1).astype(np.int64)
+        lists["settled"] = to_lists(starts[~first].astype(np.int32), parts)
         return pa.table({"bucket": buckets, "shard": pa.repeat(shard["shard"][0], len(buckets)), **lists})
 
     def cut(self, shard: pa.Table, found: pa.Table) -> pa.Table:
@@ -186,14 +183,17 @@ class _Search:
 
 
 def _hits(bucket: pa.Table) -> pa.Table:
-    """Tell each shard which of its probes match a block, other than by being that block."""
-    blocks, _ = from_lists(bucket["blocks"])
-    probes, offsets = from_lists(bucket["probes"])
-    ordered = np.sort(probes)
-    matched = np.intersect1d(blocks, ordered[~first_of_runs(ordered)])
-    is_hit = pc.is_in(probes, pa.array(matched)).to_numpy(zero_copy_only=False)
-    hits = to_lists(probes[is_hit], offsets_of(is_hit)[offsets])
-    return pa.table({"bucket": bucket["bucket"], "shard": bucket["shard"], "hits": hits})
+    """Tell each shard which of its blocks and probes have met. A block is also a probe for all the other blocks."""
+    sent = [from_lists(bucket[name]) for name in ("blocks", "probes")]
+    (blocks, _), (probes, _) = sent
+    ordered = np.sort(np.concatenate([blocks, probes]))
+    matched = pa.array(np.intersect1d(blocks, ordered[~first_of_runs(ordered)]))
+    answers = []
+    for hashes, offsets in sent:
+        is_hit = pc.is_in(hashes, matched).to_numpy(zero_copy_only=False)
+        hits = to_lists(hashes[is_hit], offsets_of(is_hit)[offsets])
+        answers.append(bucket.select(["bucket", "shard"]).append_column("hits", hits))
+    return pa.concat_tables(answers)
 
 
 def _repeats(bucket: pa.Table) -> pa.Table:
@@ -202,13 +202,25 @@ def _repeats(bucket: pa.Table) -> pa.Table:
     positions, offsets = from_lists(bucket["position"])
     settled, settled_offsets = from_lists(bucket["settled"])
     senders = bucket["shard"].to_numpy()
-    order = np.lexsort((senders[owners(offsets)], ids, low, high))
-    is_repeat = np.empty(len(order), bool)
-    is_repeat[order] = ~first_of_runs(high[order], low[order])
+    is_repeat = ~_is_earliest(high, low, ids, senders[owners(offsets)])
     answers = [to_lists(positions[is_repeat], offsets_of(is_repeat)[offsets]), to_lists(settled, settled_offsets)]
     return pa.table({"shard": np.tile(senders, 2), "position": pa.concat_arrays(answers)})
 
 
+def _is_earliest(high: np.ndarray, low: np.ndarray, *place: np.ndarray) -> np.ndarray:
+    """Mark the window that comes first by ``place`` among those with the same fingerprint."""
+    order = np.lexsort((*reversed(place), low, high))
+    earliest = np.empty(len(order), bool)
+    earliest[order] = first_of_runs(high[order], low[order])
+    return earliest
+
+
+def _at_most_twice(keys: np.ndarray) -> np.ndarray:
+    """The keys in order. Two equal ones already make a hit, so further copies are left out."""
+    keys = np.sort(keys)
+    return np.concatenate([keys[:2], keys[2:][keys[2:] != keys[:-2]]])
+
+
 def _read(shard: pa.Table) -> tuple[pa.Table, Words]:
     ordered = shard.sort_by([("doc_id", "ascending"), ("text", "ascending")])
     return ordered, Words.of(ordered["text"])
