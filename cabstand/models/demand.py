@@ -16,29 +16,33 @@ _RHYTHM_PRIOR_TRIPS = 5
 _SELF_RELIANT_TRIPS = 30
 # So many pickups can happen by chance in an hour that usually has none.
 _CHANCE_TRIPS = 3
+# A day is fully loaded if it has pickups in at least this share of the zones and hours in which the best one has.
+_LOADED_SHARE = 0.1
 
 
-def forecast_week(facts: DataFrame, first_day: Day, history_weeks: int = 8) -> Evaluation:
+def forecast_week(facts: DataFrame, first_day: Day) -> Evaluation:
     """Forecast the 168 hours from ``first_day`` for every zone seen before it, and compare with what happened.
 
     A quiet zone's counts are mostly noise, so it gets its share of the city's demand for that hour of the week. A
     busy zone gets the median of the same hour in past weeks, which a holiday or a double load cannot shift. Zones in
-    between get a blend. Dates without any facts are gaps in the data, not days without demand. The baseline repeats
-    the week before.
+    between get a blend. Every earlier date counts. One with few or no facts is a gap in the data and not a day without
+    demand, so it speaks only for the hours in which it has trips. The baseline repeats the week before.
     """
     start = F.lit(as_day(first_day))
     hours_ahead = (F.datediff("pickup_date", start) * 24 + F.hour("pickup_datetime")).alias("ahead")
     counts = materialize(facts.groupBy(F.col("pickup_location_id").alias("zone_id"), hours_ahead).count())
-    in_history = F.col("ahead").between(-history_weeks * HOURS_PER_WEEK, -1)
-    # One value for each day of the history that has facts, so no more than seven per week.
-    loaded_days = [day for (day,) in counts.where(in_history).select(F.floor(F.col("ahead") / 24)).distinct().collect()]
+    # The calendar bounds the number of days, whatever the volume.
+    coverage = dict(counts.where("ahead < 0").groupBy(_day()).count().collect())
+    enough = _LOADED_SHARE * max(coverage.values(), default=0)
+    loaded_days = [day for day, zone_hours in coverage.items() if zone_hours >= enough]
     loaded_weeks = constant([sum(day % 7 == weekday for day in loaded_days) for weekday in range(7)], "array<int>")
 
     week = (
-        _hours_of_the_week(counts, in_history)
+        _hours_of_the_week(counts, loaded_days)
         .withColumn("hour_start", F.timestamp_add("HOUR", "slot", start.cast("timestamp")))
-        .withColumn("weeks", loaded_weeks[(F.col("slot") / 24).cast("int")])
-        .withColumn("past_trips", _past_trips_without_spike())
+        .withColumn("loaded_weeks", loaded_weeks[(F.col("slot") / 24).cast("int")])
+        .withColumn("weeks", F.col("loaded_weeks") + F.col("other_weeks"))
+        .withColumn("past_trips", _past_trips_without_spike() * _share_of_loaded_weeks())
         .withColumn("city_trips", F.sum("past_trips").over(Window.partitionBy("slot")))
         .withColumn("pooled", _pooled_estimate(len(loaded_days)))
     )
@@ -53,7 +57,7 @@ def forecast_week(facts: DataFrame, first_day: Day, history_weeks: int = 8) -> E
     )
 
 
-def _hours_of_the_week(counts: DataFrame, in_history: Column) -> DataFrame:
+def _hours_of_the_week(counts: DataFrame, loaded_days: list[int]) -> DataFrame:
     """A row for each known zone and ``slot`` of the week, with what was and what will be counted in that slot."""
     ahead, trips, slot = F.col("ahead"), F.col("count"), F.col("slot")
     observed = (
@@ -62,8 +66,9 @@ def _hours_of_the_week(counts: DataFrame, in_history: Column) -> DataFrame:
         .agg(
             F.sum(F.when(ahead == slot, trips)).alias("actual_trips"),
             F.sum(F.when(ahead == slot - HOURS_PER_WEEK, trips)).alias("trips_week_before"),
-            F.sum(F.when(in_history, trips)).alias("past_trips"),
-            F.sort_array(F.collect_list(F.when(in_history, trips)), asc=False).alias("past_weeks"),
+            F.sum(F.when(ahead < 0, trips)).alias("past_trips"),
+            F.sort_array(F.collect_list(F.when(ahead < 0, trips)), asc=False).alias("past_weeks"),
+            F.count_if((ahead < 0) & ~_day().isin(loaded_days)).alias("other_weeks"),
         )
     )
     zones = counts.where(ahead < 0).select("zone_id").distinct()
@@ -71,6 +76,15 @@ def _hours_of_the_week(counts: DataFrame, in_history: Column) -> DataFrame:
     return slots.join(observed, ["zone_id", "slot"], "left").fillna(0)
 
 
+def _day() -> Column:
+    return F.floor(F.col("ahead") / 24)
+
+
+def _share_of_loaded_weeks() -> Column:
+    """Scales a slot that was seen in more weeks than were loaded, so that all zones are compared over equal time."""
+    return F.coalesce(F.try_divide(F.nullifzero("loaded_weeks"), "weeks"), F.lit(1))
+
+
 def _past_trips_without_spike() -> Column:
     """A slot's past trips, with its highest week cut down if that dwarfs the second highest."""
     highest, second = (F.zeroifnull(F.get("past_weeks", place)) for place in (0, 1))
@@ -88,7 +102,8 @@ def _pooled_estimate(loaded_days: int) -> Column:
         return F.sum(trips).over(Window.partitionBy(*among))
 
     hour, weekend = F.hour("hour_start"), F.weekday("hour_start") >= 5
-    city_rate = F.coalesce(F.try_divide("city_trips", "weeks"), total("past_trips", hour) / max(loaded_days, 1))
+    any_day_rate = total("past_trips", hour) / max(loaded_days, 1)
+    city_rate = F.coalesce(F.try_divide("city_trips", "loaded_weeks"), any_day_rate)
     share = F.zeroifnull(F.try_divide(total("past_trips", "zone_id"), total("city_trips", "zone_id")))
     seen, expected = total("past_trips", hour, weekend, "zone_id"), share * total("past_trips", hour, weekend)
     return city_rate * share * (seen + _RHYTHM_PRIOR_TRIPS) / (expected + _RHYTHM_PRIOR_TRIPS)

@@ -34,10 +34,15 @@ class Evaluation:
 def split_at(trips: DataFrame, first_held_out: Day) -> tuple[DataFrame, DataFrame]:
     """The trips before ``first_held_out``, to learn from, and the rest.
 
-    Repeated rows are learned from once. Otherwise one odd trip that was stored a million times would set the model.
+    Identical rows among the first are folded into one, whose number of ``copies`` is its weight.
     """
     is_earlier = F.col("pickup_date") < as_day(first_held_out)
-    return trips.where(is_earlier).distinct(), trips.where(~is_earlier)
+    return trips.where(is_earlier).groupBy(*trips.columns).agg(F.count("*").alias("copies")), trips.where(~is_earlier)
+
+
+def earlier_median(trips: DataFrame, first_held_out: Day, value: Column) -> float:
+    """The median over all rows before ``first_held_out``, repeats included; 0 if there are none."""
+    return trips.where(F.col("pickup_date") < as_day(first_held_out)).agg(median(value)).first()[0] or 0.0
 
 
 def median(value: Column) -> Column:

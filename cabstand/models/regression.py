@@ -17,11 +17,10 @@ _RIDGE = 1e-6
 
 @dataclass(frozen=True)
 class LinearFit:
-    """A fitted line, and the median of the target that it was fitted to."""
+    """A fitted line."""
 
     intercept: float
     slopes: tuple[float, ...]
-    target_median: float
 
     def predict(self, features: Sequence[Column]) -> Column:
         """The prediction as plain arithmetic, so that scoring stays in generated code."""
@@ -29,29 +28,36 @@ class LinearFit:
         return sum(terms, F.lit(self.intercept))
 
 
-def fit_robustly(rows: DataFrame, features: Sequence[Column], target: Column, refits: int = 2) -> LinearFit:
-    """Iteratively reweighted least squares, with Cauchy weights scaled by the median absolute residual.
+def fit_robustly(
+    rows: DataFrame, features: Sequence[Column], target: Column, copies: Column | None = None, refits: int = 2
+) -> LinearFit:
+    """Iteratively reweighted least squares under the Geman-McClure loss, with each row weighted by its ``copies``.
 
-    Trip data has tenfold amounts and meters left running for hours. Each refit gives such rows less say. This takes
-    several passes over ``rows``, so cache them.
+    Trip data has tenfold amounts and meters left running for hours, and one such trip may be stored a million times.
+    So the starting line and the typical miss are taken with every row counted once. From there each refit counts all
+    copies, and gives a row the less say the further off it is. This takes several passes over ``rows``, so cache them.
     """
-    data = rows.select(F.array(*features).cast("array<double>").alias("inputs"), target.alias("label"))
-    (target_median,) = data.agg(median(F.col("label"))).first()
-    if target_median is None:
+    inputs = F.array(*features).cast("array<double>").alias("inputs")
+    data = rows.select(inputs, target.alias("label"), (F.lit(1) if copies is None else copies).alias("copies"))
+    if data.isEmpty():
         warn(NOTHING_TO_LEARN, stacklevel=2)
-        return LinearFit(0.0, (0.0,) * len(features), 0.0)
+        return LinearFit(0.0, (0.0,) * len(features))
 
     def solve(weight: Column) -> LinearFit:
         weighted = data.withColumns({"features": array_to_vector(F.col("inputs")), "weight": weight})
         model = LinearRegression(solver="normal", regParam=_RIDGE, weightCol="weight").fit(weighted)
-        return LinearFit(model.intercept, tuple(model.coefficients.toArray().tolist()), target_median)
+        return LinearFit(model.intercept, tuple(model.coefficients.toArray().tolist()))
 
-    inputs = [F.col("inputs")[place] for place in range(len(features))]
     fit = solve(F.lit(1.0))
     for _ in range(refits):
-        miss = F.abs(F.col("label") - fit.predict(inputs))
+        miss = F.abs(F.col("label") - fit.predict([F.col("inputs")[place] for place in range(len(features))]))
         (typical_miss,) = data.agg(median(miss)).first()
         if typical_miss == 0:
             break
-        fit = solve(1 / (1 + F.pow(miss / (2 * typical_miss), 2)))
+        fit = solve(F.col("copies") * trust(miss, 3 * typical_miss))
     return fit
+
+
+def trust(miss: Column, scale: float) -> Column:
+    """The Geman-McClure weight of a row: near 1 for a small ``miss``, and fading with its fourth power beyond ``scale``."""
+    return F.pow(1 + F.pow(miss / scale, 2), -2)

@@ -18,9 +18,10 @@ CARD = 1
 
 # The weight of the prior that a category makes no difference, counted in trips.
 _PRIOR_TRIPS = 5
-_CODES_PER_TRAIT = 512
-# Further passes only polish the weights of rare zones, and leave the order of the scores as it is.
-_SOLVER_PASSES = 15
+# Huber's bound, in standard deviations, on how far the copies of one trip can pull the fit.
+_HUBER_DEVIATIONS = 2
+# The solver stops when it has converged. This only guards against a fit that never does.
+_RUNAWAY_PASSES = 10_000
 
 
 def score_generous_tips(facts: DataFrame, zones: DataFrame, first_held_out: Day, min_rate: float = 0.2) -> Evaluation:
@@ -49,15 +50,15 @@ def score_generous_tips(facts: DataFrame, zones: DataFrame, first_held_out: Day,
 
 
 def _with_areas(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    areas = zones.select("zone_id", F.hash("borough", "service_zone"))
+    areas = zones.select("zone_id", F.to_json(F.struct("borough", "service_zone")))
     for end in ("pickup", "dropoff"):
         trips = trips.join(areas.toDF(f"{end}_location_id", f"{end}_area"), f"{end}_location_id", "left")
     return trips
 
 
 def _traits() -> dict[str, Column]:
-    """What the model knows about a trip, each as a small category code. Unknown values share code 0."""
-    values = {
+    """What the model knows about a trip, each as a category."""
+    return {
         "pickup_area": F.col("pickup_area"),
         "dropoff_area": F.col("dropoff_area"),
         "pickup_zone": F.col("pickup_location_id"),
@@ -65,29 +66,35 @@ def _traits() -> dict[str, Column]:
         "eighth_of_day": F.floor(F.hour("pickup_datetime") / 3),
         "fare_band": F.floor(F.log1p("fare_amount") * 2),
     }
-    return {name: F.pmod(F.zeroifnull(value), F.lit(_CODES_PER_TRAIT)).cast("int") for name, value in values.items()}
 
 
 def _fit_log_odds(training: DataFrame, traits: list[str]) -> Column:
-    """The fitted model as a sum of one weight per trait; a category that it has not seen adds nothing.
+    """The fitted model as a sum of one weight per trait. Null and unseen categories share the code 0.
 
-    Trips with equal traits are counted first. The solver's many passes then run over those counts, not over trips.
+    Trips with equal traits are added up first. The solver's many passes then run over those cells, not over trips.
     """
-    counts = training.groupBy(*traits, F.col("generous").cast("double").alias("label")).count()
-    cells, measured = materialize_measured(counts, trips=F.sum("count"))
-    if not measured["trips"]:
+    # The n copies of a trip all agree, which puts them about sqrt(n) deviations from what n separate trips would show.
+    weight = F.col("copies") * F.least(F.lit(1), _HUBER_DEVIATIONS / F.sqrt("copies"))
+    label = F.col("generous").cast("double").alias("label")
+    totals = training.groupBy(*traits, label).agg(F.sum(weight).alias("weight"))
+    cells, seen = materialize_measured(totals, weight=F.sum("weight"), **{name: F.collect_set(name) for name in traits})
+    if not seen["weight"]:
         warn(NOTHING_TO_LEARN, stacklevel=2)
         return F.lit(0.0)
 
-    indicators = [f"is_{name}" for name in traits]
-    encoder = OneHotEncoder(inputCols=traits, outputCols=indicators, dropLast=False).fit(cells)
-    examples = VectorAssembler(inputCols=indicators, outputCol="features").transform(encoder.transform(cells))
+    types = dict(cells.dtypes)
+    known = {name: constant(sorted(seen[name]), f"array<{types[name]}>") for name in traits if seen[name]}
+    codes = {name: F.zeroifnull(F.array_position(values, F.col(name))).cast("int") for name, values in known.items()}
+    indicators = [f"is_{name}" for name in codes]
+    coded = cells.withColumns(codes)
+    encoder = OneHotEncoder(inputCols=list(codes), outputCols=indicators, dropLast=False).fit(coded)
+    examples = VectorAssembler(inputCols=indicators, outputCol="features").transform(encoder.transform(coded))
     model = LogisticRegression(
-        weightCol="count", regParam=_PRIOR_TRIPS / measured["trips"], standardization=False, maxIter=_SOLVER_PASSES
+        weightCol="weight", regParam=_PRIOR_TRIPS / seen["weight"], standardization=False, maxIter=_RUNAWAY_PASSES
     ).fit(examples)
 
     weights = iter(model.coefficients.toArray().tolist())
     log_odds = F.lit(model.intercept)
-    for name, size in zip(traits, encoder.categorySizes, strict=True):
-        log_odds += F.zeroifnull(F.get(constant(list(islice(weights, size)), "array<double>"), name))
+    for code, size in zip(codes.values(), encoder.categorySizes, strict=True):
+        log_odds += F.get(constant(list(islice(weights, size)), "array<double>"), code)
     return log_odds

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from cabstand.functions.clock import SECONDS_PER_DAY, Day
 from cabstand.functions.trips import duration_seconds, has_plausible_duration
-from cabstand.models.evaluation import Evaluation, median, split_at
-from cabstand.models.regression import fit_robustly
+from cabstand.models.evaluation import Evaluation, earlier_median, median, split_at
+from cabstand.models.regression import fit_robustly, trust
 from cabstand.schemas import FACTS, ROUTE
 from cabstand.session import cached
 from cabstand.settings import Thresholds
@@ -16,7 +16,7 @@ from cabstand.workspace import lookup_side
 
 _METRIC = "median absolute error"
 
-# A route has a flat fare if at least this many of its trips, and this share of them, paid one and the same amount.
+# A route has a flat fare if at least this many different trips, and this share of its rows, paid the same amount.
 _FLAT_FARE_TRIPS = 4
 _FLAT_FARE_SHARE = 2 / 3
 
@@ -24,8 +24,8 @@ _FLAT_FARE_SHARE = 2 / 3
 _DAILY_WAVES = 3
 # A route's own pace counts in full only once it has many more trips than this.
 _ROUTE_PRIOR_TRIPS = 3
-# No single trip counts as more than twice as slow or as fast as expected.
-_MAX_LOG_RESIDUAL = log(2)
+# A trip that is twice as slow or as fast as expected has a quarter of its say in its route's pace.
+_DOUBTFUL_LOG_RESIDUAL = log(2)
 
 
 def estimate_fares(facts: DataFrame, first_held_out: Day, limits: Thresholds = Thresholds()) -> Evaluation:
@@ -34,11 +34,12 @@ def estimate_fares(facts: DataFrame, first_held_out: Day, limits: Thresholds = T
     The model mirrors a tariff: a flag fall plus rates per mile and per minute, except on routes that turn out to have
     a flat fare. The baseline always predicts the median fare.
     """
-    earlier, later = split_at(_plausible(facts, limits), first_held_out)
+    trips = _plausible(facts, limits)
+    earlier, later = split_at(trips, first_held_out)
     known_fare = F.when(F.col("fare_amount").between(0, limits.max_fare), F.col("fare_amount"))
     meter = [F.col("trip_distance"), _minutes()]
     with cached(earlier.where(known_fare.isNotNull())) as training:
-        tariff = fit_robustly(training, meter, known_fare)
+        tariff = fit_robustly(training, meter, known_fare, F.col("copies"))
         flat_fares = lookup_side(_flat_fares(training))
 
     predicted = F.coalesce("flat_fare", F.greatest(tariff.predict(meter), F.lit(0.0)))
@@ -49,7 +50,7 @@ def estimate_fares(facts: DataFrame, first_held_out: Day, limits: Thresholds = T
         predictions,
         _METRIC,
         model=median(F.abs(known_fare - F.col("predicted_fare"))),
-        baseline=median(F.abs(known_fare - tariff.target_median)),
+        baseline=median(F.abs(known_fare - earlier_median(trips, first_held_out, known_fare))),
     )
 
 
@@ -59,13 +60,15 @@ def estimate_durations(facts: DataFrame, first_held_out: Day, limits: Thresholds
     Traffic multiplies travel time, so the model works on logarithms: distance, time of day and weekend give the
     city's pace, and each route adds its own deviation from that. The baseline always predicts the median duration.
     """
-    earlier, later = split_at(_plausible(facts, limits).drop("fare_amount"), first_held_out)
+    trips = _plausible(facts, limits).drop("fare_amount")
+    earlier, later = split_at(trips, first_held_out)
     features, log_minutes = _pace_features(), F.log(_minutes())
     with cached(earlier) as training:
-        pace = fit_robustly(training, features, log_minutes, refits=1)
+        pace = fit_robustly(training, features, log_minutes, F.col("copies"), refits=1)
         expected = pace.predict(features)
-        residual = _clamp(log_minutes - expected, -_MAX_LOG_RESIDUAL, _MAX_LOG_RESIDUAL)
-        deviation = F.sum(residual) / (F.count("*") + _ROUTE_PRIOR_TRIPS)
+        residual = log_minutes - expected
+        weight = F.col("copies") * trust(residual, _DOUBTFUL_LOG_RESIDUAL)
+        deviation = F.sum(weight * residual) / (F.sum(weight) + _ROUTE_PRIOR_TRIPS)
         routes = lookup_side(training.groupBy(*ROUTE).agg(deviation.alias("deviation")))
 
     predicted = _clamp(
@@ -79,7 +82,7 @@ def estimate_durations(facts: DataFrame, first_held_out: Day, limits: Thresholds
         predictions,
         _METRIC,
         model=median(F.abs(actual - F.col("predicted_minutes"))),
-        baseline=median(F.abs(actual - F.exp(F.lit(pace.target_median)))),
+        baseline=median(F.abs(actual - earlier_median(trips, first_held_out, _minutes()))),
     )
 
 
@@ -94,14 +97,12 @@ def _minutes() -> Column:
 
 
 def _flat_fares(training: DataFrame) -> DataFrame:
-    tallies = training.groupBy(*ROUTE, "fare_amount").count()
+    tallies = training.groupBy(*ROUTE, "fare_amount").agg(F.sum("copies").alias("rows"), F.count("*").alias("trips"))
     routes = tallies.groupBy(*ROUTE).agg(
-        F.max_by("fare_amount", "count").alias("flat_fare"),
-        F.max("count").alias("alike"),
-        F.sum("count").alias("trips"),
+        F.max(F.struct("rows", "trips", "fare_amount")).alias("usual"), F.sum("rows").alias("rows")
     )
-    is_flat = (F.col("alike") >= _FLAT_FARE_TRIPS) & (F.col("alike") >= F.col("trips") * _FLAT_FARE_SHARE)
-    return routes.where(is_flat).select(*ROUTE, "flat_fare")
+    is_flat = (F.col("usual.trips") >= _FLAT_FARE_TRIPS) & (F.col("usual.rows") >= F.col("rows") * _FLAT_FARE_SHARE)
+    return routes.where(is_flat).select(*ROUTE, F.col("usual.fare_amount").alias("flat_fare"))
 
 
 def _pace_features() -> list[Column]:

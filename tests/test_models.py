@@ -65,7 +65,9 @@ def test_durations_beat_half_of_the_baseline_error(spark, request, dataset):
     assert np.median(abs(actual - predicted)) <= np.median(abs(actual - usual)) / 2
 
 
-def test_tip_scores_order_most_pairs_correctly_and_report_that_share(data):
+@pytest.mark.parametrize("dataset", ["awkward_dir", "medium_dir"])
+def test_tip_scores_order_most_pairs_correctly_and_report_that_share(spark, request, dataset):
+    data = Dataset(spark, request.getfixturevalue(dataset))
     evaluation = tipping.score_generous_tips(data.facts(), data.zones(), FIRST_HELD_OUT)
     scores, generous = column(evaluation.predictions, "score"), column(evaluation.predictions, "generous") == 1
     ordered = (np.sign(scores[generous, None] - scores[None, ~generous]).mean() + 1) / 2
@@ -93,6 +95,38 @@ def test_held_out_answers_do_not_reach_the_predictions_even_of_unseen_zones(spar
     assert {trip: after[trip] for trip in shared} == pytest.approx({trip: before[trip] for trip in shared}, rel=1e-4)
 
 
+def test_repeats_carry_weight_in_the_fits_and_the_baselines(spark, data):
+    def learned(cheap_copies: int, dear_copies: int) -> list[float]:
+        cheap = [fact_row(f"cheap {n}", seconds=600, fare_amount=10 + n / 99, tip_amount=0.0) for n in range(9)]
+        dear = [fact_row(f"dear {n}", seconds=600, fare_amount=11 + n / 99, tip_amount=5.0) for n in range(9)]
+        slow = [row | {"dropoff_datetime": jan(15, 10, 42), "fare_amount": None} for row in dear]
+        rows = [*cheap * cheap_copies, *(dear + slow) * dear_copies, fact_row("asked", jan(29, 10, 30), seconds=600)]
+        facts = fact_frame(spark, *rows)
+        fares = trip_estimates.estimate_fares(facts, FIRST_HELD_OUT)
+        return [
+            fares.baseline,
+            fares.predictions.first().predicted_fare,
+            trip_estimates.estimate_durations(facts, FIRST_HELD_OUT).predictions.first().predicted_minutes,
+            tipping.score_generous_tips(facts, data.zones(), FIRST_HELD_OUT).predictions.first().score,
+        ]
+
+    mostly_cheap, mostly_dear = learned(3, 1), learned(1, 3)
+    assert all(low + 0.3 < high for low, high in zip(mostly_cheap, mostly_dear, strict=True))
+    assert (mostly_cheap[-1], mostly_dear[-1]) == pytest.approx((0.25, 0.75), abs=0.01)
+
+
+def test_the_tip_model_keeps_every_zone_apart(spark, data):
+    tips = {300: 0.0, 300 + 512: 5.0}
+    rows = [
+        fact_row(f"{zone} {day}", jan(day), pickup_location_id=zone, tip_amount=tip)
+        for zone, tip in tips.items()
+        for day in range(-100, 26)
+    ]
+    scored = tipping.score_generous_tips(fact_frame(spark, *rows), data.zones(), FIRST_HELD_OUT).predictions
+    stingy, generous = values(scored.orderBy("trip_id"), "score")
+    assert stingy < 0.15 and generous > 0.85
+
+
 def test_a_model_with_nothing_to_learn_from_warns_and_predicts_a_constant(spark, data):
     facts = fact_frame(spark, STRANGER)
     with pytest.warns(UserWarning, match="no trips to learn from"):
@@ -136,6 +170,26 @@ def test_a_missing_day_and_a_double_load_do_not_mislead_the_forecast_of_a_busy_z
     assert values(forecast, "predicted_trips") == pytest.approx([2000] * 7, rel=0.01)
 
 
+def test_old_history_moves_the_forecast_and_stray_dates_hardly_do(spark, data):
+    def forecast(*added: dict) -> dict[int, float]:
+        facts = data.facts().unionByName(fact_frame(spark, *added))
+        predictions = demand.forecast_week(facts, FIRST_HELD_OUT).predictions
+        return dict(values(predictions.groupBy("zone_id").sum("predicted_trips"), "zone_id", "sum(predicted_trips)"))
+
+    usual = forecast()
+    with_strays = forecast(*(fact_row("stray", jan(-100 * n, n), pickup_location_id=117) for n in range(1, 15)))
+    with_old_zone = forecast(*(fact_row("old", jan(day, 8), pickup_location_id=999) for day in range(-150, -65)))
+    assert sum(with_strays.values()) == pytest.approx(sum(usual.values()), rel=0.01)
+    assert with_old_zone[999] > 1 and with_old_zone[117] == pytest.approx(usual[117], rel=0.02)
+
+
+def test_on_many_trips_the_clusters_halve_the_spread(spark, data_root):
+    found = models.zone_profile_clusters(spark, str(data_root / "sf0.1")).orderBy("zone_id")
+    weights, profiles = column(found, "trip_count"), column(found, "profile")
+    spread = ((profiles - np.average(profiles, axis=0, weights=weights)) ** 2).sum(axis=1)
+    assert weights.sum() >= 50_000 and weights @ column(found, "distance") ** 2 <= 0.5 * weights @ spread
+
+
 def test_clusters_are_settled_and_tighter_than_one(spark, awkward_dir):
     found = models.zone_profile_clusters(spark, awkward_dir).orderBy("zone_id")
     weights, profiles, labels = column(found, "trip_count"), column(found, "profile"), values(found, "cluster_id")
@@ -182,7 +236,7 @@ def test_planted_oddities_pass_every_rule_but_score_in_the_top_percent(spark, da
     assert (by_id["blank"]["anomaly_score"], by_id["blank"]["oddest_aspect"]) == (0, None)
 
 
-def test_a_flood_of_copies_of_one_odd_trip_teaches_no_more_than_one_copy(spark, data):
+def test_a_flood_of_copies_of_one_odd_trip_does_not_spoil_the_models(spark, data):
     odd = fact_frame(spark, fact_row("odd", seconds=20_000, fare_amount=900.0, pickup_location_id=246, vendor_id=2))
     flood = odd.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(4500)))).drop("copy")
     once, flooded = data.facts().unionByName(odd), data.facts().unionByName(flood)
