@@ -61,7 +61,7 @@ class ScanSettings:
 def scan_licenses(
     documents: DataFrame, templates: Sequence[Template] = STANDARD_TEMPLATES, settings: ScanSettings = ScanSettings()
 ) -> DataFrame:
-    """One row for each document and each template that it holds: ``doc_id``, ``license``, ``template``, ``containment``.
+    """One row per document and template that it holds: ``doc_id``, ``license``, ``template``, ``containment``.
 
     Words are runs of letters and digits, whatever their case. ``containment`` is the greatest share of the template's
     distinct shingles found in one place, that is within twice the template's length of a window that retrieved it.

@@ -59,8 +59,8 @@ def top_k_by_inner_product(
 
     Both inputs have ``vec_id`` and ``vector``, an array of integers. Ties go to the smaller id, and a query never
     matches its own id. A shorter vector is read as if padded with zeros. A row takes no part if its id, its vector or
-    a component is null, or if its norm is 2^31 or more, where scores could overflow. A repeated candidate fills one rank
-    for each copy. A repeated query is answered once, and queries that share only an id are each answered.
+    a component is null, or if its norm is 2^31 or more, where scores could overflow. A repeated candidate fills one
+    rank for each copy. A repeated query is answered once, and queries that share only an id are each answered.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -226,5 +226,5 @@ def _solve_tile(asked: pa.Table, offered: pa.Table, k: int) -> pa.Table:
             order = np.lexsort((-scores[query, candidate], query))
             best = order[np.arange(len(order)) - np.searchsorted(query, query) < k]
             query, candidate = query[best], candidate[best]
-            found.append(np.stack([query_ids[rows][query], keys[rows][query], ids[candidate], scores[query, candidate]]))
+            found.append([query_ids[rows][query], keys[rows][query], ids[candidate], scores[query, candidate]])
     return pa.table(list(np.concatenate(found, axis=1)), ["query_id", "query_key", "vec_id", "score"])

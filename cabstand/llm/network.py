@@ -26,7 +26,7 @@ class Network:
 
     @classmethod
     def fit(cls, inputs: np.ndarray, labels: np.ndarray, seed: int = 0) -> "Network":
-        """Minimize the log loss with Adam, then calibrate. The same examples in the same order give the same network."""
+        """Minimize the log loss with Adam, then calibrate. Equal examples in equal order give equal networks."""
         random, width = np.random.default_rng(seed), inputs.shape[1]
         centre = inputs.sum(axis=0, dtype=float) / max(len(inputs), 1)
         start = random.normal(0, np.sqrt(2 / width), (width, HIDDEN_UNITS))

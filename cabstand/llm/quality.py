@@ -53,7 +53,8 @@ class QualityModel:
         def probabilities(texts: pa.Array) -> pa.Array:
             return pa.array(model.value.network.probabilities(pool(texts, model.value.context_vectors)))
 
-        return documents.withColumn(output, array_function(documents.sparkSession, probabilities, "double")(unicode_text()))
+        scores = array_function(documents.sparkSession, probabilities, "double")
+        return documents.withColumn(output, scores(unicode_text()))
 
 
 def fit_quality(documents: DataFrame, labels: DataFrame, max_training_rows: int = MAX_TRAINING_ROWS) -> QualityModel:

@@ -20,7 +20,8 @@ def labels(spark, rows):
 def rude_or_not(seed: int) -> tuple[str, int]:
     """The insults are made up. One is a word, and one is a pair with a gap whose words are harmless apart."""
     middles = ["grobnik", f"utter {prose(1, seed)} turnip", "utter calm", "one turnip", "", ""]
-    return f"{prose(Random(seed).randrange(60), seed, 300)} {middles[seed % 6]} {prose(9, -seed, 300)}", int(seed % 6 < 2)
+    opening = prose(Random(seed).randrange(60), seed, 300)
+    return f"{opening} {middles[seed % 6]} {prose(9, -seed, 300)}", int(seed % 6 < 2)
 
 
 def good_or_not(seed: int) -> tuple[str, int]:
