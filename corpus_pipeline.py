@@ -33,7 +33,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of near duplicates, the one with the smallest id. Texts without words are one group."""
+    """Keep one row of each group of near duplicates, the one with the smallest id. Blank texts are one group."""
     return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
