@@ -59,5 +59,5 @@ def fit_robustly(
 
 
 def trust(miss: Column, scale: float) -> Column:
-    """The Geman-McClure weight of a row: near 1 for a small ``miss``, and fading with its fourth power beyond ``scale``."""
+    """The Geman-McClure weight: near 1 for a small ``miss``, and fading with its fourth power beyond ``scale``."""
     return F.pow(1 + F.pow(miss / scale, 2), -2)

@@ -121,9 +121,8 @@ def ingest_backlog(
 
     # Parsing is the costly step, so it runs once. Its result is stored without the payloads of the good messages.
     with ScratchTable() as parsed, ScratchTable() as deduplicated:
-        sorted_out, measured = parsed.store_measured(
-            dead_letters.trips_and_letters(screened), days=distinct_days(F.when(F.isnull("error"), F.col("pickup_date")))
-        )
+        trip_days = distinct_days(F.when(F.isnull("error"), F.col("pickup_date")))
+        sorted_out, measured = parsed.store_measured(dead_letters.trips_and_letters(screened), days=trip_days)
         days = set(measured["days"])
         trips = canonical.fact_columns(dedupe.first_published(messages.accepted(sorted_out), window))
         writes = [partial(letters.append_new, messages.rejected(sorted_out), part, PUBLISH_ORDER)]

@@ -40,7 +40,7 @@ class Mart:
         self.upsert(self.aggregate(trips), as_of)
 
     def rebuild_from(self, read_trips: Callable[[], DataFrame], as_of: datetime | None = None) -> None:
-        """``rebuild`` from trips that are read once it is this job's turn, so the last of several has the newest facts."""
+        """``rebuild`` from trips read once it is this job's turn, so that the last job has the newest facts."""
         with self.table.writing():
             self.rebuild(read_trips(), as_of)
 

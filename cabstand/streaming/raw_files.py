@@ -62,7 +62,8 @@ def start_file_ingest(
             spark, partial(store_trips, load, batch), lambda: letters.write_batch(load.dead_letters(), batch.name)
         )
 
-    arriving = runner.read_paths(spark, source, options).withColumn("batch_millis", F.unix_millis(F.current_timestamp()))
+    batch_millis = F.unix_millis(F.current_timestamp()).alias("batch_millis")
+    arriving = runner.read_paths(spark, source, options).select("path", batch_millis)
     return runner.start_batchwise(arriving, store, options, output_mode="append")
 
 
