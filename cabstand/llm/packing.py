@@ -2,8 +2,8 @@
 
 Each partition keeps a fixed number of sequences open. A document goes where it fits most tightly. When it fits nowhere
 and no more may be opened, the fullest sequence is emitted, topped up with the document's first tokens if it would
-otherwise need much padding. The sequences still open at the end are the only rows that are shuffled: the leftovers
-of many partitions are packed again together, which leaves one short sequence for them all.
+otherwise need much padding. The sequences still open at the end are the only rows that are shuffled: they are
+dealt into even groups and packed again, which leaves one short sequence for every few hundred leftovers.
 """
 
 from bisect import bisect_left, insort_left
@@ -23,7 +23,7 @@ from cabstand.llm.documents import doc_id, unicode_text
 from cabstand.llm.pretokens import ID_SIZE, id_bytes
 from cabstand.llm.vocabularies import LibraryTokenizer, TokenizerFile
 from cabstand.llm.workers import row_slices, ship_library
-from cabstand.workspace import materialize
+from cabstand.workspace import materialize_measured
 
 # A sequence's id is its writer's number, then a serial number in this many bits.
 _SERIAL_BITS = 32
@@ -39,10 +39,10 @@ class PackingRules:
     capacity: int = 2048
     open_sequences: int = 32
     tolerance: int = 4
-    partitions_per_merge: int = 1024
+    sequences_per_merge: int = 256
 
     def __post_init__(self):
-        if min(self.capacity, self.open_sequences, self.partitions_per_merge) < 1 or self.tolerance < 0:
+        if min(self.capacity, self.open_sequences, self.sequences_per_merge) < 1 or self.tolerance < 0:
             raise ValueError("the tolerance must not be negative, and the other rules must be positive")
 
 
@@ -83,14 +83,17 @@ def pack_documents(
         yield from _as_batches(chain(packer.pack(longest_first), packer.drain()), ids, still_open=False)
 
     schema = from_arrow_schema(_PLACED)
-    placed = materialize(documents.select(doc_id(), unicode_text()).mapInArrow(pack_partition, schema))
-    merge = F.expr(f"shiftright(sequence_id, {_SERIAL_BITS + 1}) div {rules.partitions_per_merge}")
+    placed, measured = materialize_measured(
+        documents.select(doc_id(), unicode_text()).mapInArrow(pack_partition, schema),
+        leftovers=F.expr("count_if(open AND offset = 0)"),
+    )
+    merge = F.pmod(F.xxhash64("sequence_id"), F.lit(measured["leftovers"] // rules.sequences_per_merge + 1))
     merged = placed.where("open").withColumn("merge", merge).groupBy("merge").applyInArrow(merge_leftovers, schema)
     return placed.where("NOT open").unionByName(merged).drop("open")
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = PackingRules.capacity) -> DataFrame:
-    """One training row for each sequence: its ``token_ids`` padded to ``capacity``, and its ``piece_lengths`` in order."""
+    """One training row per sequence: its ``token_ids`` padded to ``capacity``, and its ``piece_lengths`` in order."""
     in_order = pieces.groupBy("sequence_id").agg(
         F.array_sort(F.collect_list(F.struct("offset", "length", "token_ids"))).alias("pieces")
     )

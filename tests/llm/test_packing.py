@@ -47,11 +47,11 @@ def test_space_and_padding_are_bounded_and_every_token_is_placed_once(lengths, o
     assert tokens == Counter((name, at) for name, length in enumerate(lengths) for at in range(length))
 
 
-@pytest.mark.parametrize(("partitions_per_merge", "short_sequences"), [(1024, 1), (2, 3)])
-def test_the_pieces_restore_every_document_and_fill_the_sequences(spark, partitions_per_merge, short_sequences):
+@pytest.mark.parametrize(("sequences_per_merge", "short_sequences"), [(256, 1), (10, 3)])
+def test_the_pieces_restore_every_document_and_fill_the_sequences(spark, sequences_per_merge, short_sequences):
     texts = [*ODD_TEXTS, prose(40_000, 0), *(prose(seed % 70, seed) for seed in range(300))]
     documents = with_clashing_columns(frame(spark, enumerate(texts))).repartition(6)
-    rules = PackingRules(capacity=128, open_sequences=4, partitions_per_merge=partitions_per_merge)
+    rules = PackingRules(capacity=128, open_sequences=4, sequences_per_merge=sequences_per_merge)
     pieces = pack_documents(documents, VOCABULARY, 1, rules).collect()
 
     restored, filled = defaultdict(bytes), Counter()
