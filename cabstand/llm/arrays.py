@@ -36,12 +36,16 @@ def to_binaries(data: np.ndarray, offsets: np.ndarray) -> pa.LargeBinaryArray:
 
 def from_binaries(values: pa.Array | pa.ChunkedArray, suffix: bytes = b"") -> tuple[np.ndarray, np.ndarray]:
     """The bytes of strings or binaries end to end, each followed by ``suffix``, and their offsets. Null is empty."""
-    tail, nothing = pa.scalar(suffix, pa.large_binary()), pa.scalar(b"", pa.large_binary())
-    fresh = pc.binary_join_element_wise(values.cast(pa.large_binary()).fill_null(b""), tail, nothing)
-    if isinstance(fresh, pa.ChunkedArray):
-        fresh = fresh.combine_chunks()
-    offsets = offsets_of(pc.binary_length(fresh).to_numpy())
-    return np.frombuffer(fresh.buffers()[2] or b"", np.uint8)[: offsets[-1]], offsets
+    values = values.cast(pa.large_binary()).fill_null(b"")
+    if suffix:
+        values = pc.binary_join_element_wise(values, *(pa.scalar(part, pa.large_binary()) for part in (suffix, b"")))
+    if isinstance(values, pa.ChunkedArray):
+        values = values.combine_chunks()
+    if not len(values):
+        return np.empty(0, np.uint8), np.zeros(1, np.int64)
+    _, offsets, data = values.buffers()
+    offsets = np.frombuffer(offsets, np.int64, len(values) + 1, 8 * values.offset)
+    return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
 def join_binaries(parts: pa.LargeBinaryArray, offsets: np.ndarray, separator: bytes) -> pa.LargeBinaryArray:

@@ -10,6 +10,7 @@ import json
 import re
 import sys
 from collections.abc import Callable
+from functools import lru_cache
 from itertools import pairwise
 
 import numpy as np
@@ -19,8 +20,8 @@ from pyspark.sql import functions as F
 
 from cabstand.llm.arrays import from_binaries, from_lists, join_binaries, offsets_of, to_lists
 from cabstand.llm.documents import unicode_text
-from cabstand.llm.pretokens import ID_SIZE, ID_TYPE, IdCache, Pretokens, id_bytes
-from cabstand.llm.vocabularies import PROBE, TokenizerFile, open_json, require_separable
+from cabstand.llm.pretokens import ID_SIZE, ID_TYPE, IdCache, Pretokens, end_to_end
+from cabstand.llm.vocabularies import PROBE, TokenizerFile, bytes_of_token, open_json, require_separable
 from cabstand.llm.workers import array_function
 
 Ranks = dict[tuple[str, str], int]
@@ -28,6 +29,7 @@ Ranks = dict[tuple[str, str], int]
 NO_MERGE = sys.maxsize
 # Scanning for the least rank takes time in the square of a word's length, so longer words go through a heap.
 LONGEST_SCANNED_WORD = 256
+_REMEMBERED_WORDS = 2**18
 
 
 def encode(documents: DataFrame, tokenizer_path: str, output: str = "token_ids") -> DataFrame:
@@ -51,7 +53,7 @@ def decode(rows: DataFrame, tokenizer_path: str, ids: str = "token_ids", output:
 
 
 def round_trip(documents: DataFrame, tokenizer_path: str, output: str = "round_trip") -> DataFrame:
-    """``encode`` and then ``decode`` in one visit to Python. ``output`` is a struct of ``token_ids`` and ``decoded``."""
+    """``encode``, then ``decode``, in one visit to Python. ``output`` has ``token_ids`` and ``decoded``."""
     returns = "token_ids array<int>, decoded string"
     function = _column_function(documents, tokenizer_path, BytePairCodec.round_trip, returns)
     return documents.withColumn(output, function(unicode_text()))
@@ -115,10 +117,12 @@ class BytePairCodec:
         merges = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
         self._ranks = {(left, self._folded(right)): rank for rank, (left, right) in enumerate(merges)}
         self._id_of_part = {self._folded(token): number for token, number in model["vocab"].items()}
-        self._cache = IdCache(lambda pretokens: [id_bytes(self._encode_one(pretoken)) for pretoken in pretokens])
+        # Pre-tokens that differ only in case, punctuation or white space share their words.
+        self._short_word_ids = lru_cache(_REMEMBERED_WORDS)(self._word_ids)
+        self._cache = IdCache(lambda pretokens: end_to_end(list(map(self._encode_one, pretokens))))
 
         self._decodes_bytes = spec["decoder"] is not None
-        spell = _bytes_of_token if self._decodes_bytes else str.encode
+        spell = bytes_of_token if self._decodes_bytes else str.encode
         spellings = {number: spell(token) for token, number in self._ids.items()}
         self._spellings = pa.array(map(spellings.get, range(max(spellings) + 2)), pa.large_binary())
         expected = library.encode(PROBE, add_special_tokens=False).ids
@@ -151,10 +155,13 @@ class BytePairCodec:
                 continue
             normalized = self._normalizer.normalize_str(stretch) if self._normalizer else stretch
             for word, _ in self._splitter.pre_tokenize_str(normalized):
-                merge = merge_by_scanning if len(word) <= LONGEST_SCANNED_WORD else merge_by_heap
-                ids += map(self._id_of_part.__getitem__, merge(self._folded(word + self._word_end), self._ranks))
+                is_short = len(word) <= LONGEST_SCANNED_WORD
+                ids += self._short_word_ids(word) if is_short else self._word_ids(word, merge_by_heap)
         return ids
 
+    def _word_ids(self, word: str, merge: Callable[[str, Ranks], list[str]] = merge_by_scanning) -> tuple[int, ...]:
+        return tuple(map(self._id_of_part.__getitem__, merge(self._folded(word + self._word_end), self._ranks)))
+
     def _folded(self, token: str) -> str:
         stem = token.removesuffix(self._word_end)
         return token if stem == token or not stem else stem[:-1] + chr(0xF0000 + ord(stem[-1]))
@@ -177,14 +184,3 @@ def _require_supported(spec: dict) -> None:
         unusual.append("anything but byte-level BPE")
     if unusual:
         raise ValueError(f"not supported in a tokenizer file: {', '.join(unusual)}")
-
-
-# The byte-level alphabet: a byte that is a visible Latin-1 character stands for itself, and the others follow U+00FF.
-_VISIBLE = [byte for byte in range(256) if chr(byte).isprintable() and chr(byte) != " "]
-_BYTE_OF_SYMBOL = {chr(byte): byte for byte in _VISIBLE} | {
-    chr(256 + number): byte for number, byte in enumerate(sorted(set(range(256)) - set(_VISIBLE)))
-}
-
-
-def _bytes_of_token(token: str) -> bytes:
-    return bytes(map(_BYTE_OF_SYMBOL.get, token)) if _BYTE_OF_SYMBOL.keys() >= set(token) else token.encode()

@@ -28,6 +28,8 @@ from cabstand.workspace import materialize_measured
 # A sequence's id is its writer's number, then a serial number in this many bits.
 _SERIAL_BITS = 32
 _PIECES_PER_BATCH = 512
+# Tokenizing is nearly all table lookups, which are fastest on slices that stay in the processor's cache.
+_SLICE_BYTES = 2**18
 _NUMBERS = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset")
 _PLACED = pa.schema([*((name, pa.int64()) for name in _NUMBERS), ("token_ids", pa.binary()), ("open", pa.bool_())])
 
@@ -66,7 +68,7 @@ def pack_documents(
     def tokenized(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
         tokenizer, end = file.opened(LibraryTokenizer), id_bytes([end_id])
         for batch in batches:
-            for rows in row_slices(batch["text"]):
+            for rows in row_slices(batch["text"], _SLICE_BYTES):
                 encoded = tokenizer.encode(batch["text"][rows]).to_pylist()
                 for name, ids in zip(batch["doc_id"][rows].to_pylist(), encoded, strict=True):
                     yield Piece(name, 0, len(ids) // ID_SIZE + 1, ids + end)

@@ -8,17 +8,24 @@ repeat, nearly all of them can be looked up instead of encoded.
 import struct
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 
-from cabstand.llm.arrays import from_binaries, is_among, join_binaries, to_binaries
+from cabstand.llm.arrays import GOLDEN_RATIO, from_binaries, is_among, join_binaries, mix, offsets_of, to_binaries
 from cabstand.llm.words import BLANKS
 
 ID_TYPE = np.dtype("<i4")
 ID_SIZE = ID_TYPE.itemsize
-CACHE_BYTES = 160 * 2**20
-_BYTES_PER_CACHE_ENTRY = 130
+# A cache slot is 64 bytes: a key of three words, the number of ids, and room for nine of them.
+CACHE_SLOTS = 2**21
+_KEY_WORDS, _IDS_PER_SLOT = 3, 9
+_SLOT = np.dtype([("key", np.uint64, _KEY_WORDS), ("count", np.int32), ("ids", ID_TYPE, _IDS_PER_SLOT)])
+_LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
+
+# Gives the ids of some pre-tokens end to end, and how many each of them has.
+Encoder = Callable[[list[str]], tuple[np.ndarray, np.ndarray]]
 
 
 @dataclass(frozen=True)
@@ -47,36 +54,64 @@ def id_bytes(ids: Sequence[int]) -> bytes:
     return struct.pack(f"<{len(ids)}i", *ids)
 
 
+def end_to_end(id_lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """Lists of ids in the form that an ``Encoder`` returns."""
+    return np.fromiter(chain.from_iterable(id_lists), ID_TYPE), np.fromiter(map(len, id_lists), np.int64)
+
+
+def packed_keys(pretokens: pa.Array, words: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """Each pre-token's bytes and then its length, as that many 64-bit ``words``; and whether all its bytes fit in."""
+    data, offsets = from_binaries(pretokens)
+    starts, sizes = offsets[:-1], np.minimum(np.diff(offsets), 8 * words)
+    fits = sizes < 8 * words
+    word_at = np.ndarray(len(data) + 8 * words, "<u8", np.append(data, np.zeros(8 * words + 8, np.uint8)), strides=1)
+    masks = _LOW_BYTES[np.clip(np.arange(8 * words + 1) % (8 * words) - 8 * np.arange(words)[:, None], 0, 8)]
+    keys = [word_at[8 * word :][starts] & masks[word][sizes] for word in range(words)]
+    keys[-1] |= sizes.view(np.uint64) << 56
+    return keys, fits
+
+
+def slots_of(keys: list[np.ndarray], slot_count: int) -> np.ndarray:
+    combined = keys[0]
+    for word in keys[1:]:
+        combined = combined * GOLDEN_RATIO + word
+    return ((mix(combined) >> 32) * slot_count >> 32).view(np.int64)
+
+
 class IdCache:
-    """One worker's memory of the ``id_bytes`` of pre-tokens.
+    """One worker's memory of the ids of pre-tokens: a direct-mapped table of fixed size, where the latest entry wins.
 
-    When it is full it forgets its newer half. Frequent words turn up early, so they are in the half that stays.
+    A key is the pre-token itself, so a match is never a collision. What is too long for a slot is encoded anew.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]], max_bytes: int = CACHE_BYTES):
-        self._encode, self._max_bytes = encode, max_bytes
-        self._known: dict[bytes, bytes] = {}
-        self.size_in_bytes = 0
+    def __init__(self, encode: Encoder, slots: int = CACHE_SLOTS):
+        self._encode, self._table = encode, np.zeros(slots, _SLOT)
 
     def ids_of(self, pretokens: pa.LargeBinaryArray) -> pa.LargeBinaryArray:
-        """The ids of each pre-token."""
-        encoded = pretokens.dictionary_encode()
-        distinct = encoded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        found = list(map(self._known.get, distinct))
-        if missing := [place for place, ids in enumerate(found) if ids is None]:
-            fresh = self._encode([distinct[place].decode(errors="replace") for place in missing])
-            for place, ids in zip(missing, fresh, strict=True):
-                found[place] = self._known[distinct[place]] = ids
-                self.size_in_bytes += _BYTES_PER_CACHE_ENTRY + len(distinct[place]) + len(ids)
-            self._make_room()
-        return pa.array(found, pa.large_binary()).take(encoded.indices)
+        """The ``id_bytes`` of each pre-token."""
+        keys, fits = packed_keys(pretokens, _KEY_WORDS)
+        slots = slots_of(keys, len(self._table))
+        found = self._table.take(slots)
+        is_hit = np.logical_and.reduce([found["key"][:, word] == key for word, key in enumerate(keys)])
+        missed = np.flatnonzero(~is_hit)
+        distinct = pretokens.take(missed).dictionary_encode()
+        texts = [pretoken.decode(errors="replace") for pretoken in distinct.dictionary.to_numpy(zero_copy_only=False)]
+        ids, counts = self._encode(texts)
+        offsets, which = offsets_of(counts), distinct.indices.to_numpy()
+
+        entries = np.zeros(len(missed), _SLOT)
+        entries["key"], entries["count"] = np.stack([key[missed] for key in keys], axis=1), counts[which]
+        entries["ids"] = np.append(ids, 0).take(offsets[which, None] + np.arange(_IDS_PER_SLOT), mode="clip")
+        storable = fits[missed] & (counts[which] <= _IDS_PER_SLOT)
+        self._table[slots[missed[storable]]] = entries[storable]
+
+        # Each found slot is read in place as two values, its ids and then what lies between them and the next ids.
+        ids_start = np.arange(len(found)) * _SLOT.itemsize + _SLOT.fields["ids"][1]
+        edges = np.append(np.column_stack([ids_start, ids_start + ID_SIZE * found["count"]]), found.nbytes)
+        sources = 2 * np.arange(len(found))
+        sources[missed] = 2 * len(found) + which
+        return pa.concat_arrays([to_binaries(found, edges), to_binaries(ids, ID_SIZE * offsets)]).take(sources)
 
     def ids_per_text(self, pretokens: Pretokens) -> pa.LargeBinaryArray:
-        """The ids of each whole text."""
+        """The ``id_bytes`` of each whole text."""
         return join_binaries(self.ids_of(pretokens.values), pretokens.offsets, b"")
-
-    def _make_room(self) -> None:
-        if self.size_in_bytes > self._max_bytes:
-            while self.size_in_bytes > self._max_bytes // 2:
-                pretoken, ids = self._known.popitem()
-                self.size_in_bytes -= _BYTES_PER_CACHE_ENTRY + len(pretoken) + len(ids)

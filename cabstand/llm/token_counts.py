@@ -13,16 +13,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from cabstand.llm.arrays import from_binaries, mix, offsets_of
+from cabstand.llm.arrays import offsets_of
 from cabstand.llm.documents import unicode_text
-from cabstand.llm.pretokens import ID_SIZE
+from cabstand.llm.pretokens import ID_SIZE, packed_keys, slots_of
 from cabstand.llm.vocabularies import LibraryTokenizer, TokenizerFile
 from cabstand.llm.workers import array_function, row_slices, ship_library
 
 TABLE_SLOTS = 2**18
 PROFILE_BYTES = 16 * 2**20
 _LONGEST_KEY = 15
-_LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 
 
 def count_tokens(
@@ -59,24 +58,21 @@ class LengthTable:
     def of(cls, pretokens: pa.Array, lengths: np.ndarray, slots: int) -> "LengthTable":
         """Pre-tokens that compete for a slot are served in the order given."""
         table = cls(np.zeros((slots, 2), np.uint64), np.zeros(slots, np.uint8))
-        keys = _keys(pretokens)
-        taken, winners = np.unique(table._slots(keys), return_index=True)
-        table.keys[taken], table.lengths[taken] = keys[winners], lengths[winners]
+        keys, _ = packed_keys(pretokens, 2)
+        taken, winners = np.unique(slots_of(keys, slots), return_index=True)
+        table.keys[taken], table.lengths[taken] = np.stack(keys, axis=1)[winners], lengths[winners]
         return table
 
     def look_up(self, pretokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Which of the pre-tokens the table holds, and their lengths in tokens where it does."""
-        keys = _keys(pretokens)
-        slots = self._slots(keys)
-        equal = self.keys.take(slots, axis=0) == keys
-        return equal[:, 0] & equal[:, 1], self.lengths[slots].astype(np.int64)
-
-    def _slots(self, keys: np.ndarray) -> np.ndarray:
-        return (mix(keys[:, 0] ^ mix(keys[:, 1])) % len(self.lengths)).astype(np.int64)
+        (head, tail), fits = packed_keys(pretokens, 2)
+        slots = slots_of([head, tail], len(self.lengths))
+        found = self.keys.take(slots, axis=0)
+        return fits & (found[:, 0] == head) & (found[:, 1] == tail), self.lengths[slots].astype(np.int64)
 
 
 def frequent_lengths(documents: DataFrame, file: TokenizerFile, slots: int = TABLE_SLOTS) -> LengthTable:
-    """Fill a table with the most frequent short pre-tokens in about ``PROFILE_BYTES`` of text from all over the corpus."""
+    """Fill a table with the most frequent short pre-tokens in about ``PROFILE_BYTES`` from all over the corpus."""
     ship_library(documents.sparkSession)
 
     def most_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,13 +92,3 @@ def frequent_lengths(documents: DataFrame, file: TokenizerFile, slots: int = TAB
 
 def _token_counts(tokenizer: LibraryTokenizer, pretokens: pa.Array) -> np.ndarray:
     return pc.binary_length(tokenizer.cache.ids_of(pretokens)).to_numpy() // ID_SIZE
-
-
-def _keys(pretokens: pa.Array) -> np.ndarray:
-    """Two 64-bit words for each pre-token: its first 15 bytes, and its length. All longer ones have the length 16."""
-    data, offsets = from_binaries(pretokens)
-    starts, sizes = offsets[:-1], np.minimum(np.diff(offsets), _LONGEST_KEY + 1)
-    word_at = np.ndarray(len(data) + 9, "<u8", np.append(data, np.zeros(16, np.uint8)), strides=1)
-    head = word_at[starts] & _LOW_BYTES[np.minimum(sizes, 8)]
-    tail = word_at[starts + 8] & _LOW_BYTES[np.clip(sizes - 8, 0, 7)] | sizes.astype(np.uint64) << 56
-    return np.stack([head, tail], axis=1)

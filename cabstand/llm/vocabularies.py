@@ -1,20 +1,24 @@
 """Tokenizer files: read once, sent to the executors, and opened once in each worker."""
 
+import json
 import os
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import lru_cache
 from pathlib import Path
 from typing import TypeVar
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from sentencepiece import SentencePieceProcessor
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
-from cabstand.llm.pretokens import IdCache, Pretokens, id_bytes
+from cabstand.llm.pretokens import Encoder, IdCache, Pretokens, end_to_end, id_bytes
 from cabstand.llm.words import BLANKS
 
 T = TypeVar("T")
@@ -22,7 +26,16 @@ T = TypeVar("T")
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 # Made-up text on which a tokenizer shows whether it looks across the gaps between words.
 PROBE = "It's one of the  best,\tin the\n\n world: 1 2 3 café   x;\r\n   of the end. "
-_ENCODINGS_AT_ONCE = 1024
+# The pattern by which byte-level tokenizers split text.
+_BYTE_LEVEL_WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Up to the end of Cyrillic, every regex engine and Unicode version agrees on what is a letter, a digit or a space.
+_BEYOND_STABLE_UNICODE = r"[^\x00-\u04ff]"
+
+# The byte-level alphabet: a byte that is a visible Latin-1 character stands for itself, and the others follow U+00FF.
+_VISIBLE = [byte for byte in range(256) if chr(byte).isprintable() and chr(byte) != " "]
+_BYTE_OF_SYMBOL = {chr(byte): byte for byte in _VISIBLE} | {
+    chr(256 + number): byte for number, byte in enumerate(sorted(set(range(256)) - set(_VISIBLE)))
+}
 
 
 @dataclass(frozen=True)
@@ -51,7 +64,7 @@ def _latest(opener: Callable[[bytes], T], content: bytes) -> T:
 
 
 class LibraryTokenizer:
-    """A tokenizer file encoded by its own library, one new pre-token at a time, without added special tokens."""
+    """The ids that a tokenizer file's own library gives, without added special tokens, found pre-token by pre-token."""
 
     def __init__(self, content: bytes):
         self._blanks, self._prefix = BLANKS, ""
@@ -69,17 +82,21 @@ class LibraryTokenizer:
     def encode(self, texts: pa.Array) -> pa.LargeBinaryArray:
         return self.cache.ids_per_text(self.pretokens(texts))
 
-    def _open_json(self, content: bytes) -> tuple[Callable[[list[str]], list[bytes]], list[int]]:
+    def _open_json(self, content: bytes) -> tuple[Encoder, list[int]]:
         tokenizer = open_json(content)
+        shortcut = _ranked_equivalent(json.loads(content))
+        specials = (re.escape(token.content) for token in tokenizer.get_added_tokens_decoder().values())
+        needs_library = re.compile("|".join([_BEYOND_STABLE_UNICODE, *specials]) if shortcut else "").search
+
+        def encode(pretokens: list[str]) -> tuple[np.ndarray, np.ndarray]:
+            return end_to_end([by_library(text) if needs_library(text) else shortcut(text) for text in pretokens])
 
-        def encode(pretokens: list[str]) -> list[bytes]:
-            batches = (pretokens[at : at + _ENCODINGS_AT_ONCE] for at in range(0, len(pretokens), _ENCODINGS_AT_ONCE))
-            encodings = (tokenizer.encode_batch_fast(batch, add_special_tokens=False) for batch in batches)
-            return [id_bytes(encoding.ids) for batch in encodings for encoding in batch]
+        def by_library(text: str) -> list[int]:
+            return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
         return encode, tokenizer.encode(PROBE, add_special_tokens=False).ids
 
-    def _open_sentencepiece(self, content: bytes) -> tuple[Callable[[list[str]], list[bytes]], list[int]]:
+    def _open_sentencepiece(self, content: bytes) -> tuple[Encoder, list[int]]:
         model = SentencePieceProcessor(model_proto=content)
         # A blank that occurs inside a longer piece, as the carriage return in ";\r" does, is no place to cut.
         joined = "".join(piece for piece in model.id_to_piece(list(range(len(model)))) if len(piece) > 1)
@@ -88,10 +105,10 @@ class LibraryTokenizer:
         # The library puts that prefix before whatever it is given, so each pre-token is encoded after a lead word.
         lead = len(model.encode("a"))
 
-        def encode(pretokens: list[str]) -> list[bytes]:
+        def encode(pretokens: list[str]) -> tuple[np.ndarray, np.ndarray]:
             led = [pretoken[0] in self._blanks.decode() for pretoken in pretokens]
             encoded = model.encode(["a" * is_led + pretoken for is_led, pretoken in zip(led, pretokens)], num_threads=1)
-            return [id_bytes(ids[lead * is_led :]) for is_led, ids in zip(led, encoded)]
+            return end_to_end([ids[lead * is_led :] for is_led, ids in zip(led, encoded)])
 
         return encode, model.encode(PROBE)
 
@@ -109,3 +126,22 @@ def require_separable(found: pa.LargeBinaryArray, expected: list[int]) -> None:
     """Refuse a tokenizer whose ids for the whole ``PROBE`` are not those found for its pre-tokens."""
     if found[0].as_py() != id_bytes(expected):
         raise ValueError("this tokenizer does not encode each word independently of its neighbours")
+
+
+def bytes_of_token(token: str) -> bytes:
+    return bytes(map(_BYTE_OF_SYMBOL.get, token)) if _BYTE_OF_SYMBOL.keys() >= set(token) else token.encode()
+
+
+def _ranked_equivalent(spec: dict) -> Callable[[str], list[int]] | None:
+    """For plain byte-level BPE whose ids follow its merges, the same encoding by tiktoken at a third of the cost."""
+    model, splitter = spec["model"], spec["pre_tokenizer"] or {}
+    options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix")
+    if model["type"] != "BPE" or spec["normalizer"] or any(map(model.get, options)):
+        return None
+    if splitter.get("type") != "ByteLevel" or splitter["add_prefix_space"] or not splitter.get("use_regex", True):
+        return None
+    merged = ("".join(merge).replace(" ", "") for merge in model["merges"])
+    if [model["vocab"][token] for token in merged] != list(range(256, len(model["vocab"]))):
+        return None
+    ranks = {bytes_of_token(token): number for token, number in model["vocab"].items()}
+    return Encoding("ranked", pat_str=_BYTE_LEVEL_WORDS, mergeable_ranks=ranks, special_tokens={}).encode_ordinary

@@ -38,18 +38,18 @@ def _ship_once(context: SparkContext) -> None:
     context.addPyFile(target.path)
 
 
-def slices(sizes: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[slice]:
+def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Cut rows of the given sizes into consecutive runs of about ``limit``. A row is never divided."""
     run = (np.cumsum(sizes, dtype=np.int64) - sizes) // limit
     bounds = [*np.flatnonzero(np.diff(run, prepend=-1)).tolist(), len(sizes)]
     return map(slice, bounds, bounds[1:])
 
 
-def row_slices(values: pa.Array) -> Iterator[slice]:
+def row_slices(values: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """``slices`` for an array of texts or of lists."""
     if pa.types.is_list(values.type):
-        return slices(pc.list_value_length(values).fill_null(0).to_numpy(), SLICE_BYTES // 4)
-    return slices(pc.binary_length(values).fill_null(0).to_numpy())
+        return slices(pc.list_value_length(values).fill_null(0).to_numpy(), slice_bytes // 4)
+    return slices(pc.binary_length(values).fill_null(0).to_numpy(), slice_bytes)
 
 
 def array_function(spark: SparkSession, compute: Callable[[pa.Array], pa.Array], returns: str) -> Callable[..., Column]:

@@ -12,7 +12,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from cabstand.llm import bpe
-from cabstand.llm.pretokens import IdCache, id_bytes
+from cabstand.llm.pretokens import IdCache, end_to_end, id_bytes
 from cabstand.llm.token_counts import LengthTable, count_tokens, frequent_lengths
 from cabstand.llm.vocabularies import LibraryTokenizer, TokenizerFile
 from tests.llm.corpora import ODD_TEXTS, bag, final_plan, frame, prose, tokenizer_path, with_clashing_columns
@@ -49,6 +49,12 @@ def test_pretokens_add_up_to_the_whole_text(name, texts):
     assert found == [id_bytes(library_ids(name, text)) for text in texts]
 
 
+def test_the_faster_library_classes_every_character_that_it_is_given_in_the_same_way():
+    texts = [f"a{char}a 1{char}1 !{char}! {char}{char}'s" for char in map(chr, range(0x520))]
+    found = opened(LibraryTokenizer, BYTE).encode(pa.array(texts)).to_pylist()
+    assert found == [id_bytes(library_ids(BYTE, text)) for text in texts]
+
+
 @pytest.mark.parametrize("name", [WORD, BYTE])
 @settings(deadline=None, max_examples=300)
 @given(text=tricky_texts, ids=some.lists(some.integers(0, 51_000), max_size=8))
@@ -93,7 +99,8 @@ def test_counts_equal_the_library_whatever_the_table_holds(spark, name, slots):
 
 def test_the_table_holds_the_frequent_pretokens(spark):
     documents = frame(spark, [(1, "the " * 50 + "rare")])
-    known, lengths = frequent_lengths(documents, TokenizerFile.read(spark, PIECE), 1).look_up(pa.array([" the", " rare"]))
+    table = frequent_lengths(documents, TokenizerFile.read(spark, PIECE), 1)
+    known, lengths = table.look_up(pa.array([" the", " rare"]))
     assert (known.tolist(), lengths[0]) == ([True, False], 1)
 
 
@@ -103,12 +110,19 @@ def test_the_table_tells_similar_pretokens_apart():
     assert known.tolist() == [True, True, False, False, False, False, False]
 
 
-def test_a_full_cache_stays_within_its_size_and_stays_right():
-    cache = IdCache(lambda pretokens: [pretoken.upper().encode() for pretoken in pretokens], max_bytes=5000)
+@pytest.mark.parametrize("slots", [1, 64, 2**16])
+def test_a_cache_of_any_size_stays_right_and_a_large_one_encodes_a_word_once(slots):
+    encoded = []
+
+    def encode(pretokens: list[str]):
+        encoded.extend(pretokens)
+        return end_to_end([list(pretoken.encode()[::2]) for pretoken in pretokens])
+
+    cache = IdCache(encode, slots)
     for seed in range(5):
-        words = prose(100, seed).encode().split()
-        assert cache.ids_of(pa.array(words, pa.large_binary())).to_pylist() == [word.upper() for word in words]
-        assert cache.size_in_bytes <= 5000
+        words = [*prose(300, seed, 100).encode().split(), *(b"x" * size + b"%d" % seed for size in range(40))]
+        assert cache.ids_of(pa.array(words, pa.large_binary())).to_pylist() == [id_bytes(word[::2]) for word in words]
+    assert slots < 2**16 or len(encoded) <= len(set(encoded)) + 10
 
 
 def test_bytes_that_are_not_utf8_count_as_replacement_characters(spark):
