@@ -6,8 +6,8 @@ bits verifies it (Manku et al., "Detecting Near-Duplicates for Web Crawling", 20
 keep chance meetings rare. The result is the same for every ``s``.
 
 Equal fingerprints are folded into one before the join, and a crowded bucket is cut into tiles for many tasks. A task
-returns a spanning forest of the links that it verified, never the pairs themselves. These forests overlap, since a close
-pair shares many blocks, so they are merged in bounded groups before the connected components are iterated.
+returns a spanning forest of the links that it verified, never the pairs themselves. These forests overlap, since a
+close pair shares many blocks, so they are merged in bounded groups before the connected components are iterated.
 """
 
 from collections.abc import Iterator
