@@ -27,6 +27,7 @@ from cabstand.workspace import lookup_side, materialize
 
 # Bounds are computed in floating point and then loosened by this share, which is far more than any rounding error.
 _SLACK = 1e-6
+_SAMPLED_PER_PIVOT = 4
 _SCORES_AT_ONCE = 2**21
 _NO_SCORE = np.iinfo(np.int64).min
 _QUERY_FIELDS = ["vec_id", "vector", "floor"]
@@ -79,8 +80,8 @@ def tiles(queries: DataFrame, candidates: DataFrame, k: int, sizes: JoinSizes) -
     spark = candidates.sparkSession
     candidates, queries = _usable(candidates), _usable(queries).distinct()
     pivot_count = min(sizes.max_pivots, isqrt(candidates.count()) + 1)
-    sampled = candidates.orderBy(F.xxhash64("vec_id")).limit(pivot_count).toArrow()["vector"]
-    pivots = spark.sparkContext.broadcast(_in_a_chain(_matrix(sampled)) if len(sampled) else np.zeros((1, 1)))
+    sampled = candidates.orderBy(F.xxhash64("vec_id")).limit(_SAMPLED_PER_PIVOT * pivot_count).toArrow()["vector"]
+    pivots = spark.sparkContext.broadcast(_in_a_chain(_spread_out(_matrix(sampled), pivot_count)))
     locate = array_function(spark, lambda lists: _locate(lists, pivots.value), "cell int, distance double, norm double")
 
     def located(rows: DataFrame) -> DataFrame:
@@ -161,9 +162,21 @@ def _usable(rows: DataFrame) -> DataFrame:
     return typed.where(F.col("vec_id").isNotNull() & (squared_norm < 2.0**62))
 
 
-def _in_a_chain(vectors: np.ndarray) -> np.ndarray:
+def _spread_out(sampled: np.ndarray, count: int) -> np.ndarray:
+    """Up to ``count`` distinct pivots, drawn as k-means++ draws them, so that no cluster goes without one."""
+    vectors = sampled.astype(float) if len(sampled) else np.zeros((1, 1))
+    random, chosen, gaps = np.random.default_rng(0), [0], np.inf
+    squares = (vectors**2).sum(axis=1)
+    while len(chosen) < count:
+        gaps = np.clip(squares + squares[chosen[-1]] - 2 * (vectors @ vectors[chosen[-1]]), 0, gaps)
+        if not gaps.any():
+            break
+        chosen.append(random.choice(len(vectors), p=gaps / gaps.sum()))
+    return vectors[chosen]
+
+
+def _in_a_chain(pivots: np.ndarray) -> np.ndarray:
     """Order the pivots by always going on to the nearest one left, so that cells which share a group lie close."""
-    pivots = vectors.astype(float)
     gaps, order = (pivots**2).sum(axis=1) - 2 * _inner(pivots, pivots), [0]
     while len(order) < len(pivots):
         gaps[:, order[-1]] = np.inf
