@@ -169,7 +169,12 @@ class BytePairCodec:
 
 def _column_function(rows: DataFrame, tokenizer_path: str, method: Callable, returns: str) -> Callable[..., Column]:
     file = TokenizerFile.read(rows.sparkSession, tokenizer_path)
-    return array_function(rows.sparkSession, lambda values: method(file.opened(BytePairCodec), values), returns)
+
+    def apply(values: pa.Array) -> pa.Array:
+        with file.opened(BytePairCodec) as codec:
+            return method(codec, values)
+
+    return array_function(rows.sparkSession, apply, returns)
 
 
 def _require_supported(spec: dict) -> None:

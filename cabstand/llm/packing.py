@@ -66,10 +66,11 @@ def pack_documents(
     file = TokenizerFile.read(documents.sparkSession, tokenizer_path)
 
     def tokenized(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
-        tokenizer, end = file.opened(LibraryTokenizer), id_bytes([end_id])
+        end = id_bytes([end_id])
         for batch in batches:
             for rows in row_slices(batch["text"], _SLICE_BYTES):
-                encoded = tokenizer.encode(batch["text"][rows]).to_pylist()
+                with file.opened(LibraryTokenizer) as tokenizer:
+                    encoded = tokenizer.encode(batch["text"][rows]).to_pylist()
                 for name, ids in zip(batch["doc_id"][rows].to_pylist(), encoded, strict=True):
                     yield Piece(name, 0, len(ids) // ID_SIZE + 1, ids + end)
 

@@ -38,10 +38,10 @@ def count_tokens(
     table = spark.sparkContext.broadcast(frequent_lengths(documents, file, table_slots))
 
     def count(texts: pa.Array) -> pa.Array:
-        tokenizer = file.opened(LibraryTokenizer)
-        pretokens = tokenizer.pretokens(texts)
-        known, lengths = table.value.look_up(pretokens.values)
-        lengths[~known] = _token_counts(tokenizer, pretokens.values.filter(~known))
+        with file.opened(LibraryTokenizer) as tokenizer:
+            pretokens = tokenizer.pretokens(texts)
+            known, lengths = table.value.look_up(pretokens.values)
+            lengths[~known] = _token_counts(tokenizer, pretokens.values.filter(~known))
         return pa.array(np.diff(offsets_of(lengths)[pretokens.offsets]))
 
     return documents.withColumn(output, array_function(spark, count, "long")(unicode_text()))
@@ -76,12 +76,12 @@ def frequent_lengths(documents: DataFrame, file: TokenizerFile, slots: int = TAB
     ship_library(documents.sparkSession)
 
     def most_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = file.opened(LibraryTokenizer)
-        found = [tokenizer.pretokens(batch[0][rows]).values for batch in batches for rows in row_slices(batch[0])]
-        tally = pa.chunked_array(found, pa.large_binary()).value_counts()
-        tally = tally.filter(pc.less_equal(pc.binary_length(tally.field("values")), _LONGEST_KEY))
-        top = tally.field("values").take(pc.array_sort_indices(tally.field("counts"), order="descending")[:slots])
-        yield pa.record_batch({"pretoken": top.cast(pa.binary()), "length": _token_counts(tokenizer, top)})
+        with file.opened(LibraryTokenizer) as tokenizer:
+            found = [tokenizer.pretokens(batch[0][rows]).values for batch in batches for rows in row_slices(batch[0])]
+            tally = pa.chunked_array(found, pa.large_binary()).value_counts()
+            tally = tally.filter(pc.less_equal(pc.binary_length(tally.field("values")), _LONGEST_KEY))
+            top = tally.field("values").take(pc.array_sort_indices(tally.field("counts"), order="descending")[:slots])
+            yield pa.record_batch({"pretoken": top.cast(pa.binary()), "length": _token_counts(tokenizer, top)})
 
     texts = documents.select(unicode_text())
     total_bytes = texts.selectExpr("sum(octet_length(text))").first()[0] or 1

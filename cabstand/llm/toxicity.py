@@ -35,6 +35,8 @@ SLOT_BITS = 23
 FIRST_PAIR_SLOT = 2 ** (SLOT_BITS - 1)
 INTERCEPT_SLOT = 2**SLOT_BITS
 PAIR_VALUE = 0.5
+# Every word makes four features, so the working arrays are larger than elsewhere.
+_SLICE_BYTES = 2**18
 _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 
 
@@ -103,8 +105,8 @@ class ToxicityModel:
     def _predict(self, texts: pa.Array) -> np.ndarray:
         contribution = np.zeros(INTERCEPT_SLOT + 1, np.float32)
         contribution[self.slots] = self.weights * _values(self.slots)
-        slots, offsets = features(texts)
-        return sigmoid(np.bincount(owners(offsets), contribution[slots], len(texts)))
+        parts = (features(texts[rows]) for rows in row_slices(texts, _SLICE_BYTES))
+        return sigmoid(np.concatenate([np.bincount(owners(offsets), contribution[slots]) for slots, offsets in parts]))
 
 
 def fit_toxicity(
@@ -121,22 +123,9 @@ def fit_toxicity(
     ship_library(documents.sparkSession)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, seen_in = [], np.zeros(INTERCEPT_SLOT + 1, np.int32)
-        for batch in batches:
-            for part in (batch[span] for span in row_slices(batch["text"])):
-                slots, offsets = features(part["text"])
-                np.add.at(seen_in, slots, np.int32(1))
-                examples = (slots[begin:end] for begin, end in pairwise(offsets))
-                rows += zip(part["doc_id"].to_pylist(), part["label"].to_pylist(), examples, strict=True)
-        # A feature of a single document could only memorize that document.
-        seen_in[INTERCEPT_SLOT] = 2
-        slots = np.flatnonzero(seen_in > 1)
-        number = np.full(len(seen_in), -1, np.int32)
-        number[slots] = np.arange(len(slots))
-        rows.sort(key=lambda row: row[0])
-        examples = [numbers[numbers >= 0] for numbers in (number[example] for _, _, example in rows)]
-        weights = learner.fit(examples, [label for _, label, _ in rows], _values(slots))
-        yield pa.record_batch({"slot": slots[weights != 0], "weight": weights[weights != 0] * len(rows)})
+        examples, classes, slots = _read_shard(batches)
+        weights = learner.fit(examples, classes, _values(slots))
+        yield pa.record_batch({"slot": slots[weights != 0], "weight": weights[weights != 0] * len(examples)})
 
     rows, measured = materialize_measured(
         training_rows(documents, labels, max_training_rows), count=F.count("*"), bytes=F.sum(F.octet_length("text"))
@@ -164,5 +153,27 @@ def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return distinct.astype(np.int32), np.searchsorted(distinct, np.arange(len(texts) + 1) << 32)
 
 
+def _read_shard(batches: Iterator[pa.RecordBatch]) -> tuple[list[np.ndarray], list[int], np.ndarray]:
+    """Each document's features as indices into the slots worth learning, by id; the labels; and those slots."""
+    parts, tally = [], np.zeros(INTERCEPT_SLOT + 1, np.int32)
+    for batch in batches:
+        for part in (batch[rows] for rows in row_slices(batch["text"], _SLICE_BYTES)):
+            found, offsets = features(part["text"])
+            np.add.at(tally, found, np.int32(1))
+            parts.append((part["doc_id"].to_pylist(), part["label"].to_pylist(), found, offsets))
+    # A feature of a single document could only memorize that document.
+    tally[INTERCEPT_SLOT] = 2
+    slots = np.flatnonzero(tally > 1)
+    index_of_slot, rows = tally, []
+    index_of_slot[:] = -1
+    index_of_slot[slots] = np.arange(len(slots))
+    while parts:
+        ids, labels, found, offsets = parts.pop()
+        indices = (index_of_slot[found[begin:end]] for begin, end in pairwise(offsets))
+        rows += zip(ids, labels, (example[example >= 0] for example in indices), strict=True)
+    rows.sort(key=lambda row: row[0])
+    return [example for _, _, example in rows], [label for _, label, _ in rows], slots
+
+
 def _values(slots: np.ndarray) -> np.ndarray:
     return np.where((slots >= FIRST_PAIR_SLOT) & (slots < INTERCEPT_SLOT), PAIR_VALUE, 1.0)

@@ -4,8 +4,8 @@ import json
 import os
 import re
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
-from functools import lru_cache
 from pathlib import Path
 from typing import TypeVar
 
@@ -20,6 +20,7 @@ from tokenizers import Tokenizer
 
 from cabstand.llm.pretokens import Encoder, IdCache, Pretokens, end_to_end, id_bytes
 from cabstand.llm.words import BLANKS
+from cabstand.llm.workers import while_in_use
 
 T = TypeVar("T")
 
@@ -53,14 +54,9 @@ class TokenizerFile:
             content = Path(os.environ.get(FOLDER_VARIABLE, ""), path).read_bytes()
         return cls(spark.sparkContext.broadcast(content))
 
-    def opened(self, opener: Callable[[bytes], T]) -> T:
-        """The result of ``opener``, which a worker keeps, with its caches, from one task to the next."""
-        return _latest(opener, self.content.value)
-
-
-@lru_cache(maxsize=1)
-def _latest(opener: Callable[[bytes], T], content: bytes) -> T:
-    return opener(content)
+    def opened(self, opener: Callable[[bytes], T]) -> AbstractContextManager[T]:
+        """The result of ``opener``, which a worker keeps, with its caches, for as long as it keeps asking for it."""
+        return while_in_use(opener, self.content.value)
 
 
 class LibraryTokenizer:

@@ -1,10 +1,16 @@
 """Running array code inside Spark's tasks, on slices of text small enough to keep a worker's memory flat."""
 
+import gc
 import io
 import zipfile
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import cache
+from math import inf
 from pathlib import Path
+from threading import Thread
+from time import monotonic, sleep
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +24,10 @@ from cabstand.workspace import scratch_folder
 
 # The working arrays for a slice take some thirty times its size.
 SLICE_BYTES = 2**21
+IDLE_SECONDS = 4
+
+T = TypeVar("T")
+_in_use: dict[tuple, tuple[object, float]] = {}
 
 
 def ship_library(spark: SparkSession) -> None:
@@ -38,6 +48,32 @@ def _ship_once(context: SparkContext) -> None:
     context.addPyFile(target.path)
 
 
+@contextmanager
+def while_in_use(build: Callable[[bytes], T], content: bytes) -> Iterator[T]:
+    """``build(content)``, kept from one task to the next until it has lain unused for ``IDLE_SECONDS``.
+
+    Spark reuses a Python worker for later jobs, which need the memory for themselves.
+    """
+    key = build, content
+    value, _ = _in_use.get(key) or (build(content), None)
+    if key not in _in_use:
+        Thread(target=_forget_when_idle, args=(key,), daemon=True).start()
+    _in_use[key] = value, inf
+    try:
+        yield value
+    finally:
+        _in_use[key] = value, monotonic()
+
+
+def _forget_when_idle(key: tuple) -> None:
+    sleep(IDLE_SECONDS)
+    while key in _in_use and monotonic() < _in_use[key][1] + IDLE_SECONDS:
+        sleep(IDLE_SECONDS / 8)
+    _in_use.pop(key, None)
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+
+
 def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Cut rows of the given sizes into consecutive runs of about ``limit``. A row is never divided."""
     run = (np.cumsum(sizes, dtype=np.int64) - sizes) // limit

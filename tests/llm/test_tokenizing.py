@@ -1,4 +1,5 @@
 import json
+import time
 from functools import cache
 from pathlib import Path
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from cabstand.llm import bpe
+from cabstand.llm import bpe, workers
 from cabstand.llm.pretokens import IdCache, end_to_end, id_bytes
 from cabstand.llm.token_counts import LengthTable, count_tokens, frequent_lengths
 from cabstand.llm.vocabularies import LibraryTokenizer, TokenizerFile
@@ -125,6 +126,16 @@ def test_a_cache_of_any_size_stays_right_and_a_large_one_encodes_a_word_once(slo
     assert slots < 2**16 or len(encoded) <= len(set(encoded)) + 10
 
 
+def test_a_worker_keeps_a_tokenizer_only_while_it_is_in_use(monkeypatch):
+    monkeypatch.setattr(workers, "IDLE_SECONDS", 0.2)
+    built = []
+    for busy, idle, builds in ((0.5, 0, 1), (0, 2, 1), (0, 0, 2)):
+        with workers.while_in_use(built.append, b"content"):
+            time.sleep(busy)
+        assert len(built) == builds
+        time.sleep(idle)
+
+
 def test_bytes_that_are_not_utf8_count_as_replacement_characters(spark):
     # Deliberately corrupted text, made up for this test.
     broken = spark.sql("SELECT 1 AS doc_id, CAST(X'61FF62' AS string) AS text")
