@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from cabstand.llm.arrays import from_binaries, from_lists, join_binaries, offsets_of, to_lists
 from cabstand.llm.documents import unicode_text
-from cabstand.llm.pretokens import ID_SIZE, ID_TYPE, IdCache, Pretokens, end_to_end
+from cabstand.llm.pretokens import ID_SIZE, ID_TYPE, LOOKUP_BYTES, IdCache, Pretokens, end_to_end
 from cabstand.llm.vocabularies import PROBE, TokenizerFile, bytes_of_token, open_json, require_separable
 from cabstand.llm.workers import array_function
 
@@ -29,7 +29,7 @@ Ranks = dict[tuple[str, str], int]
 NO_MERGE = sys.maxsize
 # Scanning for the least rank takes time in the square of a word's length, so longer words go through a heap.
 LONGEST_SCANNED_WORD = 256
-_REMEMBERED_WORDS = 2**18
+_REMEMBERED_WORDS = 2**17
 
 
 def encode(documents: DataFrame, tokenizer_path: str, output: str = "token_ids") -> DataFrame:
@@ -174,7 +174,7 @@ def _column_function(rows: DataFrame, tokenizer_path: str, method: Callable, ret
         with file.opened(BytePairCodec) as codec:
             return method(codec, values)
 
-    return array_function(rows.sparkSession, apply, returns)
+    return array_function(rows.sparkSession, apply, returns, LOOKUP_BYTES)
 
 
 def _require_supported(spec: dict) -> None:

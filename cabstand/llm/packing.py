@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from cabstand.llm.documents import doc_id, unicode_text
-from cabstand.llm.pretokens import ID_SIZE, id_bytes
+from cabstand.llm.pretokens import ID_SIZE, LOOKUP_BYTES, id_bytes
 from cabstand.llm.vocabularies import LibraryTokenizer, TokenizerFile
 from cabstand.llm.workers import row_slices, ship_library
 from cabstand.workspace import materialize_measured
@@ -28,8 +28,6 @@ from cabstand.workspace import materialize_measured
 # A sequence's id is its writer's number, then a serial number in this many bits.
 _SERIAL_BITS = 32
 _PIECES_PER_BATCH = 512
-# Tokenizing is nearly all table lookups, which are fastest on slices that stay in the processor's cache.
-_SLICE_BYTES = 2**18
 _NUMBERS = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset")
 _PLACED = pa.schema([*((name, pa.int64()) for name in _NUMBERS), ("token_ids", pa.binary()), ("open", pa.bool_())])
 
@@ -68,7 +66,7 @@ def pack_documents(
     def tokenized(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
         end = id_bytes([end_id])
         for batch in batches:
-            for rows in row_slices(batch["text"], _SLICE_BYTES):
+            for rows in row_slices(batch["text"], LOOKUP_BYTES):
                 with file.opened(LibraryTokenizer) as tokenizer:
                     encoded = tokenizer.encode(batch["text"][rows]).to_pylist()
                 for name, ids in zip(batch["doc_id"][rows].to_pylist(), encoded, strict=True):

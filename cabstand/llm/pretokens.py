@@ -18,6 +18,8 @@ from cabstand.llm.words import BLANKS
 
 ID_TYPE = np.dtype("<i4")
 ID_SIZE = ID_TYPE.itemsize
+# Lookups are fastest, and take least memory, on slices of text that stay in the processor's cache.
+LOOKUP_BYTES = 2**18
 # A cache slot is 64 bytes: a key of three words, the number of ids, and room for nine of them.
 CACHE_SLOTS = 2**21
 _KEY_WORDS, _IDS_PER_SLOT = 3, 9

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from cabstand.llm.arrays import offsets_of
 from cabstand.llm.documents import unicode_text
-from cabstand.llm.pretokens import ID_SIZE, packed_keys, slots_of
+from cabstand.llm.pretokens import ID_SIZE, LOOKUP_BYTES, packed_keys, slots_of
 from cabstand.llm.vocabularies import LibraryTokenizer, TokenizerFile
 from cabstand.llm.workers import array_function, row_slices, ship_library
 
@@ -44,7 +44,7 @@ def count_tokens(
             lengths[~known] = _token_counts(tokenizer, pretokens.values.filter(~known))
         return pa.array(np.diff(offsets_of(lengths)[pretokens.offsets]))
 
-    return documents.withColumn(output, array_function(spark, count, "long")(unicode_text()))
+    return documents.withColumn(output, array_function(spark, count, "long", LOOKUP_BYTES)(unicode_text()))
 
 
 @dataclass(frozen=True)

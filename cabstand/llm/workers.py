@@ -88,14 +88,16 @@ def row_slices(values: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[sli
     return slices(pc.binary_length(values).fill_null(0).to_numpy(), slice_bytes)
 
 
-def array_function(spark: SparkSession, compute: Callable[[pa.Array], pa.Array], returns: str) -> Callable[..., Column]:
+def array_function(
+    spark: SparkSession, compute: Callable[[pa.Array], pa.Array], returns: str, slice_bytes: int = SLICE_BYTES
+) -> Callable[..., Column]:
     """A column function that applies ``compute`` to one slice of texts or lists after another."""
     ship_library(spark)
 
     @F.arrow_udf(returns)
     def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for values in batches:
-            for rows in row_slices(values):
+            for rows in row_slices(values, slice_bytes):
                 yield compute(values[rows])
 
     return over_slices
