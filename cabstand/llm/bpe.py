@@ -1,35 +1,40 @@
 """Byte-pair encoding and decoding of documents, with the merges done over a contiguous array of ranks.
 
 The vocabulary is a ``tokenizers`` JSON file. That library supplies the file's Unicode rules for normalizing and
-splitting; special tokens, merging and decoding are done here. Each worker merges a distinct word once and looks it up
-from then on. Nothing is shuffled.
+splitting; special tokens, merging and decoding are done here. Each worker looks up the pre-tokens that it has met
+before, and merges the others together (``merges``). Nothing is shuffled.
 """
 
-import heapq
 import json
 import re
-import sys
 from collections.abc import Callable
-from functools import lru_cache
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabstand.llm.arrays import from_binaries, from_lists, join_binaries, offsets_of, to_lists
 from cabstand.llm.documents import unicode_text
-from cabstand.llm.pretokens import ID_SIZE, ID_TYPE, LOOKUP_BYTES, IdCache, Pretokens, end_to_end
-from cabstand.llm.vocabularies import PROBE, TokenizerFile, bytes_of_token, open_json, require_separable
+from cabstand.llm.merges import Merges
+from cabstand.llm.pretokens import ID_SIZE, ID_TYPE, LOOKUP_BYTES, IdCache, Pretokens
+from cabstand.llm.vocabularies import BYTE_SYMBOLS, PROBE, TokenizerFile, bytes_of_token, open_json, require_separable
 from cabstand.llm.workers import array_function
 
-Ranks = dict[tuple[str, str], int]
-
-NO_MERGE = sys.maxsize
-# Scanning for the least rank takes time in the square of a word's length, so longer words go through a heap.
-LONGEST_SCANNED_WORD = 256
-_REMEMBERED_WORDS = 2**17
+# The rules of lower-casing word vocabularies, as a tokenizer file states them.
+_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_WORD_NORMALIZERS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
+_WORD_SPLITTERS = [
+    {"type": "Split", "pattern": {"Regex": _WORDS}, "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
+# ASCII and the common Latin and Cyrillic letters never compose, and every engine lower-cases and classes them alike.
+_BEYOND_PLAIN_LETTERS = r"[^\t-\r -~\xa1-\u012f\u0131-\u017f\u0400-\u045f]"
 
 
 def encode(documents: DataFrame, tokenizer_path: str, output: str = "token_ids") -> DataFrame:
@@ -59,46 +64,6 @@ def round_trip(documents: DataFrame, tokenizer_path: str, output: str = "round_t
     return documents.withColumn(output, function(unicode_text()))
 
 
-def merge_by_scanning(word: str, ranks: Ranks) -> list[str]:
-    """Split ``word`` into tokens by always merging the neighbouring parts of least rank, leftmost first.
-
-    Part ``i`` is ``word[bounds[i]:bounds[i + 1]]``, and ``adjacent[i]`` is the rank of joining it to the next one.
-    """
-    bounds = list(range(len(word) + 1))
-    adjacent = [ranks.get(pair, NO_MERGE) for pair in pairwise(word)]
-    while adjacent and (least := min(adjacent)) != NO_MERGE:
-        at = adjacent.index(least)
-        del bounds[at + 1], adjacent[at]
-        merged = word[bounds[at] : bounds[at + 1]]
-        if at > 0:
-            adjacent[at - 1] = ranks.get((word[bounds[at - 1] : bounds[at]], merged), NO_MERGE)
-        if at < len(adjacent):
-            adjacent[at] = ranks.get((merged, word[bounds[at + 1] : bounds[at + 2]]), NO_MERGE)
-    return [word[start:end] for start, end in pairwise(bounds)]
-
-
-def merge_by_heap(word: str, ranks: Ranks) -> list[str]:
-    """The tokens of ``merge_by_scanning`` in time n log n. A part is known by the place where it starts."""
-    end_of, start_before = list(range(1, len(word) + 2)), list(range(-1, len(word)))
-    offers: list[tuple[int, int, int, int]] = []
-
-    def offer(start: int) -> None:
-        if start >= 0 and (middle := end_of[start]) < len(word):
-            end = end_of[middle]
-            if (rank := ranks.get((word[start:middle], word[middle:end]))) is not None:
-                heapq.heappush(offers, (rank, start, middle, end))
-
-    for start in range(len(word)):
-        offer(start)
-    while offers:
-        _, start, middle, end = heapq.heappop(offers)
-        if end_of[start] == middle and end_of[middle] == end:
-            end_of[start], end_of[middle], start_before[end] = end, 0, start
-            offer(start_before[start])
-            offer(start)
-    return [word[start:end] for start, end in enumerate(end_of[:-1]) if end]
-
-
 class BytePairCodec:
     """One worker's copy of a vocabulary, applied to an array of texts or of id lists at a time."""
 
@@ -110,16 +75,17 @@ class BytePairCodec:
         self._normalizer, self._splitter = library.normalizer, library.pre_tokenizer
         specials = sorted((token["content"] for token in spec["added_tokens"]), key=len, reverse=True)
         self._special = re.compile(f"({'|'.join(map(re.escape, specials)) or '(?!)'})")
-
-        # A word's last character and its end marker are one symbol. That symbol is written here as a single character
-        # from a private-use plane, which no byte-level word contains.
-        self._word_end = model.get("end_of_word_suffix") or ""
-        merges = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
-        self._ranks = {(left, self._folded(right)): rank for rank, (left, right) in enumerate(merges)}
-        self._id_of_part = {self._folded(token): number for token, number in model["vocab"].items()}
-        # Pre-tokens that differ only in case, punctuation or white space share their words.
-        self._short_word_ids = lru_cache(_REMEMBERED_WORDS)(self._word_ids)
-        self._cache = IdCache(lambda pretokens: end_to_end(list(map(self._encode_one, pretokens))))
+        exceptions = f"{_BEYOND_PLAIN_LETTERS}|{self._special.pattern}" if _has_word_rules(spec) else ""
+        self._needs_library = re.compile(exceptions).search
+
+        # A word's last byte and its end marker are one symbol.
+        self._byte_ids, self._last_byte_ids = (
+            np.array([model["vocab"][symbol + marker] for symbol in BYTE_SYMBOLS])
+            for marker in ("", model.get("end_of_word_suffix") or "")
+        )
+        pairs = [tuple(merge.split(" ") if isinstance(merge, str) else merge) for merge in model["merges"]]
+        self._merges = Merges(pairs, model["vocab"])
+        self._cache = IdCache(self._encode_pretokens)
 
         self._decodes_bytes = spec["decoder"] is not None
         spell = bytes_of_token if self._decodes_bytes else str.encode
@@ -147,24 +113,36 @@ class BytePairCodec:
         id_lists = self.encode(texts)
         return pa.StructArray.from_arrays([id_lists, self.decode(id_lists)], ["token_ids", "decoded"])
 
-    def _encode_one(self, pretoken: str) -> list[int]:
-        ids = []
-        for number, stretch in enumerate(self._special.split(pretoken)):
-            if number % 2:
-                ids.append(self._ids[stretch])
-                continue
-            normalized = self._normalizer.normalize_str(stretch) if self._normalizer else stretch
-            for word, _ in self._splitter.pre_tokenize_str(normalized):
-                is_short = len(word) <= LONGEST_SCANNED_WORD
-                ids += self._short_word_ids(word) if is_short else self._word_ids(word, merge_by_heap)
-        return ids
-
-    def _word_ids(self, word: str, merge: Callable[[str, Ranks], list[str]] = merge_by_scanning) -> tuple[int, ...]:
-        return tuple(map(self._id_of_part.__getitem__, merge(self._folded(word + self._word_end), self._ranks)))
-
-    def _folded(self, token: str) -> str:
-        stem = token.removesuffix(self._word_end)
-        return token if stem == token or not stem else stem[:-1] + chr(0xF0000 + ord(stem[-1]))
+    def _encode_pretokens(self, pretokens: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        words, first_words, specials = self._split(pretokens)
+        data, offsets = from_binaries(pa.array(words, pa.large_binary()))
+        symbols, lasts = self._byte_ids[data], offsets[1:] - 1
+        symbols[lasts] = self._last_byte_ids[data[lasts]]
+        symbols[lasts[list(specials)]] = list(specials.values())
+        ids, offsets = self._merges.apply(symbols, offsets)
+        return ids.astype(ID_TYPE), np.diff(offsets[first_words])
+
+    def _split(self, pretokens: list[str]) -> tuple[list[str | bytes], list[int], dict[int, int]]:
+        """The words, the offsets of the pre-tokens among them, and the ids of the words that are special tokens.
+
+        A special token is given a word of one byte, which nothing can merge with.
+        """
+        words, first_words, specials = [], [0], {}
+        find_words = regex.compile(_WORDS).findall
+        for pretoken in pretokens:
+            if self._needs_library(pretoken):
+                for number, stretch in enumerate(self._special.split(pretoken)):
+                    if number % 2:
+                        specials[len(words)] = self._ids[stretch]
+                    words += [b" "] if number % 2 else self._library_words(stretch)
+            else:
+                words += find_words(pretoken.lower())
+            first_words.append(len(words))
+        return words, first_words, specials
+
+    def _library_words(self, text: str) -> list[bytes]:
+        normalized = self._normalizer.normalize_str(text) if self._normalizer else text
+        return [bytes_of_token(word) for word, _ in self._splitter.pre_tokenize_str(normalized)]
 
 
 def _column_function(rows: DataFrame, tokenizer_path: str, method: Callable, returns: str) -> Callable[..., Column]:
@@ -177,6 +155,11 @@ def _column_function(rows: DataFrame, tokenizer_path: str, method: Callable, ret
     return array_function(rows.sparkSession, apply, returns, LOOKUP_BYTES)
 
 
+def _has_word_rules(spec: dict) -> bool:
+    normalizers, splitters = (spec["normalizer"] or {}).get("normalizers"), spec["pre_tokenizer"].get("pretokenizers")
+    return normalizers == _WORD_NORMALIZERS and splitters == _WORD_SPLITTERS
+
+
 def _require_supported(spec: dict) -> None:
     model = spec["model"]
     unusual = [name for name in ("dropout", "continuing_subword_prefix", "ignore_merges") if model.get(name)]

@@ -37,6 +37,7 @@ _VISIBLE = [byte for byte in range(256) if chr(byte).isprintable() and chr(byte)
 _BYTE_OF_SYMBOL = {chr(byte): byte for byte in _VISIBLE} | {
     chr(256 + number): byte for number, byte in enumerate(sorted(set(range(256)) - set(_VISIBLE)))
 }
+BYTE_SYMBOLS = sorted(_BYTE_OF_SYMBOL, key=_BYTE_OF_SYMBOL.get)
 
 
 @dataclass(frozen=True)

@@ -13,6 +13,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from cabstand.llm import bpe, workers
+from cabstand.llm.merges import NO_PART, Merges
 from cabstand.llm.pretokens import IdCache, end_to_end, id_bytes
 from cabstand.llm.token_counts import LengthTable, count_tokens, frequent_lengths
 from cabstand.llm.vocabularies import LibraryTokenizer, TokenizerFile
@@ -68,8 +69,23 @@ def test_the_codec_agrees_with_the_library(name, text, ids):
 
 @given(some.text("ab", max_size=40), some.permutations(["a a", "a b", "b a", "aa b", "ab a", "aa aa", "b ab", "ab ab"]))
 def test_the_heap_merges_as_the_scan_does(word, merges):
-    ranks = {tuple(merge.split()): rank for rank, merge in enumerate(merges)}
-    assert bpe.merge_by_heap(word, ranks) == bpe.merge_by_scanning(word, ranks)
+    pairs = [tuple(merge.split()) for merge in merges]
+    ids = {token: number for number, token in enumerate(["a", "b", *map("".join, pairs)])}
+    table, symbols = Merges(pairs, ids), [ids[letter] for letter in word]
+    assert table.by_heap(symbols) == table.by_scanning(np.array([[*symbols, NO_PART]]))[0, :-1].tolist()
+
+
+@pytest.mark.parametrize("name", [WORD, BYTE])
+def test_words_of_every_length_are_merged_side_by_side(name):
+    texts = [prose(300, size).replace(" ", "")[:size] for size in range(300)]
+    found = opened(bpe.BytePairCodec, name).encode(pa.array(texts)).to_pylist()
+    assert found == [library_ids(name, text) for text in texts]
+
+
+def test_plain_letters_are_lower_cased_and_split_as_the_library_does_it():
+    texts = [f"A{char}a 1{char}1 !{char}! {char}{char}'S e{char}" for char in map(chr, range(0x520))]
+    found = opened(bpe.BytePairCodec, WORD).encode(pa.array(texts)).to_pylist()
+    assert found == [library_ids(WORD, text) for text in texts]
 
 
 def test_a_round_trip_over_odd_rows(spark):
