@@ -158,8 +158,7 @@ class DayTable:
         with OwnFolder.make(self.location / _APPENDS, "append") as staged:
             self._laid_out(rows).write.mode("append").partitionBy(self.layout.day).parquet(staged.path)
             self._lease.confirm()
-            for day_folder in staged.names():
-                staged.hand_over(day_folder, self.location / day_folder)
+            staged.hand_over(self.location)
 
     def _replace_days_from(self, staged: Location) -> None:
         writer = self._laid_out(self._read_files(staged)).write.partitionBy(self.layout.day)

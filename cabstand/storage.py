@@ -111,14 +111,16 @@ class OwnFolder(Location):
     def __exit__(self, *failure: object) -> None:
         self.remove()
 
-    def hand_over(self, name: str, target: Location) -> None:
-        """Move the files of the subfolder ``name`` into the folder ``target``, on the same file system."""
-        files, source = (self / name)._resolve()
-        destination = target._hadoop_path()
-        files.mkdirs(destination)
-        for status in files.listStatus(source):
-            if not files.rename(file := status.getPath(), destination.suffix(f"/{file.getName()}")):
-                raise OSError(f"could not move {file.toString()} to {target.path}")
+    def hand_over(self, target: Location) -> None:
+        """Add the subfolders to ``target``, which is on the same file system and has no other writer meanwhile.
+
+        One that ``target`` lacks moves whole. Of the others the files move, and join those that are there.
+        """
+        (files, source), destination, present = self._resolve(), target._hadoop_path(), set(target.names())
+        for name in self.names():
+            for entry in [f"/{name}/{file}" for file in (self / name).names()] if name in present else [f"/{name}"]:
+                if not files.rename(source.suffix(entry), destination.suffix(entry)):
+                    raise OSError(f"could not move {self.path}{entry} to {target.path}")
 
     def remove(self) -> None:
         files, path = self._resolve()

@@ -1,6 +1,8 @@
 """Several writers on one table. Each opens the table for itself, as separate processes would."""
 
 import os
+import subprocess
+import sys
 import time
 from functools import partial
 from pathlib import Path
@@ -10,10 +12,13 @@ from pyspark.sql import functions as F
 
 from cabstand import leases
 from cabstand.leases import WriteConflict
-from cabstand.schemas import FACTS
+from cabstand.plans.ingest import RawLoad
+from cabstand.plans.warehouse import Warehouse
+from cabstand.schemas import FACTS, RAW_FILE
 from cabstand.session import run_together, scoped_settings
+from cabstand.sources.raw_files import read_raw_trips
 from cabstand.sources.tables import DayTable
-from tests.builders import fact_frame, fact_row
+from tests.builders import fact_frame, fact_row, land, raw_row
 
 
 @pytest.fixture
@@ -42,6 +47,23 @@ def test_overlapping_loads_store_a_shared_trip_once(spark, opened):
     assert opened().read_all().count() == 120
 
 
+def test_a_load_in_another_process_waits_its_turn_and_adds_only_what_is_missing(spark, at):
+    table = DayTable(spark, Warehouse.under(at("warehouse")).create(spark).facts, FACTS)
+    ours = land(at("ours"), [raw_row()], RAW_FILE)
+    theirs = land(at("theirs"), [raw_row(), raw_row(fare_amount=7.0)], RAW_FILE)
+    command = ["load-trips", "--raw", theirs, "--warehouse", at("warehouse"), "--dead-letters", at("letters")]
+    with table.writing():
+        claims = Path(table.path, "_writers")
+        before_their_claim = claims.stat().st_mtime_ns
+        other = subprocess.Popen([sys.executable, "-m", "cabstand", *command], cwd=Path(leases.__file__).parents[1])
+        while claims.stat().st_mtime_ns == before_their_claim and other.poll() is None:
+            time.sleep(0.1)
+        RawLoad(read_raw_trips(spark, ours)).append_to(table)
+        assert other.poll() is None and table.read_all().count() == 1
+    assert other.wait(timeout=300) == 0
+    assert table.read_all().count() == 2
+
+
 def test_a_living_writer_outlasts_its_term_and_one_who_cannot_wait_fails_loudly(spark, opened):
     with opened(term_seconds=3).writing(), pytest.raises(WriteConflict, match="another job"):
         opened(term_seconds=3, patience_seconds=4).append(trips(spark, 1, 1))
