@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 _WHOLE_NUMBER = r"\A *[+-]?\d+(?:\.0*)? *\z"
 _NUMBER = r"\A *[+-]?(?:(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|(?i:inf|infinity)) *\z"
 _NOT_A_NUMBER = r"\A *[+-]?(?i:nan) *\z"
-_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d(?::?\d\d)?)?\z"
+_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?(?:Z|[+-]\d\d(?::?\d\d)?)?\z"
+_SECONDS_AT = len("2024-01-15T10:30") + 1
 
 
 def parse_whole_number(text: Column) -> Column:
@@ -28,8 +29,11 @@ def says_nan(text: Column) -> Column:
 
 
 def parse_time(text: Column) -> Column:
-    """An ISO date and time of day. Without an offset it is read in the session's zone, which is UTC."""
-    return F.when(text.rlike(_TIME), text.try_cast("timestamp"))
+    """An ISO date and time of day, to the minute or finer. Without an offset it is read in the session's zone, UTC."""
+    # Spark reads an offset only after seconds.
+    has_seconds = F.substring(text, _SECONDS_AT, 1) == ":"
+    complete = F.when(has_seconds, text).otherwise(F.overlay(text, F.lit(":00"), _SECONDS_AT, 0))
+    return F.when(text.rlike(_TIME), complete.try_cast("timestamp"))
 
 
 def exact_integer(number: Column) -> Column:

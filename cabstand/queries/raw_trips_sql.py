@@ -21,6 +21,7 @@ def iso(time: str, separator: str = "T") -> str:
 
 
 def time_from(text: str) -> str:
+    text = rf"regexp_replace({text}, '^(.{{16}})($|[Z+-])', '\1:00\2')"
     shape = r"\d{4}-\d\d-\d\d[T ]([01]\d|2[0-3]):\d\d:[0-5]\d(\.\d+)?"
     return rf"""CASE WHEN regexp_full_match({text}, '{shape}') THEN try_cast({text} AS TIMESTAMP)
         WHEN regexp_full_match({text}, '{shape}(Z|[+-]\d\d:\d\d)') THEN {utc(f"try_cast({text} AS TIMESTAMPTZ)")} END"""

@@ -31,6 +31,8 @@ FAILS = "fails"
         (
             "tpep_pickup_datetime",
             dict.fromkeys(["2024-01-15 10:30:00", "2024-01-15T10:30:00Z", "2024-01-15T05:30:00-05:00"], PICKUP)
+            | dict.fromkeys(["2024-01-15T10:30", "2024-01-15 10:30Z", "2024-01-15T16:00+05:30"], PICKUP)
+            | dict.fromkeys(["2024-01-15T10:30.5", "2024-01-15T10:30:", "2024-01-15T10:60"], FAILS)
             | {"2024-01-15T10:30:00.1234567": PICKUP.replace(microsecond=123456)}
             | dict.fromkeys(["2024", "10:30:00", "now", "2023-02-29 00:00:00", "2024-01-15 24:00:00"], FAILS),
         ),
