@@ -15,6 +15,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from cabstand import queries
 from cabstand.functions.json_text import KEEP_NULLS
@@ -25,12 +26,12 @@ from cabstand.plans.warehouse import Warehouse
 from cabstand.session import get_session
 from cabstand.settings import DedupeWindow
 from cabstand.sources import zones
-from cabstand.streaming.dedupe import rows_dropped_as_late, start_dedupe
+from cabstand.streaming.dedupe import start_dedupe
 from cabstand.streaming.ingest import ingest_counts, start_dead_letters, start_ingest
 from cabstand.streaming.marts import start_busy_zones, start_mart
 from cabstand.streaming.monitors import start_reject_alerts, start_vendor_silences
 from cabstand.streaming.raw_files import start_file_ingest
-from cabstand.streaming.runner import StreamOptions
+from cabstand.streaming.runner import StreamOptions, rows_dropped_as_late
 
 Handler = Callable[[SparkSession, Namespace], None]
 
@@ -135,8 +136,7 @@ def watch_files(spark: SparkSession, args: Namespace) -> None:
 def watch_duplicates(spark: SparkSession, args: Namespace) -> None:
     """Copy the fact rows that land in a folder, without their repeats."""
     stream = start_dedupe(spark, args.source, args.table, _stream_options(args), _window(args))
-    stream.awaitTermination()
-    print(f"{rows_dropped_as_late(spark, stream, _stream_options(args))} rows dropped as late")
+    _await_and_report_drops(spark, args, stream, "rows")
 
 
 @command("messages", "dead-letters", *STREAM)
@@ -149,27 +149,29 @@ def watch_dead_letters(spark: SparkSession, args: Namespace) -> None:
 def watch_zone_mart(spark: SparkSession, args: Namespace) -> None:
     """Keep the zone mart current from the message stream."""
     mart = marts.Mart.zone(spark, _warehouse(args).zone_mart)
-    start_mart(spark, args.messages, mart, _stream_options(args)).awaitTermination()
+    _await_and_report_drops(spark, args, start_mart(spark, args.messages, mart, _stream_options(args)), "trips")
 
 
 @command("messages", "warehouse", *STREAM)
 def watch_hourly_mart(spark: SparkSession, args: Namespace) -> None:
     """Keep the hourly mart current from the message stream."""
     mart = marts.Mart.hourly(spark, _warehouse(args).hourly_mart)
-    start_mart(spark, args.messages, mart, _stream_options(args)).awaitTermination()
+    _await_and_report_drops(spark, args, start_mart(spark, args.messages, mart, _stream_options(args)), "trips")
 
 
 @command("messages", "zones", "table", *STREAM)
 def watch_busy_zones(spark: SparkSession, args: Namespace) -> None:
     """Keep a board of the ten busiest zones of the last hour."""
     names = zones.read_zones(spark, args.zones)
-    start_busy_zones(spark, args.messages, names, args.table, _stream_options(args)).awaitTermination()
+    stream = start_busy_zones(spark, args.messages, names, args.table, _stream_options(args))
+    _await_and_report_drops(spark, args, stream, "trips")
 
 
 @command("messages", "table", *STREAM)
 def watch_rejects(spark: SparkSession, args: Namespace) -> None:
     """Keep the hourly share of rejected messages, with alerts."""
-    start_reject_alerts(spark, args.messages, args.table, _stream_options(args)).awaitTermination()
+    stream = start_reject_alerts(spark, args.messages, args.table, _stream_options(args))
+    _await_and_report_drops(spark, args, stream, "updates of an hour")
 
 
 @command("messages", "table", *STREAM)
@@ -313,6 +315,11 @@ def _stream_options(args: Namespace) -> StreamOptions:
     return StreamOptions(args.checkpoint, *limits, trigger_seconds=args.trigger_seconds, drain=args.drain)
 
 
+def _await_and_report_drops(spark: SparkSession, args: Namespace, stream: StreamingQuery, what: str) -> None:
+    stream.awaitTermination()
+    print(f"{rows_dropped_as_late(spark, stream, _stream_options(args))} {what} dropped as late by the watermark")
+
+
 def _print_rows(rows: DataFrame) -> int:
     """Print a short result, a few rows per date at most, as JSON lines, and return their number."""
     lines = rows.select(F.to_json(F.struct("*"), KEEP_NULLS)).collect()

@@ -98,7 +98,7 @@ def stream_dedupe_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     target = scratch_folder(spark, "distinct-trips").path
     query = dedupe.start_dedupe(spark, source, target, options)
     query.awaitTermination()
-    log.info("rows dropped as late: %d", dedupe.rows_dropped_as_late(spark, query, options))
+    log.info("rows dropped as late: %d", runner.rows_dropped_as_late(spark, query, options))
     shown = ("trip_id", "pickup_datetime", "pickup_location_id", "total_amount", "ingestion_timestamp")
     return spark.read.schema(dedupe.WINDOWED_TRIP).parquet(target).select("window_start", "window_end", *shown)
 

@@ -1,6 +1,7 @@
 """Counts per micro-batch, kept beside a stream's checkpoint so that their totals survive restarts."""
 
 import json
+import logging
 from collections.abc import Mapping
 from time import monotonic, sleep
 from uuid import uuid4
@@ -10,6 +11,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery, StreamingQue
 
 from cabstand.storage import Location
 
+log = logging.getLogger(__name__)
+
 DROPPED_AS_LATE = "dropped_as_late"
 _LISTENER_PATIENCE_SECONDS = 60
 
@@ -57,9 +60,9 @@ class BatchLog:
 
 
 class _DropRecorder(StreamingQueryListener):
-    def __init__(self, log: BatchLog):
+    def __init__(self, batch_log: BatchLog):
         self.query_name = f"cabstand-{uuid4().hex}"
-        self._log, self._run_id = log, None
+        self._log, self._run_id = batch_log, None
 
     def onQueryStarted(self, event) -> None:
         if event.name == self.query_name:
@@ -68,6 +71,8 @@ class _DropRecorder(StreamingQueryListener):
     def onQueryProgress(self, event) -> None:
         if event.progress.name == self.query_name:
             dropped = sum(state.numRowsDroppedByWatermark for state in event.progress.stateOperators)
+            if dropped:
+                log.warning("batch %d: %d rows came after their window had closed", event.progress.batchId, dropped)
             self._log.record(event.progress.batchId, {DROPPED_AS_LATE: dropped})
 
     def onQueryTerminated(self, event) -> None:

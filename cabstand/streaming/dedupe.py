@@ -75,8 +75,3 @@ def start_dedupe(
     trips = distinct_trips(runner.read_files(spark, source, TRIP, options), window)
     writer = trips.writeStream.format("parquet").option("path", destination)
     return runner.start(spark, BatchLog(spark, options.checkpoint).recording_drops(writer), options)
-
-
-def rows_dropped_as_late(spark: SparkSession, query: StreamingQuery, options: StreamOptions) -> int:
-    """The rows that came after their window had closed, over every run from the checkpoint of ``query``."""
-    return BatchLog(spark, options.checkpoint).dropped_as_late(query)

@@ -1,7 +1,8 @@
 """Keep a mart, or a board of the busiest zones, current straight from the message stream.
 
 The running figures live in Spark's state and are dropped when their day closes. Each batch merges the rows that
-changed by key, so replaying it writes the same values again.
+changed by key, so replaying it writes the same values again. A timely trip whose file lands only after its day has
+closed cannot be added any more; ``runner.rows_dropped_as_late`` counts those.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,7 +59,7 @@ def start_mart(
     trips = _new_trips(runner.read_messages(spark, source, options), days, limits)
     changed = mart.aggregate(trips, also_by=["window"]).drop("window")
     return runner.start_batchwise(
-        changed, lambda batch: mart.upsert(batch.rows), options, settings=AGGREGATE_AFTER_DEDUPE
+        changed, lambda batch: mart.upsert(batch.rows), options, settings=AGGREGATE_AFTER_DEDUPE, record_drops=True
     )
 
 
@@ -88,7 +89,8 @@ def start_busy_zones(
             leaders = latest.withColumn("zone_rank", zone_rank(period)).where(F.col("zone_rank") <= TOP_ZONES)
             board.merge(leaders.join(names, "zone_id", "left"))
 
-    return runner.start_batchwise(_sliding_counts(trips), update, options, settings=AGGREGATE_AFTER_DEDUPE)
+    counts = _sliding_counts(trips)
+    return runner.start_batchwise(counts, update, options, settings=AGGREGATE_AFTER_DEDUPE, record_drops=True)
 
 
 def _new_trips(stream: DataFrame, window: DedupeWindow, limits: Thresholds) -> DataFrame:

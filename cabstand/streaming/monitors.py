@@ -78,7 +78,7 @@ def start_reject_alerts(
         "alert": failures * 100 > F.col("deliveries") * alert_above_pct,
     }
     changed = hourly.withColumns(figures).drop("window")
-    return runner.start_batchwise(changed, lambda batch: rates.merge(batch.rows), options)
+    return runner.start_batchwise(changed, lambda batch: rates.merge(batch.rows), options, record_drops=True)
 
 
 def start_vendor_silences(

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from cabstand.schemas import MESSAGE
 from cabstand.session import configure, scoped_settings, unset_among
 from cabstand.storage import Location
+from cabstand.streaming.batch_log import BatchLog
 
 # A folder in which Parquet files of messages land, or any stream with their columns, such as one mapped from a broker.
 MessageSource = str | DataFrame
@@ -100,8 +101,12 @@ def start_batchwise(
     *,
     output_mode: str = "update",
     settings: Mapping[str, str] | None = None,
+    record_drops: bool = False,
 ) -> StreamingQuery:
-    """Start a query that hands each micro-batch to ``store``. Only the first batch after a start can be a replay."""
+    """Start a query that hands each micro-batch to ``store``. Only the first batch after a start can be a replay.
+
+    With ``record_drops``, what its watermark drops is logged as a warning and counted for ``rows_dropped_as_late``.
+    """
     is_first = True
 
     def on_batch(batch_rows: DataFrame, number: int) -> None:
@@ -117,4 +122,14 @@ def start_batchwise(
             options.after_batch(number)
 
     writer = rows.writeStream.outputMode(output_mode).foreachBatch(on_batch)
+    if record_drops:
+        writer = BatchLog(rows.sparkSession, options.checkpoint).recording_drops(writer)
     return start(rows.sparkSession, writer, options, settings)
+
+
+def rows_dropped_as_late(spark: SparkSession, query: StreamingQuery, options: StreamOptions) -> int:
+    """The rows that came after their window had closed, over every run from the checkpoint of ``query``.
+
+    Where the job aggregates, the rows that one batch has for one group count once.
+    """
+    return BatchLog(spark, options.checkpoint).dropped_as_late(query)

@@ -70,10 +70,10 @@ def test_a_ready_made_query_can_be_run_by_name(spark, at, medium_dir):
         ("watch-files --source {}/bus --warehouse {} --dead-letters {}/letters --load-log {}/log", ""),
         ("watch-duplicates --source {}/bus --table {}/distinct", "0 rows dropped as late"),
         ("watch-dead-letters --messages {}/bus --dead-letters {}/letters --max-bytes-per-batch 1000", ""),
-        ("watch-zone-mart --messages {}/bus --warehouse {}", ""),
-        ("watch-hourly-mart --messages {}/bus --warehouse {}", ""),
-        ("watch-busy-zones --messages {}/bus --zones {}/zones --table {}/board", ""),
-        ("watch-rejects --messages {}/bus --table {}/rates", ""),
+        ("watch-zone-mart --messages {}/bus --warehouse {}", "0 trips dropped as late"),
+        ("watch-hourly-mart --messages {}/bus --warehouse {}", "0 trips dropped as late"),
+        ("watch-busy-zones --messages {}/bus --zones {}/zones --table {}/board", "0 trips dropped as late"),
+        ("watch-rejects --messages {}/bus --table {}/rates", "0 updates of an hour dropped as late"),
         ("watch-vendors --messages {}/bus --table {}/silences", ""),
     ],
     ids=lambda value: value.split(" --")[0],

@@ -154,6 +154,24 @@ def test_a_live_mart_revises_open_days_and_forgets_closed_ones(spark, at, option
     assert [state.numRowsTotal for state in query.lastProgress.stateOperators] == [1, 1]
 
 
+@pytest.mark.parametrize(("job", "dropped"), [("mart", 2), ("board", 2), ("alerts", 1)])
+def test_live_figures_report_what_lands_after_its_window_has_closed(spark, at, options, caplog, job, dropped):
+    land(at("bus"), [sent(3, "c", jan(18, 8))])
+    land(at("bus"), [sent(4, "d", jan(18, 9))])
+    land(at("bus"), [sent(1, "a", jan(15, 8)), sent(1, "a", jan(15, 8)), sent(2, "b", jan(15, 8))])
+    mart = Mart.zone(spark, DayTable.create(spark, at("mart"), ZONE_MART).path)
+    start = {
+        "mart": partial(marts.start_mart, spark, at("bus"), mart),
+        "board": partial(marts.start_busy_zones, spark, at("bus"), frame(spark, [{"zone_id": 1}], ZONE), at("board")),
+        "alerts": partial(monitors.start_reject_alerts, spark, at("bus"), at("rates")),
+    }[job]
+
+    (query := start(options)).awaitTermination()
+
+    assert runner.rows_dropped_as_late(spark, query, options) == dropped
+    assert f"batch 2: {dropped} rows came after their window had closed" in caplog.text
+
+
 def test_the_board_counts_across_midnight_and_lets_a_zone_climb_onto_it(spark, at, options):
     land(at("bus"), [sent(zone, f"{zone}", jan(15, 23, 50), pickup_location_id=zone) for zone in range(1, 13)])
     land(at("bus"), [sent(20, "noon", jan(16, 12))])
@@ -259,11 +277,11 @@ def test_pickup_times_close_windows_and_state_survives_a_restart(spark, at, opti
         [("closed", jan(15, 23)), ("closed", jan(15, 23)), ("a", jan(15, 1))],
     )
     assert sorted(values(spark.read.parquet(at("distinct")), "trip_id")) == ["a", "b", "c", "still open"]
-    assert dedupe.rows_dropped_as_late(spark, query, options) == 3
+    assert runner.rows_dropped_as_late(spark, query, options) == 3
     assert query.lastProgress.stateOperators[0].numRowsTotal == 2
 
     restarted = run([("x", jan(14))], [("y", jan(14))], [("z", jan(14))])
-    assert dedupe.rows_dropped_as_late(spark, restarted, options) == 6
+    assert runner.rows_dropped_as_late(spark, restarted, options) == 6
 
 
 def test_the_deduplicated_replay_holds_every_timely_trip_once(spark, awkward_dir):
