@@ -2,8 +2,10 @@
 
 The learner is that of McMahan et al., "Ad Click Prediction: a View from the Trenches" (2013). Every feature has a
 learning rate of its own, so a rare insult is learned from a few sightings, and the L1 term holds all but a few hundred
-weights at exactly zero. Executors learn from shards of the labelled documents side by side, and the mean of their
-weights is the model. Scoring broadcasts those few weights and shuffles nothing.
+weights at exactly zero. Features are scaled by their log-count ratios (Wang and Manning, "Baselines and Bigrams",
+2012), so that this penalty bears least on those that tell the classes apart. Executors learn from shards of the
+labelled documents side by side, and the mean of their weights is the model. Scoring broadcasts those few weights and
+shuffles nothing.
 """
 
 from collections.abc import Iterator
@@ -35,6 +37,8 @@ SLOT_BITS = 23
 FIRST_PAIR_SLOT = 2 ** (SLOT_BITS - 1)
 INTERCEPT_SLOT = 2**SLOT_BITS
 PAIR_VALUE = 0.5
+# Every feature starts with this many sightings, divided between the classes as all sightings are.
+PRIOR_SIGHTINGS = 2
 # Every word makes four features, so the working arrays are larger than elsewhere.
 _SLICE_BYTES = 2**18
 _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
@@ -48,7 +52,7 @@ class Ftrl:
     examples are the rare class, and count ``positive_weight`` times.
     """
 
-    alpha: float = 3.0
+    alpha: float = 1.0
     beta: float = 1.0
     l1: float = 12.0
     l2: float = 0.01
@@ -81,7 +85,7 @@ class Ftrl:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The nonzero weights. There can never be more of them than slots."""
+    """What each feature adds to the log-odds, where that is not zero. There can never be more of them than slots."""
 
     slots: np.ndarray
     weights: np.ndarray
@@ -104,7 +108,7 @@ class ToxicityModel:
 
     def _predict(self, texts: pa.Array) -> np.ndarray:
         contribution = np.zeros(INTERCEPT_SLOT + 1, np.float32)
-        contribution[self.slots] = self.weights * _values(self.slots)
+        contribution[self.slots] = self.weights
         parts = (features(texts[rows]) for rows in row_slices(texts, _SLICE_BYTES))
         return sigmoid(np.concatenate([np.bincount(owners(offsets), contribution[slots]) for slots, offsets in parts]))
 
@@ -124,7 +128,8 @@ def fit_toxicity(
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         examples, classes, slots = _read_shard(batches)
-        weights = learner.fit(examples, classes, _values(slots))
+        values = _values(examples, classes, slots)
+        weights = learner.fit(examples, classes, values) * values
         yield pa.record_batch({"slot": slots[weights != 0], "weight": weights[weights != 0] * len(examples)})
 
     rows, measured = materialize_measured(
@@ -175,5 +180,12 @@ def _read_shard(batches: Iterator[pa.RecordBatch]) -> tuple[list[np.ndarray], li
     return [example for _, _, example in rows], [label for _, label, _ in rows], slots
 
 
-def _values(slots: np.ndarray) -> np.ndarray:
-    return np.where((slots >= FIRST_PAIR_SLOT) & (slots < INTERCEPT_SLOT), PAIR_VALUE, 1.0)
+def _values(examples: list[np.ndarray], labels: list[int], slots: np.ndarray) -> np.ndarray:
+    """How far each feature's log-odds of being seen in a toxic document lie from those of all features."""
+    sightings = np.zeros((2, len(slots)), np.int32)
+    for example, label in zip(examples, labels, strict=True):
+        sightings[label][example] += 1
+    totals = sightings.sum(axis=1, keepdims=True) + 1
+    clean, toxic = np.log(sightings / totals + PRIOR_SIGHTINGS / totals.sum())
+    values = np.abs(toxic - clean) * np.where(slots < FIRST_PAIR_SLOT, 1.0, PAIR_VALUE)
+    return np.where(slots == INTERCEPT_SLOT, 1.0, values)

@@ -75,6 +75,16 @@ def test_shards_give_a_sparse_model_that_reads_to_the_end_of_a_text(spark):
     assert bag(model.drop_toxic(documents)) == bag(documents.where("doc_id > 1"))
 
 
+def test_rare_insults_are_not_blamed_on_the_words_around_them(spark):
+    """The insults are made up. Each is seen four times, among sixty other words, which is enough to learn some."""
+    texts = [f"{prose(60, seed, 3000)} {f'grobnik{seed % 50}' * (seed < 200)}" for seed in range(2000)]
+    given = labels(spark, ((seed, int(seed < 200)) for seed in range(2000)))
+    model = toxicity.fit_toxicity(frame(spark, enumerate(texts)), given)
+    unseen = [(seed, f"{prose(60, 5000 + seed, 3000)} {f'grobnik{seed}' * (seed < 50)}") for seed in range(500)]
+    kept = {row.doc_id for row in model.drop_toxic(frame(spark, unseen)).collect()}
+    assert kept >= set(range(50, 500)) and len(set(range(50)) - kept) > 10
+
+
 def test_ftrl_follows_the_published_update():
     learner = toxicity.Ftrl(alpha=0.5, l1=0.3, l2=0.1, positive_weight=1, epochs=5, min_updates=0)
     values, penalties = [1.0, 0.5, 1.0], [learner.l1, learner.l1, 0]
